@@ -1,0 +1,21 @@
+"""Special functions that Spark SQL lacks, as expressions that stay in generated code."""
+
+import math
+
+from tillroll.functions.columns import number
+
+SHIFT = 6
+
+
+def log_gamma(x: str) -> str:
+    """ln Γ(x) for x > 0, to about 1e-11: Stirling's series at x + 6, stepped back by Γ(x + 1) = x Γ(x)."""
+    z = f"({x} + {SHIFT})"
+    w = f"({z} * {z})"
+    series = f"(1D/12 - (1D/360 - (1D/1260 - (1D/1680 - 1D/1188 / {w}) / {w}) / {w}) / {w}) / {z}"
+    steps = " * ".join(f"({x} + {step})" for step in range(SHIFT))
+    return f"(({z} - 0.5D) * ln({z}) - {z} + {number(math.log(math.tau) / 2)} + {series} - ln({steps}))"
+
+
+def log_one_plus_exp(x: str) -> str:
+    """ln(1 + e^x), without overflow for large x."""
+    return f"(greatest({x}, 0D) + log1p(exp(-abs({x}))))"
