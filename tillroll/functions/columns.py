@@ -45,6 +45,11 @@ def cents(dollars: str) -> str:
     return f"if(rint({dollars} * 100) / 100 = {dollars}, rint({dollars} * 100), {dollars} * 100)"
 
 
+def whole_cents(dollars: str) -> str:
+    """An amount rounded to cents, halves away from zero. Many times faster than ``round`` on a double."""
+    return f"(rint({dollars} * 100 + signum({dollars}) * 1e-7) + 0D)"
+
+
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """A join condition between two aliased frames, in which null is a value like any other."""
     return F.expr(" AND ".join(f"{left}.{column} <=> {right}.{column}" for column in key))

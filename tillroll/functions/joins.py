@@ -6,6 +6,8 @@ from functools import cache
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import same_key
+
 SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 200
 MIN_SIGHTINGS = 10
@@ -26,17 +28,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return facts.where(~is_hot).join(dimension, key, how).unionByName(in_place)
 
 
-def keyed_like(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows of a large stored table that share a key with a stored batch.
+def keyed_like(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows of a large stored table that share a key with a batch, null being a value.
 
-    Ids grow over time, so the batch's range of keys also lets the scan skip most of the table's files.
+    The key's first column should grow over time: the batch's range in it lets the scan skip most files.
     """
 
     @cache
     def bounds() -> Row:
-        return batch.agg(F.min(key), F.max(key)).collect()[0]
+        return batch.agg(F.min(key[0]), F.max(key[0])).collect()[0]
+
+    def matching(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col(key[0]).between(*bounds())).alias("stored")
+        wanted = batch.select(*key).distinct().alias("batch")
+        return in_range.join(wanted, same_key("stored", "batch", key), "left_semi")
 
-    return lambda rows: rows.where(F.col(key).between(*bounds())).join(batch.select(key).distinct(), key, "left_semi")
+    return matching
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:

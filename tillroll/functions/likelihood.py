@@ -29,25 +29,28 @@ class Fit(NamedTuple):
 
 def fit_parameters(
     rows: DataFrame,
-    log_likelihood: Callable[[DataFrame], DataFrame],
+    row_term: str,
+    shared_term: Callable[..., float],
     start: Mapping[str, float],
     penalty: float,
     max_passes: int = MAX_PASSES,
 ) -> Fit:
     """Minimise ``penalty`` * (sum of squared parameters) - (mean log-likelihood) over positive parameters.
 
-    ``rows`` has a ``weight`` column and is scanned once per pass. ``log_likelihood`` receives the rows with
-    one more column per parameter and adds the column ``log_likelihood``.
+    The mean log-likelihood is ``shared_term(**parameters)`` plus the mean of ``row_term``, which is SQL over
+    the parameters and the columns of ``rows``. These have a ``weight`` and are scanned once per pass.
     """
     names = list(start)
     point_type = f"array<struct<point: int, {', '.join(f'{name}: double' for name in names)}>>"
 
     def objective(log_points: np.ndarray) -> np.ndarray:
-        points = np.exp(log_points)
-        listing = json.dumps([{"point": index, **dict(zip(names, point))} for index, point in enumerate(points)])
-        scored = log_likelihood(rows.select("*", F.inline(F.from_json(F.lit(listing), point_type))))
-        means = dict(scored.groupBy("point").agg(F.expr("sum(weight * log_likelihood) / sum(weight)")).collect())
-        return penalty * (points**2).sum(axis=1) - np.array([means[index] for index in range(len(points))], float)
+        points = [dict(zip(names, point)) for point in np.exp(log_points).tolist()]
+        # The points go in as one constant array, so every pass reuses the same generated code.
+        listing = json.dumps([{"point": index, **point} for index, point in enumerate(points)])
+        probed = rows.select("*", F.inline(F.from_json(F.lit(listing), point_type)))
+        means = dict(probed.groupBy("point").agg(F.expr(f"sum(weight * ({row_term})) / sum(weight)")).collect())
+        likelihoods = [shared_term(**point) + means[index] for index, point in enumerate(points)]
+        return penalty * np.exp(2 * log_points).sum(axis=1) - likelihoods
 
     best, value = minimise(objective, np.log(list(start.values())), max_passes)
     return Fit(dict(zip(names, np.exp(best).tolist())), value)

@@ -1,10 +1,12 @@
 """The distinct values of columns that have few of them, such as country or category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.errors import SettingError
 
 MAX_VALUES = 10_000
+BITS = 64
 
 
 def distinct_values(rows: DataFrame, *columns: str, limit: int = MAX_VALUES) -> list[list[str]]:
@@ -17,3 +19,21 @@ def distinct_values(rows: DataFrame, *columns: str, limit: int = MAX_VALUES) ->
     if len(found) > limit:
         raise SettingError(f"Too many distinct values to encode in {', '.join(columns)}: more than {limit}.")
     return [[value for owner, value in found if owner == position] for position in range(len(columns))]
+
+
+def few_values(rows: DataFrame, column: str) -> list[str] | None:
+    """A text column's non-null values if each can have a bit of one number, else None."""
+    found = rows.select(column).where(f"{column} IS NOT NULL").distinct().orderBy(column).take(BITS + 1)
+    return [value for (value,) in found] if len(found) <= BITS else None
+
+
+def count_distinct(column: str, values: list[str] | None) -> Column:
+    """An aggregate for the number of distinct non-null values, given ``few_values`` of the column or None.
+
+    OR-ing one bit per value keeps the aggregation in generated code, at half the cost of collecting sets.
+    """
+    if not values:
+        return F.size(F.collect_set(column)).cast("long")
+    position = F.array_position(F.lit(values), F.col(column)).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.expr("1L"), position - 1))
+    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")

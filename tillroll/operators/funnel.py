@@ -14,7 +14,9 @@ CHANNEL = ["traffic_source", "browser"]
 SESSION = ["session_id", *CHANNEL]
 # Each stage, and the event type that reaches it.
 STAGES = {"viewed_product": "product", "added_to_cart": "cart", "purchased": "purchase"}
-COUNTS = ["sessions", *(f"sessions_{stage}" for stage in STAGES)]
+# Each count of sessions, and the events that put a session in it.
+COUNTED_IF = {"sessions": "true"} | {f"sessions_{stage}": f"event_type = '{kind}'" for stage, kind in STAGES.items()}
+COUNTS = list(COUNTED_IF)
 # Chart labels of the four counts.
 COUNT_LABELS = ["Sessions", "Viewed Product", "Added to Cart", "Purchased"]
 

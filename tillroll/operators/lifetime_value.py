@@ -4,16 +4,19 @@ BG/NBD (Fader, Hardie and Lee 2005, "Counting Your Customers the Easy Way") mode
 and when they leave. Gamma-Gamma (the same authors 2005, "RFM and CLV") models the value of their orders.
 """
 
+from __future__ import annotations
+
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.errors import FitError
 from tillroll.functions.columns import named, number
 from tillroll.functions.joins import lookup
 from tillroll.functions.likelihood import fit_parameters
 from tillroll.functions.selection import quantiles
-from tillroll.functions.special import log_gamma, log_one_plus_exp
 from tillroll.parallel import together
 from tillroll.storage.scratch import Scratch, materialize
 
@@ -44,8 +47,35 @@ class Fitted(NamedTuple):
     users: int
 
 
+class RepeatCounts(NamedTuple):
+    """How many users have each number of repeat orders: all that the likelihoods' gamma terms depend on.
+
+    k different counts take at least k * (k - 1) / 2 orders, so this stays small however large the shop is.
+    """
+
+    users_with: dict[int, int]
+    users: int
+
+    @classmethod
+    def of(cls, weighted: DataFrame, model: str) -> RepeatCounts:
+        users_with = dict(sorted(weighted.groupBy("x").sum("weight").collect()))
+        users = sum(users_with.values())
+        if not any(users_with):
+            raise FitError(f"The {model} model needs repeat buyers, and there is none among {users} users.")
+        return cls(users_with, users)
+
+    def mean_log_gamma(self, offset: float, slope: float = 1.0) -> float:
+        """The mean of ln Γ(offset + slope * x) over the users."""
+        return math.fsum(users * math.lgamma(offset + slope * x) for x, users in self.users_with.items()) / self.users
+
+
+# Where the searches begin. This affects only the number of passes.
+PURCHASE_START = PurchaseModel(r=0.4, alpha=0.1, a=0.5, b=0.5)
+ORDER_VALUE_START = OrderValueModel(p=4.0, q=0.7, v=4.0)
+
 # Log-odds that a buyer has left since their last order rather than just paused. Only repeat buyers can leave.
 GONE_LOG_ODDS = "if(x > 0, ln(a / (b + (x - 1))) + (r + x) * ln((alpha + t_obs) / (alpha + t_x)), double('-inf'))"
+HISTORY = "concat_ws(' ', x, t_obs)"
 
 
 def purchase_summary(model_users: DataFrame) -> DataFrame:
@@ -55,46 +85,41 @@ def purchase_summary(model_users: DataFrame) -> DataFrame:
     )
 
 
-def purchase_log_likelihood(rows: DataFrame) -> DataFrame:
-    """Add the BG/NBD ``log_likelihood`` to rows with x, t_x, t_obs and one column per parameter."""
-    rising = [f"({log_gamma(f'({base} + x)')} - {log_gamma(base)})" for base in ("r", "b", "(a + b)")]
-    repeats = f"if(x > 0, {rising[0]} + {rising[1]} - {rising[2]}, 0)"
-    timing = f"r * ln(alpha) - (r + x) * ln(alpha + t_obs) + {log_one_plus_exp('gone')}"
-    return rows.select("*", *named(gone=GONE_LOG_ODDS)).select("*", *named(log_likelihood=f"{repeats} + {timing}"))
-
-
-def order_value_log_likelihood(rows: DataFrame) -> DataFrame:
-    """Add the Gamma-Gamma ``log_likelihood`` to rows with x, m and one column per parameter."""
-    log_beta = f"{log_gamma('(p * x)')} + {log_gamma('q')} - {log_gamma('(p * x + q)')}"
-    spend = "-p * x * log1p(v / (x * m)) - q * log1p(x * m / v) - ln(m)"
-    return rows.select("*", *named(log_likelihood=f"{spend} - ({log_beta})"))
-
-
-def bgnbd_fit(summary: DataFrame, penalty: float = PENALTY) -> Fitted:
-    """Fit the purchase model. Buyers with the same history are one weighted row, so passes stay small.
+def bgnbd_fit(summary: DataFrame, penalty: float = PENALTY, start: PurchaseModel = PURCHASE_START) -> Fitted:
+    """Fit the purchase model to all users.
 
     Time is measured in units of the longest observation during the fit, which is where the penalty applies.
     """
     with Scratch(summary.sparkSession) as scratch:
-        histories = scratch.keep(summary.groupBy("x", "t_x", "t_obs").agg(*named(weight="count(*)")))
-        users, repeats, span = histories.selectExpr("sum(weight)", "max(x)", "max(t_obs)").collect()[0]
-        if not repeats:
-            raise FitError(f"The purchase model needs repeat buyers, and there is none among {users or 0} users.")
-        scaled = histories.selectExpr("x", "weight", *(f"{time} / {number(span)} AS {time}" for time in ("t_x", "t_obs")))
-        fit = fit_parameters(scaled, purchase_log_likelihood, PurchaseModel(0.3, 0.15, 0.3, 0.5)._asdict(), penalty)
+        histories = _weighted(summary, ["x", "t_x", "t_obs"], scratch)
+        repeats = RepeatCounts.of(histories, "purchase")
+        span = histories.selectExpr("max(t_obs)").collect()[0][0]
+        scaled = histories.withColumns({time: F.col(time) / span for time in ("t_x", "t_obs")})
+
+        def shared_term(r: float, alpha: float, a: float, b: float) -> float:
+            rising = [repeats.mean_log_gamma(base) - math.lgamma(base) for base in (r, b, a + b)]
+            return r * math.log(alpha) + rising[0] + rising[1] - rising[2]
+
+        # ln(1 + e^odds) in a form that does not overflow for an account with millions of orders.
+        either_way = f"greatest({GONE_LOG_ODDS}, 0D) + log1p(exp(-abs({GONE_LOG_ODDS})))"
+        row_term = f"{either_way} - (r + x) * ln(alpha + t_obs)"
+        fit = fit_parameters(scaled, row_term, shared_term, start._asdict(), penalty)
     model = PurchaseModel(**fit.parameters)
-    return Fitted(model._replace(alpha=model.alpha * span), fit.objective, users)
+    return Fitted(model._replace(alpha=model.alpha * span), fit.objective, repeats.users)
 
 
-def gamma_gamma_fit(summary: DataFrame, penalty: float = PENALTY) -> Fitted:
+def gamma_gamma_fit(summary: DataFrame, penalty: float = PENALTY, start: OrderValueModel = ORDER_VALUE_START) -> Fitted:
     """Fit the order value model to the repeat buyers."""
     with Scratch(summary.sparkSession) as scratch:
-        spends = scratch.keep(summary.where("x > 0").groupBy("x", "m").agg(*named(weight="count(*)")))
-        users = spends.selectExpr("sum(weight)").collect()[0][0]
-        if not users:
-            raise FitError("The order value model needs repeat buyers, and there is none.")
-        fit = fit_parameters(spends, order_value_log_likelihood, OrderValueModel(3.0, 0.5, 3.0)._asdict(), penalty)
-    return Fitted(OrderValueModel(**fit.parameters), fit.objective, users)
+        spends = _weighted(summary.where("x > 0"), ["x", "m"], scratch)
+        repeats = RepeatCounts.of(spends, "order value")
+
+        def shared_term(p: float, q: float, v: float) -> float:
+            return repeats.mean_log_gamma(q, p) - repeats.mean_log_gamma(0, p) - math.lgamma(q) + q * math.log(v)
+
+        row_term = "-p * x * log1p(v / (x * m)) - q * ln(x * m + v) - ln(m)"
+        fit = fit_parameters(spends, row_term, shared_term, start._asdict(), penalty)
+    return Fitted(OrderValueModel(**fit.parameters), fit.objective, repeats.users)
 
 
 def fit_both(summary: DataFrame, penalty: float = PENALTY) -> tuple[PurchaseModel, OrderValueModel]:
@@ -107,7 +132,7 @@ def fit_both(summary: DataFrame, penalty: float = PENALTY) -> tuple[PurchaseMode
 
 def expected_purchases(summary: DataFrame, model: PurchaseModel, days: float) -> DataFrame:
     """Add each user's ``expected_orders`` in the coming days to a stored ``purchase_summary``."""
-    return _weighted_orders(summary, model, {days: 1.0})
+    return _combined_forecast(summary, model, {days: 1.0})
 
 
 def expected_order_value(summary: DataFrame, model: OrderValueModel) -> DataFrame:
@@ -127,7 +152,7 @@ def discounted_clv(
     factors = [(1 + discount_rate) ** -month for month in range(1, months + 1)] + [0.0]
     # A month's orders are the difference of two cumulative forecasts, so each forecast enters twice.
     weights = {DAYS_PER_MONTH * (index + 1): factors[index] - factors[index + 1] for index in range(months)}
-    valued = expected_order_value(_weighted_orders(summary, purchases, weights), order_values)
+    valued = expected_order_value(_combined_forecast(summary, purchases, weights), order_values)
     return valued.select("user_id", *named(clv="greatest(0D, expected_orders * expected_order_value)"))
 
 
@@ -163,7 +188,13 @@ def purchase_forecast_check(forecast: DataFrame, later_orders: DataFrame) -> Dat
     )
 
 
-def _weighted_orders(summary: DataFrame, model: PurchaseModel, weight_by_days: dict[float, float]) -> DataFrame:
+def _weighted(summary: DataFrame, columns: list[str], scratch: Scratch) -> DataFrame:
+    """Users who agree in these columns as one row with a ``weight``, spread out because each row is much work."""
+    merged = summary.groupBy(*columns).agg(*named(weight="count(*)"))
+    return scratch.keep(merged.repartition(summary.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*columns)))
+
+
+def _combined_forecast(summary: DataFrame, model: PurchaseModel, weight_by_days: dict[float, float]) -> DataFrame:
     """Add ``expected_orders``: a weighted sum of the forecasts for several horizons.
 
     The costly series depends only on x and t_obs, so it is summed once per such pair, not once per user.
@@ -171,8 +202,8 @@ def _weighted_orders(summary: DataFrame, model: PurchaseModel, weight_by_days: d
     parameters = named(**{name: number(float(value)) for name, value in model._asdict().items()})
     total = " + ".join(f"{number(weight)} * {_orders_if_active(days)}" for days, weight in weight_by_days.items())
     histories = summary.select("x", "t_obs").distinct().select("*", *parameters)
-    forecasts = materialize(histories.select(*named(history="struct(x, t_obs)", if_active=total)))
-    users = summary.select("*", *parameters, *named(history="struct(x, t_obs)"))
+    forecasts = materialize(histories.select(*named(history=HISTORY, if_active=total)))
+    users = summary.select("*", *parameters, *named(history=HISTORY))
     return lookup(users, forecasts, "history").select(
         *summary.columns, *named(expected_orders=f"greatest(0D, if_active) / (1 + exp({GONE_LOG_ODDS}))")
     )

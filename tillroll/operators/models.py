@@ -124,5 +124,6 @@ def _fit(
     )
     # Split candidates are sampled per partition. A layout that depends only on the rows makes the model
     # repeatable on any cluster; it grows in both the number and the size of its partitions.
-    arranged = users.repartition(math.ceil(math.sqrt(count / 5000)), "user_id").sortWithinPartitions("user_id")
+    partitions = 2 ** max(0, round(math.log2(count / 5000) / 2))
+    arranged = users.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     return PipelineModel([indexer, assembler, trees.fit(assembler.transform(indexer.transform(arranged)))])

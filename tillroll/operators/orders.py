@@ -7,19 +7,47 @@ Measures that a caller does not select are pruned from the plan and cost nothing
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import named
+from tillroll.functions.vocabulary import count_distinct, few_values
 from tillroll.sources.sales import Sales
 
+ORDER = ["user_id", "order_id"]
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """One row per user and order_id. The source has no order header: an order is dated by its first line."""
-    return lines.groupBy("user_id", "order_id").agg(
+
+def order_totals(lines: DataFrame, all_categories: list[str] | None = None) -> DataFrame:
+    """One row per user and order_id. The source has no order header: an order is dated by its first line.
+
+    Knowing ``all_categories`` of the catalogue only makes counting those of an order faster.
+    """
+    return lines.groupBy(*ORDER).agg(
         *named(
             order_date="min(created_at)",
             last_line_at="max(created_at)",
             line_count="count(*)",
             cents="sum(cents)",
             order_has_return="bool_or(returned_at IS NOT NULL)",
-            categories_in_order="bigint(size(collect_set(category)))",
+            categories="collect_set(category)",
+        ),
+        count_distinct("category", all_categories).alias("categories_in_order"),
+    )
+
+
+def extend_orders(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The ``order_totals`` of new lines, combined with the totals that these orders had before."""
+    categories = "array_union(new.categories, coalesce(old.categories, array()))"
+    return (
+        new.alias("new")
+        .join(old.alias("old"), ORDER, "left")
+        .select(
+            *ORDER,
+            *named(
+                order_date="least(new.order_date, old.order_date)",
+                last_line_at="greatest(new.last_line_at, old.last_line_at)",
+                line_count="new.line_count + coalesce(old.line_count, 0)",
+                cents="coalesce(new.cents + old.cents, new.cents, old.cents)",
+                order_has_return="new.order_has_return OR old.order_has_return IS TRUE",
+                categories=categories,
+                categories_in_order=f"bigint(size({categories}))",
+            ),
         )
     )
 
@@ -43,12 +71,13 @@ def user_totals(orders: DataFrame) -> DataFrame:
 
 def buyer_totals(sales: Sales, *user_columns: str) -> DataFrame:
     """``user_totals`` of every user with valid lines, with the given columns of their account."""
-    return sales.of_known_users(user_totals(order_totals(sales.lines())), *user_columns)
+    orders = order_totals(sales.lines(), few_values(sales.products, "category"))
+    return sales.of_known_users(user_totals(orders), *user_columns)
 
 
 def order_rollup(sales: Sales) -> DataFrame:
     """The order header that the source lacks: date, value, any return, and the number of categories."""
-    return order_totals(sales.valid_lines()).selectExpr(
+    return order_totals(sales.valid_lines(), few_values(sales.products, "category")).selectExpr(
         "user_id", "order_id", "order_date", "cents / 100 AS order_value", "order_has_return", "categories_in_order"
     )
 

@@ -5,9 +5,9 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import day, named, number
+from tillroll.functions.columns import day, named, number, whole_cents
 from tillroll.functions.selection import quantiles, tile
-from tillroll.operators.orders import buyer_totals
+from tillroll.operators.orders import order_totals, user_totals
 from tillroll.parallel import for_each
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
@@ -24,14 +24,14 @@ SEGMENTS = (HIGH_VALUE_ACTIVE, NEW_OR_PROMISING, GENERAL, DORMANT, HIGH_VALUE_AT
 MERIT = {
     "r_score": "(-recency_days)",
     "f_score": "frequency",
-    "m_score": "coalesce(round(monetary, 2), double('-inf'))",
+    "m_score": f"coalesce({whole_cents('monetary')}, double('-inf'))",
 }
 TOTALS = ["user_id", "frequency", "cents", "first_order_date", "last_order_date", "last_line_date", "returned_orders"]
 
 
 def rfm_totals(sales: Sales) -> DataFrame:
     """The part of each buyer's RFM row that depends on nobody else's orders."""
-    return buyer_totals(sales).select(*TOTALS)
+    return sales.of_known_users(user_totals(order_totals(sales.lines()))).select(*TOTALS)
 
 
 def measures(totals: DataFrame, today: datetime.date | None) -> DataFrame:
@@ -105,7 +105,7 @@ def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, accuracy: int = 5000)
 
 def rfm_quadrants(totals: DataFrame) -> DataFrame:
     """Place each buyer above or not above the exact median of order count and of spend."""
-    buyers = materialize(totals.selectExpr("user_id", "frequency", "round(cents / 100, 2) AS monetary"))
+    buyers = materialize(totals.selectExpr("user_id", "frequency", f"{whole_cents('(cents / 100)')} / 100 AS monetary"))
     axes = ["frequency", "monetary"]
     middles = for_each(totals.sparkSession, lambda axis: quantiles(buyers, axis, "user_id", [0.5])[0], axes)
     with_medians = buyers.withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import SettingError
 from tillroll.functions.columns import named, number
+from tillroll.functions.joins import lookup
 from tillroll.functions.running import top
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
@@ -97,23 +98,28 @@ def top_rules(rules: DataFrame, count: int = 30) -> DataFrame:
     return top(rules.select(*SIDES, "support", "confidence", "lift"), strongest_first(), count, "rule_rank")
 
 
-def cross_sell_categories(sales: Sales, rules: DataFrame) -> DataFrame:
-    """For each buyer, the category they lack that the most confident applicable rule suggests.
+def owned_categories(sales: Sales) -> DataFrame:
+    """The sorted non-null categories that each buyer has ever bought."""
+    return sales.of_known_users(sales.lines().groupBy("user_id").agg(*named(owned="sort_array(collect_set(category))")))
 
-    A rule is filed under its first antecedent, so a buyer meets only the rules of categories they own.
+
+def cross_sell_categories(owners: DataFrame, rules: DataFrame) -> DataFrame:
+    """For stored ``owned_categories``, the missing category that the most confident applicable rule suggests.
+
+    Buyers who own the same categories get the same offer, so it is chosen once per set. A rule is filed
+    under its first antecedent, and a set meets only the rules of the categories in it.
     """
-    offers = materialize(
-        rules.where("size(consequents) = 1").selectExpr(
-            "antecedents[0] AS cue", "antecedents", "consequents[0] AS category", "confidence",
-            "-round(confidence, 9) AS weakness",
-        )
+    offers = rules.where("size(consequents) = 1").selectExpr(
+        "antecedents[0] AS cue", "antecedents", "consequents[0] AS category", "confidence"
     )
-    owners = sales.of_known_users(sales.lines().groupBy("user_id").agg(*named(owned="collect_set(category)")))
-    return (
-        owners.selectExpr("user_id", "owned", "explode(owned) AS cue")
+    best = (
+        owners.select("owned")
+        .distinct()
+        .selectExpr("owned", "explode(owned) AS cue")
         .join(offers, "cue")
         .where("NOT array_contains(owned, category) AND size(array_except(antecedents, owned)) = 0")
-        .groupBy("user_id")
-        .agg(*named(best="min(struct(weakness, category, -confidence AS doubt))"))
-        .selectExpr("user_id", "best.category", "-best.doubt AS confidence")
+        .groupBy(*named(owned_key="to_json(owned)"))
+        .agg(*named(offer="min_by(struct(category, confidence), struct(-round(confidence, 9), category, antecedents))"))
     )
+    keyed = owners.select("user_id", *named(owned_key="to_json(owned)"))
+    return lookup(keyed, materialize(best), "owned_key").select("user_id", "offer.*")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import month_of, named
-from tillroll.operators.funnel import CHANNEL, STAGES
+from tillroll.operators.funnel import CHANNEL, COUNTED_IF
 from tillroll.sources.sales import Sales
 
 DIMENSIONS = ["month", "country", "category"]
@@ -36,10 +36,9 @@ def approx_purchase_funnel(events: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest session hashes. It is exact for small channels, and neither repeated
     events nor their order change it.
     """
-    members = {"sessions": "true"} | {f"sessions_{stage}": f"event_type = '{kind}'" for stage, kind in STAGES.items()}
     estimates = {
         count: f"theta_sketch_estimate(theta_sketch_agg(if({condition}, visit, NULL), {LOG_SLOTS}))"
-        for count, condition in members.items()
+        for count, condition in COUNTED_IF.items()
     }
     # Hashing first makes a null or empty session id count as a session too.
     visits = events.selectExpr(*CHANNEL, "event_type", "xxhash64(session_id) AS visit")

@@ -12,14 +12,18 @@ RENAMED = {
     "products": {"id": "product_id", "cost": "product_cost"},
     "users": {"id": "user_id", "created_at": "user_signup_at"},
 }
+COLUMNS = {RENAMED[table].get(column, column): kind for table in RENAMED for column, kind in TABLES[table].items()}
+SCHEMA = ", ".join(f"{column} {kind}" for column, kind in COLUMNS.items())
 
 
 def stg_order_items(order_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """Every line whose product and user exist, whatever its status. Repeated rows stay repeated."""
+    """Every line whose product and user exist, whatever its status. Repeated rows stay repeated.
+
+    Users are joined first, so that the one large shuffle does not carry the products' long texts.
+    """
     lines = order_items.selectExpr(*_staged_columns("order_items"))
     with_user = lookup(lines, users.selectExpr(*_staged_columns("users")), "user_id")
-    with_both = lookup(with_user, products.selectExpr(*_staged_columns("products")), "product_id")
-    return with_both.select(*staged_names())
+    return lookup(with_user, products.selectExpr(*_staged_columns("products")), "product_id").select(*COLUMNS)
 
 
 def valid_order_lines(sales: Sales) -> DataFrame:
@@ -27,14 +31,12 @@ def valid_order_lines(sales: Sales) -> DataFrame:
     return stg_order_items(sales.counted_items(), sales.products, sales.users)
 
 
-def stage_or_reject(order_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """Every line in staging form, with the flags ``unknown_product`` and ``unknown_user``."""
-    lines = order_items.selectExpr(*_staged_columns("order_items"))
-    lines = lookup(lines, users.selectExpr(*_staged_columns("users"), "true AS has_user"), "user_id", "left")
-    catalogue = products.selectExpr(*_staged_columns("products"), "true AS has_product")
-    return lookup(lines, catalogue, "product_id", "left").selectExpr(
-        *staged_names(), "has_product IS NULL AS unknown_product", "has_user IS NULL AS unknown_user"
-    )
+def orphan_lines(order_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """The lines that staging leaves out, with the reasons ``unknown_product`` and ``unknown_user``."""
+    lines = lookup(order_items, products.selectExpr("id AS product_id", "true AS has_product"), "product_id", "left")
+    lines = lookup(lines, users.selectExpr("id AS user_id", "true AS has_user"), "user_id", "left")
+    reasons = ["has_product IS NULL AS unknown_product", "has_user IS NULL AS unknown_user"]
+    return lines.selectExpr(*order_items.columns, *reasons).where("unknown_product OR unknown_user")
 
 
 def staging_view(**relations: str) -> str:
@@ -42,18 +44,10 @@ def staging_view(**relations: str) -> str:
     order_items, products, users = (
         f"(SELECT {', '.join(_staged_columns(table))} FROM {relations[table]})" for table in RENAMED
     )
-    return (
-        f"SELECT {', '.join(staged_names())} FROM {order_items} "
-        f"JOIN {users} USING (user_id) JOIN {products} USING (product_id)"
-    )
-
-
-def staged_names(*tables: str) -> list[str]:
-    """The staging columns that come from the given source tables, by default from all three."""
-    names = (RENAMED[table].get(column, column) for table in tables or RENAMED for column in TABLES[table])
-    return list(dict.fromkeys(names))
+    joined = f"{order_items} JOIN {users} USING (user_id) JOIN {products} USING (product_id)"
+    return f"SELECT {', '.join(COLUMNS)} FROM {joined}"
 
 
 def _staged_columns(table: str) -> list[str]:
-    declared = zip(TABLES[table].items(), staged_names(table))
-    return [f"CAST({column} AS {kind}) AS {name}" for (column, kind), name in declared]
+    names = RENAMED[table]
+    return [f"CAST({column} AS {kind}) AS {names.get(column, column)}" for column, kind in TABLES[table].items()]

@@ -42,7 +42,7 @@ def merge_order_updates(shop: Shop, warehouse: Warehouse) -> DataFrame:
     with Scratch(shop.spark) as scratch:
         changes = scratch.keep(updates.deciding_changes(shop.table("order_item_updates")))
         known = table.read(only=lambda states: states.join(changes.select("id"), "id", "left_semi"))
-        table.upsert(updates.newer_than(changes, known))
+        table.add(updates.newer_than(changes, known))
     return updates.live_lines(table.read())
 
 

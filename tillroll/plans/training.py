@@ -20,6 +20,7 @@ FEATURE_MART = "ml_churn_clv_features"
 CHURN_MODEL, SPEND_MODEL = "churn_model", "clv_regressor"
 TRAINED_BY = {CHURN_MODEL: "train_churn_model", SPEND_MODEL: "train_clv_model"}
 TRAIN, TEST = "split = 'train'", "split = 'test'"
+SPEND_FORECASTS = {"boosted": "predicted_spend", "probabilistic": "probabilistic_clv", "train_mean": "train_mean"}
 
 
 def train_churn_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
@@ -79,13 +80,11 @@ def save_both_models(warehouse: Warehouse, boosting: Boosting = Boosting()) -> N
 
 def load_models(warehouse: Warehouse) -> list[PipelineModel]:
     """The saved churn and spend models, in that order."""
-    paths = []
-    for name, job in TRAINED_BY.items():
-        saved = warehouse.model(name)
-        if not saved.in_force():
-            raise MissingArtifactError(f"The model {name} is not in {warehouse.root}; run {job} first.")
-        paths.append(saved.path(saved.in_force()[0]))
-    return for_each(warehouse.spark, lambda path: PipelineModel.read().session(warehouse.spark).load(path), paths)
+    paths = {name: warehouse.model(name).latest_path() for name in TRAINED_BY}
+    missing = [TRAINED_BY[name] for name, path in paths.items() if path is None]
+    if missing:
+        raise MissingArtifactError(f"A model is missing in {warehouse.root}; run {' and '.join(missing)} first.")
+    return for_each(warehouse.spark, PipelineModel.read().session(warehouse.spark).load, paths.values())
 
 
 def churn_backtest(sales: Sales, warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
@@ -116,15 +115,14 @@ def churn_drivers(warehouse: Warehouse, boosting: Boosting = Boosting()) -> Data
 
 def clv_model_comparison(predictions: DataFrame) -> DataFrame:
     """Errors of both spend forecasts and of the training mean, on the test users of ``train_clv_model``."""
-    forecasts = {"boosted": "predicted_spend", "probabilistic": "probabilistic_clv", "train_mean": "train_mean"}
     compared = (
         predictions.where(f"{TEST} AND probabilistic_clv IS NOT NULL")
         .withColumn("train_mean", predictions.where(TRAIN).agg(F.avg(SPEND)).scalar())
-        .selectExpr(SPEND, *(f"{column} AS {name}" for name, column in forecasts.items()))
-        .unpivot(SPEND, list(forecasts), "model", "forecast")
+        .selectExpr(SPEND, *(f"{column} AS {name}" for name, column in SPEND_FORECASTS.items()))
+        .unpivot(SPEND, list(SPEND_FORECASTS), "model", "forecast")
     )
     errors = metrics.regression_metrics(compared, SPEND, "forecast", ["model"])
-    every_model = listed(predictions.sparkSession, forecasts, "model").join(errors, "model", "left")
+    every_model = listed(predictions.sparkSession, SPEND_FORECASTS, "model").join(errors, "model", "left")
     return every_model.drop("position").fillna(0, "users")
 
 

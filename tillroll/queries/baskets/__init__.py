@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, rules
+from tillroll.parallel import together
 from tillroll.plans import basket_rules
 from tillroll.plans.extracts import write_extract
 from tillroll.queries.inputs import read_sales, with_marts
@@ -79,7 +80,8 @@ def top_rules(spark: SparkSession, source_dir: str, warehouse: Warehouse | None
 def cross_sell_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The best category to offer each buyer next, by the basket rules."""
     sales = read_sales(spark, source_dir)
-    return rules.cross_sell_categories(sales, _rules(sales))
+    owners, found = together(spark, lambda: materialize(rules.owned_categories(sales)), lambda: _rules(sales))
+    return rules.cross_sell_categories(owners, found)
 
 
 def _category_sets(sales: Sales) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Churn and spend in the 90 days after each month start, among the buyers before it.
 -- uses: dated_lines
 WITH month_starts AS (
-    SELECT unnest(generate_series(min(line_month) + INTERVAL 1 MONTH, max(cutoff)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS day
+    SELECT unnest(generate_series(min(line_month) + INTERVAL 1 MONTH, max(cutoff)::TIMESTAMP, INTERVAL 1 MONTH))::DATE
+        AS day
     FROM dated_lines
 ), outlook AS (
     SELECT day, user_id, sale_price, line_date BETWEEN day AND day + 90 AS in_future

@@ -10,7 +10,10 @@ WITH judged AS (
         (SELECT count(*) FROM judged WHERE truth = class) AS support
     FROM (SELECT truth AS class FROM judged UNION SELECT guess FROM judged)
 ), scored AS (
-    SELECT row_name, "precision", recall, coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1, support
+    SELECT
+        row_name, "precision", recall,
+        coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
+        support
     FROM classes
 )
 SELECT * FROM scored

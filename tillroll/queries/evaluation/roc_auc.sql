@@ -2,13 +2,14 @@
 -- uses: feature_scores
 SELECT
     feature,
-    sum(churned)::BIGINT AS positives,
-    count(*) - positives AS negatives,
+    count(*) FILTER (churned = 1) AS positives,
+    count(*) FILTER (churned = 0) AS negatives,
     (sum(churned * mid_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
 FROM (
     SELECT
         *,
-        rank() OVER (PARTITION BY feature ORDER BY score) + (count(*) OVER (PARTITION BY feature, score) - 1) / 2 AS mid_rank
+        rank() OVER (PARTITION BY feature ORDER BY score)
+        + (count(*) OVER (PARTITION BY feature, score) - 1) / 2 AS mid_rank
     FROM feature_scores
 )
 GROUP BY feature

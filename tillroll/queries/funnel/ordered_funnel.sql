@@ -4,7 +4,8 @@ WITH viewed AS (
     SELECT *, min(if(event_type = 'product', created_at, NULL)) OVER (PARTITION BY visit) AS view_at
     FROM numbered_sessions
 ), carted AS (
-    SELECT *, min(if(event_type = 'cart' AND created_at >= view_at, created_at, NULL)) OVER (PARTITION BY visit) AS cart_at
+    SELECT
+        *, min(if(event_type = 'cart' AND created_at >= view_at, created_at, NULL)) OVER (PARTITION BY visit) AS cart_at
     FROM viewed
 ), paths AS (
     SELECT

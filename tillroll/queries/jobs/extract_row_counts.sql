@@ -2,7 +2,8 @@
 -- uses: country_gmv_map, rfm_user_detail, cohort_retention, category_affinity_matrix
 SELECT 'country_gmv_map' AS extract_name, 'country,users,gmv' AS header, count(*) AS row_count FROM country_gmv_map
 UNION ALL
-SELECT 'rfm_user_detail', 'user_id,country,frequency,monetary,recency_days,tenure_days,return_rate,user_segment', count(*)
+SELECT
+    'rfm_user_detail', 'user_id,country,frequency,monetary,recency_days,tenure_days,return_rate,user_segment', count(*)
 FROM rfm_user_detail
 UNION ALL
 SELECT 'cohort_retention', 'cohort_month,months_since_signup,active_users,cohort_users,retention_rate', count(*)

@@ -1,6 +1,7 @@
 -- The size of the staging view and of each mart.
 -- uses: stg_order_items, rfm_user_features, cohort_retention, purchase_funnel, category_pairs
--- uses: order_category_baskets, ml_churn_clv_features, country_distribution, category_distribution, monthly_active_users
+-- uses: order_category_baskets, ml_churn_clv_features
+-- uses: country_distribution, category_distribution, monthly_active_users
 SELECT 'stg_order_items' AS relation, 'view' AS kind, count(*) AS row_count FROM stg_order_items
 UNION ALL SELECT 'rfm_user_features', 'table', count(*) FROM rfm_user_features
 UNION ALL SELECT 'cohort_retention', 'table', count(*) FROM cohort_retention

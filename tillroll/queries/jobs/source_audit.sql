@@ -14,7 +14,8 @@ WITH split_sessions AS (
     UNION ALL
     SELECT 'products', count(*), MAP {'null_category': count(*) - count(category)} FROM products
     UNION ALL
-    SELECT 'users', count(*), MAP {'incomplete': count(*) - count(country || gender || age || traffic_source)} FROM users
+    SELECT 'users', count(*), MAP {'incomplete': count(*) - count(country || gender || age || traffic_source)}
+    FROM users
     UNION ALL
     SELECT 'web_events', count(*), MAP {
         'repeated': count(*) - count(DISTINCT id),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -38,10 +39,11 @@ class Location:
     def is_file(self) -> bool:
         return self.file_system.getFileStatus(self.hadoop_path).isFile()
 
-    def folders_holding(self, file_name: str) -> list[str]:
-        """Names of the direct subfolders that contain a file of this name."""
-        found = self.file_system.globStatus((self / "*" / file_name).hadoop_path) or []
-        return [status.getPath().getParent().getName() for status in found]
+    def find(self, pattern: str) -> list[list[str]]:
+        """The paths below this folder that match a glob pattern, each as its list of names from here on."""
+        here = Location(self.spark, re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path))
+        found = self.file_system.globStatus((here / pattern).hadoop_path) or []
+        return [status.getPath().toString().split("/")[-1 - pattern.count("/") :] for status in found]
 
     def write_text(self, text: str) -> None:
         stream = self.file_system.create(self.hadoop_path)

@@ -1,91 +1,95 @@
 """A Parquet table that can be replaced, appended to or upserted without ever being half written."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import MissingArtifactError
-from tillroll.functions.columns import no_rows, same_key
+from tillroll.functions.columns import no_rows, same_key, stacked
 from tillroll.storage.location import Location
-from tillroll.storage.versions import CHANGES, WHOLE, Version, Versions
+from tillroll.storage.versions import Layer, Versions
 
 Narrowing = Callable[[DataFrame], DataFrame]
+LAYERS_PER_MERGE = 8
 
 
 class Table:
-    """A whole copy plus the batches of rows written since, so a write costs only as much as its batch.
+    """A table kept as the batches written to it, so that a write costs only as much as its batch.
 
     With a ``key``, the newest row of each key wins; without one, batches add up. Every write takes an
-    optional version number and does nothing if that number exists, which makes a repeated batch harmless.
+    optional version number and does nothing if that version exists, which makes a repeated batch harmless.
     With a ``schema``, a table that was never written reads as empty.
     """
 
-    def __init__(
-        self,
-        folder: Location,
-        key: Sequence[str] = (),
-        schema: StructType | str | None = None,
-        compact_after: int = 16,
-    ):
+    def __init__(self, folder: Location, key: Sequence[str] = (), schema: StructType | str | None = None):
         self.spark = folder.spark
         self.versions = Versions(folder)
         self.key = list(key)
         self.schema = schema
-        self.compact_after = compact_after
 
     def exists(self) -> bool:
-        return bool(self.versions.published())
+        return self.versions.next_number() > 0
 
-    def read(self, before: int | None = None, only: Narrowing = lambda rows: rows) -> DataFrame:
+    def read(self, before: int | None = None, only: Narrowing | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
         ``only`` selects rows by their key. It is applied to the files, ahead of any shuffle.
         """
-        versions = self.versions.in_force(before)
-        if not versions:
-            if self.schema is None:
-                raise MissingArtifactError(f"There is no table at {self.versions.folder}.")
-            return no_rows(self.spark, self.schema)
-        if not self.key or len(versions) == 1:
-            return only(self._scan(*versions))
-        whole, *batches = versions
-        numbered = (self._scan(batch).withColumn("_version", F.lit(batch.number)) for batch in batches)
+        layers = self.versions.in_force(before)
+        if layers:
+            return self._combine(layers, only)
+        if self.schema is None:
+            raise MissingArtifactError(f"There is no table at {self.versions.folder}.")
+        return no_rows(self.spark, self.schema)
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self._scan(self.versions.in_force()[-1])
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make these rows the whole table. They may be derived from its current contents."""
+        if version is None or version >= self.versions.next_number():
+            self.versions.publish(rows.write.parquet, last=version)
+            self.schema = rows.schema
+
+    def add(self, rows: DataFrame, version: int | None = None) -> None:
+        """Append a batch or, in a table with a key, upsert it. Such a batch has one row per key."""
+        unused = self.versions.next_number()
+        version = unused if version is None else version
+        if version >= unused:
+            self._merge_small_layers(version)
+            self.versions.publish(rows.write.parquet, first=version, last=version)
+
+    def _merge_small_layers(self, version: int) -> None:
+        """Merge the last 8 batches every 8th time, the last 64 every 64th time, and so on.
+
+        The number of folders, and how often a row is rewritten, both grow only with the logarithm of time.
+        """
+        span = 1
+        while version and version % (span * LAYERS_PER_MERGE) == 0:
+            span *= LAYERS_PER_MERGE
+        layers = [layer for layer in self.versions.in_force() if layer.first >= version - span]
+        if len(layers) > 1:
+            self.versions.publish(self._combine(layers).write.parquet, layers[0].first, layers[-1].last)
+
+    def _combine(self, layers: list[Layer], only: Narrowing | None = None) -> DataFrame:
+        only = only or (lambda rows: rows)
+        if not self.key or len(layers) == 1:
+            return only(self._scan(*layers))
+        # The oldest layer is by far the largest. It has one row per key already and needs no aggregation.
+        oldest, *later = layers
         newest = (
-            only(reduce(DataFrame.unionByName, numbered))
+            only(stacked(self._scan(layer).withColumn("_version", F.lit(layer.last)) for layer in later))
             .groupBy(*self.key)
             .agg(F.expr("max_by(struct(*), _version) AS newest"))
             .select("newest.*")
             .drop("_version")
         )
-        return self._overlay(only(self._scan(whole)), newest)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make these rows the whole table. They may be derived from its current contents."""
-        self._publish(rows, WHOLE, version)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add a batch of rows to a table without a key."""
-        self._publish(rows, CHANGES, version)
+        old, new = only(self._scan(oldest)).alias("old"), newest.alias("new")
+        return old.join(new, same_key("old", "new", self.key), "left_anti").unionByName(newest)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace one row per key, folding the batches into a whole copy now and then."""
-        layers = len(self.versions.in_force())
-        if layers > self.compact_after:
-            self.replace(self._overlay(self.read(), rows), version)
-        else:
-            self._publish(rows, CHANGES if layers else WHOLE, version)
-
-    def _publish(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        self.versions.publish(rows.write.parquet, kind, version)
-        self.schema = rows.schema
-
-    def _scan(self, *versions: Version) -> DataFrame:
+    def _scan(self, *layers: Layer) -> DataFrame:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*map(self.versions.path, versions))
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        kept = old.alias("old").join(new.alias("new"), same_key("old", "new", self.key), "left_anti")
-        return kept.unionByName(new)
+        return reader.parquet(*map(self.versions.path, layers))

@@ -10,17 +10,19 @@ from typing import NamedTuple
 from tillroll.storage.location import Location
 
 MARKER = "_PUBLISHED"
-WHOLE, CHANGES = "whole", "changes"
+KEPT_VERSIONS = 3
 
 
-class Version(NamedTuple):
-    number: int
-    kind: str
+class Layer(NamedTuple):
+    """A folder with the combined effect of the versions from ``first`` to ``last``. From 0, it is a whole copy."""
+
+    first: int
+    last: int
     attempt: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.attempt}"
+        return f"{self.first:08d}-{self.last:08d}-{self.attempt}"
 
 
 class Versions:
@@ -28,42 +30,55 @@ class Versions:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._written_here: set[Version] = set()
-
-    def path(self, version: Version) -> str:
-        return str(self.folder / version.name)
-
-    def published(self) -> list[Version]:
-        """All complete versions, oldest first."""
-        parts = (name.split("-") for name in self.folder.folders_holding(MARKER))
-        return sorted(Version(int(number), kind, attempt) for number, kind, attempt in parts)
-
-    def in_force(self, before: int | None = None) -> list[Version]:
-        """The latest whole version and the changes since, optionally as they stood before a number."""
-        versions = [version for version in self.published() if before is None or version.number < before]
-        start = max((index for index, version in enumerate(versions) if version.kind == WHOLE), default=0)
-        return versions[start:]
-
-    def publish(self, write: Callable[[str], None], kind: str = WHOLE, number: int | None = None) -> None:
-        """Have ``write`` fill a new folder and mark it. A number that is already published is skipped."""
-        taken = {version.number for version in self.published()}
-        if number in taken:
-            return
-        version = Version(max(taken, default=-1) + 1 if number is None else number, kind, uuid.uuid4().hex[:8])
-        write(self.path(version))
-        (self.folder / version.name / MARKER).write_text("")
-        if kind == WHOLE and self._written_here:
+        self._written_here: set[Layer] = set()
+
+    def path(self, layer: Layer) -> str:
+        return str(self.folder / layer.name)
+
+    def in_force(self, before: int | None = None) -> list[Layer]:
+        """The layers that make up the latest version, or the latest before a number, oldest first."""
+        return _chain(self._published(), before)
+
+    def next_number(self) -> int:
+        return max((layer.last + 1 for layer in self._published()), default=0)
+
+    def latest_path(self) -> str | None:
+        """The folder of something that is only ever published whole; None before the first time."""
+        layers = self.in_force()
+        return self.path(layers[-1]) if layers else None
+
+    def publish(self, write: Callable[[str], None], first: int = 0, last: int | None = None) -> None:
+        """Have ``write`` fill a new folder and mark it; by default as a whole copy and the next version."""
+        layer = Layer(first, self.next_number() if last is None else last, uuid.uuid4().hex[:8])
+        write(self.path(layer))
+        (self.folder / layer.name / MARKER).write_text("")
+        self._written_here.add(layer)
+        if len(self._written_here) > KEPT_VERSIONS:
             self._drop_own_superseded()
-        self._written_here.add(version)
 
-    def superseded(self) -> list[Version]:
-        """Versions that neither the current contents nor those just before them need."""
-        current = self.in_force()
-        previous = self.in_force(before=current[0].number) if current else []
-        return [version for version in self.published() if previous and version < previous[0]]
+    def superseded(self) -> list[Layer]:
+        """The layers that none of the last few versions needs."""
+        published = self._published()
+        recent = sorted({layer.last for layer in published})[-KEPT_VERSIONS:]
+        needed = {layer for number in recent for layer in _chain(published, before=number + 1)}
+        return sorted(set(published) - needed)
+
+    def _published(self) -> list[Layer]:
+        parts = (name.split("-") for name, _ in self.folder.find(f"*/{MARKER}"))
+        return [Layer(int(first), int(last), attempt) for first, last, attempt in parts]
 
     def _drop_own_superseded(self) -> None:
         """Keep a long-running stream from filling the disk. Folders of other runs are never touched."""
-        for version in self._written_here.intersection(self.superseded()):
-            self.folder.file_system.delete((self.folder / version.name).hadoop_path, True)
-            self._written_here.remove(version)
+        for layer in self._written_here.intersection(self.superseded()):
+            self.folder.file_system.delete((self.folder / layer.name).hadoop_path, True)
+            self._written_here.remove(layer)
+
+
+def _chain(layers: list[Layer], before: int | None) -> list[Layer]:
+    """Walk back from the latest version, always taking the layer that reaches furthest."""
+    chain = []
+    for layer in sorted(layers, key=lambda layer: (-layer.last, layer.first)):
+        if before is None or layer.last < before:
+            chain.insert(0, layer)
+            before = layer.first
+    return chain

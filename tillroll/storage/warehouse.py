@@ -63,7 +63,7 @@ class Warehouse:
         """Make a stored mart readable by name in this session's catalog."""
         table, entry = self.mart_table(name), self.catalog_name(name)
         stored = table.read()
-        files = _quoted(table.versions.path(table.versions.in_force()[0]))
+        files = _quoted(table.versions.latest_path())
         self._create_namespace()
         if self.spark.catalog.tableExists(entry):
             if self.spark.table(entry).dtypes != stored.dtypes:
@@ -99,6 +99,12 @@ class Warehouse:
     def read_report(self, name: str) -> dict:
         return json.loads((self.root / "reports" / f"{name}.json").read_text())
 
+    def superseded_folders(self) -> list[str]:
+        """Old versions left by earlier runs, for whoever looks after retention. Jobs never remove them."""
+        found = [*self.root.find("{marts,models,tables}/*"), *self.root.find("streams/*/*")]
+        stores = [Versions(self.root / "/".join(names)) for names in found]
+        return [versions.path(layer) for versions in stores for layer in versions.superseded()]
+
     def _create_namespace(self) -> None:
         folder = _quoted(str(self.root / "catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {folder}")

@@ -2,3 +2,21 @@
 
 No job has a watermark: a row counts however late it comes, so the tables always equal the batch result.
 """
+
+from tillroll.streaming.buyers import RfmMetricsStream, UserScoresStream
+from tillroll.streaming.counts import DailyFunnelStream, MonthlyActiveUsersStream, PurchaseFunnelStream
+from tillroll.streaming.lines import CategoryPairsStream, OrderUpdatesStream, StagingStream
+
+STREAMS = {
+    job.name: job
+    for job in (
+        StagingStream,
+        PurchaseFunnelStream,
+        DailyFunnelStream,
+        MonthlyActiveUsersStream,
+        RfmMetricsStream,
+        CategoryPairsStream,
+        OrderUpdatesStream,
+        UserScoresStream,
+    )
+}

@@ -5,23 +5,29 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions.columns import no_rows
-from tillroll.functions.joins import lookup
+from tillroll.functions.joins import keyed_like, lookup
 from tillroll.operators import features, models, orders, rfm
+from tillroll.parallel import together
 from tillroll.plans.training import load_models
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
 from tillroll.streaming.job import StreamJob
 
+ORDERS_SCHEMA = (
+    "user_id bigint, order_id bigint, order_date timestamp_ntz, last_line_at timestamp_ntz, line_count bigint,"
+    " cents double, order_has_return boolean, categories array<string>, categories_in_order bigint"
+)
+
 
 class BuyerStream(StreamJob):
-    """Spark's state totals each order; the buyers of changed orders are then summed again from stored orders.
+    """Adds arriving lines to stored order totals, then sums the buyers of those orders again and upserts them.
 
     A buyer's row cannot just be added to, because a late line can move the date of their last order back.
     """
 
-    output_mode = "update"
+    buyers_schema: str
 
     @abstractmethod
     def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
@@ -29,20 +35,27 @@ class BuyerStream(StreamJob):
 
     @cached_property
     def orders(self) -> Table:
-        return self.table("orders", self.arrivals().schema, ["user_id", "order_id"])
+        return self.table("orders", ORDERS_SCHEMA, orders.ORDER)
 
     @cached_property
     def buyers(self) -> Table:
-        return self.table("buyers", self.buyer_rows(no_rows(self.spark, self.orders.schema)).schema, ["user_id"])
+        return self.table("buyers", self.buyers_schema, ["user_id"])
 
     def arrivals(self) -> DataFrame:
-        return orders.order_totals(self.arriving_sales().lines())
+        return self.arriving_sales().lines().select(*orders.ORDER, "created_at", "returned_at", "cents", "category")
+
+    def new_orders(self, batch: DataFrame) -> DataFrame:
+        return orders.order_totals(batch)
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        self.orders.upsert(batch, version)
-        changed = scratch.keep(batch.select("user_id").distinct())
+        known = self.orders.read(before=version, only=keyed_like(batch, "order_id"))
+        _, changed = together(
+            self.spark,
+            lambda: self.orders.add(orders.extend_orders(self.new_orders(batch), known), version),
+            lambda: scratch.keep(batch.select("user_id").distinct()),
+        )
         their_orders = self.orders.read(only=lambda rows: lookup(rows, changed, "user_id", "left_semi"))
-        self.buyers.upsert(self.buyer_rows(their_orders), version)
+        self.buyers.add(self.buyer_rows(their_orders), version)
 
 
 class RfmMetricsStream(BuyerStream):
@@ -52,6 +65,14 @@ class RfmMetricsStream(BuyerStream):
     """
 
     name = "rfm_metrics"
+    buyers_schema = (
+        "user_id bigint, frequency bigint, cents double, first_order_date date, last_order_date date,"
+        " last_line_date date, returned_orders bigint"
+    )
+
+    def new_orders(self, batch: DataFrame) -> DataFrame:
+        """Categories play no part in RFM, so they are not collected."""
+        return super().new_orders(batch).withColumn("categories", F.expr("CAST(array() AS array<string>)"))
 
     def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
         return self.shop.sales().of_known_users(orders.user_totals(order_totals)).select(*rfm.TOTALS)
@@ -64,10 +85,11 @@ class UserScoresStream(BuyerStream):
     """Scores a buyer again with the saved models whenever one of their lines arrives, as of the day after."""
 
     name = "user_scores"
-
-    @cached_property
-    def saved_models(self) -> list[PipelineModel]:
-        return load_models(self.warehouse)
+    buyers_schema = (
+        "user_id bigint, as_of_date date, frequency bigint, monetary double, recency_days bigint,"
+        " churn_probability double, predicted_spend double"
+    )
+    saved_models: list[PipelineModel]
 
     def prepare(self) -> None:
         """Load the models, so that a missing one is reported before the stream starts."""

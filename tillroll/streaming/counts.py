@@ -1,120 +1,139 @@
 """Exact distinct counts on a stream: sessions per funnel stage, events per day and buyers per month.
 
-Spark's state remembers which members have been seen and passes each on once. A stored table adds them up,
-so a micro-batch costs as much as its own rows, however long the stream has run.
+Each job finds the members of a batch that were never seen before and adds them to a small table of totals.
+Nothing is counted again from the start.
 """
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import month_of, named
+from tillroll.functions.columns import month_of, named, same_key
+from tillroll.functions.joins import keyed_like
 from tillroll.operators import funnel
+from tillroll.parallel import together
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, add_to_totals
 
 STAGE_COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in funnel.COUNTS)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once. Needs the output mode ``update``.
+def is_new(condition: str = "true") -> str:
+    """SQL aggregate for a stream: this batch is the first in which the group has a row meeting the condition.
 
-    Dropping duplicates alone would send every copy of a hot row to one task; the aggregation ahead of it
-    combines the copies where they are read, and both steps share one shuffle.
+    In a stream ``now()`` is the batch's own time stamp, which Spark logs and keeps when it repeats the batch.
+    Only equality is tested, so a clock that is set back does no harm. Unlike ``dropDuplicates``, an
+    aggregation combines rows before the shuffle, so a hot group does not end up in one task.
     """
-    return rows.groupBy(*rows.columns).count().drop("count").dropDuplicates()
+    stamp = f"if({condition}, now(), NULL)"
+    return f"(min({stamp}) <=> now() AND max({stamp}) <=> now())"
 
 
-def add_to_totals(totals: Table, increments: DataFrame, groups: list[str], version: int) -> None:
-    """Publish a version of a small table of sums: the version before it plus the increments."""
-    sums = {column: f"sum({column})" for column in increments.columns if column not in groups}
-    totals.replace(totals.read(before=version).unionByName(increments).groupBy(*groups).agg(*named(**sums)), version)
-
-
-class DistinctCounts(StreamJob):
-    """A job whose ``arrivals`` are members never seen before."""
+class PurchaseFunnelStream(StreamJob):
+    """Keeps the funnel mart current as click events arrive. Spark's state holds one row per session."""
 
+    name = "purchase_funnel"
     output_mode = "update"
-    groups: list[str]
-    schema: str
-
-    @abstractmethod
-    def increments(self, batch: DataFrame) -> DataFrame:
-        """What a batch of new members adds to each group."""
 
     @cached_property
     def totals(self) -> Table:
-        return self.table("totals", self.schema)
+        return self.table("totals", f"traffic_source string, browser string, {STAGE_COUNTS_SCHEMA}")
+
+    def arrivals(self) -> DataFrame:
+        firsts = {count: is_new(condition) for count, condition in funnel.COUNTED_IF.items()}
+        return self.source("web_events").groupBy(*funnel.SESSION).agg(*named(**firsts)).drop("session_id")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        add_to_totals(self.totals, self.increments(batch), self.groups, version)
+        add_to_totals(self.totals, scratch.keep(_count_firsts(batch, funnel.CHANNEL)), funnel.CHANNEL, version)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return funnel.with_conversion_rates(self.totals.read())
 
 
-class PurchaseFunnelStream(DistinctCounts):
-    """Keeps the funnel mart current as click events arrive."""
+class MonthlyActiveUsersStream(StreamJob):
+    """Keeps the distinct buyers per month current. Spark's state holds one row per user and month."""
 
-    name = "purchase_funnel"
-    groups = funnel.CHANNEL
-    schema = f"traffic_source string, browser string, {STAGE_COUNTS_SCHEMA}"
+    name = "monthly_active_users"
+    output_mode = "update"
+
+    @cached_property
+    def totals(self) -> Table:
+        return self.table("totals", "month date, active_users bigint")
 
     def arrivals(self) -> DataFrame:
-        # Flags only ever switch on, so a session's newly reached stages are those not passed on before.
-        reached = ", ".join(f"if({stage}, 'sessions_{stage}', NULL)" for stage in funnel.STAGES)
-        sessions = funnel.session_flags(self.source("web_events"))
-        stages = sessions.selectExpr(*funnel.SESSION, f"explode(array('sessions', {reached})) AS counted_in")
-        return stages.where("counted_in IS NOT NULL").dropDuplicates().drop("session_id")
+        user_months = self.arriving_sales().lines().groupBy("user_id", *named(month=month_of("created_at")))
+        return user_months.agg(*named(first_line=is_new()))
 
-    def increments(self, batch: DataFrame) -> DataFrame:
-        return _count_members(batch, self.groups, funnel.COUNTS)
+    def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
+        newcomers = self.shop.sales().of_known_users(scratch.keep(batch.where("first_line")))
+        add_to_totals(self.totals, newcomers.groupBy("month").agg(*named(active_users="count(*)")), ["month"], version)
 
     def result(self) -> DataFrame:
-        return funnel.with_conversion_rates(self.totals.read())
+        return self.totals.read()
 
 
-class DailyFunnelStream(DistinctCounts):
-    """Follows events and funnel stages per day and traffic source. A late event restates its own day."""
+class DailyFunnelStream(StreamJob):
+    """Follows events and funnel stages per day and traffic source. A late event restates its own day.
+
+    A key per event is too much for Spark's state, and past days are rarely needed again. So the events and
+    sessions seen are kept in tables, of which a batch reads only the range of ids and days that it touches.
+    """
 
     name = "daily_funnel"
-    groups = ["event_date", "traffic_source"]
-    schema = f"event_date date, traffic_source string, event_count bigint, {STAGE_COUNTS_SCHEMA}"
+    day = ["event_date", "traffic_source"]
+    session_day = ["event_date", *funnel.SESSION]
 
-    def arrivals(self) -> DataFrame:
-        stage = " ".join(f"WHEN '{kind}' THEN 'sessions_{stage}'" for stage, kind in funnel.STAGES.items())
-        # An event makes up to three members: itself, its session, and its session in the event's stage.
-        members = self.source("web_events").selectExpr(
-            "date(created_at) AS event_date",
-            "traffic_source",
-            f"""stack(3,
-                'event_count', id, NULL, NULL,
-                'sessions', NULL, session_id, browser,
-                CASE event_type {stage} END, NULL, session_id, browser
-            ) AS (counted_in, id, session_id, browser)""",
-        )
-        return first_arrivals(members.where("counted_in IS NOT NULL")).select(*self.groups, "counted_in")
+    @cached_property
+    def events(self) -> Table:
+        return self.table("events", "id bigint, event_date date, traffic_source string")
 
-    def increments(self, batch: DataFrame) -> DataFrame:
-        return _count_members(batch, self.groups, ["event_count", *funnel.COUNTS])
+    @cached_property
+    def sessions(self) -> Table:
+        columns = [*(f"{part} string" for part in funnel.SESSION), *(f"{count} boolean" for count in funnel.COUNTS)]
+        return self.table("sessions", f"event_date date, {', '.join(columns)}")
 
+    @cached_property
+    def totals(self) -> Table:
+        counts = f"event_count bigint, {STAGE_COUNTS_SCHEMA}"
+        return self.table("totals", f"event_date date, traffic_source string, {counts}")
 
-class MonthlyActiveUsersStream(DistinctCounts):
-    """Keeps the distinct buyers per month current as order lines arrive."""
+    def arrivals(self) -> DataFrame:
+        events = self.source("web_events")
+        return events.selectExpr("id", "date(created_at) AS event_date", *funnel.SESSION, "event_type")
 
-    name = "monthly_active_users"
-    groups = ["month"]
-    schema = "month date, active_users bigint"
+    def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
+        together(self.spark, lambda: self._record_events(batch, version), lambda: self._record_sessions(batch, version))
+        new_events = self.events.last_batch().groupBy(*self.day).agg(*named(event_count="count(*)"))
+        new_sessions = _count_firsts(self.sessions.last_batch(), self.day)
+        add_to_totals(self.totals, new_events.unionByName(new_sessions, allowMissingColumns=True), self.day, version)
 
-    def arrivals(self) -> DataFrame:
-        lines = self.arriving_sales().lines()
-        return first_arrivals(lines.selectExpr("user_id", f"{month_of('created_at')} AS month"))
+    def result(self) -> DataFrame:
+        return self.totals.read()
 
-    def increments(self, batch: DataFrame) -> DataFrame:
-        return self.shop.sales().of_known_users(batch).groupBy("month").agg(*named(active_users="count(*)"))
+    def _record_events(self, batch: DataFrame, version: int) -> None:
+        seen = self.events.read(before=version, only=keyed_like(batch, "id"))
+        self.events.add(batch.select("id", *self.day).distinct().join(seen, "id", "left_anti"), version)
+
+    def _record_sessions(self, batch: DataFrame, version: int) -> None:
+        """Append a row for each session that enters any count of a day, with a flag for those it enters."""
+        reached = {count: f"bool_or(({condition}) IS TRUE)" for count, condition in funnel.COUNTED_IF.items()}
+        now = batch.groupBy(*self.session_day).agg(*named(**reached))
+        before = (
+            self.sessions.read(before=version, only=keyed_like(batch, *self.session_day))
+            .groupBy(*self.session_day)
+            .agg(*named(**{count: f"bool_or({count})" for count in funnel.COUNTS}))
+        )
+        firsts = (
+            now.alias("now")
+            .join(before.alias("before"), same_key("now", "before", self.session_day), "left")
+            .selectExpr(
+                *(f"now.{column}" for column in self.session_day),
+                *(f"now.{count} AND before.{count} IS NOT TRUE AS {count}" for count in funnel.COUNTS),
+            )
+        )
+        self.sessions.add(firsts.where(" OR ".join(funnel.COUNTS)), version)
 
 
-def _count_members(members: DataFrame, groups: list[str], counts: list[str]) -> DataFrame:
-    return members.groupBy(*groups).agg(*named(**{count: f"count_if(counted_in = '{count}')" for count in counts}))
+def _count_firsts(firsts: DataFrame, groups: list[str]) -> DataFrame:
+    return firsts.groupBy(*groups).agg(*named(**{count: f"count_if({count})" for count in funnel.COUNTS}))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.functions.columns import named
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import Shop
 from tillroll.storage.scratch import Scratch
@@ -48,7 +49,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        """Write this version of the tables from one stored micro-batch of ``arrivals``."""
+        """Write this version of the tables from one micro-batch of ``arrivals``.
+
+        A batch with stateful steps must be computed exactly once, even if its version exists: ``keep`` it.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -80,10 +84,14 @@ class StreamJob(ABC):
         return self.shop.sales().with_items(self.source("order_items"))
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful steps exactly once, and hands the rest to the caller's session,
-        # where adaptive execution is on and the batch's true size decides how it is joined.
         with Scratch(self.spark) as scratch:
-            self.apply(scratch.keep(batch), batch_id + 1, scratch)
+            self.apply(batch, batch_id + 1, scratch)
+
+
+def add_to_totals(totals: Table, increments: DataFrame, groups: Sequence[str], version: int) -> None:
+    """Publish a version of a small table of sums: the version before it plus the increments."""
+    sums = {column: f"sum({column})" for column in increments.columns if column not in groups}
+    totals.replace(totals.read(before=version).unionByName(increments).groupBy(*groups).agg(*named(**sums)), version)
 
 
 @contextmanager

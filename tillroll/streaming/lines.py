@@ -12,8 +12,7 @@ from tillroll.sources import schemas
 from tillroll.sources.shop import ORDER_TABLES
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
-from tillroll.streaming.counts import add_to_totals
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, add_to_totals
 
 
 class StagingStream(StreamJob):
@@ -23,44 +22,37 @@ class StagingStream(StreamJob):
     """
 
     name = "stg_order_items"
-    reasons = ["unknown_product", "unknown_user"]
 
     @cached_property
     def staged(self) -> Table:
-        return self.table("staged", self._accepted(self._enrich(self.shop.table("order_items").limit(0))).schema)
+        return self.table("staged", staging.SCHEMA)
 
     @cached_property
     def quarantine(self) -> Table:
-        return self.table("quarantine", self._rejected(self._enrich(self.shop.table("order_items").limit(0))).schema)
+        return self.table("quarantine", f"{schemas.ddl('order_items')}, unknown_product boolean, unknown_user boolean")
 
     def arrivals(self) -> DataFrame:
         self.shop.tables(*ORDER_TABLES)
         return self.source("order_items")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        in_batch = keyed_like(batch.selectExpr("id AS order_item_id"), "order_item_id")
-        unseen = batch.distinct()
-        for table in (self.staged, self.quarantine):
-            seen = table.read(before=version, only=in_batch).selectExpr("order_item_id AS id")
-            unseen = unseen.join(seen, "id", "left_anti")
-        lines = scratch.keep(self._enrich(unseen))
+        staged_ids = self.staged.read(before=version).selectExpr("order_item_id AS id")
+        seen = staged_ids.unionByName(self.quarantine.read(before=version).select("id"))
+        lines = scratch.keep(batch.distinct().join(keyed_like(batch, "id")(seen), "id", "left_anti"))
         together(
             self.spark,
-            lambda: self.staged.append(self._accepted(lines), version),
-            lambda: self.quarantine.append(self._rejected(lines), version),
+            lambda: self.staged.add(self._accepted(lines), version),
+            lambda: self.quarantine.add(self._rejected(lines), version),
         )
 
     def result(self) -> DataFrame:
         return self.staged.read()
 
-    def _enrich(self, order_items: DataFrame) -> DataFrame:
-        return staging.stage_or_reject(order_items, *self.shop.tables("products", "users"))
+    def _accepted(self, order_items: DataFrame) -> DataFrame:
+        return staging.stg_order_items(order_items, *self.shop.tables("products", "users"))
 
-    def _accepted(self, lines: DataFrame) -> DataFrame:
-        return lines.where(f"NOT ({' OR '.join(self.reasons)})").drop(*self.reasons)
-
-    def _rejected(self, lines: DataFrame) -> DataFrame:
-        return lines.where(" OR ".join(self.reasons)).select(*staging.staged_names("order_items"), *self.reasons)
+    def _rejected(self, order_items: DataFrame) -> DataFrame:
+        return staging.orphan_lines(order_items, *self.shop.tables("products", "users"))
 
 
 class CategoryPairsStream(StreamJob):
@@ -94,7 +86,7 @@ class CategoryPairsStream(StreamJob):
         patterns = moves.groupBy("categories").agg(*named(orders="sum(orders)"))
         together(
             self.spark,
-            lambda: self.baskets.upsert(grown.drop("old"), version),
+            lambda: self.baskets.add(grown.drop("old"), version),
             lambda: add_to_totals(self.pairs, baskets.category_pairs(patterns), ["category_a", "category_b"], version),
         )
 
@@ -139,7 +131,7 @@ class OrderUpdatesStream(StreamJob):
         changes = scratch.keep(updates.newer_than(updates.deciding_changes(batch), known))
         replaced = known.join(changes.select("id"), "id", "left_semi")
         entries = changes.selectExpr("*", "1 AS sign").unionByName(replaced.selectExpr("*", "-1 AS sign"))
-        together(self.spark, lambda: self.lines.upsert(changes, version), lambda: self._book(entries, version, scratch))
+        together(self.spark, lambda: self.lines.add(changes, version), lambda: self._book(entries, version, scratch))
 
     def result(self) -> DataFrame:
         stocked = self.categories.read().where("line_count > 0")
@@ -162,6 +154,6 @@ class OrderUpdatesStream(StreamJob):
         )
         together(
             self.spark,
-            lambda: self.holdings.upsert(holdings, version),
+            lambda: self.holdings.add(holdings, version),
             lambda: add_to_totals(self.categories, increments, ["category"], version),
         )
