@@ -1,8 +1,9 @@
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.shops import line, write_shop
@@ -39,6 +40,26 @@ def test_narrower_types_and_further_columns_are_accepted(spark, tmp_path):
     assert_same_rows(products_stored_as(spark, tmp_path, stored), [(1, "A", "Kids", "B", 1.5, 2.0)])
 
 
+def test_a_partitioned_table_has_only_its_declared_columns(spark, tmp_path):
+    for day in ("day=1", "day=2"):
+        (tmp_path / "products.parquet" / day).mkdir(parents=True)
+        pq.write_table(pa.table(PRODUCT), tmp_path / "products.parquet" / day / "part.parquet")
+    shop = Shop(spark, tmp_path)
+    assert shop.table("products").distinct().count() == 1
+    assert shop.stream("products", files_per_batch=1).columns == list(PRODUCT)
+
+
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "products.parquet").mkdir()
+    assert Shop(spark, tmp_path).table("products").collect() == []
+
+
+def test_times_stored_with_a_zone_are_read_as_utc(spark, example, tmp_path):
+    zoned = example.users.withColumn("created_at", F.expr("TIMESTAMP'2024-01-01 02:00:00Z'"))
+    zoned.write.parquet(str(tmp_path / "users.parquet"))
+    assert Shop(spark, tmp_path).table("users").first().created_at == datetime(2024, 1, 1, 2)
+
+
 def test_staging_drops_orphans_and_sales_drop_statuses(example):
     tables = example.order_items, example.products, example.users
     assert staging.stg_order_items(*tables).count() == 13

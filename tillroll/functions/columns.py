@@ -67,6 +67,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def aggregate_value(rows: DataFrame, aggregate: str):
+    """Compute one SQL aggregate over all rows now, for use as a constant in a later step."""
+    return rows.selectExpr(aggregate).collect()[0][0]
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

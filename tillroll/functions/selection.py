@@ -1,9 +1,12 @@
 """Exact order statistics without sorting or shuffling the table.
 
-To find the row at a given rank, sampled keys cut the order into slices, one scan counts each slice, and
-only the slice that holds the rank is kept. That repeats until the slice is small enough to sort. The sample
-decides only how fast the search narrows, never what it finds. Keys are lists of numeric, non-null SQL
-expressions that together tell all rows apart, so a value shared by most rows is split like any other.
+To find the row at a given rank, a sample suggests two keys that should fence it in, one scan counts the rows
+in each slice between fences, and only the slice that truly holds the rank is kept. That repeats until the
+slice is small enough to sort: once for millions of rows, about three times for hundreds of billions. The sample
+decides only how fast the search narrows, never what it finds.
+
+A key is a list of numeric, non-null SQL expressions that together tell all rows apart, so a value shared by
+most rows is split like any other.
 """
 
 import math
@@ -16,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named, number
 
-SLICES = 32
-SAMPLES_PER_SLICE = 32
+SMALLEST_SAMPLE, LARGEST_SAMPLE = 1_000, 100_000
 SORTABLE_ROWS = 2_000_000
 
 Key = tuple[float, ...]
@@ -32,7 +34,7 @@ def keys_at(
     parts = [f"part_{index}" for index in range(len(key))]
     rows = rows.selectExpr(*(f"{expression} AS {part}" for expression, part in zip(key, parts)))
     while True:
-        fences = _sample_fences(rows, row_count)
+        fences = _sample_fences(rows, ranks, row_count)
         slice_of = _slice_number(parts, fences)
         sizes = dict(sorted(rows.groupBy(F.expr(slice_of)).count().collect()))
         places = _locate(ranks, sizes)
@@ -73,17 +75,19 @@ def quantiles(rows: DataFrame, value: str, row_id: str, shares: Sequence[float])
     return [low + (high - low) * (position % 1.0) for position, (low, high) in zip(positions, neighbours)]
 
 
-def _sample_fences(rows: DataFrame, row_count: int) -> list[Key]:
-    """Up to ``SLICES - 1`` ascending keys that cut the rows into slices of about equal size."""
-    sample = rows.sample(min(1.0, SLICES * SAMPLES_PER_SLICE / row_count), seed=0)
-    keys = sorted(map(tuple, sample.collect()))
-    return sorted({keys[len(keys) * index // SLICES] for index in range(1, SLICES)})
+def _sample_fences(rows: DataFrame, ranks: Sequence[int], row_count: int) -> list[Key]:
+    """Ascending keys that lie three standard errors below and above where the sample puts each rank."""
+    wanted = min(max(row_count // 1000, SMALLEST_SAMPLE), LARGEST_SAMPLE)
+    keys = sorted(map(tuple, rows.sample(min(0.25, wanted / row_count), seed=0).collect()))
+    margin = 1.5 * math.sqrt(len(keys))
+    spots = (int(len(keys) * rank / row_count + side) for rank in ranks for side in (-margin, margin))
+    return sorted({keys[spot] for spot in spots if 0 <= spot < len(keys)})
 
 
 def _slice_number(parts: Sequence[str], fences: Sequence[Key], first: int = 0) -> str:
     """SQL for the number of fences below a row's key, as a binary search."""
     if not fences:
-        return str(first)
+        return f"int({first})"
     middle = len(fences) // 2
     lower = _slice_number(parts, fences[:middle], first)
     upper = _slice_number(parts, fences[middle + 1 :], first + middle + 1)

@@ -74,7 +74,11 @@ def _links(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:
 
 
 def _repeated(table: str, rows: DataFrame) -> DataFrame:
-    return _findings(table, _rows_per(rows, "id"), {"repeated": "row_count - 1"})
+    """Ids are handed out in sequence, so 64 neighbours travel as the bits of one number."""
+    blocks = rows.groupBy(*named(block="shiftright(id, 6)")).agg(
+        *named(row_count="count(*)", ids="bit_or(shiftleft(1L, int(id & 63)))")
+    )
+    return _findings(table, blocks, {"repeated": "row_count - bit_count(ids)"})
 
 
 def _failing(table: str, groups: DataFrame, **conditions: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import FitError
-from tillroll.functions.columns import named, number
+from tillroll.functions.columns import aggregate_value, named, number
 from tillroll.functions.joins import lookup
 from tillroll.functions.likelihood import fit_parameters
 from tillroll.functions.selection import quantiles
@@ -93,7 +93,7 @@ def bgnbd_fit(summary: DataFrame, penalty: float = PENALTY, start: PurchaseModel
     with Scratch(summary.sparkSession) as scratch:
         histories = _weighted(summary, ["x", "t_x", "t_obs"], scratch)
         repeats = RepeatCounts.of(histories, "purchase")
-        span = histories.selectExpr("max(t_obs)").collect()[0][0]
+        span = aggregate_value(histories, "max(t_obs)")
         scaled = histories.withColumns({time: F.col(time) / span for time in ("t_x", "t_obs")})
 
         def shared_term(r: float, alpha: float, a: float, b: float) -> float:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that run side by side, and a stream's batches, generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

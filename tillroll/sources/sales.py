@@ -8,9 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import cents, day
+from tillroll.functions.columns import aggregate_value, cents, day
 from tillroll.functions.joins import lookup
 
+# The columns of order_items that ``Sales.lines`` itself needs, with the order they belong to.
+LINE_INPUTS = ("order_id", "user_id", "product_id", "status", "sale_price")
 NEWEST_LINES_TRIED = 1000
 
 
@@ -40,11 +42,7 @@ class Sales:
 
     def valid_lines(self, *user_columns: str) -> DataFrame:
         """The valid lines, with the given columns of their user."""
-        return self.lines_of_known_users(self.lines(), *user_columns)
-
-    def lines_of_known_users(self, lines: DataFrame, *user_columns: str) -> DataFrame:
-        """Like ``of_known_users``, for frames in which one user may own a large share of the rows."""
-        return lookup(lines, self.accounts(*user_columns), "user_id")
+        return lookup(self.lines(), self.accounts(*user_columns), "user_id")
 
     def accounts(self, *columns: str) -> DataFrame:
         return self.users.selectExpr("id AS user_id", *columns)
@@ -83,4 +81,4 @@ def _midnight(date: datetime.date | None) -> str:
 
 
 def _latest_date(lines: DataFrame) -> datetime.date | None:
-    return lines.selectExpr("date(max(created_at))").collect()[0][0]
+    return aggregate_value(lines, "date(max(created_at))")

@@ -1,5 +1,6 @@
 """Access to a folder of source tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import SchemaError
@@ -9,6 +10,8 @@ from tillroll.sources.sales import Sales
 from tillroll.storage.location import Location
 
 ORDER_TABLES = ("order_items", "products", "users")
+# By default a stream ignores a new file whose time stamp is a week older than that of the newest one.
+ANY_FILE_AGE = "36500d"
 
 
 class Shop:
@@ -27,14 +30,11 @@ class Shop:
         return "parquet.`" + str(self.location(name)).replace("`", "``") + "`"
 
     def table(self, name: str) -> DataFrame:
-        """A source table with its declared schema."""
-        if name not in self._opened:
-            self._check(name)
-            self._opened[name] = self.spark.read.schema(schemas.ddl(name)).parquet(str(self.location(name)))
-        return self._opened[name]
+        """A source table with exactly its declared columns, whatever else it holds or is partitioned by."""
+        return _declared_only(self._open(name), name)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        for_each(self.spark, self.table, [name for name in names if name not in self._opened])
+        for_each(self.spark, self._open, [name for name in names if name not in self._opened])
         return [self.table(name) for name in names]
 
     def sales(self) -> Sales:
@@ -42,14 +42,29 @@ class Shop:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A source table as a stream of the files that it has and will get."""
-        reader = self.spark.readStream.schema(self.table(name).schema).option("maxFilesPerTrigger", files_per_batch)
-        if self.location(name).is_file():
-            # A stream accepts a folder or a pattern, but not the plain name of one file.
-            return reader.parquet(str(self.folder / f"{{{name}}}.parquet"))
-        return reader.parquet(str(self.location(name)))
+        reader = self.spark.readStream.schema(self._open(name).schema).option("maxFilesPerTrigger", files_per_batch)
+        # A stream accepts a folder or a pattern, but not the plain name of one file.
+        files = self.folder / f"{{{name}}}.parquet" if self.location(name).is_file() else self.location(name)
+        return _declared_only(reader.option("maxFileAge", ANY_FILE_AGE).parquet(str(files)), name)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._check(name)
+            self._opened[name] = self.spark.read.schema(schemas.ddl(name)).parquet(str(self.location(name)))
+        return self._opened[name]
 
     def _check(self, name: str) -> None:
         location = self.location(name)
         if not location.exists():
             raise SchemaError(f"The source table {name} is not at {location}.")
-        schemas.check_columns(name, dict(self.spark.read.parquet(str(location)).dtypes))
+        try:
+            schemas.check_columns(name, dict(self.spark.read.parquet(str(location)).dtypes))
+        except AnalysisException as error:
+            # A folder that still waits for its first file is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+
+
+def _declared_only(rows: DataFrame, name: str) -> DataFrame:
+    declared = list(schemas.TABLES[name])
+    return rows if rows.columns == declared else rows.select(*declared)

@@ -11,6 +11,7 @@ from tillroll.functions.joins import keyed_like, lookup
 from tillroll.operators import features, models, orders, rfm
 from tillroll.parallel import together
 from tillroll.plans.training import load_models
+from tillroll.sources.sales import LINE_INPUTS
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
 from tillroll.streaming.job import StreamJob
@@ -42,10 +43,10 @@ class BuyerStream(StreamJob):
         return self.table("buyers", self.buyers_schema, ["user_id"])
 
     def arrivals(self) -> DataFrame:
-        return self.arriving_sales().lines().select(*orders.ORDER, "created_at", "returned_at", "cents", "category")
+        return self.source("order_items").select(*LINE_INPUTS, "created_at", "returned_at")
 
     def new_orders(self, batch: DataFrame) -> DataFrame:
-        return orders.order_totals(batch)
+        return orders.order_totals(self.sales.with_items(batch).lines())
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         known = self.orders.read(before=version, only=keyed_like(batch, "order_id"))
@@ -75,7 +76,7 @@ class RfmMetricsStream(BuyerStream):
         return super().new_orders(batch).withColumn("categories", F.expr("CAST(array() AS array<string>)"))
 
     def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
-        return self.shop.sales().of_known_users(orders.user_totals(order_totals)).select(*rfm.TOTALS)
+        return self.sales.of_known_users(orders.user_totals(order_totals)).select(*rfm.TOTALS)
 
     def result(self) -> DataFrame:
         return rfm.rfm_metrics(self.buyers.read())
@@ -96,7 +97,7 @@ class UserScoresStream(BuyerStream):
         self.saved_models = load_models(self.warehouse)
 
     def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
-        totals = self.shop.sales().of_known_users(orders.user_totals(order_totals), *features.DEMOGRAPHICS)
+        totals = self.sales.of_known_users(orders.user_totals(order_totals), *features.DEMOGRAPHICS)
         dated = totals.selectExpr("*", "date_add(last_line_date, 1) AS as_of_date")
         inputs = features.complete_cases(features.features_from_totals(dated, "as_of_date", keep=["as_of_date"]))
         return models.score_users(inputs, *self.saved_models).select(

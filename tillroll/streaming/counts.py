@@ -62,11 +62,11 @@ class MonthlyActiveUsersStream(StreamJob):
         return self.table("totals", "month date, active_users bigint")
 
     def arrivals(self) -> DataFrame:
-        user_months = self.arriving_sales().lines().groupBy("user_id", *named(month=month_of("created_at")))
-        return user_months.agg(*named(first_line=is_new()))
+        lines = self.sales.with_items(self.source("order_items")).lines()
+        return lines.groupBy("user_id", *named(month=month_of("created_at"))).agg(*named(first_line=is_new()))
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        newcomers = self.shop.sales().of_known_users(scratch.keep(batch.where("first_line")))
+        newcomers = self.sales.of_known_users(scratch.keep(batch.where("first_line")))
         add_to_totals(self.totals, newcomers.groupBy("month").agg(*named(active_users="count(*)")), ["month"], version)
 
     def result(self) -> DataFrame:

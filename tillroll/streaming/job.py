@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -80,8 +81,10 @@ class StreamJob(ABC):
     def source(self, table: str) -> DataFrame:
         return self.shop.stream(table, self.files_per_batch)
 
-    def arriving_sales(self) -> Sales:
-        return self.shop.sales().with_items(self.source("order_items"))
+    @cached_property
+    def sales(self) -> Sales:
+        """The rules and the static products and users by which arriving lines are judged."""
+        return self.shop.sales()
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:

@@ -9,7 +9,7 @@ from tillroll.functions.joins import keyed_like
 from tillroll.operators import baskets, staging, updates
 from tillroll.parallel import together
 from tillroll.sources import schemas
-from tillroll.sources.shop import ORDER_TABLES
+from tillroll.sources.sales import LINE_INPUTS
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
 from tillroll.streaming.job import StreamJob, add_to_totals
@@ -32,7 +32,6 @@ class StagingStream(StreamJob):
         return self.table("quarantine", f"{schemas.ddl('order_items')}, unknown_product boolean, unknown_user boolean")
 
     def arrivals(self) -> DataFrame:
-        self.shop.tables(*ORDER_TABLES)
         return self.source("order_items")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
@@ -49,10 +48,10 @@ class StagingStream(StreamJob):
         return self.staged.read()
 
     def _accepted(self, order_items: DataFrame) -> DataFrame:
-        return staging.stg_order_items(order_items, *self.shop.tables("products", "users"))
+        return staging.stg_order_items(order_items, self.sales.products, self.sales.users)
 
     def _rejected(self, order_items: DataFrame) -> DataFrame:
-        return staging.orphan_lines(order_items, *self.shop.tables("products", "users"))
+        return staging.orphan_lines(order_items, self.sales.products, self.sales.users)
 
 
 class CategoryPairsStream(StreamJob):
@@ -72,12 +71,12 @@ class CategoryPairsStream(StreamJob):
         return self.table("pairs", "category_a string, category_b string, co_purchase_orders bigint")
 
     def arrivals(self) -> DataFrame:
-        return self.arriving_sales().lines().where("category IS NOT NULL").select("order_id", "user_id", "category")
+        return self.source("order_items").select(*LINE_INPUTS)
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         known = self.baskets.read(before=version, only=keyed_like(batch, "order_id"))
         grown = scratch.keep(
-            baskets.category_sets(self.shop.sales().lines_of_known_users(batch))
+            baskets.category_sets(self.sales.with_items(batch).valid_lines())
             .join(known.withColumnRenamed("categories", "old"), "order_id", "left")
             .selectExpr("order_id", "old", "sort_array(array_union(categories, coalesce(old, array()))) AS categories")
             .where("NOT categories <=> old")
@@ -119,7 +118,7 @@ class OrderUpdatesStream(StreamJob):
     def prepare(self) -> None:
         """Load the snapshot as version 0, unless an earlier run has."""
         if not all(table.exists() for table in (self.lines, self.holdings, self.categories)):
-            self.lines.replace(updates.snapshot_states(self.shop.sales().order_items), 0)
+            self.lines.replace(updates.snapshot_states(self.sales.order_items), 0)
             with Scratch(self.spark) as scratch:
                 self._book(self.lines.read(before=1).selectExpr("*", "1 AS sign"), 0, scratch)
 
@@ -139,7 +138,7 @@ class OrderUpdatesStream(StreamJob):
 
     def _book(self, states: DataFrame, version: int, scratch: Scratch) -> None:
         """Add the line states with ``sign`` 1 to the totals, and take back those with -1."""
-        sales = self.shop.sales().with_items(states.where("NOT is_deleted"))
+        sales = self.sales.with_items(states.where("NOT is_deleted"))
         amounts = named(line_count="sum(sign)", priced="sum(if(cents IS NULL, 0, sign))", cents="sum(sign * cents)")
         moves = scratch.keep(sales.of_known_users(sales.lines().groupBy(*self.holding).agg(*amounts)))
         held = self.holdings.read(before=version, only=keyed_like(moves, "user_id"))
