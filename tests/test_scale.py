@@ -53,6 +53,7 @@ def test_only_truly_hot_keys_are_singled_out(skewed_facts):
 
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.2)
+    monkeypatch.setattr(joins, "SMALL_DIMENSION_BYTES", 0)
     names = ["stg_order_items", "product_affinity", "cross_sell_categories", "discounted_clv", "ordered_funnel"]
     names += ["stream_rfm_metrics", "stream_category_pairs"]
 

@@ -67,9 +67,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
-def aggregate_value(rows: DataFrame, aggregate: str):
-    """Compute one SQL aggregate over all rows now, for use as a constant in a later step."""
-    return rows.selectExpr(aggregate).collect()[0][0]
+def only_value(rows: DataFrame, expression: str):
+    """Compute a SQL expression that yields one row, such as an aggregate, for use as a constant in a later step."""
+    ((value,),) = rows.selectExpr(expression).collect()
+    return value
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from tillroll.functions.columns import same_key
 SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 200
 MIN_SIGHTINGS = 10
+SMALL_DIMENSION_BYTES = 32 * 2**20
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,9 +19,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
     A dimension under the session's broadcast limit is left to Spark. Otherwise the facts of hot keys are
     not shuffled at all: they meet a broadcast of just their dimension rows, at most ``MAX_HOT_KEYS``, and
-    only the evenly spread remainder is shuffled. The choice of hot keys never changes the result.
+    only the remainder is shuffled, where adaptive execution splits any milder skew. The choice of hot keys
+    never changes the result.
     """
-    hot = [] if facts.isStreaming or fits_broadcast(dimension) else hot_keys(facts, key)
+    fits_broadcast = estimated_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    hot = [] if fits_broadcast or facts.isStreaming else hot_keys(facts, key)
     if not hot:
         return facts.join(dimension, key, how)
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
@@ -28,6 +31,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return facts.where(~is_hot).join(dimension, key, how).unionByName(in_place)
 
 
+def lookup_small(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` in a dimension that should not grow with the facts, such as the catalogue.
+
+    It is broadcast if its size bears that out, and treated like any other dimension if not.
+    """
+    if estimated_bytes(dimension) <= SMALL_DIMENSION_BYTES:
+        return facts.join(F.broadcast(dimension), key, how)
+    return lookup(facts, dimension, key, how)
+
+
 def keyed_like(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows of a large stored table that share a key with a batch, null being a value.
 
@@ -57,7 +70,6 @@ def hot_keys(facts: DataFrame, key: str) -> list:
     return [row[key] for row in largest[1:] if row.seen >= threshold]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, as Spark estimates it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size, which for a table scan follows from the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

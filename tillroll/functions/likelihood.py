@@ -19,6 +19,8 @@ from tillroll.errors import FitError
 PROBE_DISTANCE = 1e-3
 LONGEST_STEP = 1.5
 TOLERANCE = 1e-4
+
+ROUNDING_NOISE = 1e-14
 MAX_PASSES = 60
 
 
@@ -72,7 +74,7 @@ def minimise(
             return point + axes @ along_axes, float(value + slope @ axes @ along_axes / 2)
         along_axes = along_axes.clip(-reach, reach)
         trial = _probe(objective, point + axes @ along_axes)
-        if trial[0] <= value and np.isfinite(trial[2]).all():
+        if trial[0] <= value + ROUNDING_NOISE * abs(value) and np.isfinite(trial[2]).all():
             point, (value, slope, curvature) = point + axes @ along_axes, trial
             reach = min(2 * reach, LONGEST_STEP)
         else:

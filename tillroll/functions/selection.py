@@ -17,9 +17,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named, number
+from tillroll.functions.columns import named, number, only_value
 
-SMALLEST_SAMPLE, LARGEST_SAMPLE = 1_000, 100_000
+SMALLEST_SAMPLE, LARGEST_SAMPLE = 4_000, 50_000
 SORTABLE_ROWS = 2_000_000
 
 Key = tuple[float, ...]
@@ -76,12 +76,14 @@ def quantiles(rows: DataFrame, value: str, row_id: str, shares: Sequence[float])
 
 
 def _sample_fences(rows: DataFrame, ranks: Sequence[int], row_count: int) -> list[Key]:
-    """Ascending keys that lie three standard errors below and above where the sample puts each rank."""
-    wanted = min(max(row_count // 1000, SMALLEST_SAMPLE), LARGEST_SAMPLE)
-    keys = sorted(map(tuple, rows.sample(min(0.25, wanted / row_count), seed=0).collect()))
-    margin = 1.5 * math.sqrt(len(keys))
-    spots = (int(len(keys) * rank / row_count + side) for rank in ranks for side in (-margin, margin))
-    return sorted({keys[spot] for spot in spots if 0 <= spot < len(keys)})
+    """Ascending keys that lie three standard errors below and above where a bounded sample puts each rank."""
+    wanted = min(max(row_count // 50, SMALLEST_SAMPLE), LARGEST_SAMPLE)
+    sample = rows.sample(min(0.25, wanted / row_count), seed=0).agg(*named(keys="sort_array(collect_list(struct(*)))"))
+    fences = []
+    for share in {rank / row_count for rank in ranks}:
+        spot, error = f"size(keys) * {number(share)}", f"sqrt(size(keys) * {number(share * (1 - share))} + 1)"
+        fences += [f"get(keys, int({spot} - 3 * {error}))", f"get(keys, int({spot} + 3 * {error}))"]
+    return sorted({tuple(key) for key in only_value(sample, f"array({', '.join(fences)})") if key is not None})
 
 
 def _slice_number(parts: Sequence[str], fences: Sequence[Key], first: int = 0) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.functions.joins import lookup
+from tillroll.functions.joins import lookup_small
 from tillroll.functions.vocabulary import distinct_values
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
@@ -107,7 +107,7 @@ def product_affinity(sales: Sales, block_size: int = PRODUCTS_PER_BLOCK) -> Data
 
 def _with_lift(pairs: DataFrame, support: DataFrame, item: str) -> DataFrame:
     first, second = f"{item}_a", f"{item}_b"
-    pairs = lookup(pairs, support.selectExpr(f"{item} AS {first}", "orders AS orders_a", "total_orders"), first)
-    pairs = lookup(pairs, support.selectExpr(f"{item} AS {second}", "orders AS orders_b"), second)
+    pairs = lookup_small(pairs, support.selectExpr(f"{item} AS {first}", "orders AS orders_a", "total_orders"), first)
+    pairs = lookup_small(pairs, support.selectExpr(f"{item} AS {second}", "orders AS orders_b"), second)
     lift = "double(co_purchase_orders) * total_orders / (double(orders_a) * orders_b)"
     return pairs.selectExpr(first, second, "co_purchase_orders", f"{lift} AS lift")

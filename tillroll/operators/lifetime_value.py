@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import FitError
-from tillroll.functions.columns import aggregate_value, named, number
-from tillroll.functions.joins import lookup
+from tillroll.functions.columns import named, number, only_value
+from tillroll.functions.joins import lookup_small
 from tillroll.functions.likelihood import fit_parameters
 from tillroll.functions.selection import quantiles
 from tillroll.parallel import together
@@ -89,11 +89,13 @@ def bgnbd_fit(summary: DataFrame, penalty: float = PENALTY, start: PurchaseModel
     """Fit the purchase model to all users.
 
     Time is measured in units of the longest observation during the fit, which is where the penalty applies.
+    Buyers whose repeat orders all fall on their first day make the likelihood grow without bound as alpha
+    nears 0. The fit finds the proper minimum away from that edge, and fails if they are so many that there is none.
     """
     with Scratch(summary.sparkSession) as scratch:
         histories = _weighted(summary, ["x", "t_x", "t_obs"], scratch)
         repeats = RepeatCounts.of(histories, "purchase")
-        span = aggregate_value(histories, "max(t_obs)")
+        span = only_value(histories, "max(t_obs)")
         scaled = histories.withColumns({time: F.col(time) / span for time in ("t_x", "t_obs")})
 
         def shared_term(r: float, alpha: float, a: float, b: float) -> float:
@@ -204,7 +206,7 @@ def _combined_forecast(summary: DataFrame, model: PurchaseModel, weight_by_days:
     histories = summary.select("x", "t_obs").distinct().select("*", *parameters)
     forecasts = materialize(histories.select(*named(history=HISTORY, if_active=total)))
     users = summary.select("*", *parameters, *named(history=HISTORY))
-    return lookup(users, forecasts, "history").select(
+    return lookup_small(users, forecasts, "history").select(
         *summary.columns, *named(expected_orders=f"greatest(0D, if_active) / (1 + exp({GONE_LOG_ODDS}))")
     )
 

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import aggregate_value, day, named, number, whole_cents
+from tillroll.functions.columns import day, named, number, only_value, whole_cents
 from tillroll.functions.selection import quantiles, tile
 from tillroll.operators.orders import order_totals, user_totals
 from tillroll.parallel import for_each
@@ -48,7 +48,7 @@ def measures(totals: DataFrame, today: datetime.date | None) -> DataFrame:
 
 def rfm_metrics(totals: DataFrame) -> DataFrame:
     """The ``measures`` of stored totals as of the latest line of anyone."""
-    return measures(totals, today=aggregate_value(totals, "max(last_line_date)"))
+    return measures(totals, today=only_value(totals, "max(last_line_date)"))
 
 
 def buyer_metrics(sales: Sales) -> DataFrame:

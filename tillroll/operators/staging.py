@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.joins import lookup
+from tillroll.functions.joins import lookup, lookup_small
 from tillroll.sources.sales import Sales
 from tillroll.sources.schemas import TABLES
 
@@ -23,7 +23,7 @@ def stg_order_items(order_items: DataFrame, products: DataFrame, users: DataFram
     """
     lines = order_items.selectExpr(*_staged_columns("order_items"))
     with_user = lookup(lines, users.selectExpr(*_staged_columns("users")), "user_id")
-    return lookup(with_user, products.selectExpr(*_staged_columns("products")), "product_id").select(*COLUMNS)
+    return lookup_small(with_user, products.selectExpr(*_staged_columns("products")), "product_id").select(*COLUMNS)
 
 
 def valid_order_lines(sales: Sales) -> DataFrame:
@@ -33,7 +33,8 @@ def valid_order_lines(sales: Sales) -> DataFrame:
 
 def orphan_lines(order_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """The lines that staging leaves out, with the reasons ``unknown_product`` and ``unknown_user``."""
-    lines = lookup(order_items, products.selectExpr("id AS product_id", "true AS has_product"), "product_id", "left")
+    catalogue = products.selectExpr("id AS product_id", "true AS has_product")
+    lines = lookup_small(order_items, catalogue, "product_id", "left")
     lines = lookup(lines, users.selectExpr("id AS user_id", "true AS has_user"), "user_id", "left")
     reasons = ["has_product IS NULL AS unknown_product", "has_user IS NULL AS unknown_user"]
     return lines.selectExpr(*order_items.columns, *reasons).where("unknown_product OR unknown_user")

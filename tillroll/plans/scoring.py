@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import aggregate_value, day
+from tillroll.functions.columns import day, only_value
 from tillroll.operators import features, models, orders, rfm, segments
 from tillroll.parallel import together
 from tillroll.plans.training import FEATURE_MART, load_models
@@ -26,7 +26,7 @@ def retention_targets(sales: Sales, warehouse: Warehouse) -> DataFrame:
 
     def candidates() -> DataFrame:
         totals = materialize(orders.buyer_totals(sales, *features.DEMOGRAPHICS))
-        latest = aggregate_value(totals, "max(last_line_date)")
+        latest = only_value(totals, "max(last_line_date)")
         inputs = features.features_from_totals(totals, day(latest and latest + datetime.timedelta(1)))
         valuable = segments.high_value_buyers(rfm.rfm_user_features(rfm.rfm_metrics(totals)))
         standing = valuable.selectExpr("user_id", "user_segment", "monetary AS true_spend")

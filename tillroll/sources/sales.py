@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import aggregate_value, cents, day
-from tillroll.functions.joins import lookup
+from tillroll.functions.columns import cents, day, only_value
+from tillroll.functions.joins import lookup, lookup_small
 
 # The columns of order_items that ``Sales.lines`` itself needs, with the order they belong to.
 LINE_INPUTS = ("order_id", "user_id", "product_id", "status", "sale_price")
@@ -38,7 +38,8 @@ class Sales:
     def lines(self) -> DataFrame:
         """Lines that are valid if their user exists, with their ``category`` and their price in ``cents``."""
         categories = self.products.selectExpr("id AS product_id", "category")
-        return lookup(self.counted_items(), categories, "product_id").withColumn("cents", F.expr(cents("sale_price")))
+        lines = lookup_small(self.counted_items(), categories, "product_id")
+        return lines.withColumn("cents", F.expr(cents("sale_price")))
 
     def valid_lines(self, *user_columns: str) -> DataFrame:
         """The valid lines, with the given columns of their user."""
@@ -81,4 +82,4 @@ def _midnight(date: datetime.date | None) -> str:
 
 
 def _latest_date(lines: DataFrame) -> datetime.date | None:
-    return aggregate_value(lines, "date(max(created_at))")
+    return only_value(lines, "date(max(created_at))")
