@@ -1,9 +1,8 @@
 """Every query whose result SQL can state must equal its plain SQL definition, on clean, messy and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
+from tests.background import cases_in_background
 from tests.comparing import assert_as_defined
 from tillroll.queries import all_queries
 from tillroll.queries.definitions import FILES
@@ -30,27 +29,22 @@ QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if DEFINED_BY.get(name, name) in FILES]
 CASES = [
     (name, tables)
-    for tables in ("tiny_dir", "messy_dir", "empty_dir")
+    for tables in ("clean", "messy", "empty")
     for name in DEFINED
     # Models cannot be trained on nothing; test_jobs covers that failure.
-    if (name, tables) != ("full_refresh", "empty_dir")
+    if (name, tables) != ("full_refresh", "empty")
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run a few at a time: on small tables one query keeps only one core busy."""
-
-    def compare(name: str, source_dir: str) -> None:
-        assert_as_defined(QUERIES[name](spark, source_dir), DEFINED_BY.get(name, name), source_dir)
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def comparisons(request, spark, tiny_dir, messy_dir, empty_dir):
+    folders = {"clean": tiny_dir, "messy": messy_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        assert_as_defined(QUERIES[name](spark, folders[tables]), DEFINED_BY.get(name, name), folders[tables])
+
+    with cases_in_background(request, compare) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)

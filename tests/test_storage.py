@@ -63,6 +63,8 @@ def test_upserts_keep_the_newest_row_and_ignore_a_repeated_version(spark, folder
     table.add(frame(spark, [("b", 99)], PAIRS), 2)
     assert_same_rows(table.read(), [("a", None), ("b", 1), (None, 2), ("c", 2)])
     assert_same_rows(table.read(before=2, only=lambda rows: rows.where("key = 'a'")), [("a", 2)])
+    with pytest.raises(SettingError, match="is at version 2, ahead of 1"):
+        table.add(frame(spark, [], PAIRS), 1)
 
 
 @pytest.mark.parametrize("key", [[], ["key"]])

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.background import cases_in_background
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.shops import add_file, line, messy_tables, write_shop
 from tillroll import Shop, Warehouse, cli
@@ -61,25 +62,34 @@ def run_with_stops(spark, folder, warehouse, name: str, source: str, interrupted
     return job, source_dir
 
 
-@pytest.fixture(autouse=True)
-def merge_layers_early(monkeypatch):
-    monkeypatch.setattr(table_module, "LAYERS_PER_MERGE", 3)
+@pytest.fixture(scope="module")
+def resumed_streams(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def compare(name: str) -> None:
+        source, interrupted_table, definition = CASES[name]
+        warehouse = Warehouse.temporary(spark)
+        job, source_dir = run_with_stops(spark, folder / name, warehouse, name, source, interrupted_table)
+        assert_as_defined(job.result(), definition, source_dir)
+        if name == "stg_order_items":
+            both_outputs = job.result().select("order_item_id").union(job.quarantine.read().select("id"))
+            assert_same_rows(both_outputs, job.shop.table("order_items").select("id").distinct())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_module, "LAYERS_PER_MERGE", 3)
+        with cases_in_background(request, compare) as outcomes:
+            yield outcomes
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_nothing_is_lost_or_doubled_across_stops(spark, tmp_path, warehouse, name):
-    source, interrupted_table, definition = CASES[name]
-    job, source_dir = run_with_stops(spark, tmp_path, warehouse, name, source, interrupted_table)
-    assert_as_defined(job.result(), definition, source_dir)
-    if name == "stg_order_items":
-        both_outputs = job.result().select("order_item_id").union(job.quarantine.read().select("id"))
-        assert_same_rows(both_outputs, job.shop.table("order_items").select("id").distinct())
+def test_nothing_is_lost_or_doubled_across_stops(resumed_streams, name):
+    resumed_streams[(name,)].result()
 
 
 def test_live_scores_equal_batch_scores(spark, tmp_path, messy_dir):
     warehouse = with_marts(spark, messy_dir, None, training.FEATURE_MART)
     training.save_both_models(warehouse, models.Boosting(trees=3, min_leaf_users=5))
-    job, _ = run_with_stops(spark, tmp_path, warehouse, "user_scores", "order_items", "buyers")
+    job, _ = run_with_stops(spark, tmp_path, warehouse, "user_scores", "order_items", "scores")
 
     totals = orders.buyer_totals(Shop(spark, messy_dir).sales(), *features.DEMOGRAPHICS)
     dated = totals.selectExpr("*", "last_line_date + 1 AS as_of_date")

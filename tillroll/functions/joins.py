@@ -1,4 +1,4 @@
-"""Joins from a fact table to a dimension, when one key may own a large share of the facts."""
+"""Joins that stay balanced when one key owns a large share of the rows, or one side is far larger."""
 
 from collections.abc import Callable
 from functools import cache

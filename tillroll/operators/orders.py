@@ -69,6 +69,30 @@ def user_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def revise_user_totals(totals: DataFrame, old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The ``user_totals`` of the users of ``new_orders``, once those have taken the place of ``old_orders``.
+
+    A late line can move a user's last order back, past others that are not at hand. Then, and only then,
+    ``last_order_date`` is null and has to be looked up.
+    """
+    counts = ["frequency", "returned_orders", "priced_orders", "line_count", "order_categories"]
+    moved_back = "old.last_order_date = total.last_order_date AND new.last_order_date < total.last_order_date"
+    revised = named(
+        **{count: f"new.{count} + coalesce(total.{count}, 0) - coalesce(old.{count}, 0)" for count in counts},
+        cents="coalesce(new.cents + (total.cents - coalesce(old.cents, 0)), new.cents, total.cents)",
+        first_order_date="least(new.first_order_date, total.first_order_date)",
+        last_order_date=f"if({moved_back}, NULL, greatest(new.last_order_date, total.last_order_date))",
+        last_line_date="greatest(new.last_line_date, total.last_line_date)",
+    )
+    return (
+        user_totals(new_orders)
+        .alias("new")
+        .join(user_totals(old_orders).alias("old"), "user_id", "left")
+        .join(totals.alias("total"), "user_id", "left")
+        .select("user_id", *revised)
+    )
+
+
 def buyer_totals(sales: Sales, *user_columns: str) -> DataFrame:
     """``user_totals`` of every user with valid lines, with the given columns of their account."""
     orders = order_totals(sales.lines(), few_values(sales.products, "category"))

@@ -51,18 +51,22 @@ def build_relation(shop: Shop, warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def build_relations(shop: Shop, warehouse: Warehouse, names: list[str]) -> None:
-    """Replace the named relations side by side. All their sources are checked before anything is written."""
+    """Replace the named relations, starting them in order and letting independent ones run side by side.
+
+    All their sources are checked before anything is written.
+    """
     sources = {table for name in names for table in (["web_events"] if name == "purchase_funnel" else ORDER_TABLES)}
     shop.tables(*sorted(sources))
-    basket_chain = [name for name in STAGES["05_basket"] if name in names]
-    chains = [basket_chain, *([name] for name in names if name not in basket_chain)]
+    chains = {name: [name] for name in names}
+    if chains.keys() >= {"order_category_baskets", "category_pairs"}:
+        chains["order_category_baskets"] += chains.pop("category_pairs")
 
     def build_chain(chain: list[str]) -> None:
         for name in chain:
             build_relation(shop, warehouse, name)
             log.info("Built %s", warehouse.catalog_name(name))
 
-    for_each(shop.spark, build_chain, chains)
+    for_each(shop.spark, build_chain, chains.values())
 
 
 def build_marts(shop: Shop, warehouse: Warehouse, prefix: str = "") -> DataFrame:

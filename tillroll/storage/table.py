@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.errors import MissingArtifactError
+from tillroll.errors import MissingArtifactError, SettingError
 from tillroll.functions.columns import no_rows, same_key, stacked
 from tillroll.storage.location import Location
 from tillroll.storage.versions import Layer, Versions
@@ -19,7 +19,7 @@ class Table:
     """A table kept as the batches written to it, so that a write costs only as much as its batch.
 
     With a ``key``, the newest row of each key wins; without one, batches add up. Every write takes an
-    optional version number and does nothing if that version exists, which makes a repeated batch harmless.
+    optional version number and does nothing if that is the latest, which makes a repeated batch harmless.
     With a ``schema``, a table that was never written reads as empty.
     """
 
@@ -50,18 +50,29 @@ class Table:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table. They may be derived from its current contents."""
-        if version is None or version >= self.versions.next_number():
+        if not self._is_repeat(version):
             self.versions.publish(rows.write.parquet, last=version)
             self.schema = rows.schema
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Append a batch or, in a table with a key, upsert it. Such a batch has one row per key."""
-        unused = self.versions.next_number()
-        version = unused if version is None else version
-        if version >= unused:
+        if not self._is_repeat(version):
+            version = self.versions.next_number() if version is None else version
             self._merge_small_layers(version)
             self.versions.publish(rows.write.parquet, first=version, last=version)
 
+    def _is_repeat(self, version: int | None) -> bool:
+        """Only the latest write can be repeated. An older number means that its writer has lost its place."""
+        if version is None:
+            return False
+        latest = self.versions.next_number() - 1
+        if version < latest:
+            raise SettingError(
+                f"{self.versions.folder} is at version {latest}, ahead of {version}. "
+                "A stream's checkpoint and tables must be kept or discarded together."
+            )
+        return version == latest
+
     def _merge_small_layers(self, version: int) -> None:
         """Merge the last 8 batches every 8th time, the last 64 every 64th time, and so on.
 

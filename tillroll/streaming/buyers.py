@@ -1,6 +1,5 @@
 """Streams that keep one row per buyer current: the RFM measures, and the model scores."""
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -9,54 +8,64 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.joins import keyed_like, lookup
 from tillroll.operators import features, models, orders, rfm
-from tillroll.parallel import together
 from tillroll.plans.training import load_models
 from tillroll.sources.sales import LINE_INPUTS
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
 from tillroll.streaming.job import StreamJob
 
-ORDERS_SCHEMA = (
+ORDER_TOTALS = (
     "user_id bigint, order_id bigint, order_date timestamp_ntz, last_line_at timestamp_ntz, line_count bigint,"
     " cents double, order_has_return boolean, categories array<string>, categories_in_order bigint"
 )
+USER_TOTALS = (
+    "user_id bigint, frequency bigint, cents double, first_order_date date, last_order_date date, last_line_date date,"
+    " returned_orders bigint, priced_orders bigint, line_count bigint, order_categories bigint"
+)
+SCORES = (
+    "user_id bigint, as_of_date date, frequency bigint, monetary double, recency_days bigint,"
+    " churn_probability double, predicted_spend double"
+)
 
 
 class BuyerStream(StreamJob):
-    """Adds arriving lines to stored order totals, then sums the buyers of those orders again and upserts them.
+    """Adds arriving lines to the stored totals of their orders, and the difference to those of their buyers.
 
-    A buyer's row cannot just be added to, because a late line can move the date of their last order back.
+    So a line costs the same whether its buyer has one earlier order or a billion.
     """
 
-    buyers_schema: str
-
-    @abstractmethod
-    def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
-        """The rows to store for the users whose orders these are."""
-
     @cached_property
     def orders(self) -> Table:
-        return self.table("orders", ORDERS_SCHEMA, orders.ORDER)
+        return self.table("orders", ORDER_TOTALS, orders.ORDER)
 
     @cached_property
     def buyers(self) -> Table:
-        return self.table("buyers", self.buyers_schema, ["user_id"])
+        return self.table("buyers", USER_TOTALS, ["user_id"])
 
     def arrivals(self) -> DataFrame:
         return self.source("order_items").select(*LINE_INPUTS, "created_at", "returned_at")
 
-    def new_orders(self, batch: DataFrame) -> DataFrame:
-        return orders.order_totals(self.sales.with_items(batch).lines())
+    def order_totals(self, lines: DataFrame) -> DataFrame:
+        return orders.order_totals(lines)
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        known = self.orders.read(before=version, only=keyed_like(batch, "order_id"))
-        _, changed = together(
-            self.spark,
-            lambda: self.orders.add(orders.extend_orders(self.new_orders(batch), known), version),
-            lambda: scratch.keep(batch.select("user_id").distinct()),
-        )
-        their_orders = self.orders.read(only=lambda rows: lookup(rows, changed, "user_id", "left_semi"))
-        self.buyers.add(self.buyer_rows(their_orders), version)
+        arrived = self.order_totals(self.sales.with_items(batch).lines())
+        known = self.orders.read(before=version, only=keyed_like(batch, "order_id", "user_id"))
+        self.orders.add(orders.extend_orders(arrived, known), version)
+
+        new_orders = self.orders.last_batch()
+        old_orders = known.join(new_orders, orders.ORDER, "left_semi")
+        totals = self.buyers.read(before=version, only=keyed_like(new_orders, "user_id"))
+        revised = scratch.keep(self.sales.of_known_users(orders.revise_user_totals(totals, old_orders, new_orders)))
+        self.buyers.add(self._with_last_orders(revised), version)
+
+    def _with_last_orders(self, revised: DataFrame) -> DataFrame:
+        """Sum up again, from all their orders, the few buyers whose last order has moved back."""
+        unsure = revised.where("last_order_date IS NULL").select("user_id")
+        if unsure.isEmpty():
+            return revised
+        their_orders = self.orders.read(only=lambda rows: lookup(rows, unsure, "user_id", "left_semi"))
+        return revised.where("last_order_date IS NOT NULL").unionByName(orders.user_totals(their_orders))
 
 
 class RfmMetricsStream(BuyerStream):
@@ -66,17 +75,10 @@ class RfmMetricsStream(BuyerStream):
     """
 
     name = "rfm_metrics"
-    buyers_schema = (
-        "user_id bigint, frequency bigint, cents double, first_order_date date, last_order_date date,"
-        " last_line_date date, returned_orders bigint"
-    )
 
-    def new_orders(self, batch: DataFrame) -> DataFrame:
+    def order_totals(self, lines: DataFrame) -> DataFrame:
         """Categories play no part in RFM, so they are not collected."""
-        return super().new_orders(batch).withColumn("categories", F.expr("CAST(array() AS array<string>)"))
-
-    def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
-        return self.sales.of_known_users(orders.user_totals(order_totals)).select(*rfm.TOTALS)
+        return super().order_totals(lines).withColumn("categories", F.expr("CAST(array() AS array<string>)"))
 
     def result(self) -> DataFrame:
         return rfm.rfm_metrics(self.buyers.read())
@@ -86,23 +88,25 @@ class UserScoresStream(BuyerStream):
     """Scores a buyer again with the saved models whenever one of their lines arrives, as of the day after."""
 
     name = "user_scores"
-    buyers_schema = (
-        "user_id bigint, as_of_date date, frequency bigint, monetary double, recency_days bigint,"
-        " churn_probability double, predicted_spend double"
-    )
     saved_models: list[PipelineModel]
 
+    @cached_property
+    def scores(self) -> Table:
+        return self.table("scores", SCORES, ["user_id"])
+
     def prepare(self) -> None:
         """Load the models, so that a missing one is reported before the stream starts."""
         self.saved_models = load_models(self.warehouse)
 
-    def buyer_rows(self, order_totals: DataFrame) -> DataFrame:
-        totals = self.sales.of_known_users(orders.user_totals(order_totals), *features.DEMOGRAPHICS)
-        dated = totals.selectExpr("*", "date_add(last_line_date, 1) AS as_of_date")
+    def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
+        super().apply(batch, version, scratch)
+        changed = self.sales.of_known_users(self.buyers.last_batch(), *features.DEMOGRAPHICS)
+        dated = changed.selectExpr("*", "date_add(last_line_date, 1) AS as_of_date")
         inputs = features.complete_cases(features.features_from_totals(dated, "as_of_date", keep=["as_of_date"]))
-        return models.score_users(inputs, *self.saved_models).select(
+        scores = models.score_users(inputs, *self.saved_models).select(
             "user_id", "as_of_date", "frequency", "monetary", "recency_days", "churn_probability", "predicted_spend"
         )
+        self.scores.add(scores, version)
 
     def result(self) -> DataFrame:
-        return self.buyers.read()
+        return self.scores.read()

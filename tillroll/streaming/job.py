@@ -1,5 +1,6 @@
 """What all stream jobs share: where they keep their state, and how a micro-batch is applied exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -67,7 +69,7 @@ class StreamJob(ABC):
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.arrivals().writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
