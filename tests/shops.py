@@ -168,6 +168,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
                 "age": sometimes(draw.choice([-1, 25, 40, 999])),
                 "gender": sometimes(draw.choice("FMX")),
                 "traffic_source": sometimes(draw.choice(["Search", "Email", ""])),
+                "created_at": sometimes(at("2024-01-01") + timedelta(days=number + draw.uniform(-40, 10))),
             }
             for number in range(400)
         ],

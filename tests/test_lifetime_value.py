@@ -123,6 +123,13 @@ def test_fitted_values_their_summary_and_the_forecast_check(spark, fitted, wareh
         assert row[1:] == pytest.approx((len(peers), forecast, fmean(later.count(user["user_id"]) for user in peers)))
 
 
+def test_the_chance_of_being_alive_follows_from_the_odds(spark, fitted):
+    source_dir, users, purchases, _ = fitted
+    odds = {user["user_id"]: odds_gone(user["x"], user["t_x"], user["t_obs"], *purchases[:4]) for user in users}
+    expected = {user_id: 1 / (1 + value) for user_id, value in odds.items()}
+    assert dict(queries.probability_alive(spark, source_dir).collect()) == pytest.approx(expected, rel=1e-5)
+
+
 def test_without_a_penalty_the_true_parameters_are_recovered(spark):
     purchases, order_values, users = PurchaseModel(0.8, 30.0, 0.9, 3.0), OrderValueModel(5.0, 4.0, 20.0), 30_000
     draw = np.random.default_rng(4)

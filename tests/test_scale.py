@@ -11,6 +11,7 @@ from tillroll import Shop
 from tillroll.functions import joins
 from tillroll.operators import baskets, cohorts, features, funnel, overview, rfm
 from tillroll.parallel import for_each
+from tillroll.plans import marts
 from tillroll.queries import all_queries
 from tillroll.storage.scratch import materialize
 
@@ -46,6 +47,18 @@ def test_a_lookup_spreads_hot_keys_and_loses_nothing(spark, skewed_facts, how):
         assert_same_rows(joined, skewed_facts.join(dimension, "key", how))
 
 
+def test_adaptive_execution_splits_a_hot_account_in_the_catalog_view(spark, medium_dir, warehouse):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with settings(spark, AS_IF_LARGE | scaled_down):
+        counted = marts.build_relation(Shop(spark, medium_dir), warehouse, marts.STAGING_VIEW).groupBy().count()
+        counted.collect()
+    assert "skew=true" in plan_of(counted)
+
+
 def test_only_truly_hot_keys_are_singled_out(skewed_facts):
     assert joins.hot_keys(skewed_facts, "key") == [7, None]
     assert joins.hot_keys(skewed_facts, "id") == []
@@ -92,3 +105,7 @@ def test_scans_read_only_the_columns_they_need(spark, sales, small_dir):
 
 def test_scoring_neither_sorts_nor_shuffles_the_buyers(sales):
     assert not re.search("Exchange|Sort|Window", plan_of(rfm.segment_buyers(sales)))
+
+
+def test_only_two_orders_per_user_and_task_are_shuffled_for_the_second_order_curve(sales):
+    assert re.search(r"WindowGroupLimit .* 2, Partial", plan_of(cohorts.second_order_curve(sales)))

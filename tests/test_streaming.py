@@ -91,6 +91,7 @@ def test_live_scores_equal_batch_scores(spark, tmp_path, messy_dir):
     training.save_both_models(warehouse, models.Boosting(trees=3, min_leaf_users=5))
     job, _ = run_with_stops(spark, tmp_path, warehouse, "user_scores", "order_items", "scores")
 
+    assert_as_defined(job.result().drop("churn_probability", "predicted_spend"), "live_score_inputs", messy_dir)
     totals = orders.buyer_totals(Shop(spark, messy_dir).sales(), *features.DEMOGRAPHICS)
     dated = totals.selectExpr("*", "last_line_date + 1 AS as_of_date")
     inputs = features.features_from_totals(dated, "as_of_date", keep=["as_of_date"])

@@ -6,11 +6,12 @@ one cohort's months, so its size is bounded by the calendar, not by the data.
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import day, month_of, months_apart, named
 from tillroll.operators.features import HORIZON_DAYS
+from tillroll.operators.orders import order_totals
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
 
@@ -144,6 +145,46 @@ def churn_rate_history(sales: Sales, horizon_days: int = HORIZON_DAYS) -> DataFr
     return totals.where(F.expr(f"cutoff <= {last_cutoff}")).select("cutoff", "users", "churned_users", *rates)
 
 
+def first_order_conversion(sales: Sales, within_days: int = 30) -> DataFrame:
+    """Per sign-up month and channel: the accounts, those that ever bought, and those that bought soon."""
+    first_lines = sales.lines().groupBy("user_id").agg(*named(first_date="date(min(created_at))"))
+    return (
+        sales.accounts("traffic_source", "date(created_at) AS signup_date")
+        .join(first_lines, "user_id", "left")
+        .groupBy(*named(signup_month=month_of("signup_date")), "traffic_source")
+        .agg(
+            *named(
+                accounts="count(*)",
+                buyers="count(first_date)",
+                quick_buyers=f"count_if(datediff(first_date, signup_date) <= {within_days})",
+                conversion_rate="count(first_date) / count(*)",
+            )
+        )
+    )
+
+
+def second_order_curve(sales: Sales) -> DataFrame:
+    """The share of buyers who have ordered again by each day after their first order (Kaplan-Meier).
+
+    A one-time buyer counts as waiting only for as long as they have been observed, so recent newcomers do not
+    drag the curve down. The last windows span one row per day of the shop's history.
+    """
+    # Spark applies a limit on the row number in each task before the shuffle, so a huge account stays spread.
+    first_two = (
+        order_totals(sales.lines())
+        .selectExpr("user_id", "order_date", "row_number() OVER (PARTITION BY user_id ORDER BY order_date) AS nth")
+        .where("nth <= 2")
+    )
+    until = f"if(count(*) = 2, date(max(order_date)), {day(sales.latest_date())})"
+    waits = first_two.groupBy("user_id").agg(
+        *named(days=f"bigint(datediff({until}, date(min(order_date))))", came_back="count(*) = 2")
+    )
+    by_day = sales.of_known_users(waits).groupBy("days").agg(*named(ended="count(*)", repeats="count_if(came_back)"))
+    waiting = by_day.selectExpr("days", "sum(ended) OVER (ORDER BY days DESC) AS waiting", "repeats")
+    still_waiting = F.product(F.expr("1 - repeats / waiting")).over(Window.orderBy("days"))
+    return waiting.where("repeats > 0").withColumn("repeat_share", 1 - still_waiting)
+
+
 def _month_starts(first: str, last: str) -> str:
     """SQL for the array of month starts from ``first`` up to ``last``; null if there is none."""
     return f"if({first} <= {last}, sequence({first}, {last}, INTERVAL 1 MONTH), NULL)"

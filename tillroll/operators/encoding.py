@@ -35,8 +35,4 @@ def one_hot_encode(users: DataFrame, encoding: Encoding) -> DataFrame:
 
 
 def _block(feature: str, known: list[str]) -> Column:
-    """A window onto a constant array with a single 1, placed by the value's position. Position 0 misses it."""
-    width = len(known)
-    padded = F.expr(f"concat(array_repeat(0D, {width - 1}), array(1D), array_repeat(0D, {width}))")
-    position = F.coalesce(F.array_position(F.lit(known), F.col(feature)), F.lit(0)).cast("int")
-    return F.slice(padded, width + 1 - position, width)
+    return F.transform(F.lit(known), lambda value: value.eqNullSafe(F.col(feature)).cast("double"))

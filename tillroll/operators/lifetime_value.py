@@ -69,7 +69,7 @@ class RepeatCounts(NamedTuple):
         return math.fsum(users * math.lgamma(offset + slope * x) for x, users in self.users_with.items()) / self.users
 
 
-# Where the searches begin. This affects only the number of passes.
+# Where the searches begin: typical values for a shop of mostly one-time buyers, alpha in observation spans.
 PURCHASE_START = PurchaseModel(r=0.4, alpha=0.1, a=0.5, b=0.5)
 ORDER_VALUE_START = OrderValueModel(p=4.0, q=0.7, v=4.0)
 
@@ -132,6 +132,12 @@ def fit_both(summary: DataFrame, penalty: float = PENALTY) -> tuple[PurchaseMode
     return purchases.model, order_values.model
 
 
+def probability_alive(summary: DataFrame, model: PurchaseModel) -> DataFrame:
+    """Add ``probability_alive``: the chance that a user has only paused and not left. It is 1 for one-time buyers."""
+    alive = named(probability_alive=f"1 / (1 + exp({GONE_LOG_ODDS}))")
+    return _with_parameters(summary, model).select(*summary.columns, *alive)
+
+
 def expected_purchases(summary: DataFrame, model: PurchaseModel, days: float) -> DataFrame:
     """Add each user's ``expected_orders`` in the coming days to a stored ``purchase_summary``."""
     return _combined_forecast(summary, model, {days: 1.0})
@@ -201,32 +207,40 @@ def _combined_forecast(summary: DataFrame, model: PurchaseModel, weight_by_days:
 
     The costly series depends only on x and t_obs, so it is summed once per such pair, not once per user.
     """
-    parameters = named(**{name: number(float(value)) for name, value in model._asdict().items()})
-    total = " + ".join(f"{number(weight)} * {_orders_if_active(days)}" for days, weight in weight_by_days.items())
-    histories = summary.select("x", "t_obs").distinct().select("*", *parameters)
-    forecasts = materialize(histories.select(*named(history=HISTORY, if_active=total)))
-    users = summary.select("*", *parameters, *named(history=HISTORY))
-    return lookup_small(users, forecasts, "history").select(
-        *summary.columns, *named(expected_orders=f"greatest(0D, if_active) / (1 + exp({GONE_LOG_ODDS}))")
+    horizons = ", ".join(f"{number(float(days))}, {number(weight)}" for days, weight in weight_by_days.items())
+    histories = summary.select("x", "t_obs").distinct()
+    cases = histories.selectExpr("*", f"stack({len(weight_by_days)}, {horizons}) AS (days, weight)")
+    forecasts = (
+        _orders_if_alive(_with_parameters(cases, model))
+        .groupBy("x", "t_obs")
+        .agg(*named(history=HISTORY, if_alive="greatest(0D, sum(weight * orders))"))
+        .drop("x", "t_obs")
+    )
+    users = probability_alive(summary, model).select("*", *named(history=HISTORY))
+    return lookup_small(users, materialize(forecasts), "history").select(
+        *summary.columns, *named(expected_orders="if_alive * probability_alive")
     )
 
 
-def _orders_if_active(days: float) -> str:
-    """SQL for c / (a - 1) * (1 - (1 - z)^(a - 1) * 2F1(a + b - 1 - r, a - 1; c; z)), with c = a + b + x - 1.
+def _with_parameters(rows: DataFrame, model: PurchaseModel) -> DataFrame:
+    return rows.select("*", *named(**{name: number(float(value)) for name, value in model._asdict().items()}))
+
+
+def _orders_if_alive(cases: DataFrame) -> DataFrame:
+    """Add ``orders`` = c / (a - 1) * (1 - (1 - z)^(a - 1) * 2F1(u, a - 1; c; z)) for each row's ``days``.
 
     The factors a - 1 and c are cancelled against the series, which leaves no 0 / 0 at a = 1 or c = 0. The
     number of terms grows as z nears 1, that is for new buyers and long horizons.
     """
-    horizon = number(float(days))
-    z = f"({horizon} / (alpha + t_obs + {horizon}))"
-    c, upper, log_rest = "(a + b + x - 1)", "(a + b - 1 - r)", f"log1p(-{z})"
-    terms = f"int(ceil((30 + 8 * greatest(0, a - r - 1)) / -ln(greatest({z}, 1e-3))))"
-    next_term = f"so_far.term * ({upper} + k) * (a - 1 + k) / (({c} + k) * (k + 1)) * {z}"
-    series = f"""aggregate(
-        sequence(1, {terms}),
-        named_struct('term', {upper} * {z}, 'total', 0D),
-        (so_far, k) -> named_struct('term', {next_term}, 'total', so_far.total + so_far.term),
+    series = """aggregate(
+        sequence(1, int(ceil((30 + 8 * greatest(0, a - r - 1)) / -ln(greatest(z, 1e-3))))),
+        named_struct('term', u * z, 'total', 0D),
+        (so_far, k) -> named_struct(
+            'term', so_far.term * (u + k) * (a - 1 + k) / ((c + k) * (k + 1)) * z,
+            'total', so_far.total + so_far.term
+        ),
         so_far -> so_far.total
     )"""
-    leading = f"if(a = 1, -{log_rest}, -expm1((a - 1) * {log_rest}) / (a - 1))"
-    return f"({c} * {leading} - exp((a - 1) * {log_rest}) * {series})"
+    leading = "if(a = 1, -log1p(-z), -expm1((a - 1) * log1p(-z)) / (a - 1))"
+    arguments = named(z="days / (alpha + t_obs + days)", c="a + b + x - 1", u="a + b - 1 - r")
+    return cases.select("*", *arguments).select("*", *named(orders=f"c * {leading} - pow(1 - z, a - 1) * {series}"))

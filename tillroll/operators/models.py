@@ -41,15 +41,15 @@ def churn_model(users: DataFrame, boosting: Boosting = Boosting()) -> PipelineMo
     weight = {row[CHURN]: number(row.weight) for row in classes}
     if set(weight) != {0, 1}:
         raise FitError("The churn model needs both churned and retained users to learn from.")
-    weighted = users.selectExpr("*", f"if({CHURN} = 1, {weight[1]}, {weight[0]}) AS class_weight")
-    trees = GBTClassifier(labelCol=CHURN, weightCol="class_weight")
-    return _fit(trees, weighted, sum(row.users for row in classes), encoding, boosting)
+    weighted = users.selectExpr("*", f"if({CHURN} = 1, {weight[1]}, {weight[0]}) AS weight")
+    return _fit(GBTClassifier(labelCol=CHURN), weighted, sum(row.users for row in classes), encoding, boosting)
 
 
 def clv_model(users: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
     """Fit the squared-error regressor of next-90-day spend to stored complete cases."""
     count, encoding = together(users.sparkSession, users.count, lambda: Encoding.learn(users))
-    return _fit(GBTRegressor(labelCol=SPEND, lossType="squared"), users, count, encoding, boosting)
+    weighted = users.selectExpr("*", "1D AS weight")
+    return _fit(GBTRegressor(labelCol=SPEND, lossType="squared"), weighted, count, encoding, boosting)
 
 
 def predict_churn(users: DataFrame, model: PipelineModel) -> DataFrame:
@@ -115,6 +115,7 @@ def _fit(
     )
     assembler = VectorAssembler(inputCols=[*indexed, *NUMBER_FEATURES], outputCol="features", handleInvalid="keep")
     trees.setParams(
+        weightCol="weight",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
         stepSize=boosting.learning_rate,
@@ -126,4 +127,9 @@ def _fit(
     # repeatable on any cluster; it grows in both the number and the size of its partitions.
     partitions = 2 ** max(0, round(math.log2(count / 5000) / 2))
     arranged = users.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    return PipelineModel([indexer, assembler, trees.fit(assembler.transform(indexer.transform(arranged)))])
+    encoded = assembler.transform(indexer.transform(arranged))
+    examples = encoded.select("features", "weight", trees.getLabelCol()).persist()
+    try:
+        return PipelineModel([indexer, assembler, trees.fit(examples)])
+    finally:
+        examples.unpersist()

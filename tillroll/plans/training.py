@@ -1,6 +1,6 @@
 """Train, evaluate and save the churn and spend models, and test them against what happened."""
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -23,9 +23,16 @@ TRAIN, TEST = "split = 'train'", "split = 'test'"
 SPEND_FORECASTS = {"boosted": "predicted_spend", "probabilistic": "probabilistic_clv", "train_mean": "train_mean"}
 
 
+class Trained(NamedTuple):
+    """All users with their ``split``, and the model that was fitted to the training part."""
+
+    users: DataFrame
+    model: PipelineModel
+
+
 def train_churn_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit the classifier on 80% of the feature mart's complete users, report on the rest, and save it."""
-    users, model = _fit_churn(warehouse, boosting)
+    users, model = _fit_churn(_model_users(warehouse), boosting)
     predictions = models.predict_churn(users, model).selectExpr(
         "user_id", "split", CHURN, "churn_probability", "bigint(churn_probability > 0.5) AS predicted_churn"
     )
@@ -39,10 +46,11 @@ def train_churn_model(warehouse: Warehouse, boosting: Boosting = Boosting()) ->
 
 def train_clv_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit, evaluate and save the spend regressor, with the probabilistic lifetime value beside it."""
+    users = _model_users(warehouse)
 
     def boosted() -> DataFrame:
-        users, model = _fit_spend(warehouse, boosting)
-        predictions = models.predict_spend(users, model).select("user_id", "split", SPEND, "predicted_spend")
+        split, model = _fit_spend(users, boosting)
+        predictions = models.predict_spend(split, model).select("user_id", "split", SPEND, "predicted_spend")
         errors = metrics.regression_metrics(predictions.where(TEST), SPEND, "predicted_spend")
         together(
             warehouse.spark,
@@ -51,8 +59,13 @@ def train_clv_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> Da
         )
         return predictions
 
-    predictions, values = together(warehouse.spark, boosted, lambda: value_buyers(warehouse))
-    return predictions.join(values.withColumnRenamed("clv", "probabilistic_clv"), "user_id", "left")
+    def probabilistic() -> DataFrame:
+        values = materialize(probabilistic_clv(lifetime_value.purchase_summary(users), warehouse))
+        warehouse.report("clv_summary", _only_row(lifetime_value.clv_summary(values)))
+        return values.withColumnRenamed("clv", "probabilistic_clv")
+
+    predictions, values = together(warehouse.spark, boosted, probabilistic)
+    return predictions.join(values, "user_id", "left")
 
 
 def probabilistic_clv(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -62,20 +75,14 @@ def probabilistic_clv(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lifetime_value.discounted_clv(summary, purchases, order_values)
 
 
-def value_buyers(warehouse: Warehouse) -> DataFrame:
-    """``probabilistic_clv`` of the feature mart, with a report on the distribution of the values."""
-    values = materialize(probabilistic_clv(lifetime_value.purchase_summary(_model_users(warehouse)), warehouse))
-    warehouse.report("clv_summary", _only_row(lifetime_value.clv_summary(values)))
-    return values
-
-
 def save_both_models(warehouse: Warehouse, boosting: Boosting = Boosting()) -> None:
     """Save the same two models as the training jobs do, without evaluating them."""
-
-    def fit_and_save(name: str, fit: Callable) -> Callable[[], None]:
-        return lambda: _save(warehouse, name, fit(warehouse, boosting)[1])
-
-    together(warehouse.spark, fit_and_save(CHURN_MODEL, _fit_churn), fit_and_save(SPEND_MODEL, _fit_spend))
+    users = _model_users(warehouse)
+    together(
+        warehouse.spark,
+        lambda: _save(warehouse, CHURN_MODEL, _fit_churn(users, boosting).model),
+        lambda: _save(warehouse, SPEND_MODEL, _fit_spend(users, boosting).model),
+    )
 
 
 def load_models(warehouse: Warehouse) -> list[PipelineModel]:
@@ -109,7 +116,7 @@ def churn_backtest(sales: Sales, warehouse: Warehouse, boosting: Boosting = Boos
 
 def churn_drivers(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit the churn model and measure on its held-out users how much it relies on each feature."""
-    users, model = _fit_churn(warehouse, boosting)
+    users, model = _fit_churn(_model_users(warehouse), boosting)
     return models.churn_drivers(users.where(TEST), model, boosting.seed)
 
 
@@ -127,17 +134,18 @@ def clv_model_comparison(predictions: DataFrame) -> DataFrame:
 
 
 def _model_users(warehouse: Warehouse) -> DataFrame:
-    return features.complete_cases(warehouse.mart(FEATURE_MART))
+    """The feature mart's complete users, stored so that later scans need not read all features to find them."""
+    return materialize(features.complete_cases(warehouse.mart(FEATURE_MART)))
 
 
-def _fit_churn(warehouse: Warehouse, boosting: Boosting) -> tuple[DataFrame, PipelineModel]:
-    users = sampling.stratified_split(_model_users(warehouse), "user_id", CHURN, seed=boosting.seed)
-    return users, models.churn_model(users.where(TRAIN), boosting)
+def _fit_churn(users: DataFrame, boosting: Boosting) -> Trained:
+    users = sampling.stratified_split(users, "user_id", CHURN, seed=boosting.seed)
+    return Trained(users, models.churn_model(users.where(TRAIN), boosting))
 
 
-def _fit_spend(warehouse: Warehouse, boosting: Boosting) -> tuple[DataFrame, PipelineModel]:
-    users = sampling.holdout_split(_model_users(warehouse), "user_id", seed=boosting.seed)
-    return users, models.clv_model(users.where(TRAIN), boosting)
+def _fit_spend(users: DataFrame, boosting: Boosting) -> Trained:
+    users = sampling.holdout_split(users, "user_id", seed=boosting.seed)
+    return Trained(users, models.clv_model(users.where(TRAIN), boosting))
 
 
 def _save(warehouse: Warehouse, name: str, model: PipelineModel) -> None:

@@ -31,3 +31,13 @@ def cohort_value_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_rate_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 90-day churn rate and spend per user as they stood at the start of every past month."""
     return cohorts.churn_rate_history(read_sales(spark, source_dir))
+
+
+def first_order_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many accounts of each sign-up month and channel become buyers, at all and within 30 days."""
+    return cohorts.first_order_conversion(read_sales(spark, source_dir))
+
+
+def second_order_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many buyers come back for a second order, and how soon."""
+    return cohorts.second_order_curve(read_sales(spark, source_dir))

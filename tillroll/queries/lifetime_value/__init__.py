@@ -58,6 +58,13 @@ def discounted_clv(
     return lifetime_value.discounted_clv(materialize(purchase_summary(spark, source_dir)), purchases, order_values)
 
 
+def probability_alive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's chance of still being a customer at the cutoff, under the fitted purchase model."""
+    summary = materialize(purchase_summary(spark, source_dir))
+    alive = lifetime_value.probability_alive(summary, lifetime_value.bgnbd_fit(summary).model)
+    return alive.select("user_id", "probability_alive")
+
+
 def probabilistic_clv(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each user's discounted three-month value, fitting both models on the way and reporting their parameters."""
     summary = materialize(purchase_summary(spark, source_dir))
