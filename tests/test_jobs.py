@@ -75,7 +75,14 @@ def test_other_tools_read_the_files_in_order_and_unharmed(site):
 
 @pytest.mark.parametrize(
     "words",
-    ["train_churn_model --trees 1", "train_clv_model --trees 1", "score_users", "mine_basket_rules", "superseded"],
+    [
+        "train_churn_model --trees 1",
+        "train_clv_model --trees 1",
+        "score_users",
+        "mine_basket_rules",
+        "top_rules",
+        "superseded",
+    ],
 )
 def test_later_jobs_need_only_the_warehouse(site, words):
     assert site.run(*words.split(), source=False) == 0

@@ -54,7 +54,8 @@ def test_adaptive_execution_splits_a_hot_account_in_the_catalog_view(spark, medi
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     }
     with settings(spark, AS_IF_LARGE | scaled_down):
-        counted = marts.build_relation(Shop(spark, medium_dir), warehouse, marts.STAGING_VIEW).groupBy().count()
+        marts.build_relations(Shop(spark, medium_dir), warehouse, [marts.STAGING_VIEW])
+        counted = spark.table(warehouse.catalog_name(marts.STAGING_VIEW)).groupBy().count()
         counted.collect()
     assert "skew=true" in plan_of(counted)
 

@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import TillrollError
+from tillroll.operators import rules
 from tillroll.operators.models import Boosting
-from tillroll.operators.rules import MIN_SUPPORT
 from tillroll.plans import basket_rules, extracts, incremental, marts, scoring, training
 from tillroll.plans import full_refresh as refresh
 from tillroll.queries import all_queries
@@ -21,6 +21,7 @@ from tillroll.streaming import STREAMS
 
 log = logging.getLogger("tillroll")
 
+SHOWN_ROWS = 30
 ARGUMENTS = {
     "--source": {"required": True, "help": "folder with the source tables as <table>.parquet"},
     "--target": {"required": True, "help": "root folder of the warehouse"},
@@ -28,7 +29,7 @@ ARGUMENTS = {
     "--trees": {"type": int, "default": Boosting.trees, "help": "number of boosted trees"},
     "--depth": {"type": int, "default": Boosting.depth, "help": "depth of each tree"},
     "--learning-rate": {"type": float, "default": Boosting.learning_rate, "help": "weight of each further tree"},
-    "--min-support": {"type": float, "default": MIN_SUPPORT, "help": "share of baskets that a set must reach"},
+    "--min-support": {"type": float, "default": rules.MIN_SUPPORT, "help": "share of baskets that a set must reach"},
     "--min-lift": {"type": float, "default": 1.0, "help": "lift that a rule must reach"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
@@ -136,6 +137,16 @@ def superseded(run: Run) -> None:
         print(folder)
 
 
+def retention_targets(run: Run) -> DataFrame:
+    """Rank today's high-value buyers by their churn risk under the saved models."""
+    return scoring.retention_targets(run.shop.sales(), run.warehouse).orderBy("risk_rank")
+
+
+def top_rules(run: Run) -> DataFrame:
+    """List the strongest rules of the saved rules file."""
+    return rules.top_rules(basket_rules.read_basket_rules(run.warehouse))
+
+
 def query(run: Run) -> DataFrame:
     """Compute any named query straight from the source tables."""
     return all_queries()[run.args.query](run.spark, run.args.source)
@@ -148,7 +159,9 @@ COMMANDS: dict[Callable[[Run], DataFrame | None], list[str]] = {
     train_clv_model: [*TARGET, *BOOSTING],
     mine_basket_rules: [*TARGET, "--min-support", "--min-lift"],
     export_bi_extracts: SOURCE_AND_TARGET,
+    top_rules: TARGET,
     score_users: TARGET,
+    retention_targets: SOURCE_AND_TARGET,
     full_refresh: [*SOURCE_AND_TARGET, *BOOSTING],
     reconcile_marts: TARGET,
     store_snapshot: SOURCE_AND_TARGET,
@@ -184,5 +197,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
     return 0

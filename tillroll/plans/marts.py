@@ -8,6 +8,7 @@ from tillroll.errors import SettingError
 from tillroll.functions.columns import named, stacked
 from tillroll.operators import audit, baskets, cohorts, features, funnel, overview, rfm, staging
 from tillroll.parallel import for_each
+from tillroll.sources.sales import Sales
 from tillroll.sources.shop import ORDER_TABLES, Shop
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
@@ -34,36 +35,26 @@ SALES_MARTS = {
     "category_distribution": overview.category_distribution,
     "monthly_active_users": overview.monthly_active_users,
 }
-
-
-def build_relation(shop: Shop, warehouse: Warehouse, name: str) -> DataFrame:
-    """Replace the view or one mart and return it as stored. ``category_pairs`` is made from the basket mart."""
-    if name == STAGING_VIEW:
-        warehouse.replace_view(name, staging.staging_view(**{table: shop.sql_name(table) for table in ORDER_TABLES}))
-        return shop.spark.table(warehouse.catalog_name(name))
-    if name == "purchase_funnel":
-        rows = funnel.purchase_funnel(shop.table("web_events"))
-    elif name == "category_pairs":
-        rows = baskets.category_pairs(stored_basket_patterns(warehouse))
-    else:
-        rows = SALES_MARTS[name](shop.sales())
-    return warehouse.replace_mart(name, rows)
+# From this many marts of sales on, it pays to scan and join the sources once for all of them.
+MARTS_WORTH_SHARING = 4
 
 
 def build_relations(shop: Shop, warehouse: Warehouse, names: list[str]) -> None:
     """Replace the named relations, starting them in order and letting independent ones run side by side.
 
-    All their sources are checked before anything is written.
+    All their sources are checked before anything is written. ``category_pairs`` is made from the basket mart.
     """
     sources = {table for name in names for table in (["web_events"] if name == "purchase_funnel" else ORDER_TABLES)}
     shop.tables(*sorted(sources))
+    sales = _sales_for(shop, names)
+
     chains = {name: [name] for name in names}
     if chains.keys() >= {"order_category_baskets", "category_pairs"}:
         chains["order_category_baskets"] += chains.pop("category_pairs")
 
     def build_chain(chain: list[str]) -> None:
         for name in chain:
-            build_relation(shop, warehouse, name)
+            _build_relation(shop, sales, warehouse, name)
             log.info("Built %s", warehouse.catalog_name(name))
 
     for_each(shop.spark, build_chain, chains.values())
@@ -100,3 +91,21 @@ def reconcile_marts(warehouse: Warehouse) -> DataFrame:
         log.warning("The marts in %s disagree: %s", warehouse.root, disagreements)
     warehouse.report("mart_reconciliation", {"disagreements": disagreements})
     return totals
+
+
+def _sales_for(shop: Shop, names: list[str]) -> Sales | None:
+    readers = sum(name in SALES_MARTS for name in names)
+    if not readers:
+        return None
+    return shop.sales().stored() if readers >= MARTS_WORTH_SHARING else shop.sales()
+
+
+def _build_relation(shop: Shop, sales: Sales | None, warehouse: Warehouse, name: str) -> None:
+    if name == STAGING_VIEW:
+        warehouse.replace_view(name, staging.staging_view(**{table: shop.sql_name(table) for table in ORDER_TABLES}))
+    elif name == "purchase_funnel":
+        warehouse.replace_mart(name, funnel.purchase_funnel(shop.table("web_events")))
+    elif name == "category_pairs":
+        warehouse.replace_mart(name, baskets.category_pairs(stored_basket_patterns(warehouse)))
+    else:
+        warehouse.replace_mart(name, SALES_MARTS[name](sales))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, day, only_value
 from tillroll.functions.joins import lookup, lookup_small
+from tillroll.storage.scratch import materialize
 
 # The columns of order_items that ``Sales.lines`` itself needs, with the order they belong to.
 LINE_INPUTS = ("order_id", "user_id", "product_id", "status", "sale_price")
@@ -76,6 +77,27 @@ class Sales:
         shortcut = F.broadcast(with_product).join(self.accounts(), "user_id")
         return _latest_date(shortcut) or _latest_date(self.valid_lines())
 
+    def stored(self) -> StoredSales:
+        """Validate the lines once and keep the few columns that marts need, for building many marts together."""
+        lines = self.valid_lines().select("user_id", "order_id", "created_at", "returned_at", "cents", "category")
+        return StoredSales(materialize(lines), self.products, self.users)
+
+
+class StoredSales(Sales):
+    """Sales whose ``order_items`` are the valid lines already. Users are joined only for their columns."""
+
+    def lines(self) -> DataFrame:
+        return self.order_items
+
+    def valid_lines(self, *user_columns: str) -> DataFrame:
+        return super().valid_lines(*user_columns) if user_columns else self.order_items
+
+    def of_known_users(self, rows: DataFrame, *user_columns: str) -> DataFrame:
+        return super().of_known_users(rows, *user_columns) if user_columns else rows
+
+    def latest_date(self) -> datetime.date | None:
+        return _latest_date(self.order_items)
+
 
 def _midnight(date: datetime.date | None) -> str:
     return f"CAST({day(date)} AS timestamp_ntz)"

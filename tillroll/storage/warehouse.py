@@ -37,8 +37,11 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, str(Scratch(spark).folder), f"marts_{uuid.uuid4().hex[:12]}")
+        """An empty warehouse in the shared checkpoint folder, whose files last as long as the application.
+
+        Its namespace is ``temporary_<random>``. A shared metastore keeps that name until somebody drops it.
+        """
+        return cls(spark, str(Scratch(spark).folder), f"temporary_{uuid.uuid4().hex[:12]}")
 
     def catalog_name(self, relation: str) -> str:
         return f"`{self.namespace}`.{relation}"
