@@ -24,6 +24,7 @@ def running_totals(
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     pieces = ranged.withColumn("_piece", F.struct("_range", *by))
 
+    # These windows see one row per range, so at most as many per group as there are shuffle partitions.
     group = f"PARTITION BY {', '.join(f'_piece.{column}' for column in by)}" if by else ""
     earlier = f"{group} ORDER BY _piece._range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (

@@ -19,6 +19,13 @@ GENERAL = "一般用户"
 DORMANT = "沉睡/低价值用户"
 HIGH_VALUE_AT_RISK = "高价值流失预警"
 SEGMENTS = (HIGH_VALUE_ACTIVE, NEW_OR_PROMISING, GENERAL, DORMANT, HIGH_VALUE_AT_RISK)
+# The scores that put a buyer in each segment; everybody else is GENERAL.
+SEGMENT_RULES = {
+    HIGH_VALUE_ACTIVE: "r_score >= 4 AND f_score >= 4 AND m_score >= 4",
+    HIGH_VALUE_AT_RISK: "r_score <= 2 AND f_score >= 4 AND m_score >= 4",
+    NEW_OR_PROMISING: "r_score >= 4 AND f_score <= 2",
+    DORMANT: "r_score <= 2 AND f_score <= 2",
+}
 
 # What each score ranks by; greater is better, and a buyer without any price is the lowest spender.
 MERIT = {
@@ -71,15 +78,7 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
 
 def rfm_user_features(metrics: DataFrame) -> DataFrame:
     """The RFM mart: measures, quintile scores and segment of every buyer."""
-    valuable, rare = "least(f_score, m_score) > 3", "f_score < 3"
-    recent, lapsed = "r_score > 3", "r_score < 3"
-    rules = {
-        HIGH_VALUE_ACTIVE: (valuable, recent),
-        HIGH_VALUE_AT_RISK: (valuable, lapsed),
-        NEW_OR_PROMISING: (rare, recent),
-        DORMANT: (rare, lapsed),
-    }
-    cases = " ".join(f"WHEN {' AND '.join(conditions)} THEN '{label}'" for label, conditions in rules.items())
+    cases = " ".join(f"WHEN {rule} THEN '{label}'" for label, rule in SEGMENT_RULES.items())
     return rfm_scores(metrics).selectExpr("*", f"CASE {cases} ELSE '{GENERAL}' END AS user_segment")
 
 

@@ -83,7 +83,9 @@ class Table:
             span *= LAYERS_PER_MERGE
         layers = [layer for layer in self.versions.in_force() if layer.first >= version - span]
         if len(layers) > 1:
-            self.versions.publish(self._combine(layers).write.parquet, layers[0].first, layers[-1].last)
+            # Rows in key order let later reads of a range of keys skip most of each file.
+            merged = self._combine(layers).sortWithinPartitions(*self.key) if self.key else self._combine(layers)
+            self.versions.publish(merged.write.parquet, layers[0].first, layers[-1].last)
 
     def _combine(self, layers: list[Layer], only: Narrowing | None = None) -> DataFrame:
         only = only or (lambda rows: rows)

@@ -36,7 +36,7 @@ class BuyerStream(StreamJob):
 
     @cached_property
     def orders(self) -> Table:
-        return self.table("orders", ORDER_TOTALS, orders.ORDER)
+        return self.table("orders", ORDER_TOTALS, ["order_id", "user_id"])
 
     @cached_property
     def buyers(self) -> Table:
@@ -50,7 +50,7 @@ class BuyerStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         arrived = self.order_totals(self.sales.with_items(batch).lines())
-        known = self.orders.read(before=version, only=keyed_like(batch, "order_id", "user_id"))
+        known = self.orders.read(before=version, only=keyed_like(batch, *self.orders.key))
         self.orders.add(orders.extend_orders(arrived, known), version)
 
         new_orders = self.orders.last_batch()
