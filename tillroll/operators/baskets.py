@@ -7,13 +7,14 @@ are counted first (``basket_patterns``), and pairs are formed once per pattern,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import named, number, only_value
 from tillroll.functions.joins import lookup_small
 from tillroll.functions.vocabulary import distinct_values
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
 
 PRODUCTS_PER_BLOCK = 256
+PAIRS_PER_TASK = 10_000_000
 
 
 def order_category_baskets(sales: Sales) -> DataFrame:
@@ -72,18 +73,18 @@ def product_affinity(sales: Sales, block_size: int = PRODUCTS_PER_BLOCK) -> Data
     """Co-purchase count and lift of every pair of products that share an order.
 
     An order's distinct products are bounded by the catalogue, but their pairs grow with its square. So they
-    are cut into blocks, and the pairs of blocks are spread over the cluster before any pair of products is
-    formed: a bulk order is shared by many tasks, and none of its pairs is left out.
+    are cut into blocks, and the pairs of blocks are spread over as many tasks as the pairs of products call
+    for, before any of those is formed: a bulk order is shared by many tasks, and none of its pairs is left out.
     """
     lines = sales.valid_lines()
     orders = materialize(lines.groupBy("order_id").agg(*named(products="sort_array(collect_set(product_id))")))
+    total_orders, total_pairs = only_value(orders, "struct(count(*), coalesce(sum(pow(size(products), 2)) / 2, 0))")
+    tasks = max(orders.sparkSession.sparkContext.defaultParallelism, int(total_pairs // PAIRS_PER_TASK))
     support = materialize(
         orders.selectExpr("explode(products) AS product")
         .groupBy("product")
-        .agg(*named(orders="count(*)"))
-        .withColumn("total_orders", orders.selectExpr("count(*)").scalar())
+        .agg(*named(orders="count(*)", total_orders=number(total_orders)))
     )
-    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_pairs = (
         orders.where("size(products) > 1")
         .selectExpr("*", f"explode(sequence(1, size(products), {block_size})) AS start_a")

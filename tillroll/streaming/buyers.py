@@ -34,6 +34,8 @@ class BuyerStream(StreamJob):
     So a line costs the same whether its buyer has one earlier order or a billion.
     """
 
+    source = "order_items"
+
     @cached_property
     def orders(self) -> Table:
         return self.table("orders", ORDER_TOTALS, ["order_id", "user_id"])
@@ -42,8 +44,8 @@ class BuyerStream(StreamJob):
     def buyers(self) -> Table:
         return self.table("buyers", USER_TOTALS, ["user_id"])
 
-    def arrivals(self) -> DataFrame:
-        return self.source("order_items").select(*LINE_INPUTS, "created_at", "returned_at")
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*LINE_INPUTS, "created_at", "returned_at")
 
     def order_totals(self, lines: DataFrame) -> DataFrame:
         return orders.order_totals(lines)

@@ -34,15 +34,16 @@ class PurchaseFunnelStream(StreamJob):
     """Keeps the funnel mart current as click events arrive. Spark's state holds one row per session."""
 
     name = "purchase_funnel"
+    source = "web_events"
     output_mode = "update"
 
     @cached_property
     def totals(self) -> Table:
         return self.table("totals", f"traffic_source string, browser string, {STAGE_COUNTS_SCHEMA}")
 
-    def arrivals(self) -> DataFrame:
+    def transform(self, rows: DataFrame) -> DataFrame:
         firsts = {count: is_new(condition) for count, condition in funnel.COUNTED_IF.items()}
-        return self.source("web_events").groupBy(*funnel.SESSION).agg(*named(**firsts)).drop("session_id")
+        return rows.groupBy(*funnel.SESSION).agg(*named(**firsts)).drop("session_id")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         add_to_totals(self.totals, scratch.keep(_count_firsts(batch, funnel.CHANNEL)), funnel.CHANNEL, version)
@@ -55,14 +56,15 @@ class MonthlyActiveUsersStream(StreamJob):
     """Keeps the distinct buyers per month current. Spark's state holds one row per user and month."""
 
     name = "monthly_active_users"
+    source = "order_items"
     output_mode = "update"
 
     @cached_property
     def totals(self) -> Table:
         return self.table("totals", "month date, active_users bigint")
 
-    def arrivals(self) -> DataFrame:
-        lines = self.sales.with_items(self.source("order_items")).lines()
+    def transform(self, rows: DataFrame) -> DataFrame:
+        lines = self.sales.with_items(rows).lines()
         return lines.groupBy("user_id", *named(month=month_of("created_at"))).agg(*named(first_line=is_new()))
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
@@ -81,6 +83,7 @@ class DailyFunnelStream(StreamJob):
     """
 
     name = "daily_funnel"
+    source = "web_events"
     day = ["event_date", "traffic_source"]
     session_day = ["event_date", *funnel.SESSION]
 
@@ -98,9 +101,8 @@ class DailyFunnelStream(StreamJob):
         counts = f"event_count bigint, {STAGE_COUNTS_SCHEMA}"
         return self.table("totals", f"event_date date, traffic_source string, {counts}")
 
-    def arrivals(self) -> DataFrame:
-        events = self.source("web_events")
-        return events.selectExpr("id", "date(created_at) AS event_date", *funnel.SESSION, "event_type")
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("id", "date(created_at) AS event_date", *funnel.SESSION, "event_type")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         together(self.spark, lambda: self._record_events(batch, version), lambda: self._record_sessions(batch, version))

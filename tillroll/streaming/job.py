@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import named
+from tillroll.functions.joins import estimated_bytes
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import Shop
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
 from tillroll.storage.warehouse import Warehouse
 
-# State grows with the data, so it lives on disk and only its changes are checkpointed, unless the session
-# makes its own choice.
+# State grows with the data, so it lives on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +26,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SOURCE_BYTES_PER_PARTITION = 2**30
 _STARTING = threading.Lock()
 
 
@@ -37,6 +38,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    source: str
     output_mode = "append"
 
     def __init__(self, shop: Shop, warehouse: Warehouse, files_per_batch: int = 1000):
@@ -46,13 +48,13 @@ class StreamJob(ABC):
         self.files_per_batch = files_per_batch
         self.folder = warehouse.stream(self.name)
 
-    @abstractmethod
-    def arrivals(self) -> DataFrame:
-        """The streaming part of the job."""
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The streaming part of the job, from the rows of the ``source`` table as they arrive."""
+        return rows
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        """Write this version of the tables from one micro-batch of ``arrivals``.
+        """Write this version of the tables from one micro-batch of ``transform``.
 
         A batch with stateful steps must be computed exactly once, even if its version exists: ``keep`` it.
         """
@@ -68,8 +70,9 @@ class StreamJob(ABC):
         """Start or resume the stream. It looks for new files ``every`` interval, or else ends once caught up."""
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.arrivals().writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
-        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
+        stream = self.transform(self.shop.stream(self.source, self.files_per_batch))
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": self._partitions()}):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -80,14 +83,16 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> Table:
         return Table(self.folder / name, key, schema)
 
-    def source(self, table: str) -> DataFrame:
-        return self.shop.stream(table, self.files_per_batch)
-
     @cached_property
     def sales(self) -> Sales:
         """The rules and the static products and users by which arriving lines are judged."""
         return self.shop.sales()
 
+    def _partitions(self) -> str:
+        """A stream keeps its first number of partitions for good, so it should fit the cluster and the source."""
+        by_size = estimated_bytes(self.shop.table(self.source)) // SOURCE_BYTES_PER_PARTITION
+        return str(max(self.spark.sparkContext.defaultParallelism, by_size))
+
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             self.apply(batch, batch_id + 1, scratch)

@@ -22,6 +22,7 @@ class StagingStream(StreamJob):
     """
 
     name = "stg_order_items"
+    source = "order_items"
 
     @cached_property
     def staged(self) -> Table:
@@ -31,9 +32,6 @@ class StagingStream(StreamJob):
     def quarantine(self) -> Table:
         return self.table("quarantine", f"{schemas.ddl('order_items')}, unknown_product boolean, unknown_user boolean")
 
-    def arrivals(self) -> DataFrame:
-        return self.source("order_items")
-
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         staged_ids = self.staged.read(before=version).selectExpr("order_item_id AS id")
         seen = staged_ids.unionByName(self.quarantine.read(before=version).select("id"))
@@ -61,6 +59,7 @@ class CategoryPairsStream(StreamJob):
     """
 
     name = "category_pairs"
+    source = "order_items"
 
     @cached_property
     def baskets(self) -> Table:
@@ -70,8 +69,8 @@ class CategoryPairsStream(StreamJob):
     def pairs(self) -> Table:
         return self.table("pairs", "category_a string, category_b string, co_purchase_orders bigint")
 
-    def arrivals(self) -> DataFrame:
-        return self.source("order_items").select(*LINE_INPUTS)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*LINE_INPUTS)
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         known = self.baskets.read(before=version, only=keyed_like(batch, "order_id"))
@@ -101,6 +100,7 @@ class OrderUpdatesStream(StreamJob):
     """
 
     name = "order_updates"
+    source = "order_item_updates"
     holding = ["user_id", "category"]
 
     @cached_property
@@ -122,9 +122,6 @@ class OrderUpdatesStream(StreamJob):
             with Scratch(self.spark) as scratch:
                 self._book(self.lines.read(before=1).selectExpr("*", "1 AS sign"), 0, scratch)
 
-    def arrivals(self) -> DataFrame:
-        return self.source("order_item_updates")
-
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         known = scratch.keep(self.lines.read(before=version, only=keyed_like(batch, "id")))
         changes = scratch.keep(updates.newer_than(updates.deciding_changes(batch), known))
