@@ -1,4 +1,8 @@
+import random
+from string import ascii_letters
+
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.shops import frame
@@ -11,13 +15,17 @@ def sets_of(spark, *orders: str):
     return frame(spark, enumerate(map(sorted, orders)), "order_id bigint, categories array<string>")
 
 
+def patterns_of(spark, *orders: str):
+    return baskets.basket_patterns(sets_of(spark, *orders))
+
+
 def spelled(found) -> dict:
     return {f"{''.join(rule.antecedents)}>{''.join(rule.consequents)}": rule for rule in found.collect()}
 
 
 @pytest.fixture(scope="module")
 def itemsets(spark):
-    return rules.frequent_itemsets(sets_of(spark, "ABC", "ABC", "AB", "D", "AD", ""), min_support=0.4)
+    return rules.frequent_itemsets(patterns_of(spark, "ABC", "ABC", "AB", "D", "AD", ""), min_support=0.4)
 
 
 def test_lift_is_symmetric_and_sparse(example):
@@ -50,9 +58,18 @@ def test_itemsets_of_any_size_leave_out_empty_baskets(itemsets):
     assert counts == {itemset: (orders, 5) for itemset, orders in expected.items()}
 
 
+def test_very_wide_baskets_give_the_same_sets_as_fp_growth(spark):
+    draw = random.Random(5)
+    orders = [draw.sample(ascii_letters[:9], draw.randint(1, 6)) for _ in range(200)] + [ascii_letters] * 3
+    mined = FPGrowth(itemsCol="categories", minSupport=0.04).fit(sets_of(spark, *orders)).freqItemsets
+    found = rules.frequent_itemsets(patterns_of(spark, *orders), min_support=0.04)
+    assert_same_rows(found.select("itemset", "orders"), mined.selectExpr("sort_array(items)", "freq"))
+    assert not found.where("item_count >= 4").isEmpty()
+
+
 def test_support_is_judged_without_rounding(spark):
     # In floating point, 0.07 * 100 is a little more than 7.
-    found = rules.frequent_itemsets(sets_of(spark, *"A" * 7, *"B" * 6, *"C" * 87), min_support=0.07)
+    found = rules.frequent_itemsets(patterns_of(spark, *"A" * 7, *"B" * 6, *"C" * 87), min_support=0.07)
     assert_same_rows(found.select("itemset"), [(["A"],), (["C"],)])
 
 
@@ -72,7 +89,7 @@ def test_rules_can_be_chosen_by_another_measure(itemsets):
 
 
 def test_a_category_in_every_basket_has_lift_one_and_no_undefined_measure(spark):
-    found = spelled(rules.association_rules(rules.frequent_itemsets(sets_of(spark, "AB", "A", "A"))))
+    found = spelled(rules.association_rules(rules.frequent_itemsets(patterns_of(spark, "AB", "A", "A"))))
     measures = {name: (rule.lift, rule.conviction, rule.zhangs_metric, rule.certainty) for name, rule in found.items()}
     assert measures == {"A>B": (1, 1, 0, 0), "B>A": (1, float("inf"), 0, 0)}
 

@@ -61,7 +61,7 @@ def test_adaptive_execution_splits_a_hot_account_in_the_catalog_view(spark, medi
 
 
 def test_only_truly_hot_keys_are_singled_out(skewed_facts):
-    assert joins.hot_keys(skewed_facts, "key") == [7, None]
+    assert set(joins.hot_keys(skewed_facts, "key")) == {7, None}
     assert joins.hot_keys(skewed_facts, "id") == []
 
 

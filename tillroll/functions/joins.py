@@ -61,13 +61,9 @@ def keyed_like(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
 
 def hot_keys(facts: DataFrame, key: str) -> list:
     """The keys, null included, that hold at least 1 / ``MAX_HOT_KEYS`` of a sample of the facts."""
-    sightings = facts.select(key).sample(SAMPLED_SHARE, seed=0).rollup(key)
-    counts = sightings.agg(F.count("*").alias("seen"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + MAX_HOT_KEYS)
-    if not largest:
-        return []
-    threshold = max(largest[0].seen / MAX_HOT_KEYS, MIN_SIGHTINGS)
-    return [row[key] for row in largest[1:] if row.seen >= threshold]
+    counts = facts.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("seen"))
+    threshold = F.greatest(counts.agg(F.sum("seen")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SIGHTINGS))
+    return [row[key] for row in counts.where(F.col("seen") >= threshold).collect()]
 
 
 def estimated_bytes(rows: DataFrame) -> int:

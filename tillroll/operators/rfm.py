@@ -87,17 +87,16 @@ def segment_buyers(sales: Sales) -> DataFrame:
     return rfm_user_features(buyer_metrics(sales))
 
 
-def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, accuracy: int = 5000) -> DataFrame:
+def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, rank_error: float = 0.0002) -> DataFrame:
     """Scores from sketched tile boundaries, in one pass. Unlike exact tiles, equal values score alike.
 
-    A boundary is off by at most 1 / ``accuracy`` of the buyers.
+    A boundary is off by at most ``rank_error`` of the buyers. The tasks' sketches are merged as a tree.
     """
     shares = [step / tiles for step in range(1, tiles)]
-    sketches = (F.percentile_approx(F.expr(merit), shares, accuracy).alias(name) for name, merit in MERIT.items())
-    bounds = metrics.agg(*sketches).collect()[0]
+    boundaries = metrics.select(*named(**MERIT)).approxQuantile(list(MERIT), shares, rank_error)
     scores = {
-        name: " + ".join(["1L", *(f"bigint({merit} > {number(bound)})" for bound in bounds[name] or [])])
-        for name, merit in MERIT.items()
+        name: " + ".join(["1L", *(f"bigint({merit} > {number(bound)})" for bound in bounds)])
+        for (name, merit), bounds in zip(MERIT.items(), boundaries)
     }
     return metrics.select("user_id", "frequency", "monetary", "recency_days", *named(**scores))
 

@@ -3,18 +3,18 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import SettingError
-from tillroll.functions.columns import named, number
+from tillroll.functions.columns import named, number, only_value, stacked
 from tillroll.functions.joins import lookup
 from tillroll.functions.running import top
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
 
 MIN_SUPPORT = 0.002
+MAX_LISTED_CATEGORIES = 10
 
 # A rule's measures, from the baskets that hold its antecedents (n_a), its consequents (n_c) and both (n_ac),
 # out of n. ``excess`` is n_ac * n - n_a * n_c, computed without rounding.
@@ -35,24 +35,37 @@ MEASURES = {
 SIDES = ["antecedents", "consequents"]
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Every set of categories, of any size, found in at least that share of the non-empty ``category_sets``.
+def frequent_itemsets(patterns: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Every set of categories, of any size, in at least that share of the non-empty stored ``basket_patterns``.
 
     Columns: itemset, item_count, orders, support, and the number of all ``baskets``.
+
+    Unlike Spark's FPGrowth this takes weights, so it reads the distinct baskets and not every order. Short
+    baskets simply list their subsets. While any is too long for that, sets grow by one category per pass, and
+    only the frequent ones grow further.
     """
-    filled = materialize(baskets.where("size(categories) > 0").select("categories"))
-    total = max(filled.count(), 1)
-    needed = max(math.ceil(Fraction(str(min_support)) * total), 1)
-    # The miner rounds share * total up in floating point; aiming half a basket low makes that exact.
-    miner = FPGrowth(itemsCol="categories", minSupport=(needed - 0.5) / total)
-    return miner.fit(filled).freqItemsets.select(
-        *named(
-            itemset="sort_array(items)",
-            item_count="bigint(size(items))",
-            orders="freq",
-            support=f"freq / {number(total)}",
-            baskets=number(total),
+    total = only_value(patterns, "sum(if(size(categories) > 0, orders, 0))") or 1
+    needed = math.ceil(Fraction(str(min_support)) * total)
+
+    def frequent(candidates: DataFrame) -> DataFrame:
+        return candidates.groupBy("itemset").agg(*named(orders="sum(orders)")).where(f"orders >= {needed}")
+
+    # Each row is a frequent set within a basket, and the later categories of that basket that could extend it.
+    growing = patterns.selectExpr("slice(categories, 1, 0) AS itemset", "categories AS rest", "orders")
+    found = []
+    while (only_value(growing, "max(size(rest))") or 0) > MAX_LISTED_CATEGORIES:
+        extended = growing.selectExpr("*", "posexplode(rest)").selectExpr(
+            "array_append(itemset, col) AS itemset", "slice(rest, pos + 2, size(rest)) AS rest", "orders"
         )
+        found.append(materialize(frequent(extended)))
+        growing = extended.join(found[-1], "itemset", "left_semi")
+    completed = growing.where("size(rest) > 0").selectExpr("*", _each_mask("rest"))
+    found.append(frequent(completed.selectExpr(f"concat(itemset, {_masked('rest', 1)}) AS itemset", "orders")))
+    return stacked(found).select(
+        "itemset",
+        *named(item_count="bigint(size(itemset))"),
+        "orders",
+        *named(support=f"orders / {number(total)}", baskets=number(total)),
     )
 
 
@@ -65,14 +78,9 @@ def association_rules(itemsets: DataFrame, metric: str = "lift", min_threshold:
         raise SettingError(f"Unknown rule metric {metric!r}; choose from {', '.join(MEASURES)}.")
     itemsets = materialize(itemsets)
     splits = (
-        itemsets.where("item_count > 1")
-        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, int(item_count)) - 2)) AS mask")
-        .selectExpr(
-            "filter(itemset, (item, position) -> getbit(mask, position) = 1) AS antecedents",
-            "filter(itemset, (item, position) -> getbit(mask, position) = 0) AS consequents",
-            "orders AS n_ac",
-            "baskets AS n",
-        )
+        itemsets.selectExpr("itemset", "orders AS n_ac", "baskets AS n", _each_mask("itemset"))
+        .select("n_ac", "n", *named(antecedents=_masked("itemset", 1), consequents=_masked("itemset", 0)))
+        .where("size(consequents) > 0")
         .join(itemsets.selectExpr("itemset AS antecedents", "orders AS n_a"), "antecedents")
         .join(itemsets.selectExpr("itemset AS consequents", "orders AS n_c"), "consequents")
     )
@@ -123,3 +131,12 @@ def cross_sell_categories(owners: DataFrame, rules: DataFrame) -> DataFrame:
     )
     keyed = owners.select("user_id", *named(owned_key="to_json(owned)"))
     return lookup(keyed, materialize(best), "owned_key").select("user_id", "offer.*")
+
+
+def _each_mask(items: str) -> str:
+    """SQL for one row per non-empty subset of an array, as the bits of ``mask``."""
+    return f"explode(sequence(1L, shiftleft(1L, size({items})) - 1)) AS mask"
+
+
+def _masked(items: str, bit: int) -> str:
+    return f"filter({items}, (item, position) -> getbit(mask, position) = {bit})"

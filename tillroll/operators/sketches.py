@@ -9,6 +9,8 @@ from tillroll.sources.sales import Sales
 DIMENSIONS = ["month", "country", "category"]
 # A sketch has 2^14 slots, for a standard error of about 0.8%.
 LOG_SLOTS = 14
+# Every task has a full sketch of the largest channel. They are merged in lanes first, not all by one task.
+MERGE_LANE = "spark_partition_id() % 512"
 
 
 def buyer_sketches(sales: Sales) -> DataFrame:
@@ -36,10 +38,11 @@ def approx_purchase_funnel(events: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest session hashes. It is exact for small channels, and neither repeated
     events nor their order change it.
     """
-    estimates = {
-        count: f"theta_sketch_estimate(theta_sketch_agg(if({condition}, visit, NULL), {LOG_SLOTS}))"
-        for count, condition in COUNTED_IF.items()
-    }
     # Hashing first makes a null or empty session id count as a session too.
     visits = events.selectExpr(*CHANNEL, "event_type", "xxhash64(session_id) AS visit")
-    return visits.groupBy(*CHANNEL).agg(*named(event_rows="count(*)", **estimates))
+    sketches = {
+        count: f"theta_sketch_agg(if({condition}, visit, NULL), {LOG_SLOTS})" for count, condition in COUNTED_IF.items()
+    }
+    estimates = {count: f"theta_sketch_estimate(theta_union_agg({count}, {LOG_SLOTS}))" for count in COUNTED_IF}
+    parts = visits.groupBy(*CHANNEL, *named(lane=MERGE_LANE)).agg(*named(event_rows="count(*)", **sketches))
+    return parts.groupBy(*CHANNEL).agg(*named(event_rows="sum(event_rows)", **estimates))

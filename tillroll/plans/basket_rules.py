@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import MissingArtifactError
-from tillroll.operators import baskets, rules
+from tillroll.operators import rules
 from tillroll.parallel import together
+from tillroll.plans.marts import stored_basket_patterns
 from tillroll.storage.csv_files import is_complete, read_csv, write_csv
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
@@ -18,7 +19,7 @@ REPORTED_RULES = 20
 
 def mine_basket_rules(warehouse: Warehouse, min_support: float = rules.MIN_SUPPORT, min_lift: float = 1.0) -> DataFrame:
     """Replace the rules file, highest lift first, and report the strongest rules."""
-    itemsets = rules.frequent_itemsets(baskets.category_sets(warehouse.mart("order_category_baskets")), min_support)
+    itemsets = rules.frequent_itemsets(materialize(stored_basket_patterns(warehouse)), min_support)
     found = materialize(rules.association_rules(itemsets, "lift", min_lift))
     flat = found.orderBy(*rules.strongest_first()).withColumns({side: F.to_json(side) for side in rules.SIDES})
     count, strongest, _ = together(

@@ -19,30 +19,31 @@ def order_category_baskets(spark: SparkSession, source_dir: str, warehouse: Ware
 
 def category_pairs(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the pair mart: how many orders contain each pair of categories."""
-    pairs = baskets.category_pairs(_patterns(spark, source_dir))
+    pairs = baskets.category_pairs(_patterns(read_sales(spark, source_dir)))
     return (warehouse or Warehouse.temporary(spark)).replace_mart("category_pairs", pairs)
 
 
 def basket_matrix(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The order by category table of true and false. The category list is reported and in the column's metadata."""
-    matrix, categories = baskets.basket_matrix(materialize(_category_sets(read_sales(spark, source_dir))))
+    orders = materialize(baskets.category_sets(read_sales(spark, source_dir).valid_lines()))
+    matrix, categories = baskets.basket_matrix(orders)
     (warehouse or Warehouse.temporary(spark)).report("basket_matrix", {"categories": categories})
     return matrix
 
 
 def category_support(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders, and what share of all orders, contain each category."""
-    return baskets.category_support(materialize(_patterns(spark, source_dir)))
+    return baskets.category_support(materialize(_patterns(read_sales(spark, source_dir))))
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of orders that touch one, two or more categories."""
-    return baskets.basket_size_distribution(_patterns(spark, source_dir))
+    return baskets.basket_size_distribution(_patterns(read_sales(spark, source_dir)))
 
 
 def category_affinity_matrix(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the heat map's extract: the lift of every pair of categories bought together, in both directions."""
-    patterns = materialize(_patterns(spark, source_dir))
+    patterns = materialize(_patterns(read_sales(spark, source_dir)))
     matrix = baskets.category_affinity_matrix(baskets.category_pairs(patterns), baskets.category_support(patterns))
     return write_extract(warehouse or Warehouse.temporary(spark), "category_affinity_matrix", matrix)
 
@@ -54,7 +55,8 @@ def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = rules.MIN_SUPPORT) -> DataFrame:
     """All sets of categories, of any size, that occur in at least 0.2% of baskets."""
-    return rules.frequent_itemsets(_category_sets(read_sales(spark, source_dir)), min_support).drop("baskets")
+    patterns = materialize(_patterns(read_sales(spark, source_dir)))
+    return rules.frequent_itemsets(patterns, min_support).drop("baskets")
 
 
 def association_rules(
@@ -84,13 +86,9 @@ def cross_sell_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.cross_sell_categories(owners, found)
 
 
-def _category_sets(sales: Sales) -> DataFrame:
-    return baskets.category_sets(sales.valid_lines())
-
-
-def _patterns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.basket_patterns(_category_sets(read_sales(spark, source_dir)))
+def _patterns(sales: Sales) -> DataFrame:
+    return baskets.basket_patterns(baskets.category_sets(sales.valid_lines()))
 
 
 def _rules(sales: Sales, metric: str = "lift", min_threshold: float = 1.0) -> DataFrame:
-    return rules.association_rules(rules.frequent_itemsets(_category_sets(sales)), metric, min_threshold)
+    return rules.association_rules(rules.frequent_itemsets(materialize(_patterns(sales))), metric, min_threshold)

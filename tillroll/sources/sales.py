@@ -14,7 +14,7 @@ from tillroll.storage.scratch import materialize
 
 # The columns of order_items that ``Sales.lines`` itself needs, with the order they belong to.
 LINE_INPUTS = ("order_id", "user_id", "product_id", "status", "sale_price")
-NEWEST_LINES_TRIED = 1000
+NEWEST_LINES_TRIED = 32
 
 
 @dataclass(frozen=True)
