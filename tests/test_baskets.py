@@ -35,6 +35,20 @@ def test_lift_is_symmetric_and_sparse(example):
     assert_same_rows(matrix, expected)
 
 
+@pytest.mark.parametrize(
+    ("with_a", "with_b", "with_both", "lift", "is_rule"),
+    [(9376, 9792, 592, 0.685183036, False), (4484, 4212, 246, 1.384060388, True), (171, 1698, 6, 2.195792780, False)],
+)
+def test_a_pair_becomes_a_rule_only_with_enough_lift_and_support(spark, with_a, with_b, with_both, lift, is_rule):
+    rows = [(["A", "B"], with_both), (["A"], with_a - with_both), (["B"], with_b - with_both)]
+    rows.append((["C"], 106_261 - sum(orders for _, orders in rows)))
+    patterns = frame(spark, rows, "categories array<string>, orders bigint")
+    matrix = baskets.category_affinity_matrix(baskets.category_pairs(patterns), baskets.category_support(patterns))
+    assert [row.lift for row in matrix.collect()] == pytest.approx([lift, lift])
+    found = rules.association_rules(rules.frequent_itemsets(patterns)).collect()
+    assert [rule.lift for rule in found] == pytest.approx([lift, lift] if is_rule else [])
+
+
 def test_lift_does_not_overflow_on_huge_counts(spark):
     patterns = frame(spark, [(["A", "B"], 10**12), (["C"], 3 * 10**12)], "categories array<string>, orders bigint")
     matrix = baskets.category_affinity_matrix(baskets.category_pairs(patterns), baskets.category_support(patterns))

@@ -141,7 +141,7 @@ def churn_rate_history(sales: Sales, horizon_days: int = HORIZON_DAYS) -> DataFr
             cents="coalesce(sum(if(came_back, cents, 0)), 0)",
         )
     )
-    rates = named(churn_rate="churned_users / users", avg_future_spend="cents / 100 / users")
+    rates = named(churn_rate="try_divide(churned_users, users)", avg_future_spend="try_divide(cents / 100, users)")
     return totals.where(F.expr(f"cutoff <= {last_cutoff}")).select("cutoff", "users", "churned_users", *rates)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import day, named
-from tillroll.operators.orders import buyer_totals, spend_per_user
+from tillroll.operators.orders import buyer_totals, buyer_totals_around
 from tillroll.sources.sales import Sales
 
 HORIZON_DAYS = 90
@@ -58,7 +58,6 @@ def features_from_totals(totals: DataFrame, cutoff: str, inflated: bool = True,
     factor = "double(line_count)" if inflated else "1D"
     return totals.select(
         "user_id",
-        *keep,
         *DEMOGRAPHICS,
         "frequency",
         *named(
@@ -66,9 +65,10 @@ def features_from_totals(totals: DataFrame, cutoff: str, inflated: bool = True,
             avg_order_value="try_divide(cents, 100 * priced_orders)",
             recency_days=f"bigint(datediff({cutoff}, last_order_date))",
             tenure_days="bigint(datediff(last_order_date, first_order_date))",
-            avg_categories_per_order="order_categories / frequency",
-            return_rate=f"returned_orders * {factor} / frequency",
+            avg_categories_per_order="try_divide(order_categories, frequency)",
+            return_rate=f"try_divide(returned_orders * {factor}, frequency)",
         ),
+        *keep,
     )
 
 
@@ -79,9 +79,9 @@ def user_features(sales: Sales, cutoff: datetime.date | None, inflated: bool = T
 
 def labelled_features(sales: Sales, cutoff: datetime.date | None, inflated: bool = True) -> DataFrame:
     """``user_features`` with what followed: the spend from the cutoff on, and churn if there was no line."""
-    future = spend_per_user(sales.since(cutoff), "spend")
-    labels = named(**{SPEND: "coalesce(spend, 0)", CHURN: "bigint(spend IS NULL)"})
-    return user_features(sales, cutoff, inflated).join(future, "user_id", "left").select("*", *labels).drop("spend")
+    totals = buyer_totals_around(sales, cutoff, *DEMOGRAPHICS)
+    labels = {SPEND: "coalesce(later_cents, 0) / 100", CHURN: "bigint(later_cents IS NULL)"}
+    return features_from_totals(totals.select("*", *named(**labels)), day(cutoff), inflated, keep=labels)
 
 
 def ml_churn_clv_features(sales: Sales, horizon_days: int = HORIZON_DAYS, inflated: bool = True) -> DataFrame:

@@ -4,9 +4,12 @@ Both steps combine rows before they shuffle, so neither a huge order nor a huge
 Measures that a caller does not select are pruned from the plan and cost nothing.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import day, named
 from tillroll.functions.vocabulary import count_distinct, few_values
 from tillroll.sources.sales import Sales
 
@@ -52,19 +55,21 @@ def extend_orders(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def user_totals(orders: DataFrame) -> DataFrame:
-    """One row per user of ``order_totals``."""
+def user_totals(orders: DataFrame, counted: str = "true", **more: str) -> DataFrame:
+    """One row per user, over those of their ``order_totals`` that are ``counted``, with any ``more`` aggregates."""
+    only = f"FILTER (WHERE {counted})"
     return orders.groupBy("user_id").agg(
         *named(
-            frequency="count(*)",
-            cents="sum(cents)",
-            first_order_date="date(min(order_date))",
-            last_order_date="date(max(order_date))",
-            last_line_date="date(max(last_line_at))",
-            returned_orders="count_if(order_has_return)",
-            priced_orders="count(cents)",
-            line_count="sum(line_count)",
-            order_categories="sum(categories_in_order)",
+            frequency=f"count(*) {only}",
+            cents=f"sum(cents) {only}",
+            first_order_date=f"date(min(order_date) {only})",
+            last_order_date=f"date(max(order_date) {only})",
+            last_line_date=f"date(max(last_line_at) {only})",
+            returned_orders=f"count_if(order_has_return) {only}",
+            priced_orders=f"count(cents) {only}",
+            line_count=f"sum(line_count) {only}",
+            order_categories=f"sum(categories_in_order) {only}",
+            **more,
         )
     )
 
@@ -99,6 +104,20 @@ def buyer_totals(sales: Sales, *user_columns: str) -> DataFrame:
     return sales.of_known_users(user_totals(orders), *user_columns)
 
 
+def buyer_totals_around(sales: Sales, cutoff: datetime.date | None, *user_columns: str) -> DataFrame:
+    """``buyer_totals`` of the lines before a date, and ``later_cents`` from that date on: null without a line.
+
+    One scan serves both, as each user's later lines travel along as one extra order without an id.
+    """
+    lines = sales.lines().withColumn("order_id", F.expr(f"if(date(created_at) < {day(cutoff)}, order_id, NULL)"))
+    totals = user_totals(
+        order_totals(lines, few_values(sales.products, "category")),
+        counted="order_id IS NOT NULL",
+        later_cents="sum(coalesce(cents, 0)) FILTER (WHERE order_id IS NULL)",
+    )
+    return sales.of_known_users(totals.where("frequency > 0"), *user_columns)
+
+
 def order_rollup(sales: Sales) -> DataFrame:
     """The order header that the source lacks: date, value, any return, and the number of categories."""
     return order_totals(sales.valid_lines(), few_values(sales.products, "category")).selectExpr(

@@ -41,6 +41,7 @@ def country_gmv_map(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, gross merchandise value, average order value and mean return rate, in one row."""
+    # None of the figures involves recency, so no pass is spent on finding out what day it is.
     return overview.overview_kpis(rfm.measures(rfm.rfm_totals(read_sales(spark, source_dir)), today=None))
 
 
