@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key owns a large share of the rows, or one side is far larger."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import same_key
@@ -11,24 +11,43 @@ from tillroll.functions.columns import same_key
 SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 200
 MIN_SIGHTINGS = 10
+SALTS_PER_PARTITION = 8
 SMALL_DIMENSION_BYTES = 32 * 2**20
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Join facts to a dimension with one row per key; ``how`` is inner, left or left_semi.
 
-    A dimension under the session's broadcast limit is left to Spark. Otherwise the facts of hot keys are
-    not shuffled at all: they meet a broadcast of just their dimension rows, at most ``MAX_HOT_KEYS``, and
-    only the remainder is shuffled, where adaptive execution splits any milder skew. The choice of hot keys
-    never changes the result.
+    The facts of a hot key are salted by their ``spread_by`` columns (by default all), and its dimension row is
+    repeated for every salt. Adaptive execution splits any milder skew. Pass ``hot`` if ``hot_keys`` is already
+    known, and the facts are read just once. The choice of hot keys never changes the result.
     """
-    fits_broadcast = estimated_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = [] if fits_broadcast or facts.isStreaming else hot_keys(facts, key)
+    if hot is None:
+        hot = [] if facts.isStreaming or fits_broadcast(dimension) else hot_keys(facts, key)
     if not hot:
         return facts.join(dimension, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    in_place = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return facts.where(~is_hot).join(dimension, key, how).unionByName(in_place)
+    salt, all_salts = salts(facts.sparkSession, hot, key, key, spread_by or facts.columns)
+    salted = facts.withColumn("_salt", F.expr(salt))
+    return salted.join(dimension.withColumn("_salt", F.expr(all_salts)), [key, "_salt"], how).drop("_salt")
+
+
+def salts(
+    spark: SparkSession, hot: Sequence[int], fact_key: str, dimension_key: str, spread_by: Sequence[str]
+) -> tuple[str, str]:
+    """SQL for the salt of a fact, and for the generator of all salts that a dimension row has to meet."""
+    ways = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = ", ".join(f"{fingerprint}L" for fingerprint in hot) or "NULL"
+    return (
+        f"if(xxhash64({fact_key}) IN ({listed}), int(pmod(xxhash64({', '.join(spread_by)}), {ways})), 0)",
+        f"explode(sequence(0, if(xxhash64({dimension_key}) IN ({listed}), {ways - 1}, 0)))",
+    )
 
 
 def lookup_small(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -59,11 +78,17 @@ def keyed_like(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
     return matching
 
 
-def hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys, null included, that hold at least 1 / ``MAX_HOT_KEYS`` of a sample of the facts."""
-    counts = facts.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("seen"))
+def hot_keys(facts: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of each key, null included, that holds at least 1 / ``MAX_HOT_KEYS`` of a sample."""
+    sample = facts.select(F.xxhash64(key).alias("fingerprint")).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy("fingerprint").agg(F.count("*").alias("seen"))
     threshold = F.greatest(counts.agg(F.sum("seen")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SIGHTINGS))
-    return [row[key] for row in counts.where(F.col("seen") >= threshold).collect()]
+    return sorted(row.fingerprint for row in counts.where(F.col("seen") >= threshold).collect())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast these rows by itself, so that a join with them has no shuffle to balance."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
