@@ -1,11 +1,15 @@
-"""Bringing decisions about a few documents back to their texts without shuffling the other texts."""
+"""Reading documents, and bringing decisions about some of them back to their texts without shuffling the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SIEVE_WORDS = 2**20
 
 
+def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+
+
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` (never null) and the named columns, as text, of the rows that have an id."""
     return docs.where(F.col("doc_id").isNotNull()).select(

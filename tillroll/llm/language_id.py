@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import lookup_small
-from tillroll.llm.documents import identified
+from tillroll.llm.documents import identified, without
 from tillroll.llm.texts import (
     LETTERS,
     LOW_BYTES,
@@ -28,7 +28,7 @@ from tillroll.llm.texts import (
     map_texts,
     odd_numbers,
 )
-from tillroll.storage.scratch import Scratch
+from tillroll.storage.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 ORDERS = (3, 5)
@@ -116,6 +116,15 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return map_texts(rows, identify, schema, normalise=fold_case)
 
 
+def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.05) -> DataFrame:
+    """The rows, with all their columns, that have a letter and reach ``min_score`` in some language.
+
+    If no language was learned there is nothing to judge by, and a letter is enough.
+    """
+    is_foreign = F.col("score") < (min_score if filters.languages else 0)
+    return without(docs, materialize(identify_languages(docs, filters).where(~F.col("has_letter") | is_foreign)))
+
+
 def _ngrams(texts: Texts) -> Iterator[Ragged]:
     """For each order, the n-grams within a word and the spaces around it, packed into numbers."""
     letters = texts.raw.translate(LETTERS)

@@ -3,18 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import lookup_small
+from tillroll.llm.decontamination import contamination_report
+from tillroll.llm.documents import identified, read_table
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.language_id import identify_languages, learn_languages
+from tillroll.llm.licenses import scan_licenses
+from tillroll.llm.mixing import plan_mix, repeating_weights, word_sizes
 from tillroll.llm.near_dedup import near_duplicates
+from tillroll.llm.quality import score_quality, train_quality_model
+from tillroll.llm.secret_scan import BASE_DETECTORS, DETECTORS, find_secrets
 from tillroll.llm.substring_dedup import remove_repeats
 from tillroll.llm.token_counts import count_tokens, tokenizer_file
 
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+SOURCE_WEIGHTS = (1, 2, 3)
+QUALITY_THRESHOLD = 0.3
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each document holds half or more of the five-word shingles of some benchmark item."""
+    return contamination_report(read_table(spark, source_dir), read_table(spark, source_dir, "benchmark"))
 
 
 def token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -30,6 +40,23 @@ def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licenses that every document names outright, and beside them those whose notices it contains.
+
+    The score is the containment of the best notice, 0.5 for a name without a notice, and 0 for neither.
+    """
+    return scan_licenses(read_table(spark, source_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.word) AS first_word",
+        "array_max(phrases.word) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(phrases.label, notices.label)), ',') AS labels",
+        "coalesce(array_max(notices.containment), if(size(phrases) > 0, 0.5D, 0D)) AS score",
+    )
+
+
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of equal texts, A-Z lower-cased, and the one that stays: the largest id."""
     return exact_duplicates(read_table(spark, source_dir))
@@ -46,10 +73,58 @@ def suffix_array_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from every document, sources weighing 1, 2, 3 in turn."""
+    sizes = word_sizes(read_table(spark, source_dir))
+    mix = plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS))
+    taken = mix.passages.groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    return (
+        lookup_small(sizes, mix.sources, "source")
+        .join(taken, "doc_id", "left")
+        .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source.name AS source")
+    )
+
+
+def quality_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned from four fifths of the labels; the rest is held out."""
+    docs, held_out = read_table(spark, source_dir), _fold(5) == 0
+    labels = read_table(spark, source_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    scores = score_quality(docs, train_quality_model(docs, labels))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def minhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's component under a Jaccard similarity of 0.85 on five-word shingles."""
     return near_duplicates(read_table(spark, source_dir), threshold=0.85)
 
 
+def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``: all assignments, access keys and hex strings, and the other
+    credentials that are judged live. A document stands for a repository, and its source for the owner.
+    """
+    docs, kinds = read_table(spark, source_dir), [detector.kind for detector in DETECTORS]
+    is_base, verdict = F.col("kind").isin([detector.kind for detector in BASE_DETECTORS]), F.col("verdict")
+
+    def listing(wanted: Column) -> Column:
+        order = F.array_position(F.lit(kinds), F.col("kind"))
+        span = F.struct("start", order, F.concat_ws(":", "kind", "start", "end").alias("text"))
+        return F.array_join(F.sort_array(F.collect_list(F.when(wanted, span)))["text"], ",")
+
+    per_document = (
+        find_secrets(docs, repository="doc_id", owner="source")
+        .groupBy("doc_id")
+        .agg(
+            *(F.count_if(F.col("kind") == base.kind).alias(f"n_{base.kind}") for base in BASE_DETECTORS),
+            listing(is_base).alias("base_sha256"),
+            listing(is_base | (verdict == "live")).alias("spans"),
+            F.count_if(verdict == "live").alias("n_live"),
+            F.count_if(verdict == "example").alias("n_examples"),
+        )
+    )
+    every = identified(docs).select("doc_id").join(per_document, "doc_id", "left").fillna(0).fillna("")
+    return every.withColumn("base_sha256", F.sha2("base_sha256", 256))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
