@@ -120,7 +120,8 @@ class ContainmentIndex:
             function, number = np.divmod(cells, signatures.shape[1])
             # Short texts share a segment; the shingle that gave the minimum tells whose it is.
             lowest = (padded.reshape(-1, segment)[number] * self.factors[function, None]).argmin(axis=1)
-            yield from zip(shingles.owners_of(number * segment + lowest).tolist(), items.tolist())
+            positions = np.minimum(number * segment + lowest, len(shingles.values) - 1)
+            yield from zip(shingles.owners_of(positions).tolist(), items.tolist())
 
 
 def find_contamination(
