@@ -116,8 +116,10 @@ class TemplateJoin:
 
         found = [set() for _ in texts.items]
         for (text, block, family), own in verified.items():
-            best, _ = max(match for near in (-1, 0, 1) for match in verified.get((text, block + near, family), ()))
-            found[text].update((block * self.stride, label, share) for share, label in own if share == best)
+            rivals = [match for near in (-1, 0, 1) for match in verified.get((text, block + near, family), ())]
+            for share, label in own:
+                if not any(better > share and other != label for better, other in rivals):
+                    found[text].add((block * self.stride, label, share))
         return list(map(sorted, found))
 
 
@@ -131,7 +133,7 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. ``phrases`` lists each
     place where the words of a phrase stand in a row. ``notices`` lists, by first word, each block that has the
-    ``threshold`` share of a template's tokens, unless another template of its family fits that passage better.
+    ``threshold`` share of a template's tokens, unless another license of its family fits that passage better.
     A null or empty text has no words and no findings. A repeated row is repeated in the result.
     """
     if not 0 < threshold <= 1:
