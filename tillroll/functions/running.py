@@ -1,15 +1,15 @@
-"""Running totals, ranks and medians for groups of any size.
+"""Running totals, ranks and quantiles for groups of any size.
 
 A plain window sends each group to one task. Here the rows are cut into ranges of the sort order instead;
 each range is summed on its own and starts from the total of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import named, number
 from tillroll.storage.scratch import materialize
 
 
@@ -37,14 +37,31 @@ def running_totals(
         )
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return pieces.join(offsets, "_piece").select(
-        *rows.columns,
-        *((F.col(f"_before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}") for amount in amounts),
+    # Each range goes back to a partition of its own; hashing them would put several in one.
+    apart = pieces.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = apart.withColumns({f"_within_{amount}": F.sum(amount).over(so_far) for amount in amounts})
+    return within.join(offsets, "_piece").selectExpr(
+        *(f"`{column}`" for column in rows.columns),
+        *(f"_before_{amount} + _within_{amount} AS running_{amount}" for amount in amounts),
         *(f"total_{amount}" for amount in amounts),
     )
 
 
+def interleaved(items: DataFrame, probes: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Sort items and probes together: each item gets its ``ordinal`` from 1, each probe that of the item before it.
+
+    That turns a join on "the next one" or on a range of time into one on equal ordinals, however many rows share a
+    user. ``order`` must tell the items from each other and from the probes.
+    """
+    rows = items.withColumn("item", F.lit(1)).unionByName(probes.withColumn("item", F.lit(0)), allowMissingColumns=True)
+    counted = materialize(running_totals(rows, order, ["item"]).withColumnRenamed("running_item", "ordinal"))
+    return (
+        counted.where("item = 1").select(*items.columns, "ordinal"),
+        counted.where("item = 0").select(*probes.columns, "ordinal"),
+    )
+
+
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     counted = running_totals(rows.withColumn("row", F.lit(1)), order, ["row"])
@@ -59,9 +76,17 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -
 
 def medians(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
     """The exact median of each group's non-null values; a group without any has no row."""
+    return quantiles_by(rows, value, by, {name: 0.5})
+
+
+def quantiles_by(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of each group's non-null values; a group without any has no row."""
     histogram = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(ties="count(*)"))
-    # A value is in the middle if at most half of the rows lie on either side of it: one value, or two.
-    middle = running_totals(histogram, [value], ["ties"], by).where(
-        "2 * (running_ties - ties) <= total_ties AND 2 * running_ties >= total_ties"
-    )
-    return middle.groupBy(*by).agg(F.avg(value).alias(name))
+
+    def quantile(share: float) -> str:
+        place = f"({number(share)} * (total_ties - 1))"
+        below, above = (f"double(min({value}) FILTER (WHERE running_ties > {to}({place})))" for to in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * max({place} - floor({place}))"
+
+    ranked = running_totals(histogram, [value], ["ties"], by)
+    return ranked.groupBy(*by).agg(*named(**{name: quantile(share) for name, share in shares.items()}))
