@@ -118,10 +118,11 @@ class ContainmentIndex:
                 segment, signatures = 2 * segment, np.minimum(signatures[:, 0::2], signatures[:, 1::2])
             cells, items = partition.probe(signatures.ravel())
             function, number = np.divmod(cells, signatures.shape[1])
-            # Short texts share a segment; the shingle that gave the minimum tells whose it is.
-            lowest = (padded.reshape(-1, segment)[number] * self.factors[function, None]).argmin(axis=1)
-            positions = np.minimum(number * segment + lowest, len(shingles.values) - 1)
-            yield from zip(shingles.owners_of(positions).tolist(), items.tolist())
+            # Neighbouring texts can share a segment; the minimum belongs to each one that has its shingle.
+            hashed = padded.reshape(-1, segment)[number] * self.factors[function, None]
+            hit, offset = np.nonzero(hashed == signatures[function, number, None])
+            positions = np.minimum(number[hit] * segment + offset, len(shingles.values) - 1)
+            yield from zip(shingles.owners_of(positions).tolist(), items[hit].tolist())
 
 
 def find_contamination(
