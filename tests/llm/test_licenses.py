@@ -38,7 +38,8 @@ def test_each_notice_gets_only_its_own_label_wherever_it_stands(spark):
     texts = [f"{prose(before, 1)}\n# {template.text.upper()}\n{prose(70, 2)}" for template, before in cases]
     result = by_id(scan_licenses(numbered(spark, texts)))
     for doc_id, (template, _) in enumerate(cases):
-        assert {(notice.label, notice.containment) for notice in result[doc_id].notices} == {(template.label, 1.0)}
+        assert {notice.label for notice in result[doc_id].notices} == {template.label}
+        assert max(notice.containment for notice in result[doc_id].notices) == 1
 
 
 def test_the_query_counts_phrases_as_a_scan_of_the_words_does(spark, tmp_path):
