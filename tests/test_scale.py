@@ -9,12 +9,18 @@ from tests.comparing import assert_as_defined, assert_same_rows
 from tests.settings import AS_IF_LARGE, settings
 from tillroll import Shop
 from tillroll.functions import joins
+from tillroll.functions.running import with_rank
 from tillroll.operators import baskets, cohorts, features, funnel, overview, rfm
 from tillroll.parallel import for_each
 from tillroll.plans import marts
 from tillroll.queries import all_queries
 from tillroll.storage.scratch import materialize
 
+WITHOUT_SKEW_HANDLING = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "100",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -37,34 +43,45 @@ def skewed_facts(spark):
     return materialize(spark.range(60_000, numPartitions=8).selectExpr("id", f"{key} AS key"))
 
 
+def largest_task_share(rows) -> float:
+    rows_per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(rows_per_task) / sum(rows_per_task)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_spreads_hot_keys_and_loses_nothing(spark, skewed_facts, how):
-    dimension = spark.range(50_000).selectExpr("id AS key", "-id AS attribute")
-    with settings(spark, AS_IF_LARGE):
+    dimension = spark.range(50_000).selectExpr("int(id) AS key", "-id AS attribute")
+    with settings(spark, WITHOUT_SKEW_HANDLING):
         joined = joins.lookup(skewed_facts, dimension, "key", how)
-        rows_per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-        assert max(rows_per_task) < sum(rows_per_task) / 10
+        assert largest_task_share(joined) < 0.03
         assert_same_rows(joined, skewed_facts.join(dimension, "key", how))
 
 
-def test_adaptive_execution_splits_a_hot_account_in_the_catalog_view(spark, medium_dir, warehouse):
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    with settings(spark, AS_IF_LARGE | scaled_down):
+def test_the_catalog_view_spreads_a_hot_account_by_itself(spark, medium_dir, warehouse):
+    with settings(spark, WITHOUT_SKEW_HANDLING):
         marts.build_relations(Shop(spark, medium_dir), warehouse, [marts.STAGING_VIEW])
-        counted = spark.table(warehouse.catalog_name(marts.STAGING_VIEW)).groupBy().count()
-        counted.collect()
-    assert "skew=true" in plan_of(counted)
+    with settings(spark, WITHOUT_SKEW_HANDLING | {"spark.sql.autoBroadcastJoinThreshold": "60k"}):
+        view = spark.table(warehouse.catalog_name(marts.STAGING_VIEW)).select("order_item_id")
+        assert re.search(r"SortMergeJoin \[user_id", plan_of(view)) and plan_of(view).count("SortMergeJoin") == 1
+        assert largest_task_share(view) < 0.03
 
 
-def test_only_truly_hot_keys_are_singled_out(skewed_facts):
-    assert set(joins.hot_keys(skewed_facts, "key")) == {7, None}
+def test_lines_meet_their_users_in_one_scan(spark, medium_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert Shop(spark, medium_dir).sales().hot_users
+        for name in ("stg_order_items", "order_rollup", "time_split"):
+            assert plan_of(all_queries()[name](spark, medium_dir)).count("order_items.parquet") == 1
+
+
+def test_only_truly_hot_keys_are_singled_out(spark, skewed_facts):
+    assert set(joins.hot_keys(skewed_facts, "key")) == set(spark.sql("SELECT xxhash64(7L), xxhash64(NULL)").first())
     assert joins.hot_keys(skewed_facts, "id") == []
 
 
+def test_ranges_of_a_running_total_do_not_share_a_task(spark, skewed_facts):
+    assert largest_task_share(with_rank(skewed_facts, ["key", "id"], "rank").where("rank > 0")) < 1.5 / 8
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.2)
     monkeypatch.setattr(joins, "SMALL_DIMENSION_BYTES", 0)

@@ -6,8 +6,10 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.shops import frame
-from tillroll import Warehouse
+from tillroll import Shop, Warehouse, scratch_scope
 from tillroll.errors import MissingArtifactError, SettingError
+from tillroll.parallel import together
+from tillroll.plans import marts
 from tillroll.storage import table as table_module
 from tillroll.storage.csv_files import read_csv, read_header, write_csv
 from tillroll.storage.location import Location
@@ -47,6 +49,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, folder):
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
     assert_same_rows(Table(folder).read(), [(0,), (1,)])
+    assert len(list(Path(folder.path).iterdir())) == 1
 
 
 def test_an_unwritten_table_is_empty_or_missing(folder):
@@ -75,9 +78,19 @@ def test_many_batches_are_merged_into_few_folders(spark, folder, key, monkeypatc
     for row in batches:
         table.add(frame(spark, [row], PAIRS), row[1])
     assert_same_rows(table.read(), batches[-3:] if key else batches)
+    assert_same_rows(spark.sql(f"SELECT * FROM {table.as_sql()}"), table.read())
     assert_same_rows(table.read(before=11), batches[-4:-1] if key else batches[:-1])
     assert [(layer.first, layer.last) for layer in table.versions.in_force()] == [(1, 7), (8, 9), (10, 10), (11, 11)]
-    assert len(list(Path(folder.path).iterdir())) == 4
+    assert len(list(Path(folder.path).iterdir())) == 5
+
+
+def test_a_batch_may_be_derived_from_the_layers_that_its_write_merges(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_module, "LAYERS_PER_MERGE", 4)
+    table = Table(folder, ["key"], PAIRS)
+    table.replace(frame(spark, [("a", 0)], PAIRS))
+    for _ in range(5):
+        table.add(table.read().selectExpr("key", "value + 1 AS value"))
+    assert_same_rows(table.read(), [("a", 5)])
 
 
 def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
@@ -85,6 +98,7 @@ def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
         Warehouse(spark, tmp_path, "earlier_runs").replace_mart("numbers", spark.range(run))
     assert len(list((tmp_path / "marts" / "numbers").iterdir())) == 5
     assert len(Warehouse(spark, tmp_path).superseded_folders()) == 2
+    assert len(Warehouse(spark, tmp_path, keep_versions=2).superseded_folders()) == 3
     assert spark.table("earlier_runs.numbers").count() == 4
 
 
@@ -111,3 +125,52 @@ def test_csv_round_trip_is_exact(spark, folder):
     assert set(map(tuple, read_csv(folder, schema).collect())) == set(rows)
     assert read_csv(folder, schema).count() == len(rows)
     assert read_header(folder) == ["text", "day", "amount"]
+
+
+def test_a_failed_export_keeps_the_old_extract(spark, warehouse):
+    extract = warehouse.extract("numbers")
+    write_csv(spark.range(2), extract)
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(spark.range(1, numPartitions=1).selectExpr("bigint(raise_error('stopped')) AS id"), extract)
+    assert_same_rows(read_csv(extract, "id bigint"), [(0,), (1,)])
+    assert warehouse.superseded_folders() == []
+    write_csv(spark.range(1), extract)
+    assert len(warehouse.superseded_folders()) == 1
+
+
+def test_what_a_killed_run_left_is_listed(spark, warehouse):
+    remains = warehouse.root / "marts" / "numbers" / "00000000-00000000-killed"
+    (remains / "part-0").write_text("half")
+    warehouse.replace_mart("numbers", spark.range(2))
+    assert warehouse.superseded_folders() == [str(remains)]
+
+
+def test_a_mart_with_older_columns_is_replaced(spark, warehouse):
+    warehouse.replace_mart("numbers", spark.range(1))
+    later_run = Warehouse(spark, str(warehouse.root), warehouse.namespace)
+    later_run.replace_mart("numbers", frame(spark, [("a", 1), ("b", 2)], PAIRS))
+    assert_same_rows(spark.table(warehouse.catalog_name("numbers")), [("a", 1), ("b", 2)])
+
+
+@pytest.mark.parametrize("kind", ["TABLE {} USING parquet", "VIEW {}"])
+def test_a_foreign_table_is_refused_before_anything_is_written(spark, example_dir, warehouse, kind):
+    spark.sql(f"CREATE DATABASE {warehouse.namespace}")
+    spark.sql(f"CREATE {kind.format(warehouse.catalog_name('cohort_retention'))} AS SELECT 7 AS theirs")
+    with pytest.raises(SettingError, match="does not belong"):
+        marts.build_marts(Shop(spark, example_dir), warehouse)
+    assert not warehouse.root.exists()
+    assert_same_rows(spark.table(warehouse.catalog_name("cohort_retention")), [(7,)])
+
+
+def test_a_scope_removes_its_intermediates_and_temporary_warehouses(spark):
+    with scratch_scope(spark):
+        rows, warehouse = together(spark, lambda: materialize(spark.range(3)), lambda: Warehouse.temporary(spark))
+        warehouse.replace_mart("numbers", rows)
+    assert not any(Location(spark, file).exists() for file in rows.inputFiles())
+    assert not warehouse.root.exists() and not spark.catalog.databaseExists(warehouse.namespace)
+
+
+def test_a_job_leaves_no_intermediates_behind(spark, example_dir, tmp_path):
+    before = shared_folder(spark).find("*")
+    marts.build_marts(Shop(spark, example_dir), Warehouse(spark, tmp_path, "tidy")).collect()
+    assert shared_folder(spark).find("*") == before

@@ -3,16 +3,19 @@
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import same_key
+from tillroll.functions.columns import day, number, only_value, same_key
 
 SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 200
 MIN_SIGHTINGS = 10
 SALTS_PER_PARTITION = 8
 SMALL_DIMENSION_BYTES = 32 * 2**20
+MAX_PUSHED_KEYS = 2000
+# Parquet tests a longer list only by its lowest and highest value.
+KEYS_PER_LIST = 10
 
 
 def lookup(
@@ -33,7 +36,9 @@ def lookup(
         hot = [] if facts.isStreaming or fits_broadcast(dimension) else hot_keys(facts, key)
     if not hot:
         return facts.join(dimension, key, how)
-    salt, all_salts = salts(facts.sparkSession, hot, key, key, spread_by or facts.columns)
+    # Equal values hash alike only if they have the same type.
+    like_facts = f"try_cast({key} AS {dict(facts.dtypes)[key]})"
+    salt, all_salts = salts(facts.sparkSession, hot, key, like_facts, spread_by or facts.columns)
     salted = facts.withColumn("_salt", F.expr(salt))
     return salted.join(dimension.withColumn("_salt", F.expr(all_salts)), [key, "_salt"], how).drop("_salt")
 
@@ -63,21 +68,30 @@ def lookup_small(facts: DataFrame, dimension: DataFrame, key: str, how: str = "i
 def keyed_like(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows of a large stored table that share a key with a batch, null being a value.
 
-    The key's first column should grow over time: the batch's range in it lets the scan skip most files.
+    The table should be sorted by the key's first column, an integer or a date that is never null.
     """
-
-    @cache
-    def bounds() -> Row:
-        return batch.agg(F.min(key[0]), F.max(key[0])).collect()[0]
+    near_batch = cache(lambda: covering_filter(batch, key[0]))
 
     def matching(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col(key[0]).between(*bounds())).alias("stored")
         wanted = batch.select(*key).distinct().alias("batch")
-        return in_range.join(wanted, same_key("stored", "batch", key), "left_semi")
+        return rows.where(near_batch()).alias("stored").join(wanted, same_key("stored", "batch", key), "left_semi")
 
     return matching
 
 
+def covering_filter(batch: DataFrame, column: str) -> Column:
+    """A condition that holds for all of a batch's integers or dates, and by which a scan can skip pages.
+
+    It names the values themselves or, beyond ``MAX_PUSHED_KEYS`` of them, their range.
+    """
+    found = batch.select(column).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(found) > MAX_PUSHED_KEYS:
+        return F.col(column).between(*only_value(batch, f"struct(min({column}), max({column}))"))
+    values = [number(value) if isinstance(value, int) else day(value) for (value,) in sorted(found)]
+    lists = [", ".join(values[first : first + KEYS_PER_LIST]) for first in range(0, len(values), KEYS_PER_LIST)]
+    return F.expr(" OR ".join(f"{column} IN ({listed})" for listed in lists) or "false")
+
+
 def hot_keys(facts: DataFrame, key: str) -> list[int]:
     """The ``xxhash64`` of each key, null included, that holds at least 1 / ``MAX_HOT_KEYS`` of a sample."""
     sample = facts.select(F.xxhash64(key).alias("fingerprint")).sample(SAMPLED_SHARE, seed=0)

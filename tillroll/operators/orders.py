@@ -120,7 +120,8 @@ def buyer_totals_around(sales: Sales, cutoff: datetime.date | None, *user_column
 
 def order_rollup(sales: Sales) -> DataFrame:
     """The order header that the source lacks: date, value, any return, and the number of categories."""
-    return order_totals(sales.valid_lines(), few_values(sales.products, "category")).selectExpr(
+    orders = order_totals(sales.lines(), few_values(sales.products, "category"))
+    return sales.join_users(orders, sales.accounts()).selectExpr(
         "user_id", "order_id", "order_date", "cents / 100 AS order_value", "order_has_return", "categories_in_order"
     )
 

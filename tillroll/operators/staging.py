@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.joins import lookup, lookup_small
+from tillroll.functions.joins import lookup, lookup_small, salts
 from tillroll.sources.sales import Sales
 from tillroll.sources.schemas import TABLES
 
@@ -22,7 +22,7 @@ def stg_order_items(order_items: DataFrame, products: DataFrame, users: DataFram
     Users are joined first, so that the one large shuffle does not carry the products' long texts.
     """
     lines = order_items.selectExpr(*_staged_columns("order_items"))
-    with_user = lookup(lines, users.selectExpr(*_staged_columns("users")), "user_id")
+    with_user = lookup(lines, users.selectExpr(*_staged_columns("users")), "user_id", spread_by=["order_item_id"])
     return lookup_small(with_user, products.selectExpr(*_staged_columns("products")), "product_id").select(*COLUMNS)
 
 
@@ -35,17 +35,22 @@ def orphan_lines(order_items: DataFrame, products: DataFrame, users: DataFrame)
     """The lines that staging leaves out, with the reasons ``unknown_product`` and ``unknown_user``."""
     catalogue = products.selectExpr("id AS product_id", "true AS has_product")
     lines = lookup_small(order_items, catalogue, "product_id", "left")
-    lines = lookup(lines, users.selectExpr("id AS user_id", "true AS has_user"), "user_id", "left")
+    lines = lookup(lines, users.selectExpr("id AS user_id", "true AS has_user"), "user_id", "left", spread_by=["id"])
     reasons = ["has_product IS NULL AS unknown_product", "has_user IS NULL AS unknown_user"]
     return lines.selectExpr(*order_items.columns, *reasons).where("unknown_product OR unknown_user")
 
 
-def staging_view(**relations: str) -> str:
-    """``stg_order_items`` as SQL for a catalog view, given the SQL name of each source table."""
+def staging_view(sales: Sales, **relations: str) -> str:
+    """``stg_order_items`` as SQL for a catalog view, given the SQL name of each source table.
+
+    The accounts that are hot today are salted in the SQL itself, so the join is balanced in any reader's session.
+    """
+    salt, all_salts = salts(sales.users.sparkSession, sales.hot_users, "bigint(user_id)", "bigint(id)", ["id"])
+    extra = {"order_items": [f"{salt} AS salt"], "products": [], "users": [f"{all_salts} AS salt"]}
     order_items, products, users = (
-        f"(SELECT {', '.join(_staged_columns(table))} FROM {relations[table]})" for table in RENAMED
+        f"(SELECT {', '.join(_staged_columns(table) + extra[table])} FROM {relations[table]})" for table in RENAMED
     )
-    joined = f"{order_items} JOIN {users} USING (user_id) JOIN {products} USING (product_id)"
+    joined = f"{order_items} JOIN {users} USING (user_id, salt) JOIN {products} USING (product_id)"
     return f"SELECT {', '.join(COLUMNS)} FROM {joined}"
 
 

@@ -2,22 +2,25 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_THREADS = 32
+
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run the steps at the same time and return their results in order.
 
-    Each step inherits the caller's job group and tags. A failure is raised once all steps have ended.
+    Each step inherits the caller's job group, tags and scratch scope. A failure is raised once all steps have ended.
     """
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(min(len(steps), MAX_THREADS)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in running]
 
 

@@ -8,7 +8,7 @@ from tillroll.operators import rules
 from tillroll.parallel import together
 from tillroll.plans.marts import stored_basket_patterns
 from tillroll.storage.csv_files import is_complete, read_csv, write_csv
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, only_result
 from tillroll.storage.warehouse import Warehouse
 
 RULES_FILE = "basket_rules"
@@ -19,8 +19,12 @@ REPORTED_RULES = 20
 
 def mine_basket_rules(warehouse: Warehouse, min_support: float = rules.MIN_SUPPORT, min_lift: float = 1.0) -> DataFrame:
     """Replace the rules file, highest lift first, and report the strongest rules."""
-    itemsets = rules.frequent_itemsets(materialize(stored_basket_patterns(warehouse)), min_support)
-    found = materialize(rules.association_rules(itemsets, "lift", min_lift))
+
+    def mine() -> DataFrame:
+        itemsets = rules.frequent_itemsets(materialize(stored_basket_patterns(warehouse)), min_support)
+        return rules.association_rules(itemsets, "lift", min_lift)
+
+    found = only_result(warehouse.spark, mine)
     flat = found.orderBy(*rules.strongest_first()).withColumns({side: F.to_json(side) for side in rules.SIDES})
     count, strongest, _ = together(
         warehouse.spark,

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import MissingArtifactError
 from tillroll.functions.columns import stacked
 from tillroll.operators import baskets, cohorts, overview, segments
 from tillroll.parallel import for_each
 from tillroll.plans.marts import stored_basket_patterns
 from tillroll.sources.shop import Shop
-from tillroll.storage.csv_files import read_csv, read_header, write_csv
-from tillroll.storage.scratch import materialize
+from tillroll.storage.csv_files import is_complete, read_csv, read_header, write_csv
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.warehouse import Warehouse
 
 SCHEMAS = {
@@ -35,6 +36,12 @@ MARTS_READ = [
 def write_extract(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one extract and return its records as read back with the declared schema."""
     write_csv(rows, warehouse.extract(name))
+    return read_extract(warehouse, name)
+
+
+def read_extract(warehouse: Warehouse, name: str) -> DataFrame:
+    if not is_complete(warehouse.extract(name)):
+        raise MissingArtifactError(f"The extract {name} is not in {warehouse.root}; run export_bi_extracts first.")
     return read_csv(warehouse.extract(name), SCHEMAS[name])
 
 
@@ -64,4 +71,5 @@ def export_bi_extracts(shop: Shop, warehouse: Warehouse) -> DataFrame:
             F.lit(name).alias("extract_name"), F.lit(header).alias("header"), F.count("*").alias("row_count")
         )
 
-    return stacked(for_each(shop.spark, export, SCHEMAS))
+    with scratch_scope(shop.spark):
+        return stacked(for_each(shop.spark, export, SCHEMAS))

@@ -7,6 +7,7 @@ from tillroll.operators.models import Boosting
 from tillroll.parallel import together
 from tillroll.plans import basket_rules, extracts, marts, training
 from tillroll.sources.shop import Shop
+from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -17,13 +18,14 @@ def full_refresh(shop: Shop, warehouse: Warehouse, boosting: Boosting = Boosting
     at any point it is enough to run this again.
     """
     relations = marts.build_marts(shop, warehouse)
-    *_, exported = together(
-        shop.spark,
-        lambda: training.train_churn_model(warehouse, boosting),
-        lambda: training.train_clv_model(warehouse, boosting),
-        lambda: basket_rules.mine_basket_rules(warehouse),
-        lambda: extracts.export_bi_extracts(shop, warehouse),
-    )
+    with scratch_scope(shop.spark):
+        *_, exported = together(
+            shop.spark,
+            lambda: training.train_churn_model(warehouse, boosting),
+            lambda: training.train_clv_model(warehouse, boosting),
+            lambda: basket_rules.mine_basket_rules(warehouse),
+            lambda: extracts.export_bi_extracts(shop, warehouse),
+        )
     saved = listed(shop.spark, [name for name in training.TRAINED_BY if warehouse.model(name).in_force()], "artifact")
     rules = basket_rules.read_basket_rules(warehouse)
     return stacked(

@@ -10,7 +10,7 @@ from tillroll.operators import audit, baskets, cohorts, features, funnel, overvi
 from tillroll.parallel import for_each
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import ORDER_TABLES, Shop
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,22 +42,27 @@ MARTS_WORTH_SHARING = 4
 def build_relations(shop: Shop, warehouse: Warehouse, names: list[str]) -> None:
     """Replace the named relations, starting them in order and letting independent ones run side by side.
 
-    All their sources are checked before anything is written. ``category_pairs`` is made from the basket mart.
+    All their sources and catalog names are checked before anything is written, and no intermediate result
+    outlives the call. ``category_pairs`` is made from the basket mart.
     """
     sources = {table for name in names for table in (["web_events"] if name == "purchase_funnel" else ORDER_TABLES)}
     shop.tables(*sorted(sources))
-    sales = _sales_for(shop, names)
+    for name in set(names) - {STAGING_VIEW}:
+        warehouse.check_mart_name(name)
 
     chains = {name: [name] for name in names}
     if chains.keys() >= {"order_category_baskets", "category_pairs"}:
         chains["order_category_baskets"] += chains.pop("category_pairs")
 
-    def build_chain(chain: list[str]) -> None:
-        for name in chain:
-            _build_relation(shop, sales, warehouse, name)
-            log.info("Built %s", warehouse.catalog_name(name))
+    with scratch_scope(shop.spark):
+        sales = _sales_for(shop, names)
 
-    for_each(shop.spark, build_chain, chains.values())
+        def build_chain(chain: list[str]) -> None:
+            for name in chain:
+                _build_relation(shop, sales, warehouse, name)
+                log.info("Built %s", warehouse.catalog_name(name))
+
+        for_each(shop.spark, build_chain, chains.values())
 
 
 def build_marts(shop: Shop, warehouse: Warehouse, prefix: str = "") -> DataFrame:
@@ -102,7 +107,8 @@ def _sales_for(shop: Shop, names: list[str]) -> Sales | None:
 
 def _build_relation(shop: Shop, sales: Sales | None, warehouse: Warehouse, name: str) -> None:
     if name == STAGING_VIEW:
-        warehouse.replace_view(name, staging.staging_view(**{table: shop.sql_name(table) for table in ORDER_TABLES}))
+        sources = {table: shop.location(table).sql_name() for table in ORDER_TABLES}
+        warehouse.replace_view(name, staging.staging_view(shop.sales(), **sources))
     elif name == "purchase_funnel":
         warehouse.replace_mart(name, funnel.purchase_funnel(shop.table("web_events")))
     elif name == "category_pairs":

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, day, only_value
-from tillroll.functions.joins import lookup, lookup_small
+from tillroll.functions.joins import fits_broadcast, hot_keys, lookup, lookup_small
 from tillroll.storage.scratch import materialize
 
 # The columns of order_items that ``Sales.lines`` itself needs, with the order they belong to.
@@ -44,7 +45,17 @@ class Sales:
 
     def valid_lines(self, *user_columns: str) -> DataFrame:
         """The valid lines, with the given columns of their user."""
-        return lookup(self.lines(), self.accounts(*user_columns), "user_id")
+        return self.join_users(self.lines(), self.accounts(*user_columns))
+
+    def join_users(self, rows: DataFrame, accounts: DataFrame) -> DataFrame:
+        """Join lines or orders to one row per user. The rows of a huge account are spread by their order."""
+        hot = [] if fits_broadcast(accounts) else self.hot_users
+        return lookup(rows, accounts, "user_id", spread_by=["order_id"], hot=hot)
+
+    @cached_property
+    def hot_users(self) -> list[int]:
+        """The ``hot_keys`` among the buyers, sampled once for all joins."""
+        return hot_keys(self.order_items, "user_id")
 
     def accounts(self, *columns: str) -> DataFrame:
         return self.users.selectExpr("id AS user_id", *columns)

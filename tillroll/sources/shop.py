@@ -15,19 +15,24 @@ ANY_FILE_AGE = "36500d"
 
 
 class Shop:
-    """The source tables of one run. Each is checked and listed once, so all jobs see the same files."""
+    """The source tables of one run. Each is checked and listed once, so all jobs see the same files.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    A table that lies ``elsewhere`` is given by name, with its path.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, **elsewhere: str):
         self.spark = spark
         self.folder = Location(spark, source_dir).absolute()
+        self.elsewhere = elsewhere
         self._opened: dict[str, DataFrame] = {}
+        self._sales: Sales | None = None
 
-    def location(self, name: str) -> Location:
-        return self.folder / f"{name}.parquet"
+    def relisted(self, **elsewhere: str) -> "Shop":
+        """The same shop with the files that it has now."""
+        return Shop(self.spark, str(self.folder), **self.elsewhere | elsewhere)
 
-    def sql_name(self, name: str) -> str:
-        """How SQL that outlives the session, such as a view, names a source table."""
-        return "parquet.`" + str(self.location(name)).replace("`", "``") + "`"
+    def location(self, name: str) -> Location:
+        return Location(self.spark, self.elsewhere.get(name, f"{self.folder}/{name}.parquet"))
 
     def table(self, name: str) -> DataFrame:
         """A source table with exactly its declared columns, whatever else it holds or is partitioned by."""
@@ -38,7 +43,8 @@ class Shop:
         return [self.table(name) for name in names]
 
     def sales(self) -> Sales:
-        return Sales(*self.tables(*ORDER_TABLES))
+        self._sales = self._sales or Sales(*self.tables(*ORDER_TABLES))
+        return self._sales
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A source table as a stream of the files that it has and will get."""

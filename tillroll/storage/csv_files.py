@@ -1,5 +1,7 @@
 """CSV in the dialect that spreadsheets and BI tools expect (RFC 4180), with an exact round trip."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -17,12 +19,28 @@ DIALECT = {
 # Null is written as an empty field and empty text as "". The reader keeps the two apart only if its
 # null marker is something else, so it gets a code point that Unicode reserves for such internal use.
 READER_NULL = chr(0xFFFF)
+UNFINISHED, REPLACED = "_unfinished", "_replaced"
 
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
-    """Replace an extract by a folder of CSV files, each with a header. Sorted rows stay in file-name order."""
-    writer = rows.write.options(**DIALECT).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.csv(str(folder), mode="overwrite")
+    """Replace an extract by a folder of CSV files, each with a header. Sorted rows stay in file-name order.
+
+    The files are written beside the extract and take its place only when complete, so a failure leaves the old
+    one as it was. The old one is kept under ``_replaced``.
+    """
+    parent, _, name = folder.path.rpartition("/")
+    attempt = f"{name}-{uuid.uuid4().hex[:8]}"
+    new, old = (Location(folder.spark, parent) / shelf / attempt for shelf in (UNFINISHED, REPLACED))
+    try:
+        rows.write.options(**DIALECT).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(str(new))
+        if folder.exists():
+            folder.move_to(old)
+        new.move_to(folder)
+    except BaseException:
+        if old.exists() and not folder.exists():
+            old.move_to(folder)
+        new.remove()
+        raise
 
 
 def is_complete(folder: Location) -> bool:

@@ -45,6 +45,20 @@ class Location:
         found = self.file_system.globStatus((here / pattern).hadoop_path) or []
         return [status.getPath().toString().split("/")[-1 - pattern.count("/") :] for status in found]
 
+    def sql_name(self) -> str:
+        """How SQL that outlives the session, such as a view, names the Parquet table here."""
+        return "parquet.`" + self.path.replace("`", "``") + "`"
+
+    def move_to(self, other: Location) -> None:
+        """Give this folder a name that is not yet taken."""
+        self.file_system.mkdirs(other.hadoop_path.getParent())
+        if other.exists() or not self.file_system.rename(self.hadoop_path, other.hadoop_path):
+            raise OSError(f"Could not rename {self} to {other}.")
+
+    def remove(self) -> None:
+        """Only for a folder that the caller itself has made in this run."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def write_text(self, text: str) -> None:
         stream = self.file_system.create(self.hadoop_path)
         try:

@@ -6,8 +6,11 @@ which lets Spark decide on facts whether it may be broadcast.
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,43 +18,65 @@ from tillroll.errors import SettingError
 from tillroll.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[Scratch | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one uses its SQL warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise SettingError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    if not folder and not context.master.startswith("local"):
+        raise SettingError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    return Location(spark, folder or spark.conf.get("spark.sql.warehouse.dir"))
 
 
-class Scratch:
+class Scratch(ExitStack):
     """A new folder of our own, removed when the ``with`` block or else the application ends."""
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self.spark = spark
         self.folder = shared_folder(spark) / f"tillroll-{uuid.uuid4().hex}"
         self.folder.file_system.mkdirs(self.folder.hadoop_path)
         self.folder.file_system.deleteOnExit(self.folder.hadoop_path)
+        self.callback(self.folder.file_system.cancelDeleteOnExit, self.folder.hadoop_path)
+        self.callback(self.folder.remove)
 
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.folder.file_system.delete(self.folder.hadoop_path, True)
-        self.folder.file_system.cancelDeleteOnExit(self.folder.hadoop_path)
+    def new_folder(self) -> Location:
+        return self.folder / uuid.uuid4().hex
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a plain table scan."""
-        path = str(self.folder / uuid.uuid4().hex)
+        path = str(self.new_folder())
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Remove, when the block ends, whatever is materialised in it and any temporary warehouse made in it."""
+    with Scratch(spark) as scratch:
+        scratch.callback(_SCOPE.reset, _SCOPE.set(scratch))
+        yield scratch
+
+
+def current_scratch(spark: SparkSession) -> Scratch:
+    """Space that lasts as long as the innermost ``scratch_scope``, or else the application."""
+    return _SCOPE.get() or Scratch(spark)
+
+
+def at_end_of_scope(action: Callable[[], None]) -> None:
+    scope = _SCOPE.get()
+    (scope.callback if scope else atexit.register)(action)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows that several steps need once, and keep them until the application ends."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute rows that several steps need once, and keep them in the ``current_scratch``."""
+    return current_scratch(rows.sparkSession).keep(rows)
+
+
+def only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job, materialise what it returns, and remove all its other intermediate results."""
+    outer = current_scratch(spark)
+    with scratch_scope(spark):
+        return outer.keep(job())

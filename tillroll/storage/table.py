@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from tillroll.errors import MissingArtifactError, SettingError
 from tillroll.functions.columns import no_rows, same_key, stacked
 from tillroll.storage.location import Location
-from tillroll.storage.versions import Layer, Versions
+from tillroll.storage.versions import KEPT_VERSIONS, Layer, Versions
 
 Narrowing = Callable[[DataFrame], DataFrame]
 LAYERS_PER_MERGE = 8
+ROWS_PER_SORTED_PAGE = 100
 
 
 class Table:
@@ -20,14 +21,23 @@ class Table:
 
     With a ``key``, the newest row of each key wins; without one, batches add up. Every write takes an
     optional version number and does nothing if that is the latest, which makes a repeated batch harmless.
-    With a ``schema``, a table that was never written reads as empty.
+    With a ``schema``, a table that was never written reads as empty. With ``sorted_by``, files hold ranges of
+    that column in small pages, so that Parquet's own statistics let a read of a few values skip nearly all rows.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str] = (), schema: StructType | str | None = None):
+    def __init__(
+        self,
+        folder: Location,
+        key: Sequence[str] = (),
+        schema: StructType | str | None = None,
+        sorted_by: str | None = None,
+        keep_versions: int = KEPT_VERSIONS,
+    ):
         self.spark = folder.spark
-        self.versions = Versions(folder)
+        self.versions = Versions(folder, keep_versions)
         self.key = list(key)
         self.schema = schema
+        self.sorted_by = sorted_by
 
     def exists(self) -> bool:
         return self.versions.next_number() > 0
@@ -44,6 +54,20 @@ class Table:
             raise MissingArtifactError(f"There is no table at {self.versions.folder}.")
         return no_rows(self.spark, self.schema)
 
+    def as_sql(self) -> str:
+        """The current rows as a subquery on the table's files, for a catalog view."""
+        if not self.exists():
+            columns = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.read().dtypes)
+            return f"(SELECT {columns} LIMIT 0)"
+        oldest, *later = (Location(self.spark, self.versions.path(own)).sql_name() for own in self.versions.in_force())
+        if not self.key or not later:
+            return f"({' UNION ALL '.join(f'SELECT * FROM {files}' for files in [oldest, *later])})"
+        key, same = ", ".join(self.key), " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
+        batches = (f"SELECT {key}, struct(*) AS row, {number} AS batch FROM {own}" for number, own in enumerate(later))
+        newest = f"SELECT max_by(row, batch) AS row FROM ({' UNION ALL '.join(batches)}) GROUP BY {key}"
+        merged = f"SELECT * FROM {oldest} old ANTI JOIN new ON {same} UNION ALL SELECT * FROM new"
+        return f"(WITH new AS (SELECT row.* FROM ({newest})) {merged})"
+
     def last_batch(self) -> DataFrame:
         """The rows of the latest write."""
         return self._scan(self.versions.in_force()[-1])
@@ -51,7 +75,7 @@ class Table:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table. They may be derived from its current contents."""
         if not self._is_repeat(version):
-            self.versions.publish(rows.write.parquet, last=version)
+            self.versions.publish(self._writer(rows), last=version)
             self.schema = rows.schema
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
@@ -59,7 +83,14 @@ class Table:
         if not self._is_repeat(version):
             version = self.versions.next_number() if version is None else version
             self._merge_small_layers(version)
-            self.versions.publish(rows.write.parquet, first=version, last=version)
+            self.versions.publish(self._writer(rows), first=version, last=version)
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        if self.sorted_by is None:
+            return rows.write.parquet
+        order = list(dict.fromkeys([self.sorted_by, *self.key]))
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return in_order.write.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE).parquet
 
     def _is_repeat(self, version: int | None) -> bool:
         """Only the latest write can be repeated. An older number means that its writer has lost its place."""
@@ -83,9 +114,7 @@ class Table:
             span *= LAYERS_PER_MERGE
         layers = [layer for layer in self.versions.in_force() if layer.first >= version - span]
         if len(layers) > 1:
-            # Rows in key order let later reads of a range of keys skip most of each file.
-            merged = self._combine(layers).sortWithinPartitions(*self.key) if self.key else self._combine(layers)
-            self.versions.publish(merged.write.parquet, layers[0].first, layers[-1].last)
+            self.versions.publish(self._writer(self._combine(layers)), layers[0].first, layers[-1].last)
 
     def _combine(self, layers: list[Layer], only: Narrowing | None = None) -> DataFrame:
         only = only or (lambda rows: rows)

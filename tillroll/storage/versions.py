@@ -3,6 +3,7 @@
 Readers only see marked folders, so a job that stops halfway leaves the previous version in force.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -26,10 +27,14 @@ class Layer(NamedTuple):
 
 
 class Versions:
-    """The published versions of one table or model. There is one writer at a time."""
+    """The published versions of one table or model, the last ``keep`` of which stay readable.
 
-    def __init__(self, folder: Location):
+    There is one writer at a time.
+    """
+
+    def __init__(self, folder: Location, keep: int = KEPT_VERSIONS):
         self.folder = folder
+        self.keep = keep
         self._written_here: set[Layer] = set()
 
     def path(self, layer: Layer) -> str:
@@ -50,27 +55,36 @@ class Versions:
     def publish(self, write: Callable[[str], None], first: int = 0, last: int | None = None) -> None:
         """Have ``write`` fill a new folder and mark it; by default as a whole copy and the next version."""
         layer = Layer(first, self.next_number() if last is None else last, uuid.uuid4().hex[:8])
-        write(self.path(layer))
+        try:
+            write(self.path(layer))
+        except BaseException:
+            (self.folder / layer.name).remove()
+            raise
         (self.folder / layer.name / MARKER).write_text("")
         self._written_here.add(layer)
-        if len(self._written_here) > KEPT_VERSIONS:
+        if len(self._written_here) > self.keep:
             self._drop_own_superseded()
 
     def superseded(self) -> list[Layer]:
-        """The layers that none of the last few versions needs."""
+        """The layers that none of the kept versions needs, and what killed runs left of a version now published."""
         published = self._published()
-        recent = sorted({layer.last for layer in published})[-KEPT_VERSIONS:]
+        recent = sorted({layer.last for layer in published})[-self.keep :]
         needed = {layer for number in recent for layer in _chain(published, before=number + 1)}
-        return sorted(set(published) - needed)
+        # A batch that has just been merged is still being read by the write that caused the merge.
+        needed |= {layer for layer in published if layer.last in recent}
+        return sorted(layer for layer in set(self._layers("*")) - needed if layer.last <= max(recent, default=-1))
 
     def _published(self) -> list[Layer]:
-        parts = (name.split("-") for name, _ in self.folder.find(f"*/{MARKER}"))
-        return [Layer(int(first), int(last), attempt) for first, last, attempt in parts]
+        return self._layers(f"*/{MARKER}")
+
+    def _layers(self, pattern: str) -> list[Layer]:
+        names = (re.fullmatch(r"(\d+)-(\d+)-(\w+)", name) for name, *_ in self.folder.find(pattern))
+        return [Layer(int(name[1]), int(name[2]), name[3]) for name in names if name]
 
     def _drop_own_superseded(self) -> None:
         """Keep a long-running stream from filling the disk. Folders of other runs are never touched."""
         for layer in self._written_here.intersection(self.superseded()):
-            self.folder.file_system.delete((self.folder / layer.name).hadoop_path, True)
+            (self.folder / layer.name).remove()
             self._written_here.remove(layer)
 
 

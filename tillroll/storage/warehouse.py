@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.errors import MissingArtifactError, SettingError
+from tillroll.storage.csv_files import REPLACED, UNFINISHED
 from tillroll.storage.location import Location
-from tillroll.storage.scratch import Scratch
+from tillroll.storage.scratch import at_end_of_scope, current_scratch
 from tillroll.storage.table import Table
-from tillroll.storage.versions import Versions
+from tillroll.storage.versions import KEPT_VERSIONS, Versions
 
 log = logging.getLogger(__name__)
 
@@ -24,30 +25,38 @@ class Warehouse:
     """Marts, working tables, models, CSV extracts, reports and stream state under one root.
 
     The files are the truth and the catalog only points at them, so jobs in separate applications find
-    each other's output with or without a shared metastore.
+    each other's output with or without a shared metastore. The last ``keep_versions`` of each mart,
+    table and model are retained.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "marts"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "marts", keep_versions: int = KEPT_VERSIONS):
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise SettingError(f"A namespace may hold only letters, digits and underscores, not {namespace!r}.")
+        if keep_versions < 2:
+            raise SettingError("Keep at least two versions: a job derives each version from the one before it.")
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
+        self.keep_versions = keep_versions
         self._marts: dict[str, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder, whose files last as long as the application.
+        """An empty warehouse whose files and namespace end with the ``scratch_scope``, or else the application."""
+        warehouse = cls(spark, str(current_scratch(spark).new_folder()), f"temporary_{uuid.uuid4().hex[:12]}")
 
-        Its namespace is ``temporary_<random>``. A shared metastore keeps that name until somebody drops it.
-        """
-        return cls(spark, str(Scratch(spark).folder), f"temporary_{uuid.uuid4().hex[:12]}")
+        def drop_namespace() -> None:
+            if spark.sparkContext._jsc is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS {warehouse.namespace} CASCADE")
+
+        at_end_of_scope(drop_namespace)
+        return warehouse
 
     def catalog_name(self, relation: str) -> str:
         return f"`{self.namespace}`.{relation}"
 
     def mart_table(self, name: str) -> Table:
-        return self._marts.setdefault(name, Table(self.root / "marts" / name))
+        return self._marts.setdefault(name, Table(self.root / "marts" / name, keep_versions=self.keep_versions))
 
     def mart(self, name: str) -> DataFrame:
         """The current rows of a mart."""
@@ -58,23 +67,23 @@ class Warehouse:
 
     def replace_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart whole, point its catalog entry at the new files and return it as stored."""
-        table = self.mart_table(name)
-        table.replace(rows)
-        return self.register_mart(name)
+        self.check_mart_name(name)
+        self.mart_table(name).replace(rows)
+        return self._point_catalog_at(name)
 
     def register_mart(self, name: str) -> DataFrame:
         """Make a stored mart readable by name in this session's catalog."""
-        table, entry = self.mart_table(name), self.catalog_name(name)
-        stored = table.read()
-        files = _quoted(table.versions.latest_path())
-        self._create_namespace()
+        self.check_mart_name(name)
+        return self._point_catalog_at(name)
+
+    def check_mart_name(self, name: str) -> None:
+        """Refuse a name that the catalog has given to anything but this warehouse's own mart."""
+        entry = self.catalog_name(name)
         if self.spark.catalog.tableExists(entry):
-            if self.spark.table(entry).dtypes != stored.dtypes:
-                raise SettingError(f"{entry} exists with other columns; drop it or choose another namespace.")
-            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {files}")
-        else:
-            self.spark.sql(f"CREATE TABLE {entry} ({stored.schema.toDDL()}) USING parquet LOCATION {files}")
-        return stored
+            ((details,),) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {entry} AS JSON").collect()
+            files, own = json.loads(details).get("location", ""), self.root / "marts" / name
+            if not files or not Location(self.spark, files).hadoop_path.getParent() == own.hadoop_path:
+                raise SettingError(f"{entry} does not belong to {self.root}; drop it or choose another namespace.")
 
     def replace_view(self, name: str, query: str) -> None:
         self._create_namespace()
@@ -82,10 +91,10 @@ class Warehouse:
 
     def table(self, name: str, key: Sequence[str] = (), schema: StructType | str | None = None) -> Table:
         """A working table that jobs keep between runs."""
-        return Table(self.root / "tables" / name, key, schema)
+        return Table(self.root / "tables" / name, key, schema, keep_versions=self.keep_versions)
 
     def model(self, name: str) -> Versions:
-        return Versions(self.root / "models" / name)
+        return Versions(self.root / "models" / name, self.keep_versions)
 
     def extract(self, name: str) -> Location:
         return self.root / "extracts" / name
@@ -103,10 +112,26 @@ class Warehouse:
         return json.loads((self.root / "reports" / f"{name}.json").read_text())
 
     def superseded_folders(self) -> list[str]:
-        """Old versions left by earlier runs, for whoever looks after retention. Jobs never remove them."""
-        found = [*self.root.find("{marts,models,tables}/*"), *self.root.find("streams/*/*")]
-        stores = [Versions(self.root / "/".join(names)) for names in found]
-        return [versions.path(layer) for versions in stores for layer in versions.superseded()]
+        """Old versions and the remains of killed runs, for whoever looks after retention while no job is writing.
+
+        A job removes only folders that it has made itself, so these are left to that person.
+        """
+        kept = {"{marts,models,tables}/*": self.keep_versions, "streams/*/*": KEPT_VERSIONS}
+        stores = [Versions(self.root / "/".join(names), kept[own]) for own in kept for names in self.root.find(own)]
+        extracts = [self.root / "/".join(names) for names in self.root.find(f"extracts/{{{REPLACED},{UNFINISHED}}}/*")]
+        return [*(versions.path(layer) for versions in stores for layer in versions.superseded()), *map(str, extracts)]
+
+    def _point_catalog_at(self, name: str) -> DataFrame:
+        stored, entry = self.mart(name), self.catalog_name(name)
+        files = _quoted(self.mart_table(name).versions.latest_path())
+        self._create_namespace()
+        if self.spark.catalog.tableExists(entry) and self.spark.table(entry).dtypes == stored.dtypes:
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {files}")
+        else:
+            # The entry is external, so dropping it leaves every file in place.
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+            self.spark.sql(f"CREATE TABLE {entry} ({stored.schema.toDDL()}) USING parquet LOCATION {files}")
+        return stored
 
     def _create_namespace(self) -> None:
         folder = _quoted(str(self.root / "catalog"))
