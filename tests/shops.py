@@ -122,6 +122,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             "product_id": sometimes(draw.choice([1, draw.randrange(64)]), 0.02),
             "status": draw.choice(["Complete"] * 8 + ["Returned", "Cancelled", "cancelled", "Cancelled ", None]),
             "created_at": time + timedelta(days=draw.choice([0] * 8 + [1, 40])),
+            "shipped_at": time + timedelta(hours=line_id % 50 - 5) if line_id % 7 else None,
+            "delivered_at": time + timedelta(minutes=line_id * 37 % 9000) if line_id % 5 else None,
             "returned_at": sometimes(time + timedelta(days=draw.randrange(120)), 0.85),
             "sale_price": sometimes(draw.choice([19.99, 0.0, -5.25] + [draw.randrange(100, 30000) / 100] * 9)),
         }
@@ -160,7 +162,16 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "order_items": with_repeats(order_items),
         "order_item_updates": with_repeats(updates),
         "web_events": with_repeats(numbered(*events)),
-        "products": [{"id": number, "category": categories[number % len(categories)]} for number in range(60)],
+        "products": [
+            {
+                "id": number,
+                "category": categories[number % len(categories)],
+                "department": ["Women", "Men", None][number % 3],
+                "brand": ["Acme", "acme", "", None][number % 4],
+                "cost": number * 125 / 100 if number % 7 else None,
+            }
+            for number in range(60)
+        ],
         "users": [
             {
                 "id": number,

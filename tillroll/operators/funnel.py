@@ -12,11 +12,19 @@ from tillroll.storage.scratch import materialize
 
 CHANNEL = ["traffic_source", "browser"]
 SESSION = ["session_id", *CHANNEL]
+# A session belongs to the last user who was signed in during it.
+OWNER = "max_by(user_id, struct(created_at, id)) FILTER (WHERE user_id IS NOT NULL)"
 # Each stage, and the event type that reaches it.
 STAGES = {"viewed_product": "product", "added_to_cart": "cart", "purchased": "purchase"}
 # Each count of sessions, and the events that put a session in it.
 COUNTED_IF = {"sessions": "true"} | {f"sessions_{stage}": f"event_type = '{kind}'" for stage, kind in STAGES.items()}
 COUNTS = list(COUNTED_IF)
+# Each rate, and the counts that it divides.
+RATES = {
+    "view_to_cart_rate": ("sessions_added_to_cart", "sessions_viewed_product"),
+    "cart_to_purchase_rate": ("sessions_purchased", "sessions_added_to_cart"),
+    "overall_conversion_rate": ("sessions_purchased", "sessions"),
+}
 # Chart labels of the four counts.
 COUNT_LABELS = ["Sessions", "Viewed Product", "Added to Cart", "Purchased"]
 
@@ -33,13 +41,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
 
 def with_conversion_rates(counts: DataFrame) -> DataFrame:
     """Add the three rates; null on a zero denominator. Stages are independent, so a step may exceed 1."""
-    sessions, viewed, carted, purchased = COUNTS
-    return counts.selectExpr(
-        "*",
-        f"try_divide({carted}, {viewed}) AS view_to_cart_rate",
-        f"try_divide({purchased}, {carted}) AS cart_to_purchase_rate",
-        f"try_divide({purchased}, {sessions}) AS overall_conversion_rate",
-    )
+    return counts.selectExpr("*", *(f"try_divide({part}, {whole}) AS {rate}" for rate, (part, whole) in RATES.items()))
 
 
 def funnel_by_source(funnel: DataFrame) -> DataFrame:
@@ -71,9 +73,8 @@ def daily_funnel(events: DataFrame) -> DataFrame:
 
 
 def funnel_by_segment(events: DataFrame, rfm: DataFrame) -> DataFrame:
-    """The funnel per RFM segment. A session belongs to the last user who was signed in during it."""
-    owner = "max_by(user_id, struct(created_at, id)) FILTER (WHERE user_id IS NOT NULL)"
-    sessions = events.groupBy(*SESSION).agg(*named(user_id=owner), *_stage_flags())
+    """The funnel per RFM segment of the sessions' owners."""
+    sessions = events.groupBy(*SESSION).agg(*named(user_id=OWNER), *_stage_flags())
     # One row per owner before the join: the anonymous and the very active would otherwise skew it.
     owners = sessions.groupBy("user_id").agg(*_stage_counts())
     segment = "coalesce(user_segment, if(user_id IS NULL, 'anonymous', 'non_buyer'))"
@@ -94,7 +95,15 @@ def session_paths(events: DataFrame) -> DataFrame:
     }
     first_view = "min(if(event_type = 'product', created_at, NULL))"
     sessions = materialize(events.groupBy(*SESSION).agg(*named(view_at=first_view, **bounds)))
-    return _follow(_follow(sessions, events, "view_at", "cart"), events, "cart_at", "purchase")
+
+    # Only a session with a cart before its view, or a purchase before a cart, needs its events a second time.
+    unsettled = sessions.where("view_at <= last_cart AND (first_cart < view_at OR first_purchase < last_cart)")
+    last_step = "date(greatest(last_cart, last_purchase))"
+    days = unsettled.selectExpr(*SESSION, f"explode(sequence(date(view_at), {last_step})) AS day").alias("days")
+    steps = events.where("event_type IN ('cart', 'purchase')")
+    steps = steps.selectExpr(*SESSION, "event_type", "created_at", "date(created_at) AS day").alias("steps")
+    steps = materialize(steps.join(days, same_key("steps", "days", [*SESSION, "day"]), "left_semi"))
+    return _follow(_follow(sessions, steps, "view_at", "cart"), steps, "cart_at", "purchase")
 
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
