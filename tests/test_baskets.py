@@ -56,8 +56,10 @@ def test_lift_does_not_overflow_on_huge_counts(spark):
 
 
 def test_basket_matrix_comes_with_its_category_list(spark):
-    matrix, categories = baskets.basket_matrix(sets_of(spark, "aB", "", "é"))
-    assert categories == ["B", "a", "é"] == matrix.schema["present"].metadata["categories"]
+    held = sets_of(spark, "aB", "", "é").selectExpr("order_id", "explode_outer(categories) AS category")
+    categories = baskets.category_list(held)
+    matrix = baskets.basket_matrix(held, categories)
+    assert_same_rows(categories, [("B", 1), ("a", 2), ("é", 3)])
     assert_same_rows(matrix, [(0, [True, True, False]), (2, [False, False, True])])
 
 

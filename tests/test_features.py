@@ -1,12 +1,11 @@
 import pytest
 
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.shops import frame, line, write_shop
+from tests.shops import line, write_shop
 from tillroll import Shop
-from tillroll.errors import SettingError
-from tillroll.functions.vocabulary import BITS, distinct_values
+from tillroll.functions.vocabulary import BITS
 from tillroll.operators import features, orders
-from tillroll.operators.encoding import Encoding, one_hot_encode
+from tillroll.operators.encoding import learn_vocabulary, one_hot_encode
 from tillroll.storage.scratch import materialize
 
 
@@ -58,14 +57,19 @@ def test_profile_of_chosen_users_keeps_null_features(mart):
 
 
 def test_an_unlearned_value_is_encoded_as_zeros(mart):
-    encoding = Encoding.learn(features.complete_cases(mart))
-    assert encoding.values["country"] == ["Brasil", "Brazil", "Deutschland"]
-    vectors = dict(one_hot_encode(mart, encoding).collect())
+    vocabulary = materialize(learn_vocabulary(features.complete_cases(mart)))
+    in_order = [row.value for row in vocabulary.orderBy("position").collect()]
+    assert in_order == ["Brasil", "Brazil", "Deutschland", "F", "Ad"]
+    vectors = dict(one_hot_encode(mart, vocabulary).collect())
     assert vectors[2] == [0, 1, 0, 1, 1, 1, 45, 15, 82, 0, 2, 0, 30]
     assert vectors[5] == [0, 0, 0, 1, 1, 1, 8, 8, 41, 0, 1, 0, None]
-    assert len(encoding.element_names()) == 13
 
 
-def test_too_many_values_are_an_error_not_a_cut(spark):
-    with pytest.raises(SettingError, match="Too many distinct values"):
-        distinct_values(frame(spark, "abc", "letter string"), "letter", limit=2)
+def test_every_one_of_many_values_gets_its_own_element(spark):
+    numbers = (f"1D AS {name}" for name in features.NUMBER_FEATURES)
+    texts = ["format_string('%05d', id) AS country", "'F' AS gender", "'Ad' AS traffic_source"]
+    users = spark.range(15_000).selectExpr("id AS user_id", *texts, *numbers)
+    encoded = one_hot_encode(users, materialize(learn_vocabulary(users)))
+    assert encoded.count() == 15_000
+    for user_id, vector in encoded.where("user_id IN (0, 10000, 14999)").collect():
+        assert vector == [float(element == user_id) for element in range(15_000)] + [1.0] * 10

@@ -36,9 +36,12 @@ def test_every_class_gives_its_share(spark, sizes):
     assert all(abs(tested[label] - size / 5) < 1 for label, size in size_of.items())
 
 
+def test_any_number_of_classes_is_split(spark):
+    split = stratified_split(spark.range(200).selectExpr("id", "id % 40 AS label"), "id", "label")
+    assert sorted(row.label for row in split.where("split = 'test'").collect()) == list(range(40))
+
+
 def test_impossible_splits_are_refused(spark):
-    with pytest.raises(SettingError, match="too many for a class label"):
-        stratified_split(spark.range(100), "id", "id")
     with pytest.raises(SettingError, match="between 0 and 1"):
         holdout_split(spark.range(100), "id", test_share=20)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named, number
+from tillroll.functions.joins import lookup_small
 from tillroll.storage.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def running_totals(
     # These windows see one row per range, so at most as many per group as there are shuffle partitions.
     group = f"PARTITION BY {', '.join(f'_piece.{column}' for column in by)}" if by else ""
     earlier = f"{group} ORDER BY _piece._range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = (
+    offsets = materialize(
         pieces.groupBy("_piece")
         .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
         .selectExpr(
@@ -38,12 +39,12 @@ def running_totals(
     )
 
     # Each range goes back to a partition of its own; hashing them would put several in one.
-    apart = pieces.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = lookup_small(pieces, offsets, "_piece").repartitionById(partitions, "_range")
     so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = apart.withColumns({f"_within_{amount}": F.sum(amount).over(so_far) for amount in amounts})
-    return within.join(offsets, "_piece").selectExpr(
-        *(f"`{column}`" for column in rows.columns),
-        *(f"_before_{amount} + _within_{amount} AS running_{amount}" for amount in amounts),
+    return apart.select(
+        *rows.columns,
+        *((F.col(f"_before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}") for amount in amounts),
         *(f"total_{amount}" for amount in amounts),
     )
 

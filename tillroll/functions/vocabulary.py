@@ -1,26 +1,11 @@
-"""The distinct values of columns that have few of them, such as country or category."""
+"""Counting distinct values faster where a column, such as category, turns out to have few of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.errors import SettingError
-
-MAX_VALUES = 10_000
 BITS = 64
 
 
-def distinct_values(rows: DataFrame, *columns: str, limit: int = MAX_VALUES) -> list[list[str]]:
-    """Each text column's non-null values in code-point order, found in one pass.
-
-    The values become elements of a vector, so too many of them are an error and never a silent cut.
-    """
-    values = rows.selectExpr(f"posexplode(array({', '.join(columns)}))").where("col IS NOT NULL").distinct()
-    found = values.orderBy("col").take(limit + 1)
-    if len(found) > limit:
-        raise SettingError(f"Too many distinct values to encode in {', '.join(columns)}: more than {limit}.")
-    return [[value for owner, value in found if owner == position] for position in range(len(columns))]
-
-
 def few_values(rows: DataFrame, column: str) -> list[str] | None:
     """A text column's non-null values if each can have a bit of one number, else None."""
     found = rows.select(column).where(f"{column} IS NOT NULL").distinct().orderBy(column).take(BITS + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named, number, only_value
 from tillroll.functions.joins import lookup_small
-from tillroll.functions.vocabulary import distinct_values
+from tillroll.functions.running import with_rank
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
 
@@ -61,12 +61,16 @@ def category_affinity_matrix(pairs: DataFrame, support: DataFrame) -> DataFrame:
     return _with_lift(both_ways, support, "category")
 
 
-def basket_matrix(baskets: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Stored ``category_sets`` as a table of true and false, and the categories in the order of its columns."""
-    (categories,) = distinct_values(baskets.selectExpr("explode(categories) AS category"), "category")
-    present = F.array(*(F.array_contains("categories", category) for category in categories)).cast("array<boolean>")
-    described = present.alias("present", metadata={"categories": categories})
-    return baskets.where("size(categories) > 0").select("order_id", described), categories
+def category_list(baskets: DataFrame) -> DataFrame:
+    """Each ``category`` of the basket mart with its ``position`` from 1 in code-point order."""
+    return with_rank(baskets.select("category").dropna().distinct(), ["category"], "position")
+
+
+def basket_matrix(baskets: DataFrame, categories: DataFrame) -> DataFrame:
+    """The basket mart as a table of true and false, with an element for each row of a stored ``category_list``."""
+    held = lookup_small(baskets, categories, "category").groupBy("order_id").agg(*named(held="collect_set(position)"))
+    present = f"transform(array_repeat(0, {categories.count()}), (zero, at) -> array_contains(held, at + 1))"
+    return held.select("order_id", *named(present=present))
 
 
 def product_affinity(sales: Sales, block_size: int = PRODUCTS_PER_BLOCK) -> DataFrame:

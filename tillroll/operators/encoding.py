@@ -1,38 +1,70 @@
-"""One-hot encoding of the user features, for tools that take a plain numeric matrix."""
+"""Turning the text features into numbers. What is learned is a table, so there may be any number of values."""
 
-from __future__ import annotations
+from collections.abc import Iterable
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillroll.functions.vocabulary import distinct_values
+from tillroll.functions.columns import named
+from tillroll.functions.joins import lookup_small
+from tillroll.functions.running import with_rank
 from tillroll.operators.features import NUMBER_FEATURES, TEXT_FEATURES
 
+FOLDS = 5
+PRIOR_USERS = 20
+FOLD = f"int(pmod(xxhash64('fold', user_id), {FOLDS}))"
+
+
+def learn_vocabulary(users: DataFrame) -> DataFrame:
+    """Every ``feature`` and ``value`` with its ``position`` from 1: feature by feature, in code-point order."""
+    return with_rank(_text_values(users).distinct(), ["block", "value"], "position").drop("block")
+
+
+def one_hot_encode(users: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each user's ``features``: a 0 or 1 for every row of a stored vocabulary, then the numbers."""
+    is_own = " OR ".join(f"{feature}_learned.position <=> at + 1" for feature in TEXT_FEATURES)
+    blocks = f"transform(array_repeat(0, {vocabulary.count()}), (zero, at) -> double({is_own}))"
+    numbers = ", ".join(f"double({feature})" for feature in NUMBER_FEATURES)
+    return _with_learned(users, vocabulary).selectExpr("user_id", f"concat({blocks}, array({numbers})) AS features")
+
+
+def learn_effects(users: DataFrame, label: str, mean: float) -> DataFrame:
+    """Every ``feature`` and ``value`` with its ``effect``: how far its users' label lies above the ``mean``.
+
+    The effect of a rare value is shrunk towards 0. ``effect_without`` holds the same with each fold of users left
+    out, since a tree that saw effects which include a user's own label would just read that label back.
+    """
+
+    def effect(counted: str) -> str:
+        total, count = (f"{of} FILTER (WHERE {counted})" for of in ("sum(label)", "count(*)"))
+        return f"(double(coalesce({total}, 0)) - {count} * {mean!r}D) / ({count} + {PRIOR_USERS})"
+
+    without_each = ", ".join(effect(f"fold != {fold}") for fold in range(FOLDS))
+    values = _text_values(users, [f"{FOLD} AS fold", f"CAST({label} AS decimal(18, 4)) AS label"])
+    return values.groupBy("feature", "value").agg(*named(effect=effect("true"), effect_without=f"array({without_each})"))
+
 
-@dataclass(frozen=True)
-class Encoding:
-    """The known values of each text feature, in code-point order."""
+def with_effects(users: DataFrame, effects: DataFrame, learned_from: str | None = None) -> DataFrame:
+    """Add ``<feature>_effect`` for each text feature, 0 for an unknown value.
 
-    values: dict[str, list[str]]
+    Users who meet the condition ``learned_from`` get the effects without their own fold.
+    """
 
-    @classmethod
-    def learn(cls, users: DataFrame) -> Encoding:
-        return cls(dict(zip(TEXT_FEATURES, distinct_values(users, *TEXT_FEATURES))))
+    def effect(own: str) -> str:
+        return f"if({learned_from}, {own}.effect_without[{FOLD}], {own}.effect)" if learned_from else f"{own}.effect"
 
-    def element_names(self) -> list[str]:
-        blocks = [f"{feature}={value}" for feature, known in self.values.items() for value in known]
-        return [*blocks, *NUMBER_FEATURES]
+    added = (f"coalesce({effect(f'{feature}_learned')}, 0) AS {feature}_effect" for feature in TEXT_FEATURES)
+    return _with_learned(users, effects).selectExpr(*users.columns, *added)
 
 
-def one_hot_encode(users: DataFrame, encoding: Encoding) -> DataFrame:
-    """Each user's ``features``: a block per text feature, all zero for an unknown value, then the numbers."""
-    blocks = [_block(feature, known) for feature, known in encoding.values.items() if known]
-    numbers = F.expr(f"array({', '.join(f'double({feature})' for feature in NUMBER_FEATURES)})")
-    vector = F.concat(*blocks, numbers).alias("features", metadata={"elements": encoding.element_names()})
-    return users.select("user_id", vector)
+def _text_values(users: DataFrame, more: Iterable[str] = ()) -> DataFrame:
+    rows = ", ".join(f"{block}, '{feature}', {feature}" for block, feature in enumerate(TEXT_FEATURES))
+    values = users.selectExpr(f"stack({len(TEXT_FEATURES)}, {rows}) AS (block, feature, value)", *more)
+    return values.where("value IS NOT NULL")
 
 
-def _block(feature: str, known: list[str]) -> Column:
-    return F.transform(F.lit(known), lambda value: value.eqNullSafe(F.col(feature)).cast("double"))
+def _with_learned(users: DataFrame, learned: DataFrame) -> DataFrame:
+    """Add, as the struct ``<feature>_learned``, the row of each of a user's values."""
+    for feature in TEXT_FEATURES:
+        own = learned.where(f"feature = '{feature}'").selectExpr(f"value AS {feature}", f"struct(*) AS {feature}_learned")
+        users = lookup_small(users, own, feature, "left")
+    return users

@@ -1,75 +1,162 @@
-"""Gradient-boosted trees that predict churn and spend, as Spark ML pipelines that include their encoding."""
+"""Gradient-boosted trees that predict churn and spend, each with the encoding that it has learned."""
+
+from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import FitError
-from tillroll.functions.columns import listed, named, number
+from tillroll.functions.columns import listed, named, number, only_value
 from tillroll.functions.running import top
-from tillroll.operators.encoding import Encoding
+from tillroll.functions.selection import tile
+from tillroll.operators.encoding import learn_effects, with_effects
 from tillroll.operators.features import CHURN, FEATURES, IS_COMPLETE, NUMBER_FEATURES, SPEND, TEXT_FEATURES
 from tillroll.operators.metrics import roc_auc
-from tillroll.operators.sampling import SEED, class_balance
-from tillroll.parallel import together
+from tillroll.operators.sampling import SEED, holdout_split, stratified_split
+from tillroll.parallel import for_each
+from tillroll.storage.scratch import materialize
 
 USERS_PER_SHUFFLE_GROUP = 10_000
+VALIDATION_SHARE = 0.1
+FEW_VALIDATION_USERS = 1000
+BASE_PARTITIONS = 8
+USERS_PER_PARTITION = 100_000
+LOSS_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of both models. Training makes one pass over the users per level of every tree."""
+    """Settings of both models. Boosting stops once ``patience`` trees in a row have not lowered the loss of a tenth
+    of the users, who only validate, and at ``trees`` at the latest.
+    """
 
-    trees: int = 12
+    trees: int = 100
     depth: int = 3
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     min_leaf_users: int = 20
     bins: int = 64
     seed: int = SEED
+    patience: int = 10
+
+
+class LearningCurve(NamedTuple):
+    """The sizes of the two parts of the training users, and their losses with 0, 1, 2 and more trees."""
+
+    fitted_users: int
+    validation_users: int
+    fitted_losses: list[float]
+    validation_losses: list[float]
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """Trees, and the table of ``learn_effects`` through which they see each text feature as one number."""
+
+    effects: DataFrame
+    pipeline: PipelineModel
+    curve: LearningCurve | None = None
+
+    @property
+    def trees(self):
+        return self.pipeline.stages[-1]
 
+    def transform(self, users: DataFrame) -> DataFrame:
+        return self.pipeline.transform(with_effects(users, self.effects))
 
-def churn_model(users: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
-    """Fit the churn classifier to stored complete cases, giving both classes the same total weight."""
-    classes, encoding = together(users.sparkSession, class_balance(users, CHURN).collect, lambda: Encoding.learn(users))
-    weight = {row[CHURN]: number(row.weight) for row in classes}
-    if set(weight) != {0, 1}:
-        raise FitError("The churn model needs both churned and retained users to learn from.")
-    weighted = users.selectExpr("*", f"if({CHURN} = 1, {weight[1]}, {weight[0]}) AS weight")
-    return _fit(GBTClassifier(labelCol=CHURN), weighted, sum(row.users for row in classes), encoding, boosting)
+    def save(self, path: str) -> None:
+        self.effects.write.parquet(f"{path}/effects")
+        self.pipeline.write().session(self.effects.sparkSession).save(f"{path}/pipeline")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedModel:
+        return cls(spark.read.parquet(f"{path}/effects"), PipelineModel.read().session(spark).load(f"{path}/pipeline"))
 
-def clv_model(users: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
+
+def churn_model(
+    users: DataFrame,
+    boosting: Boosting = Boosting(),
+    numbers: Sequence[str] = NUMBER_FEATURES,
+    must_validate: bool = False,
+) -> BoostedModel:
+    """Fit the churn classifier to stored complete cases, giving both classes the same total weight in each part.
+
+    With ``must_validate``, it is an error if there are too few users to validate on both classes.
+    """
+    parts = _with_validation(stratified_split(users, "user_id", CHURN, VALIDATION_SHARE, boosting.seed))
+    sizes = {(part, label): count for part, label, count in parts.groupBy("validates", CHURN).count().collect()}
+    if not sizes.keys() >= {(False, 0), (False, 1)} or must_validate and len(sizes) < 4:
+        raise FitError("The churn model needs both churned and retained users to learn from and to validate on.")
+    totals = {part: sizes.get((part, 0), 0) + sizes.get((part, 1), 0) for part in (False, True)}
+    cases = (f"WHEN ({part}, {label}L) THEN {number(totals[part] / 2 / size)}" for (part, label), size in sizes.items())
+    weighted = parts.selectExpr("*", f"CASE (validates, {CHURN}) {' '.join(cases)} END AS weight")
+
+    def log_losses(trees, examples: DataFrame) -> list[float]:
+        """Spark reports twice the log loss."""
+        return [math.log(2), *(loss / 2 for loss in trees.evaluateEachIteration(examples))]
+
+    return _fit(GBTClassifier(labelCol=CHURN), log_losses, weighted, boosting, numbers)
+
+
+def clv_model(users: DataFrame, boosting: Boosting = Boosting()) -> BoostedModel:
     """Fit the squared-error regressor of next-90-day spend to stored complete cases."""
-    count, encoding = together(users.sparkSession, users.count, lambda: Encoding.learn(users))
-    weighted = users.selectExpr("*", "1D AS weight")
-    return _fit(GBTRegressor(labelCol=SPEND, lossType="squared"), weighted, count, encoding, boosting)
+    parts = _with_validation(holdout_split(users, "user_id", VALIDATION_SHARE, boosting.seed))
+
+    def squared_errors(trees, examples: DataFrame) -> list[float]:
+        return [math.inf, *trees.evaluateEachIteration(examples, "squared")]
 
+    learner = GBTRegressor(labelCol=SPEND, lossType="squared")
+    return _fit(learner, squared_errors, parts.selectExpr("*", "1D AS weight"), boosting, NUMBER_FEATURES)
 
-def predict_churn(users: DataFrame, model: PipelineModel) -> DataFrame:
+
+def learning_curve(model: BoostedModel) -> DataFrame:
+    """The curve of a model that has just been fitted, with a row for each number of trees up to its stop."""
+    fitted_users, validation_users, *losses = model.curve
+    return listed(model.effects.sparkSession, map(list, zip(*losses)), "loss").selectExpr(
+        "position - 1 AS trees",
+        f"{number(fitted_users)} AS fitted_users",
+        f"{number(validation_users)} AS validation_users",
+        "loss[0] AS fitted_loss",
+        "loss[1] AS validation_loss",
+    )
+
+
+def stopping_point(losses: Sequence[float], patience: int) -> int | None:
+    """The first tree count at which none of the last ``patience`` losses is lower than the one before them."""
+    for count in range(patience, len(losses)):
+        if min(losses[count - patience + 1 : count + 1]) >= losses[count - patience] - LOSS_TOLERANCE:
+            return count
+    return None
+
+
+def predict_churn(users: DataFrame, model: BoostedModel) -> DataFrame:
     """Add ``churn_probability``."""
     return model.transform(users).select(*users.columns, vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def predict_spend(users: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_spend(users: DataFrame, model: BoostedModel) -> DataFrame:
     """Add ``predicted_spend``, which is not clipped at 0."""
     return model.transform(users).selectExpr(*users.columns, "double(prediction) AS predicted_spend")
 
 
-def score_users(users: DataFrame, churn: PipelineModel, spend: PipelineModel) -> DataFrame:
+def score_users(users: DataFrame, churn: BoostedModel, spend: BoostedModel) -> DataFrame:
     """Add both predictions in one scan. A user who lacks a feature is not ``scored`` and gets nulls."""
     scored = predict_spend(predict_churn(users.selectExpr("*", f"{IS_COMPLETE} AS scored"), churn), spend)
     predictions = ("churn_probability", "predicted_spend")
     return scored.withColumns({name: F.expr(f"if(scored, {name}, NULL)") for name in predictions})
 
 
-def churn_drivers(held_out: DataFrame, model: PipelineModel, seed: int = SEED) -> DataFrame:
+def churn_drivers(held_out: DataFrame, model: BoostedModel, seed: int = SEED) -> DataFrame:
     """Rank the features by the ROC AUC that is lost when a feature's values are shuffled among stored users.
 
     ``gain_share`` is the feature's share of the trees' split gain, a second opinion from the training rows.
@@ -92,7 +179,7 @@ def churn_drivers(held_out: DataFrame, model: PipelineModel, seed: int = SEED) -
     losses = roc_auc(predict_churn(variants, model), CHURN, "churn_probability", ["position"]).select(
         "position", *named(auc_drop="max(if(position = 0, roc_auc, NULL)) OVER () - roc_auc", shuffled_auc="roc_auc")
     )
-    gains = F.lit(model.stages[-1].featureImportances.toArray().tolist())
+    gains = F.lit(model.trees.featureImportances.toArray().tolist())
     importances = (
         listed(held_out.sparkSession, FEATURES, "feature")
         .join(losses, "position", "left")
@@ -102,34 +189,77 @@ def churn_drivers(held_out: DataFrame, model: PipelineModel, seed: int = SEED) -
     return top(importances, [F.desc("auc_drop"), F.desc("gain_share"), "feature"], len(FEATURES), "importance_rank")
 
 
+def churn_calibration(held_out: DataFrame, trained_share: float, tiles: int = 10) -> DataFrame:
+    """Predicted against actual churn in equal tiles of stored predictions, the riskiest first.
+
+    The corrected probability undoes the equal class weights, given the churned share of the training users.
+    """
+    decile = tile(held_out, ["(-churn_probability)", "user_id"], tiles, held_out.count())
+    churns, stays = f"churn_probability * {number(trained_share)}", f"(1 - churn_probability) * {number(1 - trained_share)}"
+    return held_out.groupBy(*named(risk_decile=decile)).agg(
+        *named(
+            users="count(*)",
+            churned_users=f"sum({CHURN})",
+            churn_rate=f"avg({CHURN})",
+            avg_probability="double(avg(CAST(churn_probability AS decimal(18, 15))))",
+            avg_corrected_probability=f"double(avg(CAST({churns} / ({churns} + {stays}) AS decimal(18, 15))))",
+        )
+    )
+
+
+def training_partitions(users: int) -> int:
+    """Split candidates are sampled per partition, so a layout that follows only from the number of users makes
+    the model repeatable on any cluster. No partition outgrows ``USERS_PER_PARTITION``.
+    """
+    return BASE_PARTITIONS + users // USERS_PER_PARTITION
+
+
+def _with_validation(split: DataFrame) -> DataFrame:
+    return split.withColumn("validates", F.col("split") == "test")
+
+
 def _fit(
-    trees: GBTClassifier | GBTRegressor, users: DataFrame, count: int, encoding: Encoding, boosting: Boosting
-) -> PipelineModel:
-    # Text features enter as unordered categories, each with one more category for values not seen here.
-    arity = 1 + max(map(len, encoding.values.values()))
-    if count < arity:
+    learner: GBTClassifier | GBTRegressor, losses: Callable, users: DataFrame, boosting: Boosting, numbers: Sequence[str]
+) -> BoostedModel:
+    """Learn the encoding and the trees from the users who do not validate."""
+    label = learner.getLabelCol()
+    mean = f"double(avg(CAST({label} AS decimal(18, 4))) FILTER (WHERE NOT validates))"
+    count, validating, mean = only_value(users, f"struct(count(*), count_if(validates), {mean})")
+    if count == validating:
         raise FitError(f"{count} complete users are too few to train on.")
-    indexed = [f"{feature}_index" for feature in TEXT_FEATURES]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        list(encoding.values.values()), list(TEXT_FEATURES), indexed, handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[*indexed, *NUMBER_FEATURES], outputCol="features", handleInvalid="keep")
-    trees.setParams(
+    effects = materialize(learn_effects(users.where("NOT validates"), label, mean))
+    inputs = [*(f"{feature}_effect" for feature in TEXT_FEATURES), *numbers]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    learner.setParams(
         weightCol="weight",
-        maxIter=boosting.trees,
         maxDepth=boosting.depth,
         stepSize=boosting.learning_rate,
         minInstancesPerNode=boosting.min_leaf_users,
-        maxBins=max(boosting.bins, arity),
+        maxBins=boosting.bins,
         seed=boosting.seed,
     )
-    # Split candidates are sampled per partition. A layout that depends only on the rows makes the model
-    # repeatable on any cluster; it grows in both the number and the size of its partitions.
-    partitions = 2 ** max(0, round(math.log2(count / 5000) / 2))
-    arranged = users.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    encoded = assembler.transform(indexer.transform(arranged))
-    examples = encoded.select("features", "weight", trees.getLabelCol()).persist()
+
+    # Spark ML can neither wait for an improvement nor continue a model, but it grows the same trees in every run.
+    # So the stop is read off the curve afterwards. Few users tend to stop early, and get a short run first.
+    short_run = [3 * boosting.patience] if validating < FEW_VALIDATION_USERS else []
+    encoded = with_effects(users, effects, learned_from="NOT validates")
+    arranged = encoded.repartition(training_partitions(count), "user_id").sortWithinPartitions("user_id")
+    examples = assembler.transform(arranged).select("features", "weight", "validates", label).persist()
+    parts = examples.where("NOT validates"), examples.where("validates")
     try:
-        return PipelineModel([indexer, assembler, trees.fit(examples)])
+        for size in sorted({min(size, boosting.trees) for size in [*short_run, boosting.trees]}):
+            trees = learner.setMaxIter(size).fit(parts[0])
+            curves = for_each(users.sparkSession, partial(losses, trees), parts)
+            if stop := stopping_point(curves[1], boosting.patience):
+                trees, curves = _first_trees(trees, stop), [curve[: stop + 1] for curve in curves]
+                break
     finally:
         examples.unpersist()
+    return BoostedModel(effects, PipelineModel([assembler, trees]), LearningCurve(count - validating, validating, *curves))
+
+
+def _first_trees(model, count: int):
+    """A boosted model as it was after ``count`` trees. The Python API has no constructor for that."""
+    whole = model._java_obj
+    construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    return type(model)(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures))

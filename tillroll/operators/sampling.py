@@ -18,23 +18,23 @@ from tillroll.parallel import for_each
 
 TEST_SHARE = 0.2
 SEED = 42
-MAX_CLASSES = 32
 
 
 def holdout_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split`` to stored rows: 'test' for that share of them, rounded up, else 'train'."""
     size = rows.count()
     is_test = _lowest_lots(rows, _lot(key, seed), math.ceil(_exact(test_share) * size), size)
-    return rows.selectExpr("*", f"if({is_test}, 'test', 'train') AS split")
+    return rows.withColumn("split", F.expr(f"if({is_test}, 'test', 'train')"))
 
 
 def stratified_split(
     rows: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Like ``holdout_split``, but every class gives its own share of the test rows, to within one row."""
-    sizes = dict(rows.groupBy(label).count().orderBy(label).take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise SettingError(f"{label} has more than {MAX_CLASSES} values, too many for a class label.")
+    """Like ``holdout_split``, but every class gives its own share of the test rows, to within one row.
+
+    Each class is searched on its own, so ``label`` should be a class and not a measure or an id.
+    """
+    sizes = dict(rows.groupBy(label).count().orderBy(label).collect())
     quotas = _apportion(sizes, _exact(test_share))
 
     def is_test_of(value):

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import day, only_value
+from tillroll.functions.joins import covering_filter
 from tillroll.operators import features, models, orders, rfm, segments
 from tillroll.parallel import together
 from tillroll.plans.training import FEATURE_MART, load_models
@@ -21,6 +22,18 @@ def score_users(warehouse: Warehouse) -> DataFrame:
     return models.score_users(warehouse.mart(FEATURE_MART), churn, spend).select("user_id", "scored", *PREDICTIONS)
 
 
+def user_prediction_lookup(warehouse: Warehouse, asked: DataFrame) -> DataFrame:
+    """Both predictions beside their eleven inputs, for each distinct ``user_id`` that is asked for.
+
+    The ``outcome`` says why there are none: ``no_history`` in the feature mart, or an ``incomplete`` row there.
+    """
+    known = warehouse.mart(FEATURE_MART).where(covering_filter(asked, "user_id"))
+    scores = models.score_users(known, *load_models(warehouse))
+    outcome = "CASE scored WHEN true THEN 'scored' WHEN false THEN 'incomplete' ELSE 'no_history' END AS outcome"
+    answers = asked.select("user_id").distinct().join(scores, "user_id", "left")
+    return answers.selectExpr("user_id", outcome, *PREDICTIONS, *features.NUMBER_FEATURES, *features.TEXT_FEATURES)
+
+
 def retention_targets(sales: Sales, warehouse: Warehouse) -> DataFrame:
     """Today's high-value buyers with a forecast of the coming 90 days, ranked by their risk of churning."""
 

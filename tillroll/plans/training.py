@@ -1,19 +1,20 @@
 """Train, evaluate and save the churn and spend models, and test them against what happened."""
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import MissingArtifactError
-from tillroll.functions.columns import listed
-from tillroll.operators import features, lifetime_value, metrics, models, sampling
+from tillroll.functions.columns import listed, only_value
+from tillroll.operators import features, journeys, lifetime_value, metrics, models, sampling
 from tillroll.operators.features import CHURN, SPEND
-from tillroll.operators.models import Boosting
+from tillroll.operators.models import BoostedModel, Boosting
 from tillroll.parallel import for_each, together
 from tillroll.sources.sales import Sales
-from tillroll.storage.scratch import materialize
+from tillroll.sources.shop import Shop
+from tillroll.storage.scratch import materialize, only_result, scratch_scope
 from tillroll.storage.warehouse import Warehouse
 
 FEATURE_MART = "ml_churn_clv_features"
@@ -21,51 +22,62 @@ CHURN_MODEL, SPEND_MODEL = "churn_model", "clv_regressor"
 TRAINED_BY = {CHURN_MODEL: "train_churn_model", SPEND_MODEL: "train_clv_model"}
 TRAIN, TEST = "split = 'train'", "split = 'test'"
 SPEND_FORECASTS = {"boosted": "predicted_spend", "probabilistic": "probabilistic_clv", "train_mean": "train_mean"}
+PREDICTED_CHURN = "bigint(churn_probability > 0.5) AS predicted_churn"
+# The browsing recency of a user who never browsed, as the trees see it.
+NEVER_DAYS = 100_000
 
 
 class Trained(NamedTuple):
     """All users with their ``split``, and the model that was fitted to the training part."""
 
     users: DataFrame
-    model: PipelineModel
+    model: BoostedModel
 
 
 def train_churn_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit the classifier on 80% of the feature mart's complete users, report on the rest, and save it."""
-    users, model = _fit_churn(_model_users(warehouse), boosting)
-    predictions = models.predict_churn(users, model).selectExpr(
-        "user_id", "split", CHURN, "churn_probability", "bigint(churn_probability > 0.5) AS predicted_churn"
-    )
-    together(
-        warehouse.spark,
-        lambda: _save(warehouse, CHURN_MODEL, model),
-        lambda: warehouse.report(CHURN_MODEL, _classifier_figures(materialize(predictions.where(TEST)))),
-    )
-    return predictions
+
+    def train() -> DataFrame:
+        users, model = _fit_churn(_model_users(warehouse), boosting)
+        return _publish_churn_model(warehouse, users, model).selectExpr("*", PREDICTED_CHURN)
+
+    return only_result(warehouse.spark, train)
+
+
+def churn_early_stopping(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
+    """Train, report and save as ``train_churn_model`` does, and return the learning curve up to the stop."""
+    with scratch_scope(warehouse.spark):
+        users = sampling.stratified_split(_model_users(warehouse), "user_id", CHURN, seed=boosting.seed)
+        model = models.churn_model(users.where(TRAIN), boosting, must_validate=True)
+        _publish_churn_model(warehouse, users, model)
+    return models.learning_curve(model)
 
 
 def train_clv_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit, evaluate and save the spend regressor, with the probabilistic lifetime value beside it."""
-    users = _model_users(warehouse)
 
-    def boosted() -> DataFrame:
+    def boosted(users: DataFrame) -> DataFrame:
         split, model = _fit_spend(users, boosting)
         predictions = models.predict_spend(split, model).select("user_id", "split", SPEND, "predicted_spend")
         errors = metrics.regression_metrics(predictions.where(TEST), SPEND, "predicted_spend")
         together(
             warehouse.spark,
             lambda: _save(warehouse, SPEND_MODEL, model),
-            lambda: warehouse.report(SPEND_MODEL, _only_row(errors)),
+            lambda: warehouse.report(SPEND_MODEL, {"trees": model.trees.getNumTrees, **_only_row(errors)}),
         )
         return predictions
 
-    def probabilistic() -> DataFrame:
+    def probabilistic(users: DataFrame) -> DataFrame:
         values = materialize(probabilistic_clv(lifetime_value.purchase_summary(users), warehouse))
         warehouse.report("clv_summary", _only_row(lifetime_value.clv_summary(values)))
         return values.withColumnRenamed("clv", "probabilistic_clv")
 
-    predictions, values = together(warehouse.spark, boosted, probabilistic)
-    return predictions.join(values, "user_id", "left")
+    def train() -> DataFrame:
+        users = _model_users(warehouse)
+        predictions, values = together(warehouse.spark, lambda: boosted(users), lambda: probabilistic(users))
+        return predictions.join(values, "user_id", "left")
+
+    return only_result(warehouse.spark, train)
 
 
 def probabilistic_clv(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -77,21 +89,22 @@ def probabilistic_clv(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def save_both_models(warehouse: Warehouse, boosting: Boosting = Boosting()) -> None:
     """Save the same two models as the training jobs do, without evaluating them."""
-    users = _model_users(warehouse)
-    together(
-        warehouse.spark,
-        lambda: _save(warehouse, CHURN_MODEL, _fit_churn(users, boosting).model),
-        lambda: _save(warehouse, SPEND_MODEL, _fit_spend(users, boosting).model),
-    )
+    with scratch_scope(warehouse.spark):
+        users = _model_users(warehouse)
+        together(
+            warehouse.spark,
+            lambda: _save(warehouse, CHURN_MODEL, _fit_churn(users, boosting).model),
+            lambda: _save(warehouse, SPEND_MODEL, _fit_spend(users, boosting).model),
+        )
 
 
-def load_models(warehouse: Warehouse) -> list[PipelineModel]:
+def load_models(warehouse: Warehouse) -> list[BoostedModel]:
     """The saved churn and spend models, in that order."""
     paths = {name: warehouse.model(name).latest_path() for name in TRAINED_BY}
     missing = [TRAINED_BY[name] for name, path in paths.items() if path is None]
     if missing:
         raise MissingArtifactError(f"A model is missing in {warehouse.root}; run {' and '.join(missing)} first.")
-    return for_each(warehouse.spark, PipelineModel.read().session(warehouse.spark).load, paths.values())
+    return for_each(warehouse.spark, lambda path: BoostedModel.load(warehouse.spark, path), paths.values())
 
 
 def churn_backtest(sales: Sales, warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
@@ -103,21 +116,58 @@ def churn_backtest(sales: Sales, warehouse: Warehouse, boosting: Boosting = Boos
     def users_at(known: Sales, date) -> DataFrame:
         return materialize(features.complete_cases(features.labelled_features(known, date)))
 
-    model, users = together(
-        warehouse.spark,
-        lambda: models.churn_model(users_at(back_then, training_cutoff), boosting),
-        lambda: users_at(sales, cutoff),
-    )
-    predictions = materialize(models.predict_churn(users, model).select("user_id", CHURN, "churn_probability"))
-    figures = _classifier_figures(predictions.selectExpr("*", "bigint(churn_probability > 0.5) AS predicted_churn"))
-    warehouse.report("churn_backtest", {"training_cutoff": training_cutoff, "test_cutoff": cutoff, **figures})
+    def predict() -> DataFrame:
+        model, users = together(
+            warehouse.spark,
+            lambda: models.churn_model(users_at(back_then, training_cutoff), boosting),
+            lambda: users_at(sales, cutoff),
+        )
+        return models.predict_churn(users, model).select("user_id", CHURN, "churn_probability")
+
+    predictions = only_result(warehouse.spark, predict)
+    figures = {"training_cutoff": training_cutoff, "test_cutoff": cutoff, **_classifier_figures(predictions)}
+    warehouse.report("churn_backtest", figures)
     return predictions
 
 
 def churn_drivers(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit the churn model and measure on its held-out users how much it relies on each feature."""
-    users, model = _fit_churn(_model_users(warehouse), boosting)
-    return models.churn_drivers(users.where(TEST), model, boosting.seed)
+
+    def measure() -> DataFrame:
+        users, model = _fit_churn(_model_users(warehouse), boosting)
+        return models.churn_drivers(users.where(TEST), model, boosting.seed)
+
+    return only_result(warehouse.spark, measure)
+
+
+def churn_browsing_gain(shop: Shop, warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
+    """Fit the churn model with and without the browsing measures, and compare both on the same held-out users."""
+
+    def compare() -> DataFrame:
+        browsing = journeys.browsing_features(
+            _model_users(warehouse), shop.table("web_events"), features.cutoff_date(shop.sales())
+        )
+        users = materialize(browsing.fillna(NEVER_DAYS, "browsing_recency_days"))
+        users = sampling.stratified_split(users, "user_id", CHURN, seed=boosting.seed)
+        inputs = {"base": features.NUMBER_FEATURES, "browsing": features.NUMBER_FEATURES + journeys.BROWSING_FEATURES}
+        fit = partial(models.churn_model, users.where(TRAIN), boosting)
+        for name, model in zip(inputs, for_each(shop.spark, fit, inputs.values())):
+            users = models.predict_churn(users, model).withColumnRenamed("churn_probability", f"{name}_probability")
+        return users.selectExpr(
+            "user_id", "split", CHURN, "sessions > 0 AS has_browsed", "base_probability", "browsing_probability"
+        )
+
+    def figures(name: str) -> tuple[str, dict]:
+        return name, _classifier_figures(both.where(TEST).withColumnRenamed(f"{name}_probability", "churn_probability"))
+
+    both = only_result(shop.spark, compare)
+    warehouse.report("churn_browsing_gain", dict(for_each(shop.spark, figures, ["base", "browsing"])))
+    return both
+
+
+def churn_calibration(predictions: DataFrame) -> DataFrame:
+    """Predicted against actual churn by risk decile, on the test users of ``train_churn_model``."""
+    return models.churn_calibration(predictions.where(TEST), only_value(predictions.where(TRAIN), f"avg({CHURN})"))
 
 
 def clv_model_comparison(predictions: DataFrame) -> DataFrame:
@@ -148,8 +198,20 @@ def _fit_spend(users: DataFrame, boosting: Boosting) -> Trained:
     return Trained(users, models.clv_model(users.where(TRAIN), boosting))
 
 
-def _save(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    warehouse.model(name).publish(model.write().session(warehouse.spark).save)
+def _save(warehouse: Warehouse, name: str, model: BoostedModel) -> None:
+    warehouse.model(name).publish(model.save)
+
+
+def _publish_churn_model(warehouse: Warehouse, users: DataFrame, model: BoostedModel) -> DataFrame:
+    """Save the model, report on the test users, and return everybody's prediction."""
+    predictions = materialize(models.predict_churn(users, model).select("user_id", "split", CHURN, "churn_probability"))
+    figures, _ = together(
+        warehouse.spark,
+        lambda: _classifier_figures(predictions.where(TEST)),
+        lambda: _save(warehouse, CHURN_MODEL, model),
+    )
+    warehouse.report(CHURN_MODEL, {"trees": model.trees.getNumTrees, **figures})
+    return predictions
 
 
 def _classifier_figures(predictions: DataFrame) -> dict:
@@ -159,9 +221,9 @@ def _classifier_figures(predictions: DataFrame) -> dict:
         curve = metrics.score_curve(predictions, CHURN, "churn_probability")
         return _only_row(metrics.ranking_metrics(curve).select("roc_auc", "average_precision"))
 
-    report, ranked = together(
-        predictions.sparkSession, metrics.classification_report(predictions, CHURN, "predicted_churn").collect, ranking
-    )
+    per_class = metrics.classification_report(predictions.selectExpr(CHURN, PREDICTED_CHURN), CHURN, "predicted_churn")
+    with scratch_scope(predictions.sparkSession):
+        report, ranked = together(predictions.sparkSession, per_class.collect, ranking)
     rows = {row.row_name: row for row in sorted(report)}
     classes = [row for row in rows.values() if row.row_name.isdigit() and row.support]
     return {

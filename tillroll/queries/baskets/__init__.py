@@ -24,11 +24,10 @@ def category_pairs(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 
 def basket_matrix(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The order by category table of true and false. The category list is reported and in the column's metadata."""
-    orders = materialize(baskets.category_sets(read_sales(spark, source_dir).valid_lines()))
-    matrix, categories = baskets.basket_matrix(orders)
-    (warehouse or Warehouse.temporary(spark)).report("basket_matrix", {"categories": categories})
-    return matrix
+    """The order by category table of true and false. The order of its elements is stored as ``category_list``."""
+    held = materialize(baskets.order_category_baskets(read_sales(spark, source_dir)))
+    categories = (warehouse or Warehouse.temporary(spark)).replace_mart("category_list", baskets.category_list(held))
+    return baskets.basket_matrix(held, categories)
 
 
 def category_support(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,11 +55,11 @@ def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Every user's features as a numeric vector. The values learned from the complete users are kept as a report."""
+    """Every user's features as a numeric vector. The values learned are stored as ``feature_vocabulary``."""
     users = materialize(_all_users(spark, source_dir).select("user_id", *features.FEATURES))
-    learned = encoding.Encoding.learn(features.complete_cases(users))
-    (warehouse or Warehouse.temporary(spark)).report("encoding", learned.values)
-    return encoding.one_hot_encode(users, learned)
+    learned = encoding.learn_vocabulary(features.complete_cases(users))
+    vocabulary = (warehouse or Warehouse.temporary(spark)).replace_mart("feature_vocabulary", learned)
+    return encoding.one_hot_encode(users, vocabulary)
 
 
 def sample_users(spark: SparkSession, source_dir: str, count: int = 50, seed: int = 1) -> DataFrame:

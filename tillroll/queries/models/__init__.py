@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import scoring, training
 from tillroll.queries.inputs import read_sales, with_marts, with_models
-from tillroll.storage.scratch import materialize
+from tillroll.sources.shop import Shop
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -35,9 +35,31 @@ def churn_backtest(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 def clv_model_comparison(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The boosted and the probabilistic spend forecast against actual spend, on the same held-out users."""
-    return training.clv_model_comparison(materialize(train_clv_model(spark, source_dir, warehouse)))
+    return training.clv_model_comparison(train_clv_model(spark, source_dir, warehouse))
 
 
 def churn_drivers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The eleven features, ranked by how much the churn model relies on them."""
     return training.churn_drivers(with_marts(spark, source_dir, warehouse, training.FEATURE_MART))
+
+
+def churn_early_stopping(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Let validation loss decide how many trees the churn model gets, save it, and show its learning curve."""
+    return training.churn_early_stopping(with_marts(spark, source_dir, warehouse, training.FEATURE_MART))
+
+
+def churn_calibration(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Churn probabilities against actual churn by risk decile, with and without the effect of the class weights."""
+    return training.churn_calibration(train_churn_model(spark, source_dir, warehouse))
+
+
+def churn_browsing_gain(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every model user's churn probability without and with their browsing, to see what the clickstream adds."""
+    warehouse = with_marts(spark, source_dir, warehouse, training.FEATURE_MART)
+    return training.churn_browsing_gain(Shop(spark, source_dir), warehouse)
+
+
+def user_prediction_lookup(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Predictions and inputs for every account. Without a warehouse the models are trained first."""
+    accounts = Shop(spark, source_dir).table("users").selectExpr("id AS user_id")
+    return scoring.user_prediction_lookup(with_models(spark, source_dir, warehouse), accounts)
