@@ -1,19 +1,22 @@
 """Streams fed in shuffled pieces, stopped in the middle of a batch and resumed must equal the batch result."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.background import cases_in_background
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.shops import add_file, line, messy_tables, write_shop
+from tests.shops import add_file, change, line, messy_tables, write_shop
 from tillroll import Shop, Warehouse, cli
 from tillroll.errors import MissingArtifactError
 from tillroll.operators import features, models, orders
 from tillroll.plans import training
 from tillroll.queries.inputs import with_marts
 from tillroll.storage import table as table_module
+from tillroll.storage.table import LAYERS_PER_MERGE
 from tillroll.streaming import STREAMS
 
 # Each stream's source, the table whose write is cut short, and the definition of its result.
@@ -71,6 +74,7 @@ def resumed_streams(request, spark, tmp_path_factory):
         warehouse = Warehouse.temporary(spark)
         job, source_dir = run_with_stops(spark, folder / name, warehouse, name, source, interrupted_table)
         assert_as_defined(job.result(), definition, source_dir)
+        assert_as_defined(spark.table(warehouse.catalog_name(f"stream_{name}")), definition, source_dir)
         if name == "stg_order_items":
             both_outputs = job.result().select("order_item_id").union(job.quarantine.read().select("id"))
             assert_same_rows(both_outputs, job.shop.table("order_items").select("id").distinct())
@@ -119,6 +123,59 @@ def test_a_running_stream_moves_an_order_back_when_its_first_line_comes_late(spa
         query.stop()
 
 
+@pytest.mark.parametrize("name", ["rfm_metrics", "monthly_active_users", "category_pairs", "order_updates"])
+def test_users_who_sign_up_while_a_stream_runs_are_counted(spark, tmp_path, warehouse, name):
+    def order_of(user: int) -> list[dict]:
+        lines = [line(10 * user + product, user, user, product, "2024-01-01") for product in (1, 2)]
+        return [change(own["id"], "2024-01-02", own) for own in lines]
+
+    source, _, definition = CASES[name]
+    products = [{"id": 1, "category": "A"}, {"id": 2, "category": "B"}]
+    source_dir = write_shop(tmp_path, products=products, users=[{"id": 1}], **{source: order_of(1) + order_of(2)})
+    query = STREAMS[name](Shop(spark, source_dir), warehouse).start(every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(source_dir, "users", [{"id": 2}, {"id": 3}])
+        add_file(source_dir, source, order_of(3))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_as_defined(spark.table(warehouse.catalog_name(f"stream_{name}")), definition, source_dir)
+
+
+def records_read_by(spark, query) -> int:
+    """The rows that the scans of a finished stream query have read."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
+@pytest.mark.parametrize("name", ["rfm_metrics", "order_updates"])
+def test_a_small_batch_reads_a_small_share_of_the_stored_rows(spark, medium_dir, tmp_path, warehouse, monkeypatch, name):
+    monkeypatch.setattr(table_module, "LAYERS_PER_MERGE", LAYERS_PER_MERGE)
+    source, _, definition = CASES[name]
+    source_dir = write_shop(tmp_path, products=[{"id": number, "category": "A"} for number in range(1, 20_000)])
+    shutil.copy(Path(medium_dir) / "order_items.parquet", tmp_path / "order_items.parquet" / "history.parquet")
+    users = Shop(spark, medium_dir).table("users").sortWithinPartitions("id")
+    users.write.option("parquet.page.row.count.limit", 100).parquet(f"{source_dir}/users.parquet", mode="append")
+    job = STREAMS[name](Shop(spark, source_dir), warehouse)
+    job.catch_up()
+
+    history = job.shop.table("order_items")
+    scattered = [row.asDict() | {"sale_price": 1.0} for row in history.where("id % 5000 = 17").collect()]
+    reads = []
+    for rows in ([], [change(own["id"], "2026-01-01", own) for own in scattered]):
+        add_file(source_dir, source, rows or [change(0, "2026-01-01", line(0, 0, -1, 1, "2026-01-01"))])
+        query = job.start()
+        query.awaitTermination()
+        reads.append(records_read_by(spark, query))
+    assert_as_defined(job.result(), definition, source_dir)
+    # Every batch reads the catalogue, which does not grow.
+    assert len(scattered) > 20 and reads[0] < 2.5 * 20_000 and 0 < reads[1] - reads[0] < history.count() / 8
+
+
 def test_a_second_run_without_new_files_changes_nothing(spark, example_dir, tmp_path):
     command = ["stream", "monthly_active_users", "--source", example_dir, "--target", str(tmp_path)]
     assert cli.main(command, spark) == cli.main(command, spark) == 0

@@ -43,14 +43,19 @@ def rfm_totals(sales: Sales) -> DataFrame:
 
 def measures(totals: DataFrame, today: datetime.date | None) -> DataFrame:
     """The unscored measures from ``rfm_totals``, with recency counted back from a given day."""
-    return totals.selectExpr(
+    return totals.selectExpr(*measure_columns(day(today)))
+
+
+def measure_columns(today: str) -> list[str]:
+    """``measures`` in SQL, given the SQL for its day."""
+    return [
         "user_id",
         "frequency",
         "cents / 100 AS monetary",
-        f"bigint(datediff({day(today)}, last_order_date)) AS recency_days",
+        f"bigint(datediff({today}, last_order_date)) AS recency_days",
         "bigint(datediff(last_order_date, first_order_date)) AS tenure_days",
         "returned_orders / frequency AS return_rate",
-    )
+    ]
 
 
 def rfm_metrics(totals: DataFrame) -> DataFrame:

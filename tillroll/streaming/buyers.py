@@ -2,7 +2,6 @@
 
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +30,19 @@ SCORES = (
 class BuyerStream(StreamJob):
     """Adds arriving lines to the stored totals of their orders, and the difference to those of their buyers.
 
-    So a line costs the same whether its buyer has one earlier order or a billion.
+    So a line costs the same whether its buyer has one earlier order or a billion. Totals are kept for every user
+    id, whether or not its account has arrived, so a buyer who appears in ``users`` later has lost nothing.
     """
 
     source = "order_items"
 
     @cached_property
     def orders(self) -> Table:
-        return self.table("orders", ORDER_TOTALS, ["order_id", "user_id"])
+        return self.table("orders", ORDER_TOTALS, ["order_id", "user_id"], sorted_by="order_id")
 
     @cached_property
     def buyers(self) -> Table:
-        return self.table("buyers", USER_TOTALS, ["user_id"])
+        return self.table("buyers", USER_TOTALS, ["user_id"], sorted_by="user_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*LINE_INPUTS, "created_at", "returned_at")
@@ -52,13 +52,13 @@ class BuyerStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         arrived = self.order_totals(self.sales.with_items(batch).lines())
-        known = self.orders.read(before=version, only=keyed_like(batch, *self.orders.key))
+        known = scratch.keep(self.orders.read(before=version, only=keyed_like(batch, *self.orders.key)))
         self.orders.add(orders.extend_orders(arrived, known), version)
 
         new_orders = self.orders.last_batch()
         old_orders = known.join(new_orders, orders.ORDER, "left_semi")
         totals = self.buyers.read(before=version, only=keyed_like(new_orders, "user_id"))
-        revised = scratch.keep(self.sales.of_known_users(orders.revise_user_totals(totals, old_orders, new_orders)))
+        revised = scratch.keep(orders.revise_user_totals(totals, old_orders, new_orders).select(totals.columns))
         self.buyers.add(self._with_last_orders(revised), version)
 
     def _with_last_orders(self, revised: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ class RfmMetricsStream(BuyerStream):
     """Keeps every buyer's recency, frequency, spend and return rate current as order lines arrive.
 
     Dates are stored rather than recency, so a newer line of one buyer does not rewrite all the others.
+    The view works out recency and leaves out unknown users, so a batch never reads ``users``.
     """
 
     name = "rfm_metrics"
@@ -82,15 +83,17 @@ class RfmMetricsStream(BuyerStream):
         """Categories play no part in RFM, so they are not collected."""
         return super().order_totals(lines).withColumn("categories", F.expr("CAST(array() AS array<string>)"))
 
-    def result(self) -> DataFrame:
-        return rfm.rfm_metrics(self.buyers.read())
+    def result_sql(self) -> str:
+        known = f"SELECT * FROM {self.buyers.as_sql()} SEMI JOIN {self.shop.location('users').sql_name()} ON id = user_id"
+        measures = rfm.measure_columns(today="(SELECT max(last_line_date) FROM known)")
+        return f"WITH known AS ({known}) SELECT {', '.join(measures)} FROM known"
 
 
 class UserScoresStream(BuyerStream):
     """Scores a buyer again with the saved models whenever one of their lines arrives, as of the day after."""
 
     name = "user_scores"
-    saved_models: list[PipelineModel]
+    saved_models: list[models.BoostedModel]
 
     @cached_property
     def scores(self) -> Table:
@@ -102,7 +105,9 @@ class UserScoresStream(BuyerStream):
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         super().apply(batch, version, scratch)
-        changed = self.sales.of_known_users(self.buyers.last_batch(), *features.DEMOGRAPHICS)
+        due = self.admit(self.buyers.last_batch().select("user_id"), version)
+        totals = self.buyers.read(only=keyed_like(due, "user_id"))
+        changed = totals.join(self.accounts_near(due, *features.DEMOGRAPHICS), "user_id")
         dated = changed.selectExpr("*", "date_add(last_line_date, 1) AS as_of_date")
         inputs = features.complete_cases(features.features_from_totals(dated, "as_of_date", keep=["as_of_date"]))
         scores = models.score_users(inputs, *self.saved_models).select(
@@ -110,5 +115,5 @@ class UserScoresStream(BuyerStream):
         )
         self.scores.add(scores, version)
 
-    def result(self) -> DataFrame:
-        return self.scores.read()
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.scores.as_sql()}"

@@ -14,7 +14,7 @@ from tillroll.operators import funnel
 from tillroll.parallel import together
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
-from tillroll.streaming.job import StreamJob, add_to_totals
+from tillroll.streaming.job import StreamJob, add_to_totals, summed_up
 
 STAGE_COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in funnel.COUNTS)
 
@@ -39,21 +39,26 @@ class PurchaseFunnelStream(StreamJob):
 
     @cached_property
     def totals(self) -> Table:
-        return self.table("totals", f"traffic_source string, browser string, {STAGE_COUNTS_SCHEMA}")
+        rates = ", ".join(f"{rate} double" for rate in funnel.RATES)
+        return self.table("totals", f"traffic_source string, browser string, {STAGE_COUNTS_SCHEMA}, {rates}")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         firsts = {count: is_new(condition) for count, condition in funnel.COUNTED_IF.items()}
         return rows.groupBy(*funnel.SESSION).agg(*named(**firsts)).drop("session_id")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        add_to_totals(self.totals, scratch.keep(_count_firsts(batch, funnel.CHANNEL)), funnel.CHANNEL, version)
+        counts = summed_up(self.totals, scratch.keep(_count_firsts(batch, funnel.CHANNEL)), funnel.CHANNEL, version)
+        self.totals.replace(funnel.with_conversion_rates(counts), version)
 
-    def result(self) -> DataFrame:
-        return funnel.with_conversion_rates(self.totals.read())
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.totals.as_sql()}"
 
 
 class MonthlyActiveUsersStream(StreamJob):
-    """Keeps the distinct buyers per month current. Spark's state holds one row per user and month."""
+    """Keeps the distinct buyers per month current. Spark's state holds one row per user and month.
+
+    The catalogue is joined ahead of that state, so this job alone sees new products only after a restart.
+    """
 
     name = "monthly_active_users"
     source = "order_items"
@@ -68,11 +73,11 @@ class MonthlyActiveUsersStream(StreamJob):
         return lines.groupBy("user_id", *named(month=month_of("created_at"))).agg(*named(first_line=is_new()))
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        newcomers = self.sales.of_known_users(scratch.keep(batch.where("first_line")))
+        newcomers = self.admit(scratch.keep(batch.where("first_line").select("user_id", "month")), version)
         add_to_totals(self.totals, newcomers.groupBy("month").agg(*named(active_users="count(*)")), ["month"], version)
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.totals.as_sql()}"
 
 
 class DailyFunnelStream(StreamJob):
@@ -110,8 +115,8 @@ class DailyFunnelStream(StreamJob):
         new_sessions = _count_firsts(self.sessions.last_batch(), self.day)
         add_to_totals(self.totals, new_events.unionByName(new_sessions, allowMissingColumns=True), self.day, version)
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.totals.as_sql()}"
 
     def _record_events(self, batch: DataFrame, version: int) -> None:
         seen = self.events.read(before=version, only=keyed_like(batch, "id"))

@@ -4,17 +4,16 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import named
-from tillroll.functions.joins import estimated_bytes
+from tillroll.functions.joins import covering_filter, estimated_bytes, lookup
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import Shop
-from tillroll.storage.scratch import Scratch
+from tillroll.storage.scratch import Scratch, scratch_scope
 from tillroll.storage.table import Table
 from tillroll.storage.warehouse import Warehouse
 
@@ -35,6 +34,8 @@ class StreamJob(ABC):
 
     After a stop Spark repeats the unfinished batch with the same rows. A version that was already published
     is skipped, and the others are derived from the versions before it, so nothing is lost or doubled.
+
+    Users and products are listed anew for every batch. After each, the view ``stream_<name>`` shows the result.
     """
 
     name: str
@@ -47,6 +48,8 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.files_per_batch = files_per_batch
         self.folder = warehouse.stream(self.name)
+        self._arrivals: Table | None = None
+        self._user_files_tried: set[str] | None = None
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job, from the rows of the ``source`` table as they arrive."""
@@ -60,8 +63,12 @@ class StreamJob(ABC):
         """
 
     @abstractmethod
+    def result_sql(self) -> str:
+        """The job's output, in SQL over the ``as_sql`` of its tables."""
+
     def result(self) -> DataFrame:
         """The job's output as of the last applied batch."""
+        return self.spark.sql(self.result_sql())
 
     def prepare(self) -> None:
         """Whatever must happen before the first batch of a run."""
@@ -69,6 +76,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It looks for new files ``every`` interval, or else ends once caught up."""
         self.prepare()
+        self._publish()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         stream = self.transform(self.shop.stream(self.source, self.files_per_batch))
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
@@ -80,28 +88,61 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> Table:
-        return Table(self.folder / name, key, schema)
+    def table(
+        self, name: str, schema: StructType | str, key: Sequence[str] = (), sorted_by: str | None = None
+    ) -> Table:
+        return Table(self.folder / name, key, schema, sorted_by)
 
-    @cached_property
+    @property
     def sales(self) -> Sales:
-        """The rules and the static products and users by which arriving lines are judged."""
+        """The rules, and the products and users as of this batch, by which arriving lines are judged."""
         return self.shop.sales()
 
+    def accounts_near(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """At least the accounts of these stored rows' users, read from as few pages as their files allow."""
+        return self.sales.accounts(*columns).where(covering_filter(rows, "user_id"))
+
+    def admit(self, rows: DataFrame, version: int) -> DataFrame:
+        """Of a batch's stored rows, those whose user exists. The others wait, and follow once their user does.
+
+        They are tried again only when the files of ``users`` have changed. The decision is published before it is
+        used, so a repeated batch sticks to it whoever has signed up meanwhile.
+        """
+        flagged = rows.selectExpr("*", "boolean(NULL) AS is_known")
+        self._arrivals = arrivals = self._arrivals or self.table("arrivals", flagged.schema)
+        if arrivals.versions.next_number() <= version:
+            user_files, write = set(self.sales.users.inputFiles()), arrivals.add
+            if user_files != self._user_files_tried:
+                rows, write = flagged.unionByName(arrivals.read().where("is_known IS NULL")), arrivals.replace
+            accounts = self.accounts_near(rows, "true AS is_known")
+            write(lookup(rows.drop("is_known"), accounts, "user_id", "left").select(flagged.columns), version)
+            self._user_files_tried = user_files
+        return arrivals.last_batch().where("is_known").drop("is_known")
+
     def _partitions(self) -> str:
         """A stream keeps its first number of partitions for good, so it should fit the cluster and the source."""
         by_size = estimated_bytes(self.shop.table(self.source)) // SOURCE_BYTES_PER_PARTITION
         return str(max(self.spark.sparkContext.defaultParallelism, by_size))
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
+        self.shop = self.shop.relisted()
+        with scratch_scope(self.spark) as scratch:
             self.apply(batch, batch_id + 1, scratch)
+        self._publish()
+
+    def _publish(self) -> None:
+        self.warehouse.replace_view(f"stream_{self.name}", self.result_sql())
 
 
 def add_to_totals(totals: Table, increments: DataFrame, groups: Sequence[str], version: int) -> None:
     """Publish a version of a small table of sums: the version before it plus the increments."""
+    totals.replace(summed_up(totals, increments, groups, version), version)
+
+
+def summed_up(totals: Table, increments: DataFrame, groups: Sequence[str], version: int) -> DataFrame:
     sums = {column: f"sum({column})" for column in increments.columns if column not in groups}
-    totals.replace(totals.read(before=version).unionByName(increments).groupBy(*groups).agg(*named(**sums)), version)
+    earlier = totals.read(before=version).select(increments.columns)
+    return earlier.unionByName(increments).groupBy(*groups).agg(*named(**sums))
 
 
 @contextmanager

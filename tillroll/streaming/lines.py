@@ -36,20 +36,14 @@ class StagingStream(StreamJob):
         staged_ids = self.staged.read(before=version).selectExpr("order_item_id AS id")
         seen = staged_ids.unionByName(self.quarantine.read(before=version).select("id"))
         lines = scratch.keep(batch.distinct().join(keyed_like(batch, "id")(seen), "id", "left_anti"))
-        together(
-            self.spark,
-            lambda: self.staged.add(self._accepted(lines), version),
-            lambda: self.quarantine.add(self._rejected(lines), version),
-        )
-
-    def result(self) -> DataFrame:
-        return self.staged.read()
-
-    def _accepted(self, order_items: DataFrame) -> DataFrame:
-        return staging.stg_order_items(order_items, self.sales.products, self.sales.users)
+        products, users = self.sales.products, self.accounts_near(lines, "*").drop("user_id")
+        # The quarantine is published first and decides, so a repeated batch splits its lines the same way.
+        self.quarantine.add(staging.orphan_lines(lines, products, users), version)
+        accepted = lines.join(self.quarantine.last_batch(), "id", "left_anti")
+        self.staged.add(staging.stg_order_items(accepted, products, users), version)
 
-    def _rejected(self, order_items: DataFrame) -> DataFrame:
-        return staging.orphan_lines(order_items, self.sales.products, self.sales.users)
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.staged.as_sql()}"
 
 
 class CategoryPairsStream(StreamJob):
@@ -63,7 +57,7 @@ class CategoryPairsStream(StreamJob):
 
     @cached_property
     def baskets(self) -> Table:
-        return self.table("baskets", "order_id bigint, categories array<string>", ["order_id"])
+        return self.table("baskets", "order_id bigint, categories array<string>", ["order_id"], sorted_by="order_id")
 
     @cached_property
     def pairs(self) -> Table:
@@ -73,9 +67,11 @@ class CategoryPairsStream(StreamJob):
         return rows.select(*LINE_INPUTS)
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        known = self.baskets.read(before=version, only=keyed_like(batch, "order_id"))
+        held = self.sales.with_items(batch).lines().select("user_id", "order_id", "category").distinct()
+        admitted = self.admit(scratch.keep(held), version)
+        known = self.baskets.read(before=version, only=keyed_like(admitted, "order_id"))
         grown = scratch.keep(
-            baskets.category_sets(self.sales.with_items(batch).valid_lines())
+            baskets.category_sets(admitted)
             .join(known.withColumnRenamed("categories", "old"), "order_id", "left")
             .selectExpr("order_id", "old", "sort_array(array_union(categories, coalesce(old, array()))) AS categories")
             .where("NOT categories <=> old")
@@ -88,8 +84,8 @@ class CategoryPairsStream(StreamJob):
             lambda: add_to_totals(self.pairs, baskets.category_pairs(patterns), ["category_a", "category_b"], version),
         )
 
-    def result(self) -> DataFrame:
-        return self.pairs.read()
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.pairs.as_sql()}"
 
 
 class OrderUpdatesStream(StreamJob):
@@ -105,11 +101,12 @@ class OrderUpdatesStream(StreamJob):
 
     @cached_property
     def lines(self) -> Table:
-        return self.table("lines", schemas.ddl("order_item_updates"), ["id"])
+        return self.table("lines", schemas.ddl("order_item_updates"), ["id"], sorted_by="id")
 
     @cached_property
     def holdings(self) -> Table:
-        return self.table("holdings", "user_id bigint, category string, line_count bigint", self.holding)
+        schema = "user_id bigint, category string, line_count bigint"
+        return self.table("holdings", schema, self.holding, sorted_by="user_id")
 
     @cached_property
     def categories(self) -> Table:
@@ -129,15 +126,16 @@ class OrderUpdatesStream(StreamJob):
         entries = changes.selectExpr("*", "1 AS sign").unionByName(replaced.selectExpr("*", "-1 AS sign"))
         together(self.spark, lambda: self.lines.add(changes, version), lambda: self._book(entries, version, scratch))
 
-    def result(self) -> DataFrame:
-        stocked = self.categories.read().where("line_count > 0")
-        return stocked.selectExpr("category", "line_count", "users", "if(priced > 0, cents / 100, NULL) AS gmv")
+    def result_sql(self) -> str:
+        gmv = "if(priced > 0, cents / 100, NULL)"
+        return f"SELECT category, line_count, users, {gmv} AS gmv FROM {self.categories.as_sql()} WHERE line_count > 0"
 
     def _book(self, states: DataFrame, version: int, scratch: Scratch) -> None:
         """Add the line states with ``sign`` 1 to the totals, and take back those with -1."""
         sales = self.sales.with_items(states.where("NOT is_deleted"))
-        amounts = named(line_count="sum(sign)", priced="sum(if(cents IS NULL, 0, sign))", cents="sum(sign * cents)")
-        moves = scratch.keep(sales.of_known_users(sales.lines().groupBy(*self.holding).agg(*amounts)))
+        amounts = {"line_count": "sum(sign)", "priced": "sum(if(cents IS NULL, 0, sign))", "cents": "sum(sign * cents)"}
+        admitted = self.admit(scratch.keep(sales.lines().groupBy(*self.holding).agg(*named(**amounts))), version)
+        moves = scratch.keep(admitted.groupBy(*self.holding).agg(*named(**{name: f"sum({name})" for name in amounts})))
         held = self.holdings.read(before=version, only=keyed_like(moves, "user_id"))
         balances = (
             moves.alias("moves")
