@@ -146,7 +146,10 @@ def churn_rate_history(sales: Sales, horizon_days: int = HORIZON_DAYS) -> DataFr
 
 
 def first_order_conversion(sales: Sales, within_days: int = 30) -> DataFrame:
-    """Per sign-up month and channel: the accounts, those that ever bought, and those that bought soon."""
+    """Per sign-up month and channel: the accounts, those that ever bought, and those that bought soon after.
+
+    An account whose first line is older than its sign-up is one of the ``earlier_buyers``, and not a quick one.
+    """
     first_lines = sales.lines().groupBy("user_id").agg(*named(first_date="date(min(created_at))"))
     return (
         sales.accounts("traffic_source", "date(created_at) AS signup_date")
@@ -156,7 +159,8 @@ def first_order_conversion(sales: Sales, within_days: int = 30) -> DataFrame:
             *named(
                 accounts="count(*)",
                 buyers="count(first_date)",
-                quick_buyers=f"count_if(datediff(first_date, signup_date) <= {within_days})",
+                quick_buyers=f"count_if(datediff(first_date, signup_date) BETWEEN 0 AND {within_days})",
+                earlier_buyers="count_if(first_date < signup_date)",
                 conversion_rate="count(first_date) / count(*)",
             )
         )
