@@ -6,7 +6,12 @@ from tillroll import Shop, Warehouse, cli
 from tillroll.errors import MissingArtifactError
 from tillroll.operators import updates
 from tillroll.plans import incremental
-from tillroll.queries.updates import merge_order_updates
+from tillroll.queries.updates import (
+    merge_order_updates,
+    refresh_cohorts_after_updates,
+    refresh_rfm_after_updates,
+    refresh_warehouse_after_updates,
+)
 
 
 def test_the_latest_change_decides(spark, tmp_path):
@@ -32,20 +37,50 @@ def test_a_growing_feed_applied_repeatedly_equals_a_full_rebuild(spark, tmp_path
     tables = messy_tables()
     feed = tables.pop("order_item_updates")
     source_dir = write_shop(tmp_path / "source", **tables)
-    places = ["--source", source_dir, "--target", str(tmp_path / "target"), "--namespace", "growing"]
-    assert cli.main(["store_snapshot", *places], spark) == 0
+    target = ["--target", str(tmp_path / "target"), "--namespace", "growing"]
+
+    def run_and_reconcile(*words: str) -> None:
+        assert cli.main([*words, "--source", source_dir, *target], spark) == 0
+        assert cli.main(["reconcile_marts", *target], spark) == 0
+
+    run_and_reconcile("build_marts")
+    run_and_reconcile("store_snapshot")
     for arrived in (feed[:200], feed[200:], []):
         add_file(source_dir, "order_item_updates", arrived)
-        assert cli.main(["apply_updates", *places, "--output", str(tmp_path / f"cells{len(arrived)}")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "cells0")).isEmpty()
+        run_and_reconcile("apply_updates", "--output", str(tmp_path / f"changes{len(arrived)}"))
+    assert [row[2:] for row in spark.read.parquet(str(tmp_path / "changes0")).collect()] == [(0, 0, 0)] * 8
 
-    lines = Warehouse(spark, tmp_path / "target").table(incremental.LINES, ["id"])
-    assert lines.last_batch().isEmpty()
+    warehouse = Warehouse(spark, tmp_path / "target")
+    lines = warehouse.table(incremental.LINES, ["id"])
+    assert lines.last_batch().isEmpty() and warehouse.mart_table("purchase_funnel").versions.next_number() == 1
     assert_as_defined(updates.live_lines(lines.read()), "current_order_lines", source_dir)
-    buyers = [list(row.values())[:-1] for row in defined_rows("refreshed_rfm", source_dir)]
-    assert_same_rows(spark.table("growing.rfm_user_features"), buyers)
-    cells = [list(row.values())[:-2] for row in defined_rows("restated_cohorts", source_dir) if row["active_users"]]
-    assert_same_rows(spark.table("growing.cohort_retention"), cells)
+    merged_dir = write_shop(tmp_path / "merged", **tables | {"order_items": defined_rows("current_order_lines", source_dir)})
+    for name in ["stg_order_items", *incremental.ORDER_MARTS]:
+        assert_as_defined(spark.table(f"growing.{name}"), name, merged_dir)
+
+
+def test_a_refresh_counts_what_changed_in_every_mart(spark, messy_dir, tmp_path):
+    merged_dir = write_shop(tmp_path, **messy_tables() | {"order_items": defined_rows("current_order_lines", messy_dir)})
+    expected = []
+    for name, key in incremental.ORDER_MARTS.items():
+        old, new = (
+            {tuple(map(row.get, key)): row for row in defined_rows(name, folder)} for folder in (messy_dir, merged_dir)
+        )
+        updated = sum(old[own] != pytest.approx(new[own], abs=1e-6) for own in old.keys() & new.keys())
+        expected.append((name, len(new), len(new.keys() - old.keys()), updated, len(old.keys() - new.keys())))
+    assert_same_rows(refresh_warehouse_after_updates(spark, messy_dir), expected)
+
+
+def test_the_refreshes_of_affected_users_leave_the_shared_marts_alone(spark, messy_dir, warehouse):
+    refresh_rfm_after_updates(spark, messy_dir, warehouse)
+    refresh_cohorts_after_updates(spark, messy_dir, warehouse)
+    buyers = [list(row.values())[:-1] for row in defined_rows("refreshed_rfm", messy_dir)]
+    assert_same_rows(warehouse.mart(incremental.RFM_MART), buyers)
+    cells = [list(row.values())[:-2] for row in defined_rows("restated_cohorts", messy_dir) if row["active_users"]]
+    assert_same_rows(warehouse.mart(incremental.RETENTION_MART), cells)
+    again = incremental.refresh_cohorts(incremental.impact_of_updates(Shop(spark, messy_dir)), warehouse)
+    assert again.where("change_type != 'unchanged'").isEmpty()
+    assert not any(warehouse.mart_table(name).exists() for name in incremental.ORDER_MARTS)
 
 
 def test_updates_need_a_stored_snapshot(spark, example_dir, warehouse):

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests import shops
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
 from tillroll import Shop, Warehouse, cli
 from tillroll.errors import FitError, MissingArtifactError
 from tillroll.parallel import for_each
-from tillroll.plans import basket_rules, extracts, marts
+from tillroll.plans import basket_rules, extracts, marts, reports, scoring
 from tillroll.plans.full_refresh import full_refresh
 from tillroll.storage.csv_files import read_csv
 
@@ -88,6 +88,45 @@ def test_later_jobs_need_only_the_warehouse(site, words):
     assert site.run(*words.split(), source=False) == 0
 
 
+@pytest.mark.parametrize("name", reports.REPORTS)
+def test_reports_from_the_warehouse_equal_those_from_the_sources(spark, site, tmp_path, name):
+    assert site.run("report", name, "--output", str(tmp_path / "rows"), source=False) == 0
+    assert_as_defined(spark.read.parquet(str(tmp_path / "rows")), name, site.source_dir)
+
+
+def test_the_dashboard_gets_every_cell_of_every_report_without_the_sources(site):
+    expected = []
+    for name, report in reports.REPORTS.items():
+        for row in defined_rows(name, site.source_dir):
+            key = [str(row.pop(column)) for column in report.key]
+            for column, cell in row.items():
+                elements = [([str(at)], own) for at, own in enumerate(cell)] if isinstance(cell, list) else [([], cell)]
+                for offset, value in elements:
+                    values = (None, value) if isinstance(value, str) else (value, None)
+                    expected.append((name, key + offset, column, *values))
+    cells = reports.dashboard_reports(site.warehouse())
+    assert_same_rows(cells, expected)
+    assert all(str(site.target) in file for file in cells.inputFiles())
+
+
+def test_single_users_are_looked_up_in_the_warehouse(spark, site, tmp_path):
+    scores = scoring.score_users(site.warehouse())
+    scored, incomplete = scores.where("scored").first(), scores.where("NOT scored").first()
+    asked = map(str, [scored.user_id, scored.user_id, incomplete.user_id, 2**40])
+    assert site.run("user_prediction_lookup", *asked, "--output", str(tmp_path / "rows"), source=False) == 0
+    answers = spark.read.parquet(str(tmp_path / "rows"))
+    mart = {row["user_id"]: row for row in defined_rows("ml_churn_clv_features", site.source_dir)}
+    outcomes = [(scored.user_id, "scored", *scored[2:]), (incomplete.user_id, "incomplete", None, None)]
+    outcomes.append((2**40, "no_history", None, None))
+    assert_same_rows(answers, [(*own, *map(mart.get(own[0], {}).get, answers.columns[4:])) for own in outcomes])
+
+
+def test_the_buyers_of_one_country_are_listed_from_the_warehouse(spark, site, tmp_path):
+    assert site.run("rfm_user_detail", "--country", "Brazil", "--output", str(tmp_path / "rows"), source=False) == 0
+    expected = [row.values() for row in defined_rows("rfm_user_detail", site.source_dir) if row["country"] == "Brazil"]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), expected)
+
+
 def test_a_stage_is_rebuilt_without_touching_the_others(spark, site):
     def folders():
         return {name: site.warehouse().mart_table(name).versions.latest_path() for name in RELATIONS}

@@ -7,15 +7,19 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.errors import TillrollError
+from tillroll.functions.columns import listed
 from tillroll.operators import rules
 from tillroll.operators.models import Boosting
-from tillroll.plans import basket_rules, extracts, incremental, marts, scoring, training
+from tillroll.plans import basket_rules, extracts, incremental, marts, reports, scoring, training
 from tillroll.plans import full_refresh as refresh
 from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.sources.shop import Shop
+from tillroll.storage.scratch import scratch_scope
+from tillroll.storage.versions import KEPT_VERSIONS
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import STREAMS
 
@@ -26,7 +30,9 @@ ARGUMENTS = {
     "--source": {"required": True, "help": "folder with the source tables as <table>.parquet"},
     "--target": {"required": True, "help": "root folder of the warehouse"},
     "--namespace": {"default": "marts", "help": "catalog namespace of the marts"},
-    "--trees": {"type": int, "default": Boosting.trees, "help": "number of boosted trees"},
+    "--keep-versions": {"type": int, "default": KEPT_VERSIONS, "help": "versions of each table and model to retain"},
+    "--country": {"help": "show only the buyers of this country"},
+    "--trees": {"type": int, "default": Boosting.trees, "help": "most trees that boosting may grow"},
     "--depth": {"type": int, "default": Boosting.depth, "help": "depth of each tree"},
     "--learning-rate": {"type": float, "default": Boosting.learning_rate, "help": "weight of each further tree"},
     "--min-support": {"type": float, "default": rules.MIN_SUPPORT, "help": "share of baskets that a set must reach"},
@@ -34,10 +40,12 @@ ARGUMENTS = {
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
     "prefix": {"help": f"start of a stage name: {', '.join(marts.STAGES)}"},
+    "user_ids": {"type": int, "nargs": "+", "metavar": "USER_ID"},
+    "report": {"choices": list(reports.REPORTS)},
     "stream": {"choices": sorted(STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-TARGET = ["--target", "--namespace"]
+TARGET = ["--target", "--namespace", "--keep-versions"]
 SOURCE_AND_TARGET = ["--source", *TARGET]
 BOOSTING = ["--trees", "--depth", "--learning-rate"]
 
@@ -55,7 +63,7 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.target, self.args.namespace)
+        return Warehouse(self.spark, self.args.target, self.args.namespace, self.args.keep_versions)
 
     @property
     def boosting(self) -> Boosting:
@@ -77,6 +85,11 @@ def train_churn_model(run: Run) -> DataFrame:
     return training.train_churn_model(run.warehouse, run.boosting)
 
 
+def churn_early_stopping(run: Run) -> DataFrame:
+    """Train and save the churn classifier, and show its learning curve up to the stop."""
+    return training.churn_early_stopping(run.warehouse, run.boosting)
+
+
 def train_clv_model(run: Run) -> DataFrame:
     """Train, evaluate and save the spend regressor, and fit the probabilistic lifetime value."""
     return training.train_clv_model(run.warehouse, run.boosting)
@@ -97,6 +110,28 @@ def score_users(run: Run) -> DataFrame:
     return scoring.score_users(run.warehouse)
 
 
+def user_prediction_lookup(run: Run) -> DataFrame:
+    """Show both saved models' predictions for some users, beside their inputs."""
+    asked = listed(run.spark, run.args.user_ids, "user_id").selectExpr("bigint(user_id) AS user_id")
+    return scoring.user_prediction_lookup(run.warehouse, asked)
+
+
+def report(run: Run) -> DataFrame:
+    """Make one of the dashboard's reports from the stored marts."""
+    return reports.report(run.warehouse, run.args.report)
+
+
+def dashboard_reports(run: Run) -> DataFrame:
+    """Make all of the dashboard's reports from the stored marts, as one table of cells."""
+    return reports.dashboard_reports(run.warehouse)
+
+
+def rfm_user_detail(run: Run) -> DataFrame:
+    """List the buyers of the exported detail, or of one country in it, with their measures and segment."""
+    buyers = extracts.read_extract(run.warehouse, "rfm_user_detail")
+    return buyers if run.args.country is None else buyers.where(F.col("country") == run.args.country)
+
+
 def full_refresh(run: Run) -> DataFrame:
     """Run everything from the source tables to marts, models, rules and extracts."""
     return refresh.full_refresh(run.shop, run.warehouse, run.boosting)
@@ -105,23 +140,20 @@ def full_refresh(run: Run) -> DataFrame:
 def reconcile_marts(run: Run) -> DataFrame:
     """Check that the stored marts agree with each other, and fail if they do not."""
     totals = marts.reconcile_marts(run.warehouse)
-    if not totals.where("NOT agrees").isEmpty():
-        raise TillrollError("The stored marts disagree; see the report mart_reconciliation.")
+    _require_agreement(run.warehouse)
     return totals
 
 
 def store_snapshot(run: Run) -> None:
-    """Store the order lines and the RFM and retention marts as the baseline for apply_updates."""
-    for store in (incremental.store_order_lines, incremental.store_rfm, incremental.store_cohorts):
-        store(run.shop, run.warehouse)
+    """Store a new snapshot of the order lines as the baseline for apply_updates. No mart changes."""
+    incremental.store_order_lines(run.shop, run.warehouse)
 
 
 def apply_updates(run: Run) -> DataFrame:
-    """Bring the stored lines and the RFM and retention marts up to date; shows the restated cells."""
-    incremental.merge_order_updates(run.shop, run.warehouse)
-    impact = incremental.impact_of_updates(run.shop)
-    incremental.refresh_rfm(impact, run.warehouse)
-    return incremental.refresh_cohorts(impact, run.warehouse).where("change_type != 'unchanged'")
+    """Merge the change feed and bring the staging view and all order marts up to date; shows what changed."""
+    changes = incremental.refresh_warehouse(run.shop, run.warehouse)
+    _require_agreement(run.warehouse)
+    return changes
 
 
 def stream(run: Run) -> DataFrame:
@@ -152,15 +184,25 @@ def query(run: Run) -> DataFrame:
     return all_queries()[run.args.query](run.spark, run.args.source)
 
 
+def _require_agreement(warehouse: Warehouse) -> None:
+    if warehouse.read_report("mart_reconciliation")["disagreements"]:
+        raise TillrollError("The stored marts disagree; see the report mart_reconciliation.")
+
+
 COMMANDS: dict[Callable[[Run], DataFrame | None], list[str]] = {
     build_marts: SOURCE_AND_TARGET,
     rebuild_mart_stage: ["prefix", *SOURCE_AND_TARGET],
     train_churn_model: [*TARGET, *BOOSTING],
+    churn_early_stopping: [*TARGET, *BOOSTING],
     train_clv_model: [*TARGET, *BOOSTING],
     mine_basket_rules: [*TARGET, "--min-support", "--min-lift"],
     export_bi_extracts: SOURCE_AND_TARGET,
     top_rules: TARGET,
     score_users: TARGET,
+    user_prediction_lookup: ["user_ids", *TARGET],
+    report: ["report", *TARGET],
+    dashboard_reports: TARGET,
+    rfm_user_detail: [*TARGET, "--country"],
     retention_targets: SOURCE_AND_TARGET,
     full_refresh: [*SOURCE_AND_TARGET, *BOOSTING],
     reconcile_marts: TARGET,
@@ -189,13 +231,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or build_session(f"tillroll {args.command.__name__}")
     try:
-        result = args.command(Run(spark or build_session(f"tillroll {args.command.__name__}"), args))
+        with scratch_scope(spark):
+            result = args.command(Run(spark, args))
+            if result is not None and args.output:
+                result.write.parquet(args.output)
+            elif result is not None:
+                result.show(SHOWN_ROWS, truncate=False)
     except TillrollError as error:
         log.error("%s", error)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
     return 0

@@ -1,10 +1,10 @@
 """Checks of the sources and of the marts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import named, stacked
+from tillroll.functions.columns import named, same_key, stacked
 from tillroll.operators.features import DEMOGRAPHICS
 from tillroll.operators.funnel import SESSION
 
@@ -61,6 +61,29 @@ def mart_reconciliation(read_mart: Callable[[str], DataFrame]) -> DataFrame:
     return totals.select("*", *named(agrees=agrees))
 
 
+def mart_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: the size of a new version of a mart, and the keys that it has inserted, updated and deleted.
+
+    Doubles count as changed only beyond what a different order of summing can explain.
+    """
+
+    def differs(column: str, kind: str) -> str:
+        before, after = f"old.{column}", f"new.{column}"
+        apart = f"abs({before} - {after}) > 1e-6 + 1e-9 * greatest(abs({before}), abs({after}))"
+        return f"coalesce({apart if kind == 'double' else 'NULL'}, NOT {before} <=> {after})"
+
+    changed = " OR ".join(["false", *(differs(*column) for column in new.drop(*key).dtypes)])
+    old, new = old.selectExpr("*", "true AS was").alias("old"), new.selectExpr("*", "true AS stays").alias("new")
+    return old.join(new, same_key("old", "new", key), "full").agg(
+        *named(
+            row_count="count(stays)",
+            inserted_rows="count_if(was IS NULL)",
+            updated_rows=f"count_if(was AND stays AND ({changed}))",
+            deleted_rows="count_if(stays IS NULL)",
+        )
+    )
+
+
 def _each(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "1L AS row_count")
 

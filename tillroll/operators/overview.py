@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import cents, listed, month_of, named, same_key
+from tillroll.functions.columns import cents, listed, month_of, named, same_key, stacked
 from tillroll.functions.running import top
 from tillroll.sources.sales import Sales
 
@@ -61,6 +61,14 @@ def top_n_plus_other(rows: DataFrame, label: str, value: str, count: int = 9) ->
     return leaders.unionByName(folded.groupBy("display_order", "label").agg(F.sum(value).alias(value)))
 
 
+def top_countries_and_categories(countries: DataFrame, categories: DataFrame, count: int = 9) -> DataFrame:
+    """``top_n_plus_other`` by buyers of both stored distributions, told apart by ``dimension``."""
+    return stacked(
+        top_n_plus_other(rows, dimension, "users", count).selectExpr(f"'{dimension}' AS dimension", "*")
+        for dimension, rows in (("country", countries), ("category", categories))
+    )
+
+
 def retained_vs_churned(features: DataFrame) -> DataFrame:
     """Mean earlier frequency and ``monetary``, as the feature mart has them, of those who stayed and who left."""
     means = features.groupBy(*named(position="churned_next_90d + 1")).agg(

@@ -1,7 +1,10 @@
-"""Bring stored lines and marts up to date with the change feed, recomputing only the users it affects.
+"""Bring stored lines and marts up to date with the change feed.
 
 The ``store_*`` jobs run once per snapshot and keep a baseline. The other jobs derive their result from that
 baseline and the whole feed, so they can be repeated, or run again as the feed grows, without doubling anything.
+
+Only ``refresh_warehouse`` changes the shared marts, and it changes all of them, so they keep agreeing. The RFM and
+retention refreshes recompute just the affected users, and publish under names of their own.
 """
 
 from typing import NamedTuple
@@ -11,14 +14,27 @@ from pyspark.sql import DataFrame
 from tillroll.errors import MissingArtifactError
 from tillroll.functions.columns import named, stacked
 from tillroll.functions.joins import lookup
-from tillroll.operators import cohorts, rfm, updates
+from tillroll.operators import audit, cohorts, rfm, updates
+from tillroll.plans import marts
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import Shop
-from tillroll.storage.scratch import Scratch, materialize
+from tillroll.storage.scratch import Scratch, materialize, scratch_scope
 from tillroll.storage.warehouse import Warehouse
 
-LINES = "order_lines"
+LINES, CURRENT_LINES = "order_lines", "current_order_lines"
+RFM_MART, RETENTION_MART = "incremental_rfm_user_features", "incremental_cohort_retention"
 RFM_TOTALS, RFM_SEGMENTS, COHORT_CELLS = "snapshot_rfm_totals", "snapshot_rfm_segments", "snapshot_cohort_cells"
+# The marts that are made from order lines, and their keys.
+ORDER_MARTS = {
+    "rfm_user_features": ["user_id"],
+    "cohort_retention": cohorts.CELL,
+    "order_category_baskets": ["order_id", "category"],
+    "category_pairs": ["category_a", "category_b"],
+    "ml_churn_clv_features": ["user_id"],
+    "country_distribution": ["country"],
+    "category_distribution": ["category"],
+    "monthly_active_users": ["month"],
+}
 
 
 class Impact(NamedTuple):
@@ -46,11 +62,31 @@ def merge_order_updates(shop: Shop, warehouse: Warehouse) -> DataFrame:
     return updates.live_lines(table.read())
 
 
+def refresh_warehouse(shop: Shop, warehouse: Warehouse) -> DataFrame:
+    """Merge the feed into the stored lines, rebuild the staging view and all order marts from them, and reconcile.
+
+    Returns what changed in each mart. The snapshot is stored first if it has not been.
+    """
+    before = {name: warehouse.mart(name) for name in ORDER_MARTS}
+    if not warehouse.table(LINES).exists():
+        store_order_lines(shop, warehouse)
+    current = warehouse.table(CURRENT_LINES)
+    current.replace(merge_order_updates(shop, warehouse))
+    updated_shop = shop.relisted(order_items=current.versions.latest_path())
+    marts.build_relations(updated_shop, warehouse, [marts.STAGING_VIEW, *ORDER_MARTS])
+    with scratch_scope(shop.spark):
+        marts.reconcile_marts(warehouse)
+    return stacked(
+        audit.mart_changes(before[name], warehouse.mart(name), key).selectExpr(f"'{name}' AS mart", "*")
+        for name, key in ORDER_MARTS.items()
+    )
+
+
 def store_rfm(shop: Shop, warehouse: Warehouse) -> None:
     """Store the RFM mart of the snapshot, with one row per line id, and the totals behind it."""
     sales, totals = shop.sales(), warehouse.table(RFM_TOTALS)
     totals.replace(rfm.rfm_totals(sales.with_items(sales.order_items.distinct())))
-    mart = warehouse.replace_mart("rfm_user_features", rfm.rfm_user_features(rfm.rfm_metrics(totals.read())))
+    mart = warehouse.replace_mart(RFM_MART, rfm.rfm_user_features(rfm.rfm_metrics(totals.read())))
     warehouse.table(RFM_SEGMENTS).replace(mart.selectExpr("user_id", "user_segment AS previous_segment"))
 
 
@@ -61,7 +97,7 @@ def refresh_rfm(impact: Impact, warehouse: Warehouse) -> DataFrame:
     """
     unaffected = _baseline(warehouse, RFM_TOTALS).join(impact.users, "user_id", "left_anti")
     totals = materialize(unaffected.unionByName(rfm.rfm_totals(impact.after)))
-    mart = warehouse.replace_mart("rfm_user_features", rfm.rfm_user_features(rfm.rfm_metrics(totals)))
+    mart = warehouse.replace_mart(RFM_MART, rfm.rfm_user_features(rfm.rfm_metrics(totals)))
     return mart.join(_baseline(warehouse, RFM_SEGMENTS), "user_id", "left")
 
 
@@ -69,7 +105,7 @@ def store_cohorts(shop: Shop, warehouse: Warehouse) -> None:
     """Store the retention mart of the snapshot and the counts behind it."""
     cells = warehouse.table(COHORT_CELLS)
     cells.replace(cohorts.active_users_per_cell(shop.sales()))
-    warehouse.replace_mart("cohort_retention", cohorts.with_retention_rates(cells.read()))
+    warehouse.replace_mart(RETENTION_MART, cohorts.with_retention_rates(cells.read()))
 
 
 def refresh_cohorts(impact: Impact, warehouse: Warehouse) -> DataFrame:
@@ -84,9 +120,9 @@ def refresh_cohorts(impact: Impact, warehouse: Warehouse) -> DataFrame:
         .agg(*named(active_users="sum(active_users)"))
         .where("active_users > 0")
     )
-    stored = warehouse.mart("cohort_retention")
+    stored = warehouse.mart(RETENTION_MART)
     restated = materialize(cohorts.restatements(stored, cohorts.with_retention_rates(cells)))
-    warehouse.replace_mart("cohort_retention", restated.where("change_type != 'deleted'").select(*stored.columns))
+    warehouse.replace_mart(RETENTION_MART, restated.where("change_type != 'deleted'").select(*stored.columns))
     return restated
 
 
@@ -95,7 +131,7 @@ def impact_of_updates(shop: Shop) -> Impact:
     sales = shop.sales()
     changes = materialize(updates.deciding_changes(shop.table("order_item_updates")))
     users = materialize(updates.affected_users(sales.order_items, changes))
-    their_lines = materialize(lookup(sales.order_items, users, "user_id", "left_semi"))
+    their_lines = materialize(lookup(sales.order_items, users, "user_id", "left_semi", spread_by=["id"]))
     return Impact(users, sales.with_items(their_lines), sales.with_items(updates.apply_changes(their_lines, changes)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit
-from tillroll.plans import extracts, marts
+from tillroll.plans import extracts, marts, reports
 from tillroll.plans import full_refresh as refresh
 from tillroll.queries.inputs import with_marts
 from tillroll.sources.shop import ORDER_TABLES, Shop
@@ -42,3 +42,11 @@ def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that the stored marts agree with each other on revenue, buyers and monthly activity."""
     return marts.reconcile_marts(with_marts(spark, source_dir, warehouse, *audit.RECONCILED_MARTS))
+
+
+def dashboard_reports(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The dashboard's nine reports, cell by cell, from a warehouse's marts. Without one they are built first."""
+    if warehouse is None:
+        warehouse = Warehouse.temporary(spark)
+        marts.build_marts(Shop(spark, source_dir), warehouse)
+    return reports.dashboard_reports(warehouse)

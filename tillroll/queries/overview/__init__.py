@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import stacked
 from tillroll.operators import features, overview, rfm, sketches
 from tillroll.parallel import for_each, together
 from tillroll.plans import extracts
@@ -48,14 +47,9 @@ def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_n_plus_other(spark: SparkSession, source_dir: str, count: int = 9) -> DataFrame:
     """The countries and the categories with most buyers, with the rest of each folded into one row."""
     sales = read_sales(spark, source_dir)
-    distributions = {"country": overview.country_distribution, "category": overview.category_distribution}
-
-    def fold(dimension: str) -> DataFrame:
-        buyers = materialize(distributions[dimension](sales).drop("gmv"))
-        folded = overview.top_n_plus_other(buyers, dimension, "users", count)
-        return folded.selectExpr(f"'{dimension}' AS dimension", "*")
-
-    return stacked(for_each(spark, fold, distributions))
+    distributions = [overview.country_distribution(sales), overview.category_distribution(sales)]
+    buyers = for_each(spark, lambda rows: materialize(rows.drop("gmv")), distributions)
+    return overview.top_countries_and_categories(*buyers, count)
 
 
 def retained_vs_churned(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.parallel import together
-from tillroll.plans import incremental
+from tillroll.plans import incremental, marts
 from tillroll.sources.shop import Shop
 from tillroll.storage.warehouse import Warehouse
 
@@ -33,3 +33,16 @@ def refresh_cohorts_after_updates(
         spark, lambda: incremental.store_cohorts(shop, warehouse), lambda: incremental.impact_of_updates(shop)
     )
     return incremental.refresh_cohorts(impact, warehouse)
+
+
+def refresh_warehouse_after_updates(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Apply the line changes to the view and all order marts of a warehouse. Without one it is built first."""
+    shop = Shop(spark, source_dir)
+    if warehouse is None:
+        warehouse = Warehouse.temporary(spark)
+        together(
+            spark, lambda: marts.build_marts(shop, warehouse), lambda: incremental.store_order_lines(shop, warehouse)
+        )
+    return incremental.refresh_warehouse(shop, warehouse)
