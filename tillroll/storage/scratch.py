@@ -45,10 +45,10 @@ class Scratch(ExitStack):
     def new_folder(self) -> Location:
         return self.folder / uuid.uuid4().hex
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once and return them as a plain table scan."""
         path = str(self.new_folder())
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
