@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import edited, frame, odd_texts, prose, write_documents
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.documents import fetch, read_table, sieve, without
 from tillroll.llm.exact_dedup import exact_duplicates
@@ -92,6 +93,11 @@ def test_operators_take_awkward_and_empty_tables(awkward, name):
     assert empty.collect() == [] and empty.dtypes == result.dtypes
 
 
+def test_a_query_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["exact_dedup", "--source", folder, "--output", str(tmp_path / "groups")], spark)
+    assert [row.doc_id for row in spark.read.parquet(str(tmp_path / "groups")).where("NOT kept").collect()] == [1]
+
+
 def test_a_crowded_sieve_changes_no_result(spark, monkeypatch):
     docs, wanted = spark.range(-500, 500).toDF("doc_id"), spark.range(-500, 500, 90).toDF("doc_id")
     assert sieve(docs, wanted)[0].count() == 12

@@ -126,5 +126,22 @@ def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return every.withColumn("base_sha256", F.sha2("base_sha256", 256))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        benchmark_decontamination,
+        token_counts,
+        language_id,
+        license_scan,
+        exact_dedup,
+        suffix_array_dedup,
+        source_mix,
+        quality_classifier,
+        minhash_near_dedup,
+        secret_scan,
+    )
+}
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
