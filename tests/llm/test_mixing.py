@@ -47,6 +47,11 @@ def test_the_query_meets_its_targets_to_within_a_block(spark, small_dir):
     assert_mixed_to_target(by_id(queries.source_mix(spark, small_dir)), stored(small_dir), tolerance=6)
 
 
+def test_a_tiny_source_beside_a_large_one_still_gets_its_target(spark, tmp_path):
+    folder = write_documents(tmp_path, [(1, "word " * 1_000_000, "en", "large"), (2, "two words", "en", "tiny")])
+    assert_mixed_to_target(by_id(queries.source_mix(spark, folder)), stored(folder), tolerance=1)
+
+
 def test_every_shard_has_the_quotas_of_seat_by_seat_apportionment(spark, uneven):
     sizes = word_sizes(frame(spark, uneven))
     mix = plan_mix(sizes, repeating_weights(sizes, (1, 2, 3)), block_size=16, blocks_per_shard=25)

@@ -25,7 +25,8 @@ from tillroll.llm.texts import NOT_WHITE_SPACE, Texts, map_texts
 from tillroll.storage.scratch import materialize
 
 MAX_BLOCK_SIZE = 2048
-MIN_BLOCKS = 2**16
+BLOCKS_PER_SOURCE = 2000
+MAX_SMALL_BLOCKS = 2**20
 BLOCKS_PER_SHARD = 4096
 SEATS_PER_RUN = 256
 
@@ -79,14 +80,17 @@ def plan_mix(
 
     A target stops at ``max_epochs`` times its source, and the excess is shared by weight among the others. A source
     without a positive weight or without words gets nothing. Each source receives its target to within about one
-    block. By default a block has ``MAX_BLOCK_SIZE`` units, or fewer if the mix would not have ``MIN_BLOCKS``.
+    block. By default a block has ``MAX_BLOCK_SIZE`` units, or fewer to give the smallest source
+    ``BLOCKS_PER_SOURCE``, as far as that is possible with ``MAX_SMALL_BLOCKS`` in all.
     Equal quotients are decided by source name, and the same seed gives the same plan on any cluster.
     """
     if share < 0 or max_epochs < 1:
         raise SettingError("A mix needs a share of at least 0 and at least one epoch.")
     sources = materialize(_targets(sizes, weights, share, max_epochs))
-    budget = only_value(sources, "coalesce(bigint(round(sum(target))), 0)")
-    block_size = block_size or max(1, min(MAX_BLOCK_SIZE, budget // MIN_BLOCKS))
+    budget, smallest = only_value(
+        sources.where("target > 0"), "struct(bigint(round(coalesce(sum(target), 0))), bigint(coalesce(min(target), 0)))"
+    )
+    block_size = block_size or min(MAX_BLOCK_SIZE, max(1, smallest // BLOCKS_PER_SOURCE, budget // MAX_SMALL_BLOCKS))
     seats = _apportion(sources, budget, round(budget / block_size))
     seats = seats.selectExpr(f"(place - 1) div {blocks_per_shard} AS shard", "source", "block")
     return Mix(sources, seats, seats.join(_tape(sizes, max_epochs, block_size, seed), ["source", "block"]))
