@@ -8,6 +8,7 @@ language with the most set bits, after taking off those that false positives exp
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.joins import lookup_small
 from tillroll.llm.documents import identified, without
 from tillroll.llm.texts import (
+    BLOCK_BYTES,
     LETTERS,
     LOW_BYTES,
     SPACE,
@@ -126,12 +128,13 @@ def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: floa
 
 
 def _ngrams(texts: Texts) -> Iterator[Ragged]:
-    """For each order, the n-grams within a word and the spaces around it, packed into numbers."""
+    """The n-grams within a word and the spaces around it, packed into numbers, a bounded portion at a time."""
     letters = texts.raw.translate(LETTERS)
     eights, is_letter = lanes(letters), np.frombuffer(letters, np.uint8) != SPACE
-    for order in ORDERS:
-        inner = [is_letter[offset : offset + len(eights)] for offset in range(1, order - 1)]
-        starts = np.flatnonzero(np.logical_and.reduce(inner))
+    for order, first in product(ORDERS, range(0, len(eights), 2 * BLOCK_BYTES)):
+        end = min(first + 2 * BLOCK_BYTES, len(eights))
+        inner = [is_letter[first + offset : end + offset] for offset in range(1, order - 1)]
+        starts = first + np.flatnonzero(np.logical_and.reduce(inner))
         yield texts.per_text(eights[starts] & LOW_BYTES[order], starts + 1)
 
 
@@ -143,9 +146,9 @@ def _count_ngrams(blocks: Iterator[Texts]) -> Iterator[dict]:
         for language, text in zip(texts.columns["lang"].to_pylist(), texts.items):
             by_language.setdefault(language, []).append(text)
         for language, items in by_language.items():
-            values = np.concatenate([ngrams.values for ngrams in _ngrams(Texts(items))])
-            ngram, seen = np.unique(values.view(np.int64), return_counts=True)
-            buffer.append(pa.table({"lang": pa.repeat(language, len(ngram)), "ngram": ngram, "seen": seen}))
+            for ngrams in _ngrams(Texts(items)):
+                ngram, seen = np.unique(ngrams.values.view(np.int64), return_counts=True)
+                buffer.append(pa.table({"lang": pa.repeat(language, len(ngram)), "ngram": ngram, "seen": seen}))
         if sum(map(len, buffer)) > BUFFERED_COUNTS:
             buffer = [pa.table(_summed(buffer))]
             if len(buffer[0]) > BUFFERED_COUNTS // 2:
