@@ -135,9 +135,9 @@ class OrderUpdatesStream(StreamJob):
         sales = self.sales.with_items(states.where("NOT is_deleted"))
         amounts = {"line_count": "sum(sign)", "priced": "sum(if(cents IS NULL, 0, sign))", "cents": "sum(sign * cents)"}
         admitted = self.admit(scratch.keep(sales.lines().groupBy(*self.holding).agg(*named(**amounts))), version)
-        moves = scratch.keep(admitted.groupBy(*self.holding).agg(*named(**{name: f"sum({name})" for name in amounts})))
-        held = self.holdings.read(before=version, only=keyed_like(moves, "user_id"))
-        balances = (
+        moves = admitted.groupBy(*self.holding).agg(*named(**{name: f"sum({name})" for name in amounts}))
+        held = self.holdings.read(before=version, only=keyed_like(admitted, "user_id"))
+        balances = scratch.keep(
             moves.alias("moves")
             .join(held.alias("held"), same_key("moves", "held", self.holding), "left")
             .selectExpr("moves.*", "coalesce(held.line_count, 0) AS before")
