@@ -14,6 +14,11 @@ from tillroll.queries.updates import (
 )
 
 
+def with_merged_lines(source_dir: str, folder) -> str:
+    """The messy shop, with the lines after all changes as its snapshot."""
+    return write_shop(folder, **messy_tables() | {"order_items": defined_rows("current_order_lines", source_dir)})
+
+
 def test_the_latest_change_decides(spark, tmp_path):
     def priced(line_id, price):
         return line(line_id, 1, 1, 1, "2024-01-01", price)
@@ -54,13 +59,13 @@ def test_a_growing_feed_applied_repeatedly_equals_a_full_rebuild(spark, tmp_path
     lines = warehouse.table(incremental.LINES, ["id"])
     assert lines.last_batch().isEmpty() and warehouse.mart_table("purchase_funnel").versions.next_number() == 1
     assert_as_defined(updates.live_lines(lines.read()), "current_order_lines", source_dir)
-    merged_dir = write_shop(tmp_path / "merged", **tables | {"order_items": defined_rows("current_order_lines", source_dir)})
+    merged_dir = with_merged_lines(source_dir, tmp_path / "merged")
     for name in ["stg_order_items", *incremental.ORDER_MARTS]:
         assert_as_defined(spark.table(f"growing.{name}"), name, merged_dir)
 
 
 def test_a_refresh_counts_what_changed_in_every_mart(spark, messy_dir, tmp_path):
-    merged_dir = write_shop(tmp_path, **messy_tables() | {"order_items": defined_rows("current_order_lines", messy_dir)})
+    merged_dir = with_merged_lines(messy_dir, tmp_path)
     expected = []
     for name, key in incremental.ORDER_MARTS.items():
         old, new = (

@@ -12,7 +12,8 @@ def test_both_ends_of_the_attribution_window_count(spark, tmp_path):
     seconds = {"too early": -1, "first": 0, None: 5, "tied": 720 * HOUR, "last": 720 * HOUR, "too late": 720 * HOUR + 1}
     events = numbered(*(visit("s", ("home", second), source=source, user_id=1) for source, second in seconds.items()))
     lines = [line(1, 1, 1, 1, "2024-04-09 01:00"), line(2, 2, 1, 1, "2024-01-01")]
-    credited = journeys.order_attribution(spark, write_shop(tmp_path, order_items=lines, web_events=events * 2, **ONE_BUYER))
+    source_dir = write_shop(tmp_path, order_items=lines, web_events=events * 2, **ONE_BUYER)
+    credited = journeys.order_attribution(spark, source_dir)
     assert_same_rows(credited.drop("user_id", "order_date"), [(1, 10, "first", "last", 3), (2, 10, None, None, 0)])
 
 
@@ -42,7 +43,8 @@ def test_margin_leaves_out_returns_and_lines_without_price_or_cost(spark, tmp_pa
     products = [{"id": 1, "department": "Men", "cost": 4.0}, {"id": 2}]
     lines = [line(1, 1, 1, 1, "2024-01-01"), line(2, 1, 1, 1, "2024-01-01", None), line(3, 1, 1, 2, "2024-01-01", 7.0)]
     lines.append(line(4, 1, 1, 1, "2024-01-01", 20.0, returned_at=at("2024-02-01")))
-    margins = operations.margin_rollup(spark, write_shop(tmp_path, order_items=lines, products=products, users=[{"id": 1}]))
+    source_dir = write_shop(tmp_path, order_items=lines, products=products, users=[{"id": 1}])
+    margins = operations.margin_rollup(spark, source_dir)
     expected = [(0, None, 4, 1, 2, 37, 17, 6), (1, "Men", 3, 1, 1, 30, 10, 6), (1, None, 1, 0, 1, 7, 7, 0)]
     assert_same_rows(margins.where("depth < 2").drop("category", "brand"), expected)
 

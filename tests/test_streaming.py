@@ -153,7 +153,7 @@ def records_read_by(spark, query) -> int:
 
 
 @pytest.mark.parametrize("name", ["rfm_metrics", "order_updates"])
-def test_a_small_batch_reads_a_small_share_of_the_stored_rows(spark, medium_dir, tmp_path, warehouse, monkeypatch, name):
+def test_a_small_batch_reads_few_of_the_stored_rows(spark, medium_dir, tmp_path, warehouse, monkeypatch, name):
     monkeypatch.setattr(table_module, "LAYERS_PER_MERGE", LAYERS_PER_MERGE)
     source, _, definition = CASES[name]
     source_dir = write_shop(tmp_path, products=[{"id": number, "category": "A"} for number in range(1, 20_000)])

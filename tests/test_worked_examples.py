@@ -60,7 +60,8 @@ def test_reports_on_the_example_shop(spark, example_dir, name):
 
 def test_only_first_orders_from_the_sign_up_to_day_30_are_quick(spark, tmp_path):
     first_orders = ["2023-12-31", "2024-01-01 08:00", "2024-01-31 23:00", "2024-02-01"]
-    lines = [line(user, user, user, 1, time) for user, time in enumerate(first_orders)] + [line(9, 9, 0, 1, "2024-01-02")]
+    lines = [line(user, user, user, 1, time) for user, time in enumerate(first_orders)]
+    lines.append(line(9, 9, 0, 1, "2024-01-02"))
     users = [{"id": user, "traffic_source": "Ad", "created_at": at("2024-01-01 12:00")} for user in range(5)]
     source_dir = write_shop(tmp_path, order_items=lines, products=[{"id": 1}], users=users)
     assert_same_rows(cohorts.first_order_conversion(spark, source_dir), [(date(2024, 1, 1), "Ad", 5, 4, 2, 1, 0.8)])

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import named, number
 from tillroll.functions.joins import lookup_small
 from tillroll.functions.running import with_rank
 from tillroll.operators.features import NUMBER_FEATURES, TEXT_FEATURES
@@ -36,11 +37,12 @@ def learn_effects(users: DataFrame, label: str, mean: float) -> DataFrame:
 
     def effect(counted: str) -> str:
         total, count = (f"{of} FILTER (WHERE {counted})" for of in ("sum(label)", "count(*)"))
-        return f"(double(coalesce({total}, 0)) - {count} * {mean!r}D) / ({count} + {PRIOR_USERS})"
+        return f"(double(coalesce({total}, 0)) - {count} * {number(mean)}) / ({count} + {PRIOR_USERS})"
 
     without_each = ", ".join(effect(f"fold != {fold}") for fold in range(FOLDS))
+    effects = named(effect=effect("true"), effect_without=f"array({without_each})")
     values = _text_values(users, [f"{FOLD} AS fold", f"CAST({label} AS decimal(18, 4)) AS label"])
-    return values.groupBy("feature", "value").agg(*named(effect=effect("true"), effect_without=f"array({without_each})"))
+    return values.groupBy("feature", "value").agg(*effects)
 
 
 def with_effects(users: DataFrame, effects: DataFrame, learned_from: str | None = None) -> DataFrame:
@@ -65,6 +67,7 @@ def _text_values(users: DataFrame, more: Iterable[str] = ()) -> DataFrame:
 def _with_learned(users: DataFrame, learned: DataFrame) -> DataFrame:
     """Add, as the struct ``<feature>_learned``, the row of each of a user's values."""
     for feature in TEXT_FEATURES:
-        own = learned.where(f"feature = '{feature}'").selectExpr(f"value AS {feature}", f"struct(*) AS {feature}_learned")
+        own = learned.where(F.col("feature") == feature)
+        own = own.selectExpr(f"value AS {feature}", f"struct(*) AS {feature}_learned")
         users = lookup_small(users, own, feature, "left")
     return users

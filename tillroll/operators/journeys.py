@@ -57,7 +57,8 @@ def order_attribution(orders: DataFrame, events: DataFrame, hours: int = ATTRIBU
     # Both ends of the window are included: its start sorts before the touches of that instant, its end after them.
     ends = f"stack(2, order_date - INTERVAL {hours} HOURS, -1, order_date, 1) AS (time, side)"
     order = ["user_id", "order_id", "order_date", "order_value"]
-    touches, bounds = interleaved(touches.distinct(), orders.selectExpr(*order, ends), ["user_id", "time", "side", "id"])
+    timeline = ["user_id", "time", "side", "id"]
+    touches, bounds = interleaved(touches.distinct(), orders.selectExpr(*order, ends), timeline)
 
     credited = bounds.groupBy(*order).agg(*named(first="min(ordinal) + 1", last="max(ordinal)"))
     for end in ("first", "last"):

@@ -195,7 +195,8 @@ def churn_calibration(held_out: DataFrame, trained_share: float, tiles: int = 10
     The corrected probability undoes the equal class weights, given the churned share of the training users.
     """
     decile = tile(held_out, ["(-churn_probability)", "user_id"], tiles, held_out.count())
-    churns, stays = f"churn_probability * {number(trained_share)}", f"(1 - churn_probability) * {number(1 - trained_share)}"
+    churns = f"churn_probability * {number(trained_share)}"
+    stays = f"(1 - churn_probability) * {number(1 - trained_share)}"
     return held_out.groupBy(*named(risk_decile=decile)).agg(
         *named(
             users="count(*)",
@@ -219,7 +220,11 @@ def _with_validation(split: DataFrame) -> DataFrame:
 
 
 def _fit(
-    learner: GBTClassifier | GBTRegressor, losses: Callable, users: DataFrame, boosting: Boosting, numbers: Sequence[str]
+    learner: GBTClassifier | GBTRegressor,
+    losses: Callable[..., list[float]],
+    users: DataFrame,
+    boosting: Boosting,
+    numbers: Sequence[str],
 ) -> BoostedModel:
     """Learn the encoding and the trees from the users who do not validate."""
     label = learner.getLabelCol()
@@ -255,7 +260,8 @@ def _fit(
                 break
     finally:
         examples.unpersist()
-    return BoostedModel(effects, PipelineModel([assembler, trees]), LearningCurve(count - validating, validating, *curves))
+    curve = LearningCurve(count - validating, validating, *curves)
+    return BoostedModel(effects, PipelineModel([assembler, trees]), curve)
 
 
 def _first_trees(model, count: int):

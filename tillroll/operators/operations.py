@@ -1,6 +1,7 @@
 """What happens to a line after the sale: the margin that it leaves, and how long it takes to ship and come back."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, month_of, named, same_key, whole_cents
 from tillroll.functions.running import quantiles_by
@@ -59,7 +60,8 @@ def fulfilment_times(sales: Sales) -> DataFrame:
         sales.valid_lines("country")
         .selectExpr("country", "created_at", f"stack({len(STAGES)}, {stages}) AS (stage, began, ended)")
         .where("began IS NOT NULL")
-        .select(*named(month=month_of("created_at"), seconds="CAST(ended - began AS decimal(18, 6))"), "country", "stage")
+        .withColumn("month", F.expr(month_of("created_at")))
+        .selectExpr(*STAGE_KEY, "CAST(ended - began AS decimal(18, 6)) AS seconds")
     )
     counts = durations.groupBy(*STAGE_KEY).agg(
         *named(
