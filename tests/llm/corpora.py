@@ -45,7 +45,7 @@ def odd_texts() -> list[str | None]:
         "12 34 !!",
         "Two  Words",
         "\x00\x00 nul \x00",
-        "İstanbul ÉCOLE école straße K     \x1c \x85",
+        "İstanbul ÉCOLE école straße \N{KELVIN SIGN} \N{NO-BREAK SPACE} \N{LINE SEPARATOR} \x1c \x85",
         "😀 emoji 𝒳 and 漢字 é",
         "ab" * 3000,
         "x" * 70_000,

@@ -13,7 +13,8 @@ from tillroll.llm.texts import Texts
 def filters(spark):
     languages = ["en"] * 10 + list(SYLLABLES) * 10
     rows = [(seed, prose(80, seed, language), language) for seed, language in enumerate(languages)]
-    return learn_languages(frame(spark, [*rows, (900, prose(80, 900, "ru"), "de"), (901, "qqq", None), (902, "", "xx")]))
+    rows += [(900, prose(80, 900, "ru"), "de"), (901, "qqq", None), (902, "", "xx")]
+    return learn_languages(frame(spark, rows))
 
 
 def test_short_unseen_texts_are_identified_despite_a_mislabelled_document(spark, filters):

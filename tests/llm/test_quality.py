@@ -7,7 +7,13 @@ import pytest
 
 from tests.llm.corpora import by_id, numbered, odd_texts, prose, stored, words, write_documents
 from tillroll.llm import queries
-from tillroll.llm.quality import FEATURE_BITS, dual_coordinate_descent, ngram_features, score_quality, train_quality_model
+from tillroll.llm.quality import (
+    FEATURE_BITS,
+    dual_coordinate_descent,
+    ngram_features,
+    score_quality,
+    train_quality_model,
+)
 from tillroll.llm.texts import Texts
 
 LABELS = "doc_id long, label int"

@@ -32,7 +32,7 @@ def assert_base_spans(result: dict, rows: list[dict]) -> None:
 
 def test_spans_equal_a_plain_search_in_code_points(spark, tmp_path):
     chance = random.Random(1)
-    parts = ["token", "SeCrEt", "api_key", "toKen", ":", "=", " ", "'", '"', "\n", "😀", "é", "AKIA", "0123456", "ab" * 4]
+    parts = ["token", "SeCrEt", "api_key", "to\N{KELVIN SIGN}en", "AKIA", "0123456", "ab" * 4, *":= '\"\n😀é"]
     texts = odd_texts() + ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(1500)]
     texts += ["token: secret: abcdefghijklmnop", "AKIA" + "1" * 13, "AKIA" + "1" * 16, "0123456789abcdef 😀" * 5000]
     folder = write_documents(tmp_path, list(enumerate(texts)))

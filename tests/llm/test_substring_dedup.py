@@ -29,6 +29,10 @@ def runs(mask: np.ndarray) -> list[tuple]:
     return list(map(tuple, np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()))
 
 
+def strings_of(parts: list[bytes], most: int) -> st.SearchStrategy:
+    return st.lists(st.lists(st.sampled_from(parts), max_size=most).map(b"".join), min_size=1)
+
+
 def assert_as_brute_force(spark, texts: list, length: int, **options) -> None:
     result = by_id(remove_repeats(numbered(spark, texts), length, **options))
     encoded = [(text or "").encode() for text in texts]
@@ -38,7 +42,7 @@ def assert_as_brute_force(spark, texts: list, length: int, **options) -> None:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 8]), max_size=6).map(b"".join), min_size=1))
+@given(strings_of([b"\0", b"a", b"\xff", b"a" * 8], 6))
 def test_multikey_quicksort_orders_bytes_and_measures_common_prefixes(strings):
     order, shared = sort_strings(strings)
     ordered = [strings[row] for row in order]
@@ -49,7 +53,7 @@ def test_multikey_quicksort_orders_bytes_and_measures_common_prefixes(strings):
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.lists(st.sampled_from([b"a", b"b", b" ", b"ab" * 9, b"a" * 30]), max_size=25).map(b"".join), min_size=1),
+    strings_of([b"a", b"b", b" ", b"ab" * 9, b"a" * 30], 25),
     st.integers(1, 40),
     st.floats(0, 1),
 )

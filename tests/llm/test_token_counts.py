@@ -16,7 +16,7 @@ def tokenizer():
 
 def test_counts_equal_the_library_on_awkward_spacing_and_characters(spark, tokenizer):
     chance = random.Random(1)
-    parts = [" ", " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "<s>", "<0x0A>", "é", "😀", "7", ";", "\x00"]
+    parts = ["  ", " " * 17, "the", "ing", "<s>", "<0x0A>", *"  ▁\n\r\té😀7;\x00"]
     texts = odd_texts() + ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(3000)]
     counted = by_id(count_tokens(numbered(spark, texts), tokenizer_file(queries.TOKENIZER)))
     for doc_id, text in enumerate(texts):
