@@ -5,7 +5,6 @@ are counted first (``basket_patterns``), and pairs are formed once per pattern,
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named, number, only_value
 from tillroll.functions.joins import lookup_small
