@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from tests.llm.corpora import by_id, frame, odd_texts, stored, write_documents
 from tillroll.llm import queries
 from tillroll.llm.secret_scan import find_secrets
@@ -19,7 +21,7 @@ def assert_base_spans(result: dict, rows: list[dict]) -> None:
     assert len(result) == len(rows)
     for row in rows:
         spans = sorted(
-            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
             for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
             for match in re.finditer(pattern, row["text"] or "")
             if len(match[group]) >= least
@@ -34,6 +36,7 @@ def test_spans_equal_a_plain_search_in_code_points(spark, tmp_path):
     chance = random.Random(1)
     parts = ["token", "SeCrEt", "api_key", "to\N{KELVIN SIGN}en", "AKIA", "0123456", "ab" * 4, *":= '\"\n😀é"]
     texts = odd_texts() + ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(1500)]
+    texts += [f"token = '{'0a' * 8}' secret=AKIA{'B' * 14}"]
     texts += ["token: secret: abcdefghijklmnop", "AKIA" + "1" * 13, "AKIA" + "1" * 16, "0123456789abcdef 😀" * 5000]
     folder = write_documents(tmp_path, list(enumerate(texts)))
     assert_base_spans(by_id(queries.secret_scan(spark, folder)), stored(folder))
@@ -50,7 +53,7 @@ def test_owners_and_not_copies_make_a_value_an_example(spark):
     found = by_id(find_secrets(frame(spark, rows)))
     verdicts = [(found[doc_id].n_repositories, found[doc_id].n_owners, found[doc_id].verdict) for doc_id in (0, 10, 70)]
     assert verdicts == [(8, 4, "example"), (50, 1, "live"), (1, 1, "placeholder")]
-    assert found[71].verdict == "placeholder" and (found[10].start, found[10].end) == (0, 21)
+    assert found[71].verdict == "placeholder" and (found[10].start, found[10].end) == (9, 21)
 
 
 def test_a_provider_token_is_added_only_while_it_looks_live(spark, tmp_path):
@@ -59,3 +62,19 @@ def test_a_provider_token_is_added_only_while_it_looks_live(spark, tmp_path):
     result = by_id(queries.secret_scan(spark, write_documents(tmp_path, rows)))
     assert (result[1].spans, result[1].n_live) == ("github:2:42", 1)
     assert (result[2].spans, result[2].n_examples) == ("", 1)
+
+
+@pytest.mark.parametrize(
+    ("kind", "before", "value", "after"),
+    [
+        ("slack", "", "xoxb-" + "1aB2cD3eF4", ""),
+        ("stripe", "", "sk_live_" + "1aB2cD3eF4gH5iJ6", ""),
+        ("google", "", "AIza" + "1aB2cD3" * 5, ""),
+        ("jwt", "Bearer ", ".".join(["eyJ1aB2cD3eF", "eyJ4gH5iJ6kL", "7mN8oP9qR0sT1uV2"]), ""),
+        ("url_password", "postgres://app:", "1aB2cD3eF4", "@db.invalid/shop"),
+        ("private_key", "-----BEGIN EC " + "PRIVATE KEY-----", "\n1aB2cD3eF4gH5iJ6" * 4, "-----END"),
+    ],
+)
+def test_each_known_format_is_found_with_the_span_of_its_value(spark, kind, before, value, after):
+    (found,) = find_secrets(frame(spark, [(1, before + value + after)])).collect()
+    assert (found.kind, found.start, found.end, found.verdict) == (kind, len(before), len(before + value), "live")

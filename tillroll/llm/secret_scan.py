@@ -17,7 +17,7 @@ from tillroll.storage.scratch import Scratch, materialize
 
 
 class Detector(NamedTuple):
-    """A Java pattern. A match is a candidate if its ``value_group`` has at least ``min_length`` characters."""
+    """A Java pattern that ends in its ``value_group``; a value of at least ``min_length`` characters is a candidate."""
 
     kind: str
     pattern: str
@@ -37,7 +37,7 @@ PROVIDER_DETECTORS = (
     Detector("stripe", r"sk_live_[A-Za-z0-9]{16,}"),
     Detector("google", r"AIza[A-Za-z0-9_-]{35}"),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Detector("url_password", r"://[^\s:/@]++:([^\s/@]++)@", 1, 8),
+    Detector("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 8),
     Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)", 1, 64),
 )
 DETECTORS = BASE_DETECTORS + PROVIDER_DETECTORS
@@ -57,10 +57,10 @@ def find_secrets(
     """One row per candidate: ``doc_id``, ``kind``, ``start``, ``end``, ``value_sha256``, ``n_repositories``,
     ``n_owners`` and ``verdict``.
 
-    Matches are leftmost and do not overlap within a kind. Offsets count code points of the whole match, the end
-    excluded. The verdict is ``example`` from ``example_owners`` owners on, else ``live`` if the value looks random,
-    else ``placeholder``. ``repository`` and ``owner`` name columns, in which null is one more value. A null or
-    empty text has no candidates, and a repeated row adds nothing.
+    Matches are leftmost and do not overlap within a kind. The span is that of the value, without the name that it
+    is assigned to, in code points and with the end excluded. The verdict is ``example`` from ``example_owners``
+    owners on, else ``live`` if the value looks random, else ``placeholder``. ``repository`` and ``owner`` name
+    columns, in which null is one more value. A null or empty text has no candidates, and a repeated row adds nothing.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -102,8 +102,8 @@ def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
             "kind",
             "number",
             *named(
-                gap="length(found.gaps)",
-                width="length(found.matches)",
+                advance="length(found.gaps) + length(found.matches)",
+                width="length(found.secrets)",
                 long_enough="length(found.secrets) >= min_length",
                 value_sha256="sha2(found.secrets, 256)",
             ),
@@ -111,7 +111,7 @@ def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         )
         .repartition("doc_id")
         .distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.col("width")).over(in_order))
+        .withColumn("end", F.sum("advance").over(in_order))
         .withColumn("start", F.col("end") - F.col("width"))
         .where("long_enough")
     )
