@@ -82,6 +82,12 @@ def test_ranges_of_a_running_total_do_not_share_a_task(spark, skewed_facts):
     assert largest_task_share(with_rank(skewed_facts, ["key", "id"], "rank").where("rank > 0")) < 1.5 / 8
 
 
+def test_a_large_batch_with_a_few_old_keys_does_not_cover_what_lies_between(spark):
+    batch = spark.range(990_000, 1_000_000).union(spark.range(-5, 900_000, 30_000))
+    covered = spark.range(-10, 1_000_000).where(joins.covering_filter(batch, "id"))
+    assert batch.subtract(covered).isEmpty() and covered.count() < 20_000
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.2)
     monkeypatch.setattr(joins, "SMALL_DIMENSION_BYTES", 0)

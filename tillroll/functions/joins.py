@@ -6,14 +6,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import day, number, only_value, same_key
+from tillroll.functions.columns import day, number, same_key
 
 SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 200
 MIN_SIGHTINGS = 10
 SALTS_PER_PARTITION = 8
 SMALL_DIMENSION_BYTES = 32 * 2**20
-MAX_PUSHED_KEYS = 2000
+MAX_PUSHED_KEYS = 1000
+MAX_PUSHED_RANGES = 200
 # Parquet tests a longer list only by its lowest and highest value.
 KEYS_PER_LIST = 10
 
@@ -82,16 +83,27 @@ def keyed_like(batch: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
 def covering_filter(batch: DataFrame, column: str) -> Column:
     """A condition that holds for all of a batch's integers or dates, and by which a scan can skip pages.
 
-    It names the values themselves or, beyond ``MAX_PUSHED_KEYS`` of them, their range.
+    It names the values themselves or, beyond ``MAX_PUSHED_KEYS`` of them, the ranges in which they lie.
     """
     found = batch.select(column).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
     if len(found) > MAX_PUSHED_KEYS:
-        return F.col(column).between(*only_value(batch, f"struct(min({column}), max({column}))"))
+        return _covering_ranges(batch, column) if isinstance(found[0][0], int) else F.lit(True)
     values = [number(value) if isinstance(value, int) else day(value) for (value,) in sorted(found)]
     lists = [", ".join(values[first : first + KEYS_PER_LIST]) for first in range(0, len(values), KEYS_PER_LIST)]
     return F.expr(" OR ".join(f"{column} IN ({listed})" for listed in lists) or "false")
 
 
+def _covering_ranges(batch: DataFrame, column: str) -> Column:
+    """The narrowest aligned ranges of which about ``MAX_PUSHED_RANGES`` hold all values; neighbours are merged."""
+    shifts = range(7, 64, 4)
+    (counts,) = batch.agg(*(F.approx_count_distinct(F.shiftright(column, shift)) for shift in shifts)).collect()
+    shift = next(shift for shift, count in zip(shifts, counts) if count <= MAX_PUSHED_RANGES)
+    used = {block for (block,) in batch.select(F.shiftright(column, shift)).dropna().distinct().collect()}
+    starts = sorted(block << shift for block in used if block - 1 not in used)
+    ends = sorted((block + 1 << shift) - 1 for block in used if block + 1 not in used)
+    return F.expr(" OR ".join(f"{column} >= {start}L AND {column} <= {end}L" for start, end in zip(starts, ends)))
+
+
 def hot_keys(facts: DataFrame, key: str) -> list[int]:
     """The ``xxhash64`` of each key, null included, that holds at least 1 / ``MAX_HOT_KEYS`` of a sample."""
     sample = facts.select(F.xxhash64(key).alias("fingerprint")).sample(SAMPLED_SHARE, seed=0)
