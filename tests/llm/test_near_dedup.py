@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpora import by_id, edited, lower_ascii, numbered, odd_texts, prose, shingle_set, split_words, stored
-from tillroll.llm import queries
+from tillroll.llm import near_dedup, queries
 from tillroll.llm.components import connected_components
 from tillroll.llm.minhash import MinHash
 from tillroll.llm.near_dedup import CELL_BYTES, near_duplicates
@@ -33,8 +33,9 @@ def brute_force(texts: dict, percent: int) -> dict:
     return {doc_id: (doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()}
 
 
-@pytest.mark.parametrize("cell_bytes", [CELL_BYTES, 20_000])
-def test_components_equal_brute_force_around_the_threshold(spark, cell_bytes):
+@pytest.mark.parametrize("cell_bytes", [CELL_BYTES, 100_000])
+def test_components_equal_brute_force_around_the_threshold(spark, monkeypatch, cell_bytes):
+    monkeypatch.setattr(near_dedup, "CROWDED_BUCKET", 20)
     crowd, chain = prose(120, seed=1), [prose(100, seed=2)]
     for step in range(25):
         chain.append(edited(chain[-1], 1, seed=step))
@@ -45,6 +46,22 @@ def test_components_equal_brute_force_around_the_threshold(spark, cell_bytes):
     assert {doc_id: tuple(row) for doc_id, row in result.items()} == brute_force(dict(enumerate(texts)), 80)
 
 
+def test_a_crowd_with_one_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    template, meetings = prose(100, seed=1), []
+    texts = [" ".join([template, *(f"own{seed}x{at}" for at in range(9 + seed % 20))]) for seed in range(3000)]
+
+    def counting_links(rows, attendance, scheme, links=near_dedup._links):
+        meetings.append(attendance.count())
+        return links(rows, attendance, scheme)
+
+    monkeypatch.setattr(near_dedup, "_links", counting_links)
+    monkeypatch.setattr(near_dedup, "CROWDED_BUCKET", 50)
+    result = by_id(near_duplicates(numbered(spark, texts), threshold=0.8))
+    # All share 96 shingles, so two texts are linked if they add at most 24 words between them.
+    assert {doc_id for doc_id, row in result.items() if not row.kept} == {n for n in range(1, 3000) if n % 20 <= 6}
+    assert sum(meetings) < 3 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     def opening(shingles: int, seed: int) -> str:
         return " ".join(f"w{seed}x{place}" for place in range(shingles + 4))

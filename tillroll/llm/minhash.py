@@ -49,7 +49,7 @@ class MinHash:
 
     def sketch(self, texts: Texts) -> dict:
         """A row per text: its size, a digest that finds exact copies, and its bucket in every band."""
-        shingles = texts.words(NOT_WHITE_SPACE).shingles(self.shingle_words)
+        shingles = self.shingles(texts)
         return {
             "doc_id": texts.columns["doc_id"],
             "n_bytes": texts.sizes,
@@ -58,6 +58,17 @@ class MinHash:
             "buckets": list(self.buckets(self.signatures(shingles))),
         }
 
+    def shingles_by_label(self, texts: Texts) -> dict:
+        """A row for each distinct shingle of the texts with one ``label``."""
+        held: dict[int, list[np.ndarray]] = {}
+        for label, own in zip(texts.columns["label"].to_pylist(), self.shingles(texts)):
+            held.setdefault(label, []).append(own)
+        sets = [distinct(np.concatenate(own)) for own in held.values()]
+        return {"label": np.repeat(list(held), list(map(len, sets))), "shingle": np.concatenate(sets).view(np.int64)}
+
+    def shingles(self, texts: Texts) -> Ragged:
+        return texts.words(NOT_WHITE_SPACE).shingles(self.shingle_words)
+
     def signatures(self, shingles: Ragged) -> np.ndarray:
         filled = shingles.sizes > 0
         keys, starts = shingles.values >> 32, shingles.bounds[:-1][filled]
@@ -82,12 +93,12 @@ class MinHash:
                 yield {"doc_id": links[:, 0], "component_id": links[:, 1]}
 
     def is_similar(self, shared, size, other_size):
-        """The threshold, in whole numbers."""
+        """The threshold in whole numbers, for plain numbers, arrays or columns."""
         return shared * self.threshold.denominator >= (size + other_size - shared) * self.threshold.numerator
 
     def _members(self, blocks: Iterator[Texts]) -> Iterator[Member]:
         for texts in blocks:
-            shingles = texts.words(NOT_WHITE_SPACE).shingles(self.shingle_words)
+            shingles = self.shingles(texts)
             signatures = self.signatures(shingles)
             columns = (texts.columns[name].to_pylist() for name in ("cell", "is_visitor", "label"))
             yield from map(Member, *columns, texts.items, map(distinct, shingles), signatures, self.buckets(signatures))

@@ -5,10 +5,11 @@ Documents that share a bucket in some band are candidates, but the pairs of a bu
 1. Exact copies are set aside, and one of them stands for all.
 2. Every candidate becomes a resident of one cell of bounded size, together with its likely partners. A task
    compares a cell's residents and reports only a spanning forest.
-3. The first document of each bucket visits the cells of the bucket's other members. That connects a group of
-   near copies of any size at linear cost.
-4. Whoever is then still outside the largest component of a bucket visits the bucket's other cells too. So every
-   candidate pair has been either compared or connected through others.
+3. The hubs of each bucket, its first and its shortest document, visit the cells of its other members. That
+   connects a group of near copies of any size at linear cost.
+4. Whoever is then still outside the largest component of a bucket visits the bucket's other cells too, unless an
+   exact count proves that it shares too few shingles with the other components. So every candidate pair has been
+   compared, ruled out or connected through others, and a crowd of pages with one template costs linear time.
 """
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,15 @@ from tillroll.errors import SettingError
 from tillroll.functions.columns import named
 from tillroll.functions.joins import lookup
 from tillroll.llm.components import connected_components
-from tillroll.llm.documents import identified, sieve, without
+from tillroll.llm.documents import fetch, identified, sieve, without
 from tillroll.llm.minhash import MinHash
 from tillroll.llm.texts import lower_ascii, map_partitions, map_texts
 from tillroll.storage.scratch import Scratch, materialize
 
 CELL_BYTES = 2**21
-BYTES_PER_SIGNATURE = 2048
+# What a resident weighs beside its text, which keeps a cell of short texts to about a hundred.
+BYTES_PER_RESIDENT = 2**14
+CROWDED_BUCKET = 500
 
 
 def near_duplicates(
@@ -45,16 +48,22 @@ def near_duplicates(
         sketches = scratch.keep(map_texts(texts, scheme.sketch, schema, normalise=lower_ascii))
         originals = scratch.keep(
             sketches.where("n_shingles > 0")
-            .groupBy("digest", "n_bytes", "buckets")
+            .groupBy("digest", "n_bytes", "n_shingles", "buckets")
             .agg(*named(doc_id="min(doc_id)", copies="count(*)"))
         )
         residents = scratch.keep(_residents(originals, cell_bytes, scratch))
         candidates, _ = sieve(texts, residents)
 
-        components = connected_components(_links(candidates, _with_first_members(residents), scheme), scratch)
-        strays = _with_strays(residents, components, scratch)
-        if strays is not None:
-            components = connected_components(components.union(_links(candidates, strays, scheme)), scratch)
+        components = connected_components(_links(candidates, _with_hubs(residents), scheme), scratch)
+        label = F.coalesce("component_id", "doc_id")
+        labelled = residents.join(components, "doc_id", "left").withColumn("label", label)
+        unsettled = scratch.keep(_unsettled_buckets(labelled))
+        if not unsettled.isEmpty():
+            members = scratch.keep(lookup(_postings(labelled), unsettled, "bucket", spread_by=["doc_id"]))
+            visitors = scratch.keep(_visits(_strays(members, texts, scheme, scratch), members))
+            if not visitors.isEmpty():
+                links = _links(candidates, _with_hosts(visitors, labelled), scheme)
+                components = connected_components(components.union(links), scratch)
 
         classes = (
             originals.join(components, "doc_id", "left")
@@ -76,66 +85,101 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return without(docs, near_duplicates(docs, **options).where("NOT kept"))
 
 
+def _postings(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("bucket", F.explode("buckets")).drop("buckets", "hubs")
+
+
 def _residents(originals: DataFrame, cell_bytes: int, scratch: Scratch) -> DataFrame:
-    """Each document that shares a bucket, with its ``cell``, those ``buckets`` and their ``first_members``.
+    """Each document that shares a bucket, with its ``cell``, those ``buckets`` and their ``hubs``.
 
-    Documents with the same smallest first member belong together, in as many cells as their size needs.
+    Documents with the same first neighbour belong together, in as many cells as their size needs.
     """
-    postings = originals.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(*named(first_member="min(doc_id)", members="count(*)"))
-    shared = scratch.keep(buckets.where("members > 1").drop("members"))
+    buckets = _postings(originals).groupBy("bucket")
+    hubs = named(first="min(doc_id)", shortest="min_by(doc_id, n_shingles)", is_shared="count(*) > 1")
+    shared = scratch.keep(buckets.agg(*hubs).where("is_shared"))
     candidates = scratch.keep(
-        lookup(sieve(postings, shared, "bucket")[0], shared, "bucket", spread_by=["doc_id"])
-        .groupBy("doc_id")
+        lookup(_postings(originals), shared, "bucket", spread_by=["doc_id"])
+        .groupBy("doc_id", "n_shingles")
         .agg(
             *named(
-                home="min(first_member)",
-                weight=f"max(n_bytes) + {BYTES_PER_SIGNATURE}",
+                home="min(first)",
+                weight=f"max(n_bytes) + {BYTES_PER_RESIDENT}",
                 buckets="collect_list(bucket)",
-                first_members="collect_set(first_member)",
+                hubs="array_union(collect_set(first), collect_set(shortest))",
             )
         )
     )
     crowded = candidates.groupBy("home").agg(*named(cells=f"ceil(sum(weight) / {cell_bytes})")).where("cells > 1")
     cell = "xxhash64(home, pmod(xxhash64(doc_id), coalesce(cells, 1))) AS cell"
     housed = lookup(candidates, crowded, "home", "left", ["doc_id"])
-    return housed.selectExpr("doc_id", cell, "buckets", "first_members")
+    return housed.selectExpr("doc_id", "n_shingles", cell, "buckets", "hubs")
 
 
-def _with_first_members(residents: DataFrame) -> DataFrame:
-    """Who meets where in the first round: all residents, and the first members of their buckets as visitors."""
+def _with_hubs(residents: DataFrame) -> DataFrame:
+    """Who meets where in the first round: all residents, and the hubs of their buckets as visitors."""
     return (
-        residents.selectExpr("cell", "posexplode(array_prepend(first_members, doc_id)) AS (place, doc_id)")
+        residents.selectExpr("cell", "posexplode(array_prepend(hubs, doc_id)) AS (place, doc_id)")
         .groupBy("doc_id", "cell")
         .agg(*named(is_visitor="min(place) > 0"))
         .withColumn("label", F.col("doc_id"))
     )
 
 
-def _with_strays(residents: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame | None:
-    """Who meets where in the second round, or None if no bucket spans both several cells and several components."""
-    labelled = residents.join(components, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id"))
-    postings = labelled.select("doc_id", "cell", "label", F.explode("buckets").alias("bucket"))
-    unsettled = scratch.keep(
-        postings.groupBy("bucket", "label")
-        .agg(*named(members="count(*)", low="min(cell)", high="max(cell)"))
+def _unsettled_buckets(labelled: DataFrame) -> DataFrame:
+    """The buckets that span both several cells and several components, with the label of the ``largest``."""
+    return (
+        _postings(labelled)
+        .groupBy("bucket", "label")
+        .agg(*named(members="count(*)", low="min(cell)", high="max(cell)", fewest="min(n_shingles)"))
         .groupBy("bucket")
-        .agg(*named(largest="max(struct(members, label)).label", is_open="count(*) > 1 AND min(low) < max(high)"))
+        .agg(
+            *named(
+                largest="max(struct(members, label)).label",
+                fewest_shingles="min(fewest)",
+                is_crowded=f"sum(members) >= {CROWDED_BUCKET}",
+                is_open="count(*) > 1 AND min(low) < max(high)",
+            )
+        )
         .where("is_open")
     )
-    if unsettled.isEmpty():
-        return None
 
-    members = scratch.keep(lookup(postings, unsettled, "bucket", spread_by=["doc_id"]))
+
+def _strays(members: DataFrame, texts: DataFrame, scheme: MinHash, scratch: Scratch) -> DataFrame:
+    """The members outside their bucket's largest component, less those in a crowd that can have no link there.
+
+    A link can use only shingles that the document's component shares with another one. If all of those would not
+    be enough even with the shortest partner possible, there is none.
+    """
+    strays, crowd = members.where("label != largest"), members.where("is_crowded").select("doc_id", "label")
+    if crowd.isEmpty():
+        return strays
+    rows = fetch(texts, crowd.distinct()).select("label", "text")
+    held = map_texts(rows, scheme.shingles_by_label, "label long, shingle long", normalise=lower_ascii)
+    held = scratch.keep(held.distinct())
+    private = held.groupBy("shingle").agg(*named(label="min(label)", holders="count(*)")).where("holders = 1")
+    tally = held.selectExpr("label", "1 AS sign").union(private.selectExpr("label", "-1"))
+    shared = scratch.keep(tally.groupBy("label").agg(*named(shared="sum(sign)")))
+
+    overlap = F.least("shared", "n_shingles")
+    is_possible = scheme.is_similar(overlap, F.col("n_shingles"), F.greatest("fewest_shingles", overlap))
+    return lookup(strays, shared, "label", "left", ["doc_id"]).where(~F.col("is_crowded") | is_possible)
+
+
+def _visits(strays: DataFrame, members: DataFrame) -> DataFrame:
+    """Each stray with the other cells in which its buckets have a member of another component."""
     hosts = members.groupBy("bucket", F.col("cell").alias("host")).agg(*named(low="min(label)", high="max(label)"))
-    visitors = scratch.keep(
-        lookup(members.where("label != largest"), hosts, "bucket", spread_by=["doc_id"])
+    return (
+        lookup(strays, hosts, "bucket", spread_by=["doc_id"])
         .where("host != cell AND (label != low OR label != high)")
         .selectExpr("doc_id", "host AS cell", "true AS is_visitor", "label")
         .distinct()
     )
-    visited = labelled.join(visitors.select("cell").distinct(), "cell", "left_semi")
-    return visitors.unionByName(visited.selectExpr("doc_id", "cell", "false AS is_visitor", "label"))
+
+
+def _with_hosts(visitors: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Who meets where in the second round."""
+    hosts = labelled.join(visitors.select("cell").distinct(), "cell", "left_semi")
+    return visitors.unionByName(hosts.selectExpr("doc_id", "cell", "false AS is_visitor", "label"))
 
 
 def _links(texts: DataFrame, meetings: DataFrame, scheme: MinHash) -> DataFrame:
