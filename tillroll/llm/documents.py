@@ -25,14 +25,14 @@ def packed(docs: DataFrame) -> DataFrame:
     return rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those whose integer key may be wanted and those whose key is not.
+def sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``doc_id`` may be wanted and those whose id is not.
 
-    The wanted keys are folded into a bitmap of at most ``SIEVE_WORDS`` numbers, however many they are, and only
+    The wanted ids are folded into a bitmap of at most ``SIEVE_WORDS`` numbers, however many they are, and only
     that is broadcast. A crowded bitmap lets more rows through, which costs time but never changes a result.
     """
-    word = F.pmod(F.xxhash64(F.shiftright(key, 6)), F.lit(SIEVE_WORDS))
-    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    word = F.pmod(F.xxhash64(F.shiftright("doc_id", 6)), F.lit(SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0

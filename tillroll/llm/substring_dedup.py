@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.errors import SettingError
 from tillroll.functions.columns import stacked
-from tillroll.functions.joins import lookup
+from tillroll.functions.joins import lookup, lookup_small
 from tillroll.llm.documents import fetch, identified, sieve
 from tillroll.llm.suffixes import repeats_around, sample_suffixes
 from tillroll.llm.texts import Texts, map_texts
@@ -55,18 +55,19 @@ def repeated_spans(docs: DataFrame, length: int = 400, bucket_bytes: int = BUCKE
     pieces, spans = _pieces(identified(docs), length), []
     with Scratch(docs.sparkSession) as scratch:
         for key_bytes in sorted({math.ceil(length / 4), length - length // 16, length}):
-            suffixes = scratch.keep(_shared_suffixes(pieces, length, key_bytes, scratch))
+            with Scratch(docs.sparkSession) as sampling:
+                suffixes = scratch.keep(_shared_suffixes(pieces, length, key_bytes, sampling), "zstd")
             found = scratch.keep(_sorted_in_buckets(suffixes, length, key_bytes, bucket_bytes))
             spans.append(found.where("bucket IS NULL"))
 
             edges = found.where("bucket IS NOT NULL")
             is_cut = (F.min("bucket") < F.max("bucket")).alias("is_cut")
-            cut_keys = edges.groupBy("key").agg(is_cut).where("is_cut")
-            crossing = scratch.keep(lookup(edges, cut_keys, "key", "left_semi", ["doc_id", "start"]))
+            cut_keys = scratch.keep(edges.groupBy("key").agg(is_cut).where("is_cut"))
+            if cut_keys.isEmpty():
+                break
+            crossing = lookup_small(edges, cut_keys, "key", "left_semi")
             if key_bytes == length:
                 spans.append(crossing)
-            elif crossing.isEmpty():
-                break
             pieces = crossing.select("doc_id", F.col("start").alias("origin"), "text")
         return materialize(_merged(stacked(part.select("doc_id", "start", "end") for part in spans)))
 
@@ -108,7 +109,7 @@ def _shared_suffixes(pieces: DataFrame, length: int, key_bytes: int, scratch: Sc
     schema = "doc_id long, origin long, start int, position int, end int, key long"
     places = scratch.keep(map_texts(pieces, sample, schema, block_bytes=PIECE_BYTES))
     keys = scratch.keep(places.groupBy("key").count().where("count > 1").select("key"))
-    shared = lookup(sieve(places, keys, "key")[0], keys, "key", "left_semi", ["doc_id", "origin", "start"])
+    shared = lookup(places, keys, "key", "left_semi", ["doc_id", "origin", "start"])
     wanted = shared.groupBy("doc_id", "origin").agg(F.collect_set(F.struct("start", "position", "end")).alias("places"))
     return (
         fetch(pieces, scratch.keep(wanted), "origin")
