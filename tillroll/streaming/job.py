@@ -2,8 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import named
 from tillroll.functions.joins import covering_filter, estimated_bytes, lookup
+from tillroll.session import default_settings
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import Shop
 from tillroll.storage.scratch import Scratch, scratch_scope
@@ -80,7 +80,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         stream = self.transform(self.shop.stream(self.source, self.files_per_batch))
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
-        with _STARTING, _defaults(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": self._partitions()}):
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": self._partitions()}
+        # A stream copies the session's settings when it starts.
+        with _STARTING, default_settings(self.spark, settings):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -143,16 +145,3 @@ def summed_up(totals: Table, increments: DataFrame, groups: Sequence[str], versi
     sums = {column: f"sum({column})" for column in increments.columns if column not in groups}
     earlier = totals.read(before=version).select(increments.columns)
     return earlier.unionByName(increments).groupBy(*groups).agg(*named(**sums))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them when it starts."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
