@@ -81,7 +81,7 @@ def train_quality_model(
             model = _fit(blocks, ratios, sample_features, cost)
             yield {"weights": [model.weights.tobytes()], "bias": [model.bias]}
 
-        ordered = fetch(identified(docs), sample).repartition(1).sortWithinPartitions("lot")
+        ordered = identified(docs).join(F.broadcast(sample), "doc_id").repartition(1).sortWithinPartitions("lot")
         for weights, bias in map_partitions(ordered, fit, "weights binary, bias double").collect():
             return QualityModel(ratios, np.frombuffer(weights), bias)
     return QualityModel(ratios, np.zeros_like(ratios), 0.0)
