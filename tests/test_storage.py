@@ -152,14 +152,21 @@ def test_a_mart_with_older_columns_is_replaced(spark, warehouse):
     assert_same_rows(spark.table(warehouse.catalog_name("numbers")), [("a", 1), ("b", 2)])
 
 
-@pytest.mark.parametrize("kind", ["TABLE {} USING parquet", "VIEW {}"])
-def test_a_foreign_table_is_refused_before_anything_is_written(spark, example_dir, warehouse, kind):
+@pytest.mark.parametrize(
+    ("kind", "name"),
+    [
+        ("TABLE {} USING parquet", "cohort_retention"),
+        ("VIEW {}", "cohort_retention"),
+        ("TABLE {} USING parquet", "stg_order_items"),
+    ],
+)
+def test_a_foreign_table_is_refused_before_anything_is_written(spark, example_dir, warehouse, kind, name):
     spark.sql(f"CREATE DATABASE {warehouse.namespace}")
-    spark.sql(f"CREATE {kind.format(warehouse.catalog_name('cohort_retention'))} AS SELECT 7 AS theirs")
+    spark.sql(f"CREATE {kind.format(warehouse.catalog_name(name))} AS SELECT 7 AS theirs")
     with pytest.raises(SettingError, match="does not belong"):
         marts.build_marts(Shop(spark, example_dir), warehouse)
     assert not warehouse.root.exists()
-    assert_same_rows(spark.table(warehouse.catalog_name("cohort_retention")), [(7,)])
+    assert_same_rows(spark.table(warehouse.catalog_name(name)), [(7,)])
 
 
 def test_a_scope_removes_its_intermediates_and_temporary_warehouses(spark):

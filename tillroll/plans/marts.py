@@ -47,8 +47,8 @@ def build_relations(shop: Shop, warehouse: Warehouse, names: list[str]) -> None:
     """
     sources = {table for name in names for table in (["web_events"] if name == "purchase_funnel" else ORDER_TABLES)}
     shop.tables(*sorted(sources))
-    for name in set(names) - {STAGING_VIEW}:
-        warehouse.check_mart_name(name)
+    for name in names:
+        (warehouse.check_view_name if name == STAGING_VIEW else warehouse.check_mart_name)(name)
 
     chains = {name: [name] for name in names}
     if chains.keys() >= {"order_category_baskets", "category_pairs"}:

@@ -85,6 +85,11 @@ class Warehouse:
             if not files or not Location(self.spark, files).hadoop_path.getParent() == own.hadoop_path:
                 raise SettingError(f"{entry} does not belong to {self.root}; drop it or choose another namespace.")
 
+    def check_view_name(self, name: str) -> None:
+        entry = self.catalog_name(name)
+        if self.spark.catalog.tableExists(entry) and self.spark.catalog.getTable(entry).tableType != "VIEW":
+            raise SettingError(f"{entry} does not belong to {self.root}; drop it or choose another namespace.")
+
     def replace_view(self, name: str, query: str) -> None:
         self._create_namespace()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")

@@ -84,7 +84,7 @@ class RfmMetricsStream(BuyerStream):
         return super().order_totals(lines).withColumn("categories", F.expr("CAST(array() AS array<string>)"))
 
     def result_sql(self) -> str:
-        users = self.shop.location("users").sql_name()
+        users = self.shop.location("users").sql_name() if self.sales.users.inputFiles() else "range(0)"
         known = f"SELECT * FROM {self.buyers.as_sql()} SEMI JOIN {users} ON id = user_id"
         measures = rfm.measure_columns(today="(SELECT max(last_line_date) FROM known)")
         return f"WITH known AS ({known}) SELECT {', '.join(measures)} FROM known"
