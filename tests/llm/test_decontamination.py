@@ -38,6 +38,13 @@ def test_matches_equal_brute_force_for_whole_edited_partial_and_scattered_items(
     assert sorted(map(tuple, found)) == sorted(brute_force(dict(enumerate(texts)), items))
 
 
+def test_a_prompt_that_all_items_share_does_not_contaminate_by_itself(spark):
+    prompt = prose(12, seed=1)
+    items = [(number, f"{prompt} {prose(30, 10 + number)}") for number in range(1000)]
+    docs = numbered(spark, [f"{prompt} {prose(50, 5000 + number)}" for number in range(100)] + [items[7][1]])
+    assert find_contamination(docs, spark.createDataFrame(items, ITEMS)).collect() == [(100, 7, 1.0)]
+
+
 def test_blank_short_repeated_and_unnamed_items(spark):
     item, unnamed = prose(20, seed=1), prose(20, seed=2)
     items = [(1, None), (2, ""), (3, "?!"), (4, "yes indeed"), (5, item), (5, item), (None, unnamed)]

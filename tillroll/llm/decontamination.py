@@ -62,11 +62,10 @@ class SizePartition:
         self.screen = np.zeros(min(SCREEN_SLOTS, 64 << len(order).bit_length()), bool)
         self.screen[self._slots(self.minima)] = True
 
-    def probe(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each of the minima, by position, that an item has too, and that item."""
+    def find(self, minima: np.ndarray) -> np.ndarray:
+        """The positions of those minima that some item has too."""
         likely = np.flatnonzero(self.screen[self._slots(minima)])
-        probe, entry = matches(self.minima, minima[likely])
-        return likely[probe], self.items[entry]
+        return likely[self.minima.take(np.searchsorted(self.minima, minima[likely]), mode="clip") == minima[likely]]
 
     def _slots(self, minima: np.ndarray) -> np.ndarray:
         return minima.view(np.int64) & len(self.screen) - 1
@@ -92,7 +91,7 @@ class ContainmentIndex:
     def search(self, texts: Texts) -> dict:
         """The verified matches in a block of documents."""
         found = {"doc_id": [], "item_id": [], "containment": []}
-        for text, candidates in groupby(sorted(set(self._candidates(self._shingles(texts)))), key=itemgetter(0)):
+        for text, candidates in groupby(sorted(self._candidates(self._shingles(texts))), key=itemgetter(0)):
             present = exact_shingles(texts.items[text], LETTERS_AND_DIGITS, self.shingle_words)
             for _, item in candidates:
                 wanted = exact_shingles(self.items[item], LETTERS_AND_DIGITS, self.shingle_words)
@@ -116,13 +115,15 @@ class ContainmentIndex:
         for partition in self.partitions:
             while segment < partition.segment:
                 segment, signatures = 2 * segment, np.minimum(signatures[:, 0::2], signatures[:, 1::2])
-            cells, items = partition.probe(signatures.ravel())
-            function, number = np.divmod(cells, signatures.shape[1])
+            function, number = np.divmod(partition.find(signatures.ravel()), signatures.shape[1])
             # Neighbouring texts can share a segment; the minimum belongs to each one that has its shingle.
             hashed = padded.reshape(-1, segment)[number] * self.factors[function, None]
             hit, offset = np.nonzero(hashed == signatures[function, number, None])
-            positions = np.minimum(number[hit] * segment + offset, len(shingles.values) - 1)
-            yield from zip(shingles.owners_of(positions).tolist(), items[hit].tolist())
+            owners = shingles.owners_of(np.minimum(number[hit] * segment + offset, len(shingles.values) - 1))
+            minima = hashed[hit, offset]
+            for text in distinct(owners).tolist():
+                _, entries = matches(partition.minima, distinct(minima[owners == text]))
+                yield from ((text, item) for item in distinct(partition.items[entries]).tolist())
 
 
 def find_contamination(
