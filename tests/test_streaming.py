@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.background import cases_in_background
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.shops import add_file, change, line, messy_tables, write_shop
+from tests.shops import add_file, change, frame, line, messy_tables, write_shop
 from tillroll import Shop, Warehouse, cli
 from tillroll.errors import MissingArtifactError
 from tillroll.operators import features, models, orders
@@ -18,6 +18,7 @@ from tillroll.queries.inputs import with_marts
 from tillroll.storage import table as table_module
 from tillroll.storage.table import LAYERS_PER_MERGE
 from tillroll.streaming import STREAMS
+from tillroll.streaming.accounts import Accounts
 
 # Each stream's source, the table whose write is cut short, and the definition of its result.
 CASES = {
@@ -143,6 +144,22 @@ def test_users_who_sign_up_while_a_stream_runs_are_counted(spark, tmp_path, ware
     assert_as_defined(spark.table(warehouse.catalog_name(f"stream_{name}")), definition, source_dir)
 
 
+def test_the_copy_of_the_users_follows_new_and_rewritten_files(spark, tmp_path, warehouse):
+    source_dir, accounts = write_shop(tmp_path / "a shop", users=[{"id": 1}]), Accounts(warehouse.stream("test"))
+
+    def admitted(version: int, *users: int) -> list[int]:
+        rows = frame(spark, [(user,) for user in users], "user_id bigint")
+        return sorted(row.user_id for row in accounts.admit(Shop(spark, source_dir), rows, version).collect())
+
+    assert admitted(1, 1, 2, 3) == [1]
+    add_file(source_dir, "users", [{"id": 2}])
+    assert admitted(1, 1, 2, 3) == [1], "a repeated batch keeps its decision"
+    assert admitted(2, 1) == [1, 2] and accounts.users.last_batch().count() == 1
+    rewritten = write_shop(tmp_path / "rewritten", users=[{"id": 3}, {"id": 4}])
+    shutil.copy(Path(rewritten) / "users.parquet" / "part-001.parquet", Path(source_dir) / "users.parquet")
+    assert admitted(3, 1) == [3] and admitted(4) == []
+
+
 def records_read_by(spark, query) -> int:
     """The rows that the scans of a finished stream query have read."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
@@ -157,9 +174,8 @@ def test_a_small_batch_reads_few_of_the_stored_rows(spark, medium_dir, tmp_path,
     monkeypatch.setattr(table_module, "LAYERS_PER_MERGE", LAYERS_PER_MERGE)
     source, _, definition = CASES[name]
     source_dir = write_shop(tmp_path, products=[{"id": number, "category": "A"} for number in range(1, 20_000)])
-    shutil.copy(Path(medium_dir) / "order_items.parquet", tmp_path / "order_items.parquet" / "history.parquet")
-    users = Shop(spark, medium_dir).table("users").sortWithinPartitions("id")
-    users.write.option("parquet.page.row.count.limit", 100).parquet(f"{source_dir}/users.parquet", mode="append")
+    for table in ("order_items.parquet", "users.parquet"):
+        shutil.copy(Path(medium_dir) / table, tmp_path / table / "history.parquet")
     job = STREAMS[name](Shop(spark, source_dir), warehouse)
     job.catch_up()
 

@@ -94,6 +94,7 @@ class UserScoresStream(BuyerStream):
     """Scores a buyer again with the saved models whenever one of their lines arrives, as of the day after."""
 
     name = "user_scores"
+    user_columns = features.DEMOGRAPHICS
     saved_models: list[models.BoostedModel]
 
     @cached_property
@@ -106,9 +107,9 @@ class UserScoresStream(BuyerStream):
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         super().apply(batch, version, scratch)
-        due = self.admit(self.buyers.last_batch().select("user_id"), version)
+        due = self.accounts.admit(self.shop, self.buyers.last_batch().select("user_id"), version)
         totals = self.buyers.read(only=keyed_like(due, "user_id"))
-        changed = totals.join(self.accounts_near(due, *features.DEMOGRAPHICS), "user_id")
+        changed = totals.join(self.accounts.of(due), "user_id")
         dated = changed.selectExpr("*", "date_add(last_line_date, 1) AS as_of_date")
         inputs = features.complete_cases(features.features_from_totals(dated, "as_of_date", keep=["as_of_date"]))
         scores = models.score_users(inputs, *self.saved_models).select(

@@ -73,7 +73,8 @@ class MonthlyActiveUsersStream(StreamJob):
         return lines.groupBy("user_id", *named(month=month_of("created_at"))).agg(*named(first_line=is_new()))
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        newcomers = self.admit(scratch.keep(batch.where("first_line").select("user_id", "month")), version)
+        firsts = scratch.keep(batch.where("first_line").select("user_id", "month"))
+        newcomers = self.accounts.admit(self.shop, firsts, version)
         add_to_totals(self.totals, newcomers.groupBy("month").agg(*named(active_users="count(*)")), ["month"], version)
 
     def result_sql(self) -> str:

@@ -4,18 +4,19 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import named
-from tillroll.functions.joins import covering_filter, estimated_bytes, lookup
+from tillroll.functions.joins import estimated_bytes
 from tillroll.session import default_settings
 from tillroll.sources.sales import Sales
 from tillroll.sources.shop import Shop
 from tillroll.storage.scratch import Scratch, scratch_scope
 from tillroll.storage.table import Table
 from tillroll.storage.warehouse import Warehouse
+from tillroll.streaming.accounts import Accounts
 
 # State grows with the data, so it lives on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -41,6 +42,7 @@ class StreamJob(ABC):
     name: str
     source: str
     output_mode = "append"
+    user_columns: Sequence[str] = ()
 
     def __init__(self, shop: Shop, warehouse: Warehouse, files_per_batch: int = 1000):
         self.spark = shop.spark
@@ -48,8 +50,7 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.files_per_batch = files_per_batch
         self.folder = warehouse.stream(self.name)
-        self._arrivals: Table | None = None
-        self._user_files_tried: set[str] | None = None
+        self.accounts = Accounts(self.folder, self.user_columns)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job, from the rows of the ``source`` table as they arrive."""
@@ -100,27 +101,6 @@ class StreamJob(ABC):
         """The rules, and the products and users as of this batch, by which arriving lines are judged."""
         return self.shop.sales()
 
-    def accounts_near(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """At least the accounts of these stored rows' users, read from as few pages as their files allow."""
-        return self.sales.accounts(*columns).where(covering_filter(rows, "user_id"))
-
-    def admit(self, rows: DataFrame, version: int) -> DataFrame:
-        """Of a batch's stored rows, those whose user exists. The others wait, and follow once their user does.
-
-        They are tried again only when the files of ``users`` have changed. The decision is published before it is
-        used, so a repeated batch sticks to it whoever has signed up meanwhile.
-        """
-        flagged = rows.selectExpr("*", "boolean(NULL) AS is_known")
-        self._arrivals = arrivals = self._arrivals or self.table("arrivals", flagged.schema)
-        if arrivals.versions.next_number() <= version:
-            user_files, write = set(self.sales.users.inputFiles()), arrivals.add
-            if user_files != self._user_files_tried:
-                rows, write = flagged.unionByName(arrivals.read().where("is_known IS NULL")), arrivals.replace
-            accounts = self.accounts_near(rows, "true AS is_known")
-            write(lookup(rows.drop("is_known"), accounts, "user_id", "left").select(flagged.columns), version)
-            self._user_files_tried = user_files
-        return arrivals.last_batch().where("is_known").drop("is_known")
-
     def _partitions(self) -> str:
         """A stream keeps its first number of partitions for good, so it should fit the cluster and the source."""
         by_size = estimated_bytes(self.shop.table(self.source)) // SOURCE_BYTES_PER_PARTITION

@@ -23,6 +23,7 @@ class StagingStream(StreamJob):
 
     name = "stg_order_items"
     source = "order_items"
+    user_columns = [column for column in schemas.TABLES["users"] if column != "id"]
 
     @cached_property
     def staged(self) -> Table:
@@ -36,7 +37,8 @@ class StagingStream(StreamJob):
         staged_ids = self.staged.read(before=version).selectExpr("order_item_id AS id")
         seen = staged_ids.unionByName(self.quarantine.read(before=version).select("id"))
         lines = scratch.keep(batch.distinct().join(keyed_like(batch, "id")(seen), "id", "left_anti"))
-        products, users = self.sales.products, self.accounts_near(lines, "*").drop("user_id")
+        with self.accounts.updated_from(self.shop):
+            products, users = self.sales.products, self.accounts.of(lines).withColumnRenamed("user_id", "id")
         # The quarantine is published first and decides, so a repeated batch splits its lines the same way.
         self.quarantine.add(staging.orphan_lines(lines, products, users), version)
         accepted = lines.join(self.quarantine.last_batch(), "id", "left_anti")
@@ -68,7 +70,7 @@ class CategoryPairsStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         held = self.sales.with_items(batch).lines().select("user_id", "order_id", "category").distinct()
-        admitted = self.admit(scratch.keep(held), version)
+        admitted = self.accounts.admit(self.shop, scratch.keep(held), version)
         known = self.baskets.read(before=version, only=keyed_like(admitted, "order_id"))
         grown = scratch.keep(
             baskets.category_sets(admitted)
@@ -134,7 +136,8 @@ class OrderUpdatesStream(StreamJob):
         """Add the line states with ``sign`` 1 to the totals, and take back those with -1."""
         sales = self.sales.with_items(states.where("NOT is_deleted"))
         amounts = {"line_count": "sum(sign)", "priced": "sum(if(cents IS NULL, 0, sign))", "cents": "sum(sign * cents)"}
-        admitted = self.admit(scratch.keep(sales.lines().groupBy(*self.holding).agg(*named(**amounts))), version)
+        entries = scratch.keep(sales.lines().groupBy(*self.holding).agg(*named(**amounts)))
+        admitted = self.accounts.admit(self.shop, entries, version)
         moves = admitted.groupBy(*self.holding).agg(*named(**{name: f"sum({name})" for name in amounts}))
         held = self.holdings.read(before=version, only=keyed_like(admitted, "user_id"))
         balances = scratch.keep(
