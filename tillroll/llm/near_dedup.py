@@ -5,7 +5,7 @@ Documents that share a bucket in some band are candidates, but the pairs of a bu
 1. Exact copies are set aside, and one of them stands for all.
 2. Every candidate becomes a resident of one cell of bounded size, together with its likely partners. A task
    compares a cell's residents and reports only a spanning forest.
-3. The hubs of each bucket, its first and its shortest document, visit the cells of its other members. That
+3. The hubs of a resident's largest buckets, the first and the shortest document of each, visit its cell. That
    connects a group of near copies of any size at linear cost.
 4. Whoever is then still outside the largest component of a bucket visits the bucket's other cells too, unless an
    exact count proves that it shares too few shingles with the other components. So every candidate pair has been
@@ -28,6 +28,7 @@ CELL_BYTES = 2**21
 # What a resident weighs beside its text, which keeps a cell of short texts to about a hundred.
 BYTES_PER_RESIDENT = 2**14
 CROWDED_BUCKET = 500
+BUCKETS_WITH_HUBS = 4
 
 
 def near_duplicates(
@@ -90,13 +91,14 @@ def _postings(docs: DataFrame) -> DataFrame:
 
 
 def _residents(originals: DataFrame, cell_bytes: int, scratch: Scratch) -> DataFrame:
-    """Each document that shares a bucket, with its ``cell``, those ``buckets`` and their ``hubs``.
+    """Each document that shares a bucket, with its ``cell``, those ``buckets`` and the ``hubs`` of the largest.
 
     Documents with the same first neighbour belong together, in as many cells as their size needs.
     """
     buckets = _postings(originals).groupBy("bucket")
-    hubs = named(first="min(doc_id)", shortest="min_by(doc_id, n_shingles)", is_shared="count(*) > 1")
-    shared = scratch.keep(buckets.agg(*hubs).where("is_shared"))
+    hubs = named(first="min(doc_id)", shortest="min_by(doc_id, n_shingles)", members="count(*)")
+    shared = scratch.keep(buckets.agg(*hubs).where("members > 1"))
+    by_size = "sort_array(collect_list(struct(members, array(first, shortest) AS hubs)), false)"
     candidates = scratch.keep(
         lookup(_postings(originals), shared, "bucket", spread_by=["doc_id"])
         .groupBy("doc_id", "n_shingles")
@@ -105,7 +107,7 @@ def _residents(originals: DataFrame, cell_bytes: int, scratch: Scratch) -> DataF
                 home="min(first)",
                 weight=f"max(n_bytes) + {BYTES_PER_RESIDENT}",
                 buckets="collect_list(bucket)",
-                hubs="array_union(collect_set(first), collect_set(shortest))",
+                hubs=f"flatten(slice({by_size}, 1, {BUCKETS_WITH_HUBS}).hubs)",
             )
         )
     )
