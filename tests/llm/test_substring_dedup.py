@@ -81,8 +81,9 @@ def test_repeats_at_the_threshold_and_in_odd_texts(spark):
     assert_as_brute_force(spark, texts, 400)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_a_passage_that_fills_many_buckets_is_compared_across_their_boundaries(spark, seed):
+@pytest.mark.parametrize(("seed", "ranges"), [(1, 1000), (2, 1000), (3, 2)])
+def test_a_passage_that_fills_many_buckets_is_compared_across_their_boundaries(spark, monkeypatch, seed, ranges):
+    monkeypatch.setattr("tillroll.llm.substring_dedup.MAX_RANGES", ranges)
     chance, short, long = random.Random(seed), prose(9, seed=5)[:30], prose(20, seed=6)[:48]
 
     def noise() -> str:

@@ -2,11 +2,11 @@
 
 1. Suffixes are sampled by content, about one in 150, such that two equal windows hold the same sampled suffix at
    the same offset. One whose leading bytes, its key, occur nowhere else cannot be part of a repeat and is left out.
-2. Sampled splitters range-partition the suffixes into buckets of a fixed size. Ties are split by position, so
-   even a passage that fills a third of the corpus spreads evenly.
+2. Sampled splitters range-partition the suffixes by their leading bytes into buckets of bounded size. Ties are
+   split by position, so even a passage that fills a third of the corpus spreads evenly.
 3. Each bucket is sorted by multikey quicksort, and its common prefixes give the repeated windows.
 4. The keys at the edges of the buckets are compared. Where one crosses a boundary, its distinct stretches are
-   sampled again, more densely and with longer keys, and go through the same steps. In the third round the key is
+   sampled again, more densely and with longer keys, and go through the same steps. In the third pass the key is
    the whole window, so a key on both sides of a boundary is itself a repeat.
 """
 
@@ -30,13 +30,16 @@ from tillroll.storage.scratch import Scratch, materialize
 
 BUCKET_BYTES = 2**24
 PIECE_BYTES = 2**16
+SPLITTER_BYTES = 16
+# Spark samples at most a million rows for all splitters together.
+MAX_RANGES = 50_000
 # A bucket reports repeated spans, and with the last three columns filled, the stretches at its edges.
 FINDINGS = pa.schema(
     {
         "doc_id": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
-        "bucket": pa.int32(),
+        "bucket": pa.int64(),
         "key": pa.binary(),
         "text": pa.binary(),
     }
@@ -124,16 +127,35 @@ def _shared_suffixes(pieces: DataFrame, length: int, key_bytes: int, scratch: Sc
 
 
 def _sorted_in_buckets(suffixes: DataFrame, length: int, key_bytes: int, bucket_bytes: int) -> DataFrame:
+    """A range is normally one bucket. One that turns out far too large is read as several, equal keys together."""
+    bucket_rows = math.ceil(bucket_bytes / (2 * length - key_bytes))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from _search_bucket(pa.Table.from_batches(batches), length, key_bytes)
+        for number, bucket in enumerate(_portions(batches, 2 * bucket_rows), TaskContext.get().partitionId() << 32):
+            yield from _search_bucket(bucket, number, length, key_bytes)
+
+    ranges = min(MAX_RANGES, 1 + suffixes.count() // bucket_rows)
+    return (
+        suffixes.withColumn("key", F.xxhash64(F.substring("suffix", 1, key_bytes)))
+        .withColumn("opening", F.substring("suffix", 1, min(key_bytes, SPLITTER_BYTES)))
+        .repartitionByRange(ranges, "opening", "key", "doc_id", "position")
+        .sortWithinPartitions("key")
+        .mapInArrow(search, from_arrow_schema(FINDINGS))
+    )
+
 
-    buckets = max(1, math.ceil(suffixes.count() * (2 * length - key_bytes) / bucket_bytes))
-    ranges = suffixes.repartitionByRange(buckets, "suffix", "doc_id", "position")
-    return ranges.mapInArrow(search, from_arrow_schema(FINDINGS))
+def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    pending = []
+    for batch in batches:
+        table = pa.Table.from_batches([*pending, batch])
+        full = len(table) - len(table) % rows
+        yield from (table.slice(first, rows) for first in range(0, full, rows))
+        pending = table.slice(full).to_batches()
+    if sum(map(len, pending)):
+        yield pa.Table.from_batches(pending)
 
 
-def _search_bucket(bucket: pa.Table, length: int, key_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_bucket(bucket: pa.Table, number: int, length: int, key_bytes: int) -> Iterator[pa.RecordBatch]:
     doc_ids, positions = bucket["doc_id"].to_numpy(), bucket["position"].to_numpy()
     suffixes, leads = bucket["suffix"].to_pylist(), bucket["lead"].to_pylist()
     left, right = repeats_around(suffixes, leads, length)
@@ -141,15 +163,18 @@ def _search_bucket(bucket: pa.Table, length: int, key_bytes: int) -> Iterator[pa
     spans = [doc_ids[found], (positions - left)[found], (positions + right)[found]]
     yield pa.record_batch([*spans, *[pa.nulls(len(found))] * 3], schema=FINDINGS)
 
+    # These keys may go on in the neighbouring ranges, or in the neighbouring portions of this one.
+    keys = bucket["key"].to_numpy()
+    ranked = list(zip(bucket["opening"].to_pylist(), keys.tolist()))
+    at_an_edge = np.flatnonzero(np.isin(keys, [min(ranked)[1], max(ranked)[1], keys[0], keys[-1]]))
     # Copies of a stretch have just covered each other in full, so one of them is enough from here on.
-    edge_keys = (min(suffixes)[:key_bytes], max(suffixes)[:key_bytes])
-    edges = {(leads[row], suffix): row for row, suffix in enumerate(suffixes) if suffix.startswith(edge_keys)}
+    edges = {(leads[row], suffixes[row]): row for row in at_an_edge}
     stretches = [
         {
             "doc_id": doc_ids[row],
             "start": positions[row] - len(lead),
             "end": positions[row] + len(suffix),
-            "bucket": TaskContext.get().partitionId(),
+            "bucket": number,
             "key": suffix[:key_bytes],
             "text": lead + suffix,
         }
