@@ -52,6 +52,7 @@ def folder(tmp_path_factory):
 def awkward(spark):
     rows = [(doc_id, text, "en", "web") for doc_id, text in enumerate(odd_texts())]
     rows += [(None, "no id here", "en", "web"), (-(2**63), "ab" * 8, None, None), *[(2**63 - 1, ITEM, None, None)] * 2]
+    rows += [(20, ITEM * 4, "en", "web"), (20, prose(90, seed=3) + ITEM * 3, "en", "mail")]
     return materialize(frame(spark, rows).withColumns({name: F.lit("mine") for name in CLASHING}))
 
 
