@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillroll.llm.texts import NOT_WHITE_SPACE, Ragged, Texts, distinct, exact_shingles, mix, odd_numbers
+from tillroll.llm.texts import NOT_WHITE_SPACE, Ragged, Texts, distinct, exact_shingles, matches, mix, odd_numbers
 
 
 class Member(NamedTuple):
@@ -34,7 +34,7 @@ class MinHash:
     """
 
     def __init__(self, threshold: float, shingle_words: int, hashes: int = 256, miss_rate: float = 1e-6):
-        self.threshold = Fraction(str(threshold))
+        self.threshold = Fraction(threshold).limit_denominator(10**6)
         self.shingle_words = shingle_words
         self.factors, self.offsets = odd_numbers(hashes, seed=1), odd_numbers(hashes, seed=2)
 
@@ -58,13 +58,12 @@ class MinHash:
             "buckets": list(self.buckets(self.signatures(shingles))),
         }
 
-    def shingles_by_label(self, texts: Texts) -> dict:
-        """A row for each distinct shingle of the texts with one ``label``."""
-        held: dict[int, list[np.ndarray]] = {}
-        for label, own in zip(texts.columns["label"].to_pylist(), self.shingles(texts)):
-            held.setdefault(label, []).append(own)
-        sets = [distinct(np.concatenate(own)) for own in held.values()]
-        return {"label": np.repeat(list(held), list(map(len, sets))), "shingle": np.concatenate(sets).view(np.int64)}
+    def shingle_rows(self, texts: Texts) -> dict:
+        """Each row once for every distinct shingle of its text."""
+        sets = list(map(distinct, self.shingles(texts)))
+        rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        repeated = {name: column.take(rows) for name, column in texts.columns.items()}
+        return {**repeated, "shingle": np.concatenate(sets).view(np.int64)}
 
     def shingles(self, texts: Texts) -> Ragged:
         return texts.words(NOT_WHITE_SPACE).shingles(self.shingle_words)
@@ -93,7 +92,7 @@ class MinHash:
                 yield {"doc_id": links[:, 0], "component_id": links[:, 1]}
 
     def is_similar(self, shared, size, other_size):
-        """The threshold in whole numbers, for plain numbers, arrays or columns."""
+        """The threshold, in whole numbers."""
         return shared * self.threshold.denominator >= (size + other_size - shared) * self.threshold.numerator
 
     def _members(self, blocks: Iterator[Texts]) -> Iterator[Member]:
@@ -125,30 +124,28 @@ class Cell:
         self.labels = np.array([resident.label for resident in residents])
         self.signatures = np.array([resident.signature for resident in residents])
         self.buckets = np.array([resident.buckets for resident in residents])
+        self.sizes = np.array([len(resident.shingles) for resident in residents])
+        self.shingles, rows = np.unique(np.concatenate([own.shingles for own in residents]), return_inverse=True)
+        self.is_held_by = np.zeros((len(self.shingles), len(residents)), bool)
+        self.is_held_by[rows, np.repeat(np.arange(len(residents)), self.sizes)] = True
 
     def join(self, member: Member, label: int, among: int) -> Iterator[tuple[int, int]]:
         """Connect a document to the first ``among`` residents: one pair of labels per component that it reaches."""
-        in_a_bucket = (self.buckets[:among] == member.buckets).any(axis=1)
-        candidates = np.flatnonzero(in_a_bucket & (self.labels[:among] != label))
-        agreement = (self.signatures[candidates] == member.signature).sum(axis=1)
-        ranked = candidates[np.argsort(-agreement)][: np.count_nonzero(agreement >= self.scheme.min_agreement)]
-        # Among near copies the likeliest candidate is a link, and that settles all the others.
-        for batch in (ranked[:1], ranked[1:]):
-            for other in self._overlapping(member, batch[self.labels[batch] != label]):
-                if self.labels[other] != label and self._confirmed(member, self.residents[other]):
-                    label, merged = sorted((label, self.labels[other]))
-                    self.labels[self.labels == merged] = label
-                    yield merged, label
-
-    def _overlapping(self, member: Member, others: np.ndarray) -> np.ndarray:
-        """Those of the residents whose full sets of shingle hashes meet the threshold."""
+        for other in self._similar(member, np.flatnonzero(self.labels[:among] != label)):
+            if self.labels[other] != label and self._confirmed(member, self.residents[other]):
+                label, merged = sorted((label, self.labels[other]))
+                self.labels[self.labels == merged] = label
+                yield merged, label
+
+    def _similar(self, member: Member, others: np.ndarray) -> np.ndarray:
+        """Those residents that share a bucket, then enough of the signature, then enough of all shingle hashes."""
+        others = others[(self.buckets[others] == member.buckets).any(axis=1)]
+        others = others[(self.signatures[others] == member.signature).sum(axis=1) >= self.scheme.min_agreement]
         if not len(others):
             return others
-        sets = [self.residents[other].shingles for other in others]
-        theirs, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
-        found = member.shingles.take(np.searchsorted(member.shingles, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return others[self.scheme.is_similar(shared, len(member.shingles), sizes)]
+        _, rows = matches(self.shingles, member.shingles)
+        shared = self.is_held_by[rows].sum(axis=0)[others]
+        return others[self.scheme.is_similar(shared, len(member.shingles), self.sizes[others])]
 
     def _confirmed(self, *pair: Member) -> bool:
         ours, theirs = (exact_shingles(member.text, NOT_WHITE_SPACE, self.scheme.shingle_words) for member in pair)

@@ -5,14 +5,17 @@ Documents that share a bucket in some band are candidates, but the pairs of a bu
 1. Exact copies are set aside, and one of them stands for all.
 2. Every candidate becomes a resident of one cell of bounded size, together with its likely partners. A task
    compares a cell's residents and reports only a spanning forest.
-3. The hubs of a resident's largest buckets, the first and the shortest document of each, visit its cell. That
-   connects a group of near copies of any size at linear cost.
-4. Whoever is then still outside the largest component of a bucket visits the bucket's other cells too, unless an
-   exact count proves that it shares too few shingles with the other components. So every candidate pair has been
-   compared, ruled out or connected through others, and a crowd of pages with one template costs linear time.
+3. A few hubs visit each cell: the first and the shortest document of its residents' largest buckets, and the most
+   typical one of their group. That connects a group of near copies of any size at linear cost.
+4. A stray, which is then still outside the largest component of a bucket, visits the bucket's other cells too.
+   Where buckets are crowded, a prefix filter narrows those to the cells that can hold a link.
+
+So every candidate pair has been compared, ruled out or connected through others.
 """
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import SettingError
@@ -53,19 +56,7 @@ def near_duplicates(
             .agg(*named(doc_id="min(doc_id)", copies="count(*)"))
         )
         residents = scratch.keep(_residents(originals, cell_bytes, scratch))
-        candidates, _ = sieve(texts, residents)
-
-        components = connected_components(_links(candidates, _with_hubs(residents), scheme), scratch)
-        label = F.coalesce("component_id", "doc_id")
-        labelled = residents.join(components, "doc_id", "left").withColumn("label", label)
-        unsettled = scratch.keep(_unsettled_buckets(labelled))
-        if not unsettled.isEmpty():
-            members = scratch.keep(lookup(_postings(labelled), unsettled, "bucket", spread_by=["doc_id"]))
-            visitors = scratch.keep(_visits(_strays(members, texts, scheme, scratch), members))
-            if not visitors.isEmpty():
-                links = _links(candidates, _with_hosts(visitors, labelled), scheme)
-                components = connected_components(components.union(links), scratch)
-
+        components = _components(sieve(texts, residents)[0], residents, scheme, scratch)
         classes = (
             originals.join(components, "doc_id", "left")
             .where("copies > 1 OR component_id IS NOT NULL")
@@ -86,6 +77,21 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return without(docs, near_duplicates(docs, **options).where("NOT kept"))
 
 
+def _components(texts: DataFrame, residents: DataFrame, scheme: MinHash, scratch: Scratch) -> DataFrame:
+    components = connected_components(_links(texts, _with_hubs(residents), scheme), scratch)
+    labelled = residents.join(components, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id"))
+    unsettled = scratch.keep(_unsettled_buckets(labelled))
+    if unsettled.isEmpty():
+        return components
+
+    members = scratch.keep(lookup(_postings(labelled), unsettled, "bucket", spread_by=["doc_id"]))
+    strays = members.where("label != largest")
+    if not unsettled.where("is_crowded").isEmpty():
+        strays, members = _by_prefix(members, texts, scheme, scratch)
+    visitors = scratch.keep(_visits(strays, members))
+    return connected_components(components.union(_links(texts, _with_hosts(visitors, labelled), scheme)), scratch)
+
+
 def _postings(docs: DataFrame) -> DataFrame:
     return docs.withColumn("bucket", F.explode("buckets")).drop("buckets", "hubs")
 
@@ -105,20 +111,28 @@ def _residents(originals: DataFrame, cell_bytes: int, scratch: Scratch) -> DataF
         .agg(
             *named(
                 home="min(first)",
+                neighbours="sum(members)",
                 weight=f"max(n_bytes) + {BYTES_PER_RESIDENT}",
                 buckets="collect_list(bucket)",
                 hubs=f"flatten(slice({by_size}, 1, {BUCKETS_WITH_HUBS}).hubs)",
             )
         )
     )
-    crowded = candidates.groupBy("home").agg(*named(cells=f"ceil(sum(weight) / {cell_bytes})")).where("cells > 1")
-    cell = "xxhash64(home, pmod(xxhash64(doc_id), coalesce(cells, 1))) AS cell"
-    housed = lookup(candidates, crowded, "home", "left", ["doc_id"])
-    return housed.selectExpr("doc_id", "n_shingles", cell, "buckets", "hubs")
+    groups = named(cells=f"ceil(sum(weight) / {cell_bytes})", most_typical="max_by(doc_id, neighbours)")
+    large_groups = candidates.groupBy("home").agg(*groups).where("cells > 1")
+    return lookup(candidates, large_groups, "home", "left", ["doc_id"]).select(
+        "doc_id",
+        "n_shingles",
+        "buckets",
+        *named(
+            cell="xxhash64(home, pmod(xxhash64(doc_id), coalesce(cells, 1)))",
+            hubs="array_append(hubs, coalesce(most_typical, home))",
+        ),
+    )
 
 
 def _with_hubs(residents: DataFrame) -> DataFrame:
-    """Who meets where in the first round: all residents, and the hubs of their buckets as visitors."""
+    """Who meets where in the first pass: all residents, and the hubs of their buckets as visitors."""
     return (
         residents.selectExpr("cell", "posexplode(array_prepend(hubs, doc_id)) AS (place, doc_id)")
         .groupBy("doc_id", "cell")
@@ -146,29 +160,34 @@ def _unsettled_buckets(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _strays(members: DataFrame, texts: DataFrame, scheme: MinHash, scratch: Scratch) -> DataFrame:
-    """The members outside their bucket's largest component, less those in a crowd that can have no link there.
+def _by_prefix(members: DataFrame, texts: DataFrame, scheme: MinHash, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The strays and the members, with the strays' rarest shingles in the place of buckets.
 
-    A link can use only shingles that the document's component shares with another one. If all of those would not
-    be enough even with the shortest partner possible, there is none.
+    A link needs a least number of shared shingles. So of all that a stray shares with other components, one less
+    than that number can be ignored without losing a link, and the commonest are. Often none is left.
     """
-    strays, crowd = members.where("label != largest"), members.where("is_crowded").select("doc_id", "label")
-    if crowd.isEmpty():
-        return strays
-    rows = fetch(texts, crowd.distinct()).select("label", "text")
-    held = map_texts(rows, scheme.shingles_by_label, "label long, shingle long", normalise=lower_ascii)
-    held = scratch.keep(held.distinct())
-    private = held.groupBy("shingle").agg(*named(label="min(label)", holders="count(*)")).where("holders = 1")
-    tally = held.selectExpr("label", "1 AS sign").union(private.selectExpr("label", "-1"))
-    shared = scratch.keep(tally.groupBy("label").agg(*named(shared="sum(sign)")))
-
-    overlap = F.least("shared", "n_shingles")
-    is_possible = scheme.is_similar(overlap, F.col("n_shingles"), F.greatest("fewest_shingles", overlap))
-    return lookup(strays, shared, "label", "left", ["doc_id"]).where(~F.col("is_crowded") | is_possible)
+    needed = F.min(F.when(F.col("label") != F.col("largest"), _least_overlap(scheme.threshold))).alias("needed")
+    involved = fetch(texts, members.groupBy("doc_id", "cell", "label").agg(needed))
+    schema = "doc_id long, cell long, label long, needed long, shingle long"
+    held = scratch.keep(map_texts(involved, scheme.shingle_rows, schema, normalise=lower_ascii), "zstd")
+    holders = held.select("shingle", "label").distinct().groupBy("shingle").count().where("count > 1")
+    shared = lookup(held.where("needed IS NOT NULL"), scratch.keep(holders), "shingle", spread_by=["doc_id"])
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+    prefixes = scratch.keep(shared.withColumn("place", place).where("place >= needed"))
+    holding = lookup(held, prefixes.select("shingle").distinct(), "shingle", "left_semi", ["doc_id"])
+    return prefixes.withColumnRenamed("shingle", "bucket"), holding.withColumnRenamed("shingle", "bucket")
+
+
+def _least_overlap(threshold: Fraction) -> Column:
+    """The shingles that a member must share even with the shortest partner that its bucket could have."""
+    part, whole = threshold.as_integer_ratio()
+    of_own = f"({part} * n_shingles + {whole - 1}) div {whole}"
+    of_both = f"({part} * (n_shingles + fewest_shingles) + {part + whole - 1}) div {part + whole}"
+    return F.expr(f"greatest({of_own}, {of_both})")
 
 
 def _visits(strays: DataFrame, members: DataFrame) -> DataFrame:
-    """Each stray with the other cells in which its buckets have a member of another component."""
+    """Each stray with the other cells in which a member of another component is in one of its buckets."""
     hosts = members.groupBy("bucket", F.col("cell").alias("host")).agg(*named(low="min(label)", high="max(label)"))
     return (
         lookup(strays, hosts, "bucket", spread_by=["doc_id"])
@@ -179,7 +198,7 @@ def _visits(strays: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _with_hosts(visitors: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Who meets where in the second round."""
+    """Who meets where in the second pass."""
     hosts = labelled.join(visitors.select("cell").distinct(), "cell", "left_semi")
     return visitors.unionByName(hosts.selectExpr("doc_id", "cell", "false AS is_visitor", "label"))
 
