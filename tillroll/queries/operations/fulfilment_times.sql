@@ -1,14 +1,14 @@
 -- The hours of each stage that a valid line has entered.
 -- uses: valid_order_lines
 WITH stages AS (
-    SELECT created_at, country, 'ship' AS stage, created_at AS began, shipped_at AS ended FROM valid_order_lines
+    SELECT *, 'ship' AS stage, order_created_at AS began, shipped_at AS ended FROM valid_order_lines
     UNION ALL
-    SELECT created_at, country, 'deliver', shipped_at, delivered_at FROM valid_order_lines
+    SELECT *, 'deliver', shipped_at, delivered_at FROM valid_order_lines
     UNION ALL
-    SELECT created_at, country, 'return', delivered_at, returned_at FROM valid_order_lines
+    SELECT *, 'return', delivered_at, returned_at FROM valid_order_lines
 )
 SELECT
-    date_trunc('month', created_at)::DATE AS month,
+    date_trunc('month', order_created_at)::DATE AS month,
     country,
     stage,
     count(taken) AS timed_lines,
