@@ -5,6 +5,9 @@ the columns that it was given; the last adds three. Rows without a ``doc_id`` ar
 stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import drop_contaminated
@@ -13,11 +16,28 @@ from tillroll.llm.exact_dedup import drop_exact_duplicates
 from tillroll.llm.language_id import drop_unidentified, learn_languages
 from tillroll.llm.mixing import mixed_documents, plan_mix, repeating_weights, word_sizes
 from tillroll.llm.near_dedup import drop_near_duplicates
+from tillroll.session import default_settings
 from tillroll.storage.scratch import Scratch, materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
+# Arrow batches live outside the executors' heap, once in the JVM and once in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """A stage has done all its Python work when it returns, so the setting does not outlast the call."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with default_settings(spark, SMALL_BATCHES):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that have no letter or fit none.
 
@@ -26,11 +46,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_unidentified(docs, learn_languages(docs))
 
 
+@in_small_batches
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A-Z, null being empty, keep one row: the largest ``doc_id``."""
     return drop_exact_duplicates(docs)
 
 
+@in_small_batches
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts connected by a similarity of 0.8 in five-word shingles, keep the smallest ``doc_id``.
 
@@ -39,11 +61,13 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
+@in_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that hold half or more of a benchmark item. Empty texts stay; repeated rows share their fate."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A mix of as many words as came in, sources weighing 1, 2, 3 in turn: one row per use of a document.
 
