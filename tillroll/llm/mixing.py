@@ -93,7 +93,9 @@ def plan_mix(
     block_size = block_size or min(MAX_BLOCK_SIZE, max(1, smallest // BLOCKS_PER_SOURCE, budget // MAX_SMALL_BLOCKS))
     seats = _apportion(sources, budget, round(budget / block_size))
     seats = seats.selectExpr(f"(place - 1) div {blocks_per_shard} AS shard", "source", "block")
-    return Mix(sources, seats, seats.join(_tape(sizes, max_epochs, block_size, seed), ["source", "block"]))
+    # Spark cannot see how many rows the tape unfolds into, and might otherwise broadcast it.
+    tape = _tape(sizes, max_epochs, block_size, seed).hint("merge")
+    return Mix(sources, seats, seats.join(tape, ["source", "block"]))
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
