@@ -82,9 +82,10 @@ def train_quality_model(
             yield {"weights": [model.weights.tobytes()], "bias": [model.bias]}
 
         ordered = identified(docs).join(F.broadcast(sample), "doc_id").repartition(1).sortWithinPartitions("lot")
-        for weights, bias in map_partitions(ordered, fit, "weights binary, bias double").collect():
-            return QualityModel(ratios, np.frombuffer(weights), bias)
-    return QualityModel(ratios, np.zeros_like(ratios), 0.0)
+        fitted = map_partitions(ordered, fit, "weights binary, bias double").collect()
+    if not fitted:
+        return QualityModel(ratios, np.zeros_like(ratios), 0.0)
+    return QualityModel(ratios, np.frombuffer(fitted[0].weights), fitted[0].bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
