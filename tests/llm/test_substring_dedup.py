@@ -84,6 +84,7 @@ def test_repeats_at_the_threshold_and_in_odd_texts(spark):
 @pytest.mark.parametrize(("seed", "ranges"), [(1, 1000), (2, 1000), (3, 2)])
 def test_a_passage_that_fills_many_buckets_is_compared_across_their_boundaries(spark, monkeypatch, seed, ranges):
     monkeypatch.setattr("tillroll.llm.substring_dedup.MAX_RANGES", ranges)
+    monkeypatch.setattr("tillroll.llm.substring_dedup.SUFFIXES_PER_SALT", seed)
     chance, short, long = random.Random(seed), prose(9, seed=5)[:30], prose(20, seed=6)[:48]
 
     def noise() -> str:
@@ -93,7 +94,8 @@ def test_a_passage_that_fills_many_buckets_is_compared_across_their_boundaries(s
     assert_as_brute_force(spark, texts, 48, bucket_bytes=2500)
 
 
-def test_a_bucket_for_every_suffix_leaves_all_work_to_the_boundaries(spark):
+def test_a_bucket_for_every_suffix_leaves_all_work_to_the_boundaries(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.substring_dedup.SUFFIXES_PER_SALT", 0.01)
     passage = prose(9, seed=7)[:36]
     assert_as_brute_force(spark, [f"x{passage}y", f"z{passage}", passage[2:], passage[5:]], 32, bucket_bytes=20)
 

@@ -2,8 +2,8 @@
 
 1. Suffixes are sampled by content, about one in 150, such that two equal windows hold the same sampled suffix at
    the same offset. One whose leading bytes, its key, occur nowhere else cannot be part of a repeat and is left out.
-2. Sampled splitters range-partition the suffixes by their leading bytes into buckets of bounded size. Ties are
-   split by position, so even a passage that fills a third of the corpus spreads evenly.
+2. Sampled splitters range-partition the suffixes by their leading bytes into buckets of bounded size. A common
+   key is salted, so even a passage that fills a third of the corpus spreads evenly.
 3. Each bucket is sorted by multikey quicksort, and its common prefixes give the repeated windows.
 4. The keys at the edges of the buckets are compared. Where one crosses a boundary, its distinct stretches are
    sampled again, more densely and with longer keys, and go through the same steps. In the third pass the key is
@@ -31,6 +31,7 @@ from tillroll.storage.scratch import Scratch, materialize
 BUCKET_BYTES = 2**24
 PIECE_BYTES = 2**16
 SPLITTER_BYTES = 16
+SUFFIXES_PER_SALT = 256
 # Spark samples at most a million rows for all splitters together.
 MAX_RANGES = 50_000
 # A bucket reports repeated spans, and with the last three columns filled, the stretches at its edges.
@@ -111,14 +112,19 @@ def _shared_suffixes(pieces: DataFrame, length: int, key_bytes: int, scratch: Sc
 
     schema = "doc_id long, origin long, start int, position int, end int, key long"
     places = scratch.keep(map_texts(pieces, sample, schema, block_bytes=PIECE_BYTES))
-    keys = scratch.keep(places.groupBy("key").count().where("count > 1").select("key"))
-    shared = lookup(places, keys, "key", "left_semi", ["doc_id", "origin", "start"])
-    wanted = shared.groupBy("doc_id", "origin").agg(F.collect_set(F.struct("start", "position", "end")).alias("places"))
+    keys = scratch.keep(places.groupBy("key").count().where("count > 1"))
+    salt = F.expr(f"pmod(xxhash64(doc_id, origin, start), ceil(count / {SUFFIXES_PER_SALT}))").alias("salt")
+    wanted = (
+        lookup(places, keys, "key", spread_by=["doc_id", "origin", "start"])
+        .groupBy("doc_id", "origin")
+        .agg(F.collect_set(F.struct("start", "position", "end", salt)).alias("places"))
+    )
     return (
         fetch(pieces, scratch.keep(wanted), "origin")
         .select("doc_id", "origin", "text", F.inline("places"))
         .selectExpr(
             "doc_id",
+            "salt",
             "origin + position AS position",
             "substring(text, start + 1, position - start) AS lead",
             "substring(text, position + 1, end - position) AS suffix",
@@ -138,7 +144,7 @@ def _sorted_in_buckets(suffixes: DataFrame, length: int, key_bytes: int, bucket_
     return (
         suffixes.withColumn("key", F.xxhash64(F.substring("suffix", 1, key_bytes)))
         .withColumn("opening", F.substring("suffix", 1, min(key_bytes, SPLITTER_BYTES)))
-        .repartitionByRange(ranges, "opening", "key", "doc_id", "position")
+        .repartitionByRange(ranges, "opening", "key", "salt")
         .sortWithinPartitions("key")
         .mapInArrow(search, from_arrow_schema(FINDINGS))
     )
