@@ -144,6 +144,21 @@ def test_users_who_sign_up_while_a_stream_runs_are_counted(spark, tmp_path, ware
     assert_as_defined(spark.table(warehouse.catalog_name(f"stream_{name}")), definition, source_dir)
 
 
+def test_a_running_staging_stream_knows_a_new_user(spark, tmp_path, warehouse):
+    source_dir = write_shop(tmp_path, products=[{"id": 1}], order_items=[line(1, 1, 5, 1, "2024-01-01")])
+    job = STREAMS["stg_order_items"](Shop(spark, source_dir), warehouse)
+    query = job.start(every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(source_dir, "users", [{"id": 5, "city": "Lima"}])
+        add_file(source_dir, "order_items", [line(2, 2, 5, 1, "2024-01-02")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result().select("order_item_id", "city"), [(2, "Lima")])
+    assert_same_rows(job.quarantine.read().select("id", "unknown_user"), [(1, True)])
+
+
 def test_the_copy_of_the_users_follows_new_and_rewritten_files(spark, tmp_path, warehouse):
     source_dir, accounts = write_shop(tmp_path / "a shop", users=[{"id": 1}]), Accounts(warehouse.stream("test"))
 
