@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillroll.llm.texts import NOT_WHITE_SPACE, Ragged, Texts, distinct, exact_shingles, matches, mix, odd_numbers
+from tillroll.llm.texts import NOT_WHITE_SPACE, Ragged, Texts, distinct, matches, mix, odd_numbers, shingle_sets
 
 
 class Member(NamedTuple):
@@ -148,5 +148,5 @@ class Cell:
         return others[self.scheme.is_similar(shared, len(member.shingles), self.sizes[others])]
 
     def _confirmed(self, *pair: Member) -> bool:
-        ours, theirs = (exact_shingles(member.text, NOT_WHITE_SPACE, self.scheme.shingle_words) for member in pair)
-        return self.scheme.is_similar(len(ours & theirs), len(ours), len(theirs))
+        ours, theirs = shingle_sets([member.text for member in pair], NOT_WHITE_SPACE, self.scheme.shingle_words)
+        return self.scheme.is_similar(len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours), len(theirs))

@@ -61,6 +61,11 @@ def lanes(raw: bytes) -> np.ndarray:
     return np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
 
 
+def slices(raw: bytes, cuts: np.ndarray) -> pa.Array:
+    """The bytes between each cut and the next as an Arrow array. Nothing is copied."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)
@@ -95,18 +100,45 @@ class Ragged:
 
     def shingles(self, width: int) -> Ragged:
         """Hashes of all runs of ``width`` hashes. A shorter list that is not empty is one shingle."""
-        remaining = np.repeat(self.bounds[1:], self.sizes) - np.arange(len(self.values))
-        sums = self.values.copy()
+        remaining, sums = self._remaining(), self.values.copy()
         for offset, factor in enumerate(odd_numbers(width - 1, seed=0), start=1):
             sums[:-offset] += self.values[offset:] * (remaining[:-offset] > offset) * factor
+        return self._of_shingles(mix(sums), remaining, width)
+
+    def numbered_shingles(self, width: int) -> Ragged:
+        """``shingles`` of positive numbers without hashing: two runs get the same number only if they are equal.
+
+        A run's values are the digits of its number, which is replaced by its rank before it could overflow.
+        """
+        remaining, numbers, base = self._remaining(), self.values.astype(np.int64), int(self.values.max(initial=0)) + 1
+        for offset in range(1, width):
+            if (int(numbers.max(initial=0)) + 1) * base >= 2**63:
+                numbers = np.searchsorted(distinct(numbers), numbers)
+            numbers *= base
+            numbers[:-offset] += self.values[offset:] * (remaining[:-offset] > offset)
+        return self._of_shingles(numbers, remaining, width)
+
+    def _remaining(self) -> np.ndarray:
+        """For every value, the length of its list from there on."""
+        return np.repeat(self.bounds[1:], self.sizes) - np.arange(len(self.values))
+
+    def _of_shingles(self, runs: np.ndarray, remaining: np.ndarray, width: int) -> Ragged:
         complete = remaining >= width
         complete[self.bounds[:-1][self.sizes > 0]] = True
         counts = np.maximum(self.sizes - width + 1, self.sizes > 0)
-        return Ragged(mix(sums[complete]), np.append(0, np.cumsum(counts)))
+        return Ragged(runs[complete], np.append(0, np.cumsum(counts)))
+
+
+def shingle_sets(items: list[bytes], alphabet: bytes, width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, sorted, to confirm what hashes have suggested.
+
+    The numbers stand for the words themselves, and can be compared only among the texts of one call.
+    """
+    return list(map(distinct, Texts(items).numbered_words(alphabet).numbered_shingles(width)))
 
 
 def exact_shingles(text: bytes, alphabet: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The shingles of one text as the words themselves, to confirm what hashes have suggested."""
+    """The shingles of a short passage as tuples of words. ``shingle_sets`` needs far less memory for a whole text."""
     words = text.translate(alphabet).split()
     return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
 
@@ -139,6 +171,12 @@ class Texts:
         """A 64-bit hash of every word."""
         return self.hashed(*self.word_spans(alphabet))
 
+    def numbered_words(self, alphabet: bytes) -> Ragged:
+        """Every word's number, from 1, in a dictionary of these texts."""
+        starts, ends = self.word_spans(alphabet)
+        letters, offsets = self.raw.translate(alphabet).translate(None, b" "), np.append(0, np.cumsum(ends - starts))
+        return self.per_text(slices(letters, offsets).dictionary_encode().indices.to_numpy() + 1, starts)
+
     def hashed(self, starts: np.ndarray, ends: np.ndarray) -> Ragged:
         """A 64-bit hash of every span; short spans are hashed together, eight bytes at a time."""
         eights, lengths = lanes(self.raw), ends - starts
