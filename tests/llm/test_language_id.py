@@ -37,7 +37,7 @@ def test_the_filter_drops_unknown_scripts_unless_nothing_was_learned(spark, filt
 
 
 def test_false_positives_of_a_crowded_filter_are_taken_off():
-    crowded = LanguageFilters({"noise": np.random.default_rng(0).integers(2**50, 2**60, 60_000, np.uint64)}, 1)
+    crowded = LanguageFilters(["noise"], (np.random.default_rng(0).random((1, 2**16)) < 0.84).astype(np.uint8))
     text = bytes(np.random.default_rng(1).integers(ord("a"), ord("z"), 50_000, np.uint8))
     assert crowded.false_positive_rates[0] > 0.5
     assert crowded.shares(Texts([text]))[0, 0] < 0.03
@@ -50,6 +50,17 @@ def test_more_languages_than_bits_in_a_byte(spark):
     assert [result[number].lang_pred for number, _, _ in rows] == [letter for _, _, letter in rows]
 
 
+def test_many_languages_share_a_fixed_space_and_are_all_still_told_apart(spark):
+    def spoken(number: int, count: int, seed: int) -> str:
+        return prose(count, seed).translate({ord("a") + at: chr(0x4E00 + 26 * number + at) for at in range(26)})
+
+    docs = frame(spark, [(number, spoken(number, 300, number), f"l{number}") for number in range(40)])
+    roomy, tight = learn_languages(docs), learn_languages(docs, filter_bytes=5000)
+    assert tight.masks.nbytes <= 5000 < roomy.masks.nbytes and tight.languages == roomy.languages
+    result = by_id(identify_languages(numbered(spark, [spoken(number, 40, 99) for number in range(40)]), tight))
+    assert [result[number].lang_pred for number in range(40)] == [f"l{number}" for number in range(40)]
+
+
 def test_the_query_learns_nothing_from_held_out_documents(spark, tmp_path):
     held_out = {doc_id for doc_id in range(40) if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     languages = ["ru" if doc_id in held_out else "en" for doc_id in range(40)]

@@ -7,11 +7,13 @@ language with the most set bits, after taking off those that false positives exp
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ UNDETERMINED = "und"
 ORDERS = (3, 5)
 PROBES = 2
 SLOTS_PER_NGRAM = 16
+FILTER_BYTES = 2**26
 BUFFERED_COUNTS = 2**20
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -43,21 +46,16 @@ BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bi
 class LanguageFilters:
     """The filters of all languages: bit ``b`` of ``masks[row, slot]`` belongs to language ``8 * row + b``."""
 
-    def __init__(self, profiles: Mapping[str, np.ndarray], slots_per_ngram: float = SLOTS_PER_NGRAM):
-        self.languages = list(profiles)
-        self.slot_bits = max(8, int(slots_per_ngram * max(map(len, profiles.values()), default=0)).bit_length())
-        self.masks = np.zeros((-(-len(profiles) // 8), 2**self.slot_bits), np.uint8)
-        self.false_positive_rates = np.zeros(len(profiles))
-        for number, ngrams in enumerate(profiles.values()):
-            row, bit = self.masks[number // 8], np.uint8(1 << number % 8)
-            row[np.concatenate(self._slots(ngrams))] |= bit
-            self.false_positive_rates[number] = (np.count_nonzero(row & bit) / len(row)) ** PROBES
+    def __init__(self, languages: list[str], masks: np.ndarray):
+        self.languages, self.masks = languages, masks
+        filled = [np.count_nonzero(masks[number // 8] & 1 << number % 8) for number in range(len(languages))]
+        self.false_positive_rates = (np.array(filled) / masks.shape[1]) ** PROBES
 
     def shares(self, texts: Texts) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that the language really has."""
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
         for ngrams in _ngrams(texts):
-            slots, cells = self._slots(ngrams.values), ngrams.owners() * 256
+            slots, cells = _slots(ngrams.values, self.masks.shape[1]), ngrams.owners() * 256
             totals += ngrams.sizes
             for number, row in enumerate(self.masks):
                 found = np.bitwise_and.reduce([row[probe] for probe in slots])
@@ -66,35 +64,31 @@ class LanguageFilters:
         seen = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)[:, None]
         return np.clip((seen - self.false_positive_rates) / np.maximum(1 - self.false_positive_rates, 1e-9), 0, 1)
 
-    def _slots(self, ngrams: np.ndarray) -> list[np.ndarray]:
-        return [(ngrams * factor >> 64 - self.slot_bits).view(np.int64) for factor in odd_numbers(PROBES, seed=3)]
 
-
-def learn_languages(docs: DataFrame, min_share: float = 2e-6, max_ratio: float = 4.0) -> LanguageFilters:
+def learn_languages(
+    docs: DataFrame, min_share: float = 2e-6, max_ratio: float = 4.0, filter_bytes: int = FILTER_BYTES
+) -> LanguageFilters:
     """Build the filters from every row that has a ``lang``; a repeated row counts again.
 
     A language contains an n-gram that makes up at least ``min_share`` of its n-grams and is not ``max_ratio``
-    times as common in another language. That keeps out quoted and mislabelled text, and bounds a language's
-    profile by ``1 / min_share`` n-grams at any corpus size. Languages are listed by their amount of text.
+    times as common in another language, which keeps out quoted and mislabelled text. Languages are listed by
+    their amount of text. All filters together take at most ``filter_bytes``: beyond that they grow more crowded,
+    which the scores allow for, and no language or n-gram is left out.
     """
     labelled = identified(docs, "lang").where(F.col("lang").isNotNull()).select("lang", "text")
     partial = map_partitions(labelled, _count_ngrams, "lang string, ngram long, seen long", normalise=fold_case)
     with Scratch(docs.sparkSession) as scratch:
         counts = scratch.keep(partial.groupBy("lang", "ngram").agg(F.sum("seen").alias("seen")))
         totals = scratch.keep(counts.groupBy("lang").agg(F.sum("seen").alias("total")))
-        profiles = (
+        profiles = scratch.keep(
             lookup_small(counts, totals, "lang")
             .withColumn("share", F.col("seen") / F.col("total"))
             .where(F.col("share") >= min_share)
             .withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
             .where(F.col("share") * max_ratio >= F.col("highest"))
-            .groupBy("lang", "total")
-            .agg(F.collect_list("ngram").alias("ngrams"))
-            .toArrow()
-            .sort_by([("total", "descending"), ("lang", "ascending")])
+            .select("lang", "total", "ngram")
         )
-    ngrams = (cell.values.to_numpy().view(np.uint64) for cell in profiles["ngrams"])
-    return LanguageFilters(dict(zip(profiles["lang"].to_pylist(), ngrams)))
+        return _filters_of(profiles, filter_bytes)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -127,6 +121,31 @@ def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: floa
     return without(docs, materialize(identify_languages(docs, filters).where(~F.col("has_letter") | is_foreign)))
 
 
+def _filters_of(profiles: DataFrame, filter_bytes: int) -> LanguageFilters:
+    """The executors set the bits of all n-grams, and only the finished masks are collected, eight slots to a word."""
+    sizes = sorted(profiles.groupBy("lang", "total").count().collect(), key=lambda row: (-row.total, row.lang))
+    languages, rows = [row.lang for row in sizes], math.ceil(len(sizes) / 8)
+    roomy = SLOTS_PER_NGRAM * max((row["count"] for row in sizes), default=0)
+    slots = 2 ** max(3, min(max(8, roomy.bit_length()), (filter_bytes // max(rows, 1)).bit_length() - 1))
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, bit = np.divmod(pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64), 8)
+            for slot in _slots(batch["ngram"].to_numpy().view(np.uint64), slots):
+                word, byte = np.divmod(row * slots + slot, 8)
+                yield pa.record_batch({"word": word, "bits": 1 << (8 * byte + bit)})
+
+    words = profiles.mapInArrow(set_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    filled, masks = words.toArrow(), np.zeros(rows * slots // 8, "<i8")
+    masks[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return LanguageFilters(languages, masks.view(np.uint8).reshape(rows, slots))
+
+
+def _slots(ngrams: np.ndarray, slots: int) -> list[np.ndarray]:
+    """Where each probe looks for the n-grams, among a number of slots that is a power of two."""
+    return [(ngrams * factor >> 65 - slots.bit_length()).view(np.int64) for factor in odd_numbers(PROBES, seed=3)]
+
+
 def _ngrams(texts: Texts) -> Iterator[Ragged]:
     """The n-grams within a word and the spaces around it, packed into numbers, a bounded portion at a time."""
     letters = texts.raw.translate(LETTERS)
