@@ -1,12 +1,17 @@
+import json
 import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, numbered, odd_texts, stored
 from tillroll.errors import SettingError
 from tillroll.llm import queries
 from tillroll.llm.token_counts import count_tokens, tokenizer_file, whole_tokens
+from tillroll.llm.vocabularies import SplitVocabulary, load_vocabulary
+
+JSON_MODELS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +38,35 @@ def test_every_vocabulary_string_is_counted_as_the_library_counts_it(spark, toke
 
 
 def test_only_strings_that_encode_as_one_token_take_the_shortcut(tokenizer):
-    whole = set(whole_tokens(tokenizer))
+    whole = set(whole_tokens(load_vocabulary(tokenizer_file(queries.TOKENIZER))))
     assert b" the" in whole and b"ing" not in whole and b" <s>" not in whole
     assert all(len(tokenizer.encode(f"x{word.decode()}")) == 2 for word in whole)
 
 
+@pytest.mark.parametrize("name", JSON_MODELS)
+def test_counts_equal_the_tokenizers_library_with_its_special_strings(spark, name):
+    chance, library = random.Random(2), Tokenizer.from_file(str(tokenizer_file(name)))
+    spaces = "   \n\r\t\x1c\x85\N{NO-BREAK SPACE}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+    parts = [" the", "ING", "'s", "123", "<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", *spaces, *"éΣ😀—あ;\x00"]
+    texts = odd_texts() + ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(5000)]
+    counted = by_id(count_tokens(numbered(spark, texts), tokenizer_file(name)))
+    for doc_id, text in enumerate(texts):
+        assert counted[doc_id].n_tokens == len(library.encode(text or "", add_special_tokens=False)), repr(text)
+
+
+@pytest.mark.parametrize("name", JSON_MODELS)
+def test_most_words_of_a_json_vocabulary_take_the_shortcut(name):
+    whole = whole_tokens(load_vocabulary(tokenizer_file(name)))
+    assert b" the" in whole and len(whole) > 25_000
+
+
+@pytest.mark.parametrize("change", [{"pre_tokenizer": None}, {"normalizer": {"type": "Prepend", "prepend": "_"}}])
+def test_a_model_whose_counts_do_not_add_up_over_words_is_refused(change):
+    definition = json.loads(tokenizer_file(JSON_MODELS[0]).read_bytes()) | change
+    with pytest.raises(SettingError, match="split texts at spaces"):
+        SplitVocabulary(json.dumps(definition).encode())
+
+
 def test_the_query_marks_documents_beyond_the_context(spark, small_dir, tokenizer):
     result = by_id(queries.token_counts(spark, small_dir))
     expected = {row["doc_id"]: len(tokenizer.encode(row["text"])) for row in stored(small_dir)}

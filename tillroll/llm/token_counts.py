@@ -1,4 +1,4 @@
-"""Exact token counts for a SentencePiece BPE model, with the merge loop run as rarely as possible.
+"""Exact token counts for a BPE vocabulary, with the merge loop run as rarely as possible.
 
 Texts are cut into pre-tokens at places that no merge can cross. Those that are proven to be one token count 1 by
 a look-up. Only the others are merged, each distinct one once per block.
@@ -11,34 +11,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from tillroll.errors import SettingError
 from tillroll.llm.documents import identified
-from tillroll.llm.texts import SPACE, Texts, map_partitions
+from tillroll.llm.texts import Texts, map_texts, slices
+from tillroll.llm.vocabularies import Vocabulary, load_vocabulary
 
-WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 BLOCK_BYTES = 2**22
 MERGE_BATCH = 4096
 
 
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, exactly as the model would encode its text.
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, exactly as the model's library would encode its text.
 
-    No begin or end token is added, and strings such as ``<s>`` are ordinary text. A null or empty text has no
-    tokens. A repeated row is counted again. The model file is read by the submitting process only.
+    The file is a SentencePiece ``.model`` or a ``.json`` of the tokenizers library, and is read by the submitting
+    process only. No begin or end token is added, and nothing is truncated or padded. Special strings such as
+    ``<s>`` are ordinary text to SentencePiece and one token each to tokenizers. A null or empty text has no
+    tokens. A repeated row is counted again.
     """
-    model = Path(model_file).read_bytes()
-    whole = pa.array(whole_tokens(SentencePieceProcessor(model_proto=model)), pa.large_binary())
+    vocabulary = load_vocabulary(Path(model_file))
+    whole = pa.array(whole_tokens(vocabulary), pa.large_binary())
 
-    def count(blocks):
-        tokenizer = SentencePieceProcessor(model_proto=model)
-        for texts in blocks:
-            yield {**texts.columns, "n_tokens": _count_block(texts, tokenizer, whole)}
+    def count(texts: Texts) -> dict:
+        return {**texts.columns, "n_tokens": _count_block(texts, vocabulary, whole)}
 
     rows = identified(docs).selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "text")
     schema = "doc_id long, n_bytes long, n_tokens long"
-    return map_partitions(rows, count, schema, normalise=_marks_as_spaces, block_bytes=BLOCK_BYTES)
+    return map_texts(rows, count, schema, normalise=vocabulary.normalise, block_bytes=BLOCK_BYTES)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -49,42 +48,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
-def whole_tokens(tokenizer: SentencePieceProcessor) -> list[bytes]:
+def whole_tokens(vocabulary: Vocabulary) -> list[bytes]:
     """The pre-tokens that encode as exactly one token, proven by encoding each vocabulary string alone.
 
-    Being in the vocabulary is not enough: the order of the merges may lead elsewhere. Raises ``SettingError``
-    for a model whose counts do not add up over pre-tokens.
+    Being in the vocabulary is not enough: the order of the merges may lead elsewhere.
     """
-    pieces = [tokenizer.id_to_piece(number) for number in range(tokenizer.get_piece_size())]
-    if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces):
-        raise SettingError("The model has tokens that span words, so its texts cannot be counted word by word.")
-    probe = " A  \N{LATIN SMALL LIGATURE FI}\t\n\N{NO-BREAK SPACE}e\N{COMBINING ACUTE ACCENT} "
-    if tokenizer.normalize(probe) != f" {probe}".replace(" ", WORD_MARK):
-        raise SettingError("The model must add one leading space to a text and leave it otherwise unchanged.")
-    spelled = {number: piece.replace(WORD_MARK, " ") for number, piece in enumerate(pieces) if piece[0] == WORD_MARK}
-    # The model adds the leading space itself. A lone space is one symbol and has nothing to merge.
-    return [text.encode() for number, text in spelled.items() if text == " " or tokenizer.encode(text[1:]) == [number]]
-
-
-def _marks_as_spaces(text: bytes) -> bytes:
-    return text.replace(WORD_MARK.encode(), b" ")
-
-
-def _count_block(texts: Texts, tokenizer: SentencePieceProcessor, whole: pa.Array) -> np.ndarray:
-    """A pre-token is a run of spaces and the word after it. The space before each text is the model's own."""
-    is_space = np.frombuffer(texts.raw, np.uint8, texts.ends[-1]) == SPACE
-    begins = is_space & np.append(True, ~is_space[:-1])
-    begins[texts.starts - 1] = True
-    cuts = np.append(np.flatnonzero(begins), texts.ends[-1])
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.raw)]
-    pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    strings = vocabulary.strings()
+    return [string for string, tokens in zip(strings, vocabulary.merge(strings)) if tokens == 1]
+
+
+def _count_block(texts: Texts, vocabulary: Vocabulary, whole: pa.Array) -> np.ndarray:
+    starts = texts.starts - vocabulary.leading_spaces
+    is_cut = vocabulary.is_cut(np.frombuffer(texts.raw, np.uint8))
+    is_cut[starts] = is_cut[texts.ends] = True
+    cuts = np.flatnonzero(is_cut)
+    pre_tokens = slices(texts.raw, cuts).dictionary_encode()
 
     counts = np.ones(len(pre_tokens.dictionary), np.int64)
     rest = np.flatnonzero(~pc.is_in(pre_tokens.dictionary, whole).to_numpy(zero_copy_only=False))
     for first in range(0, len(rest), MERGE_BATCH):
         batch = rest[first : first + MERGE_BATCH]
-        words = [word[1:] for word in pre_tokens.dictionary.take(batch).to_numpy(zero_copy_only=False)]
-        counts[batch] = list(map(len, tokenizer.encode(words, num_threads=1)))
+        counts[batch] = vocabulary.merge(pre_tokens.dictionary.take(batch).to_numpy(zero_copy_only=False))
 
-    totals = np.add.reduceat(counts[pre_tokens.indices.to_numpy()], np.searchsorted(cuts, texts.starts - 1))
+    before_cut = np.append(0, np.cumsum(counts[pre_tokens.indices.to_numpy()]))
+    totals = before_cut[np.searchsorted(cuts, texts.ends)] - before_cut[np.searchsorted(cuts, starts)]
     return np.where(texts.sizes > 0, totals, 0)
