@@ -5,7 +5,8 @@ the columns that it was given; the last adds three. Rows without a ``doc_id`` ar
 stays empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from tillroll.llm.exact_dedup import drop_exact_duplicates
 from tillroll.llm.language_id import drop_unidentified, learn_languages
 from tillroll.llm.mixing import mixed_documents, plan_mix, repeating_weights, word_sizes
 from tillroll.llm.near_dedup import drop_near_duplicates
-from tillroll.session import default_settings
-from tillroll.storage.scratch import Scratch, materialize
+from tillroll.session import build_session, default_settings
+from tillroll.storage.location import Location
+from tillroll.storage.scratch import Scratch, materialize, scratch_scope
+from tillroll.storage.table import Table
 
 SOURCE_WEIGHTS = (1, 2, 3)
 # Arrow batches live outside the executors' heap, once in the JVM and once in Python.
@@ -94,3 +97,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(mix(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, target: str, resume: bool = False) -> dict[str, Table]:
+    """Like ``run``, but keep what each stage returns as a table under ``target``, and return those by stage name.
+
+    With ``resume``, the latest run goes on after the last stage that it finished, so a job that was lost late does
+    not start over. What an earlier run left in the later stages is never taken for its work.
+    """
+    tables = {name: Table(Location(spark, target) / name) for name, _ in STAGES}
+    begun_runs = tables[STAGES[0][0]].versions.next_number()
+    version = begun_runs - 1 if resume and begun_runs else begun_runs
+    docs = read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        if not tables[name].has(version):
+            with scratch_scope(spark):
+                tables[name].replace(stage(spark, docs, sf_dir), version)
+        docs = tables[name].read()
+    return tables
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, and print each stage's number of rows and Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--target", required=True, help="folder for the results of the stages")
+    parser.add_argument("--resume", action="store_true", help="go on with the latest run in the target")
+    args = parser.parse_args(argv)
+
+    spark = spark or build_session("tillroll corpus pipeline")
+    for name, table in run_into(spark, args.source, args.target, args.resume).items():
+        print(name, table.read().count(), table.versions.latest_path(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """The pipeline, and the rules that all its stages and all operators share."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +74,27 @@ def test_the_pipeline_mixes_what_is_left_by_weight(spark, folder):
     assert {row.doc_id for row in mixed.collect()} <= {2, *range(10, 16)}
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    ran, dropped_by = [], {"first": 1, "second": 2, "third": 3}
+
+    def stage(name, spark, docs, sf_dir):
+        ran.append(name)
+        return docs.where(F.col("doc_id") != dropped_by[name])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in dropped_by])
+    corpus_pipeline.run_into(spark, folder, str(tmp_path), resume=True)
+    dropped_by = {"first": 10}
+    with pytest.raises(KeyError, match="second"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    dropped_by = {"second": 11, "third": 12}
+    corpus_pipeline.main(["--source", folder, "--target", str(tmp_path), "--resume"], spark)
+
+    assert ran == ["first", "second", "third", "first", "second", "second", "third"]
+    name, rows, path = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert (name, rows) == ("third", "9")
+    assert sorted(row.doc_id for row in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5, 6, 13, 14, 15]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_awkward_and_empty_tables(spark, folder, awkward, name, stage):
     result = stage(spark, awkward, folder)
