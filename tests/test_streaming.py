@@ -144,19 +144,50 @@ def test_users_who_sign_up_while_a_stream_runs_are_counted(spark, tmp_path, ware
     assert_as_defined(spark.table(warehouse.catalog_name(f"stream_{name}")), definition, source_dir)
 
 
-def test_a_running_staging_stream_knows_a_new_user(spark, tmp_path, warehouse):
-    source_dir = write_shop(tmp_path, products=[{"id": 1}], order_items=[line(1, 1, 5, 1, "2024-01-01")])
+def test_buyers_of_a_product_that_is_listed_while_the_stream_runs_are_active(spark, tmp_path, warehouse):
+    users, first = [{"id": 1}, {"id": 2}], [line(1, 1, 1, 1, "2024-01-01")]
+    source_dir = write_shop(tmp_path, products=[{"id": 1}], users=users, order_items=first)
+    job = STREAMS["monthly_active_users"](Shop(spark, source_dir), warehouse)
+    query = job.start(every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(source_dir, "products", [{"id": 2}])
+        add_file(source_dir, "order_items", [line(2, 2, 1, 2, "2024-01-02"), line(3, 3, 2, 2, "2024-01-03")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), [(date(2024, 1, 1), 2)])
+
+
+def test_a_running_staging_stream_knows_a_new_user_and_releases_their_lines(spark, tmp_path, warehouse):
+    first = [line(1, 1, 5, 1, "2024-01-01"), line(3, 3, 6, 1, "2024-01-01"), line(4, 1, 5, 9, "2024-01-01")]
+    source_dir = write_shop(tmp_path, products=[{"id": 1}], order_items=first)
     job = STREAMS["stg_order_items"](Shop(spark, source_dir), warehouse)
     query = job.start(every="200 milliseconds")
     try:
         query.processAllAvailable()
         add_file(source_dir, "users", [{"id": 5, "city": "Lima"}])
-        add_file(source_dir, "order_items", [line(2, 2, 5, 1, "2024-01-02")])
+        add_file(source_dir, "order_items", [line(2, 2, 5, 1, "2024-01-02"), first[0]])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.result().select("order_item_id", "city"), [(2, "Lima")])
-    assert_same_rows(job.quarantine.read().select("id", "unknown_user"), [(1, True)])
+    assert_same_rows(job.result().select("order_item_id", "city"), [(1, "Lima"), (2, "Lima")])
+    assert_same_rows(job.quarantine.read().select("id", "unknown_user"), [(3, True), (4, False)])
+
+
+def test_a_line_is_not_lost_if_the_stream_stops_just_after_releasing_it(spark, tmp_path, warehouse):
+    source_dir = write_shop(tmp_path, products=[{"id": 1}], order_items=[line(1, 1, 5, 1, "2024-01-01")])
+    job = STREAMS["stg_order_items"](Shop(spark, source_dir), warehouse)
+    job.catch_up()
+    add_file(source_dir, "users", [{"id": 5}])
+    add_file(source_dir, "order_items", [line(2, 2, 6, 1, "2024-01-02")])
+    job.staged.versions.publish = stop
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        job.catch_up()
+
+    resumed = STREAMS["stg_order_items"](Shop(spark, source_dir), warehouse)
+    assert_same_rows(resumed.catch_up().select("order_item_id"), [(1,)])
+    assert_same_rows(resumed.quarantine.read().select("id"), [(2,)])
 
 
 def test_the_copy_of_the_users_follows_new_and_rewritten_files(spark, tmp_path, warehouse):

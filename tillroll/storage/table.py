@@ -40,7 +40,15 @@ class Table:
         self.sorted_by = sorted_by
 
     def exists(self) -> bool:
-        return self.versions.next_number() > 0
+        return self.has(0)
+
+    def has(self, version: int) -> bool:
+        """Whether this version or a later one has been published."""
+        return self.versions.next_number() > version
+
+    def is_one_batch(self) -> bool:
+        """Whether the latest write holds the whole table, as it does after ``replace``."""
+        return len(self.versions.in_force()) == 1
 
     def read(self, before: int | None = None, only: Narrowing | None = None) -> DataFrame:
         """The current rows, or those before a version.

@@ -54,7 +54,7 @@ class Accounts:
         The decision is published before it is used, so a repeated batch sticks to it whoever has signed up since.
         """
         self.waiting.schema = rows.schema
-        if self.decided.versions.next_number() <= version:
+        if not self.decided.has(version):
             with self.updated_from(shop) as has_news:
                 due = rows.selectExpr("*", "false AS has_waited")
                 if has_news:

@@ -12,6 +12,7 @@ from tillroll.functions.columns import month_of, named, same_key
 from tillroll.functions.joins import keyed_like
 from tillroll.operators import funnel
 from tillroll.parallel import together
+from tillroll.sources.sales import LINE_INPUTS
 from tillroll.storage.scratch import Scratch
 from tillroll.storage.table import Table
 from tillroll.streaming.job import StreamJob, add_to_totals, summed_up
@@ -55,27 +56,32 @@ class PurchaseFunnelStream(StreamJob):
 
 
 class MonthlyActiveUsersStream(StreamJob):
-    """Keeps the distinct buyers per month current. Spark's state holds one row per user and month.
+    """Keeps the distinct buyers per month current.
 
-    The catalogue is joined ahead of that state, so this job alone sees new products only after a restart.
+    The months in which each user has bought are kept in a table, of which a batch reads only its own users.
     """
 
     name = "monthly_active_users"
     source = "order_items"
-    output_mode = "update"
+
+    @cached_property
+    def months(self) -> Table:
+        return self.table("months", "user_id bigint, month date", sorted_by="user_id")
 
     @cached_property
     def totals(self) -> Table:
         return self.table("totals", "month date, active_users bigint")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        lines = self.sales.with_items(rows).lines()
-        return lines.groupBy("user_id", *named(month=month_of("created_at"))).agg(*named(first_line=is_new()))
+        return rows.select(*LINE_INPUTS, "created_at")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        firsts = scratch.keep(batch.where("first_line").select("user_id", "month"))
-        newcomers = self.accounts.admit(self.shop, firsts, version)
-        add_to_totals(self.totals, newcomers.groupBy("month").agg(*named(active_users="count(*)")), ["month"], version)
+        active = self.sales.with_items(batch).lines().select("user_id", *named(month=month_of("created_at")))
+        admitted = self.accounts.admit(self.shop, scratch.keep(active.distinct()), version)
+        seen = self.months.read(before=version, only=keyed_like(admitted, "user_id"))
+        self.months.add(admitted.distinct().join(seen, active.columns, "left_anti"), version)
+        newcomers = self.months.last_batch().groupBy("month").agg(*named(active_users="count(*)"))
+        add_to_totals(self.totals, newcomers, ["month"], version)
 
     def result_sql(self) -> str:
         return f"SELECT * FROM {self.totals.as_sql()}"

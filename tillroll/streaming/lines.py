@@ -19,6 +19,7 @@ class StagingStream(StreamJob):
     """Appends each arriving line once: to the staging table, or to quarantine if it lacks a product or user.
 
     The two tables are their own memory of the ids seen, so there is no second copy of them in stream state.
+    Whenever ``users`` has changed, the quarantined lines are judged again, and those now complete are staged.
     """
 
     name = "stg_order_items"
@@ -34,19 +35,26 @@ class StagingStream(StreamJob):
         return self.table("quarantine", f"{schemas.ddl('order_items')}, unknown_product boolean, unknown_user boolean")
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
-        staged_ids = self.staged.read(before=version).selectExpr("order_item_id AS id")
-        seen = staged_ids.unionByName(self.quarantine.read(before=version).select("id"))
+        held = self.quarantine.read(before=version).select(batch.columns)
+        seen = self.staged.read(before=version).selectExpr("order_item_id AS id").unionByName(held.select("id"))
         lines = scratch.keep(batch.distinct().join(keyed_like(batch, "id")(seen), "id", "left_anti"))
-        with self.accounts.updated_from(self.shop):
-            products, users = self.sales.products, self.accounts.of(lines).withColumnRenamed("user_id", "id")
+        with_held = lines.unionByName(held)
+
         # The quarantine is published first and decides, so a repeated batch splits its lines the same way.
-        self.quarantine.add(staging.orphan_lines(lines, products, users), version)
-        accepted = lines.join(self.quarantine.last_batch(), "id", "left_anti")
-        self.staged.add(staging.stg_order_items(accepted, products, users), version)
+        if not self.quarantine.has(version):
+            with self.accounts.updated_from(self.shop) as has_news:
+                judged, write = (with_held, self.quarantine.replace) if has_news else (lines, self.quarantine.add)
+                write(staging.orphan_lines(judged, self.sales.products, self._users_of(judged)), version)
+        judged = with_held if self.quarantine.is_one_batch() else lines
+        accepted = judged.join(self.quarantine.last_batch(), "id", "left_anti")
+        self.staged.add(staging.stg_order_items(accepted, self.sales.products, self._users_of(judged)), version)
 
     def result_sql(self) -> str:
         return f"SELECT * FROM {self.staged.as_sql()}"
 
+    def _users_of(self, lines: DataFrame) -> DataFrame:
+        return self.accounts.of(lines).withColumnRenamed("user_id", "id")
+
 
 class CategoryPairsStream(StreamJob):
     """Keeps co-purchase counts current while the lines of an order arrive at different times.
