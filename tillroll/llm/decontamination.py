@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,11 +26,11 @@ from tillroll.llm.texts import (
     Ragged,
     Texts,
     distinct,
-    exact_shingles,
     fold_case,
     map_texts,
     matches,
     odd_numbers,
+    shingle_sets,
 )
 from tillroll.storage.scratch import materialize
 
@@ -90,22 +88,40 @@ class ContainmentIndex:
 
     def search(self, texts: Texts) -> dict:
         """The verified matches in a block of documents."""
+        candidates: dict[int, np.ndarray] = {}
+        for text, items in self._candidates(self._shingles(texts)):
+            candidates[text] = np.append(candidates[text], items) if text in candidates else items
         found = {"doc_id": [], "item_id": [], "containment": []}
-        for text, candidates in groupby(sorted(self._candidates(self._shingles(texts))), key=itemgetter(0)):
-            present = exact_shingles(texts.items[text], LETTERS_AND_DIGITS, self.shingle_words)
-            for _, item in candidates:
-                wanted = exact_shingles(self.items[item], LETTERS_AND_DIGITS, self.shingle_words)
-                if (containment := len(wanted & present) / len(wanted)) >= self.threshold:
-                    found["doc_id"].append(texts.columns["doc_id"][text].as_py())
-                    found["item_id"].append(self.item_ids[item])
-                    found["containment"].append(containment)
+        for text, item, containment in self._verified(texts, candidates):
+            found["doc_id"].append(texts.columns["doc_id"][text].as_py())
+            found["item_id"].append(self.item_ids[item])
+            found["containment"].append(containment)
         return found
 
+    def _verified(self, texts: Texts, candidates: dict[int, np.ndarray]) -> Iterator[tuple[int, int, float]]:
+        """Each text's candidate items that reach the threshold on exact shingles, with their containment.
+
+        A text is joined to all its candidates at once, so a prompt that thousands of items share stays cheap.
+        """
+        if not candidates:
+            return
+        items = distinct(np.concatenate(list(candidates.values())))
+        involved = [*(self.items[item] for item in items), *(texts.items[text] for text in candidates)]
+        sets = shingle_sets(involved, LETTERS_AND_DIGITS, self.shingle_words)
+        sizes, wanted = np.array(list(map(len, sets[: len(items)]))), np.concatenate(sets[: len(items)])
+        order = np.argsort(wanted)
+        wanted, wanted_by = wanted[order], np.repeat(np.arange(len(items)), sizes)[order]
+        for (text, own), present in zip(candidates.items(), sets[len(items) :]):
+            containment = np.bincount(wanted_by[matches(wanted, present)[1]], minlength=len(items)) / sizes
+            places = np.searchsorted(items, own)
+            for place in places[containment[places] >= self.threshold]:
+                yield text, items[place], containment[place]
+
     def _shingles(self, texts: Texts) -> Ragged:
         return texts.words(LETTERS_AND_DIGITS).shingles(self.shingle_words)
 
-    def _candidates(self, shingles: Ragged) -> Iterator[tuple[int, int]]:
-        """Pairs of a text and an item that shares a minimum with one of its segments."""
+    def _candidates(self, shingles: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """For each partition, a text and the items that share a minimum with one of its segments."""
         if not self.partitions or not len(shingles.values):
             return
         segment, largest = self.partitions[0].segment, self.partitions[-1].segment
@@ -123,7 +139,7 @@ class ContainmentIndex:
             minima = hashed[hit, offset]
             for text in distinct(owners).tolist():
                 _, entries = matches(partition.minima, distinct(minima[owners == text]))
-                yield from ((text, item) for item in distinct(partition.items[entries]).tolist())
+                yield text, distinct(partition.items[entries])
 
 
 def find_contamination(
