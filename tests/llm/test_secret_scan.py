@@ -21,7 +21,7 @@ def assert_base_spans(result: dict, rows: list[dict]) -> None:
     assert len(result) == len(rows)
     for row in rows:
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
             for match in re.finditer(pattern, row["text"] or "")
             if len(match[group]) >= least
@@ -46,6 +46,13 @@ def test_the_query_equals_a_plain_search(spark, small_dir):
     assert_base_spans(by_id(queries.secret_scan(spark, small_dir)), stored(small_dir))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    folder = write_documents(tmp_path, [(1, f"😀 Token = '{'0a' * 8}' passwd=short")])
+    (found,) = queries.secret_scan(spark, folder).collect()
+    assert found.spans == "assign:2:27,hex:11:27"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 def test_owners_and_not_copies_make_a_value_an_example(spark):
     rows = [(number, "password=Zq81mXv03LpT", None, f"owner{number % 4}") for number in range(8)]
     rows += [(number, "password=Kd72nWc95RyB", None, None) for number in range(10, 60)] * 2
