@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import FitError
+from tillroll.functions.boosting import boost
 from tillroll.functions.columns import listed, named, number, only_value
 from tillroll.functions.running import top
 from tillroll.functions.selection import tile
@@ -24,7 +24,6 @@ from tillroll.operators.encoding import learn_effects, with_effects
 from tillroll.operators.features import CHURN, FEATURES, IS_COMPLETE, NUMBER_FEATURES, SPEND, TEXT_FEATURES
 from tillroll.operators.metrics import roc_auc
 from tillroll.operators.sampling import SEED, holdout_split, stratified_split
-from tillroll.parallel import for_each
 from tillroll.storage.scratch import materialize
 
 USERS_PER_SHUFFLE_GROUP = 10_000
@@ -100,23 +99,14 @@ def churn_model(
     totals = {part: sizes.get((part, 0), 0) + sizes.get((part, 1), 0) for part in (False, True)}
     cases = (f"WHEN ({part}, {label}L) THEN {number(totals[part] / 2 / size)}" for (part, label), size in sizes.items())
     weighted = parts.selectExpr("*", f"CASE (validates, {CHURN}) {' '.join(cases)} END AS weight")
-
-    def log_losses(trees, examples: DataFrame) -> list[float]:
-        """Spark reports twice the log loss."""
-        return [math.log(2), *(loss / 2 for loss in trees.evaluateEachIteration(examples))]
-
-    return _fit(GBTClassifier(labelCol=CHURN), log_losses, weighted, boosting, numbers)
+    return _fit(GBTClassifier(labelCol=CHURN), math.log(2), weighted, boosting, numbers)
 
 
 def clv_model(users: DataFrame, boosting: Boosting = Boosting()) -> BoostedModel:
     """Fit the squared-error regressor of next-90-day spend to stored complete cases."""
     parts = _with_validation(holdout_split(users, "user_id", VALIDATION_SHARE, boosting.seed))
-
-    def squared_errors(trees, examples: DataFrame) -> list[float]:
-        return [math.inf, *trees.evaluateEachIteration(examples, "squared")]
-
     learner = GBTRegressor(labelCol=SPEND, lossType="squared")
-    return _fit(learner, squared_errors, parts.selectExpr("*", "1D AS weight"), boosting, NUMBER_FEATURES)
+    return _fit(learner, math.inf, parts.selectExpr("*", "1D AS weight"), boosting, NUMBER_FEATURES)
 
 
 def learning_curve(model: BoostedModel) -> DataFrame:
@@ -221,7 +211,7 @@ def _with_validation(split: DataFrame) -> DataFrame:
 
 def _fit(
     learner: GBTClassifier | GBTRegressor,
-    losses: Callable[..., list[float]],
+    loss_without_trees: float,
     users: DataFrame,
     boosting: Boosting,
     numbers: Sequence[str],
@@ -237,6 +227,7 @@ def _fit(
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     learner.setParams(
         weightCol="weight",
+        maxIter=boosting.trees,
         maxDepth=boosting.depth,
         stepSize=boosting.learning_rate,
         minInstancesPerNode=boosting.min_leaf_users,
@@ -244,28 +235,15 @@ def _fit(
         seed=boosting.seed,
     )
 
-    # Spark ML can neither wait for an improvement nor continue a model, but it grows the same trees in every run.
-    # So the stop is read off the curve afterwards. Few users tend to stop early, and get a short run first.
-    short_run = [3 * boosting.patience] if validating < FEW_VALIDATION_USERS else []
+    def has_stopped(validation_losses: list[float]) -> bool:
+        return bool(stopping_point([loss_without_trees, *validation_losses], boosting.patience))
+
     encoded = with_effects(users, effects, learned_from="NOT validates")
     arranged = encoded.repartition(training_partitions(count), "user_id").sortWithinPartitions("user_id")
-    examples = assembler.transform(arranged).select("features", "weight", "validates", label).persist()
-    parts = examples.where("NOT validates"), examples.where("validates")
+    examples = arranged.select(*inputs, "weight", "validates", label).persist()
     try:
-        for size in sorted({min(size, boosting.trees) for size in [*short_run, boosting.trees]}):
-            trees = learner.setMaxIter(size).fit(parts[0])
-            curves = for_each(users.sparkSession, partial(losses, trees), parts)
-            if stop := stopping_point(curves[1], boosting.patience):
-                trees, curves = _first_trees(trees, stop), [curve[: stop + 1] for curve in curves]
-                break
+        trees, *curves = boost(examples, assembler, learner, has_stopped)
     finally:
         examples.unpersist()
-    curve = LearningCurve(count - validating, validating, *curves)
+    curve = LearningCurve(count - validating, validating, *([loss_without_trees, *losses] for losses in curves))
     return BoostedModel(effects, PipelineModel([assembler, trees]), curve)
-
-
-def _first_trees(model, count: int):
-    """A boosted model as it was after ``count`` trees. The Python API has no constructor for that."""
-    whole = model._java_obj
-    construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-    return type(model)(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures))
