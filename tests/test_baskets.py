@@ -9,6 +9,7 @@ from tests.shops import frame
 from tillroll import Shop
 from tillroll.errors import SettingError
 from tillroll.operators import baskets, rules
+from tillroll.plans.marts import stored_basket_patterns
 
 
 def sets_of(spark, *orders: str):
@@ -114,3 +115,15 @@ def test_the_offer_is_the_most_confident_category_not_yet_owned(spark, itemsets)
     owners = sets_of(spark, "A", "C", "ABC", "D", "AB").toDF("user_id", "owned")
     offers = rules.cross_sell_categories(owners, rules.association_rules(itemsets))
     assert_same_rows(offers, [(0, "B", 0.75), (1, "A", 1), (4, "C", 2 / 3)])
+
+
+@pytest.mark.parametrize("count", [1, 64, 65])
+def test_stored_baskets_of_few_categories_are_counted_without_collecting_sets(spark, warehouse, count):
+    names = ["", "Z", "z ", "it's", "é", "\uff5e", "\U0001f45f", *map(str, range(count))][:count]
+    lines = [(order, name) for order in range(1, 9) for name in [None, *names[::-order]]] + [(0, None)]
+    warehouse.replace_mart("order_category_baskets", spark.createDataFrame(lines, "order_id long, category string"))
+    patterns = stored_basket_patterns(warehouse)
+    expected = baskets.basket_patterns(baskets.category_sets(warehouse.mart("order_category_baskets")))
+    assert patterns.schema == expected.schema
+    assert sorted(patterns.collect()) == sorted(expected.collect())
+    assert ("collect_set" in patterns._jdf.queryExecution().optimizedPlan().toString()) == (count > 64)

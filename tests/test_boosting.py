@@ -4,7 +4,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from tillroll.functions.boosting import boost
+from tillroll.functions.boosting import SIZE_SUMS, TARGET_SUMS, _block_sums, _loss, boost
 
 SETTINGS = {"weightCol": "weight", "maxDepth": 3, "maxBins": 64, "minInstancesPerNode": 20, "seed": 42}
 
@@ -59,3 +59,24 @@ def test_empty_partitions_and_too_few_rows_for_a_split_give_a_single_leaf(spark,
     model, *_ = boost(rows, assembler, learner, lambda losses: False)
     assert model.totalNumNodes == 1
     assert model.transform(assembler.transform(rows)).first().prediction == pytest.approx(7)
+
+
+def test_only_the_first_root_sums_its_sizes_and_every_sum_is_exact():
+    chance = np.random.default_rng(1)
+    bins, (labels, weights, margins) = chance.integers(0, 9, (3, 500), np.uint8), chance.random((3, 500))
+
+    def plain(targets):
+        terms = weights, weights * targets, weights * targets * targets, None
+        return np.array([[np.bincount(own, term, 10) for own in bins] for term in terms])
+
+    (first,), _ = _block_sums(False, 10, [], (), (0,), [(bins, labels, weights, None)] * 2)
+    (later,), _ = _block_sums(False, 10, [], (), (0,), [(bins, labels, weights, margins)] * 2)
+    assert np.array_equal(first, plain(labels))
+    assert np.array_equal(later[TARGET_SUMS], plain(2 * (labels - margins))[TARGET_SUMS])
+    assert not later[SIZE_SUMS].any()
+
+
+@pytest.mark.parametrize("margin", [-1e4, -3, 0, 0.2, 30, 1e4])
+def test_the_log_loss_is_precise_at_any_margin(margin):
+    loss, _ = _loss(True, np.ones(1), np.ones(1), np.array([margin]))
+    assert loss == pytest.approx(np.logaddexp(0, -2 * margin), rel=1e-14, abs=0)

@@ -29,6 +29,8 @@ ROWS_PER_BLOCK = 50_000
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 5_000, 500_000
 SUMS_PER_REDUCER = 256
 CACHED = StorageLevel.MEMORY_AND_DISK_DESER
+# Of a node's four sums, the two that follow the targets and the two that depend only on which rows it holds.
+TARGET_SUMS, SIZE_SUMS = [1, 2], [0, 3]
 
 Learner = GBTClassifier | GBTRegressor
 # The bin numbers feature by feature, then the labels, the weights and the margins of some rows.
@@ -72,15 +74,16 @@ def boost(
         return _total(cached[-1].map(partial(_block_sums, classifies, width, recent, splits, nodes)))
 
     try:
-        histograms, _ = scan()
+        (root,), _ = scan()
         while len(trees) < learner.getMaxIter() and not is_enough(validation_losses):
             weight = learner.getStepSize() if trees else 1.0
-            trees.append(_grow(histograms[0], scan, learner, weight))
+            trees.append(_grow(root, scan, learner, weight))
             recent = [*recent, trees[-1].step]
             if len(recent) == TREES_PER_REFRESH:
                 cached.append(cached[-1].map(partial(_advanced, recent)).persist(CACHED))
                 recent = []
-            histograms, (losses, weights) = scan()
+            (renewed,), (losses, weights) = scan()
+            root[TARGET_SUMS] = renewed[TARGET_SUMS]
             fitted_losses.append(float(losses[0] / weights[0]))
             validation_losses.append(float(losses[1] / weights[1]))
             if len(cached) > 1:
@@ -130,18 +133,21 @@ def _leaves(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
 def _block_sums(
     classifies: bool, width: int, recent: list[Step], splits: Sequence[Split], nodes: Sequence[int], blocks: list[Block]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The histograms of some nodes of a growing tree, and at its root the loss and the weight of both parts."""
+    """The histograms of some nodes of a growing tree, and at its root the loss and the weight of both parts.
+
+    Every root holds the same rows, so only the first one has its sizes summed.
+    """
     if not splits:
         blocks = _advanced(recent, blocks)
         losses = [_loss(classifies, *block[1:]) for block in blocks if block[-1] is not None]
-        return np.array([_histogram(classifies, width, blocks[0])]), np.array(losses).T
+        return np.array([_histogram(classifies, width, blocks[0], with_sizes=not losses)]), np.array(losses).T
     leaves = _leaves(blocks[0][0], splits)
     members = (np.flatnonzero(leaves == node) for node in nodes)
     parts = [[None if column is None else column.take(rows, axis=-1) for column in blocks[0]] for rows in members]
     return np.array([_histogram(classifies, width, part) for part in _advanced(recent, parts)]), np.empty(0)
 
 
-def _histogram(classifies: bool, width: int, block: Block) -> np.ndarray:
+def _histogram(classifies: bool, width: int, block: Block, with_sizes: bool = True) -> np.ndarray:
     """A node's four sums by feature and bin. The first tree aims at the labels, later ones down the gradient."""
     bins, labels, weights, margins = block
     if margins is None:
@@ -150,16 +156,29 @@ def _histogram(classifies: bool, width: int, block: Block) -> np.ndarray:
         with np.errstate(over="ignore"):
             targets = 4 * labels / (1 + np.exp(2 * labels * margins)) if classifies else 2 * (labels - margins)
     weighted = weights * targets
-    terms = weights, weighted, weighted * targets, None
-    histogram = np.empty((len(terms), len(bins), width))
-    for feature, own in enumerate(bins):
-        cells = own.astype(np.intp)
-        histogram[:, feature] = [np.bincount(cells, term, width) for term in terms]
+    histogram = np.zeros((4, len(bins), width))
+    histogram[TARGET_SUMS] = _sums_by_bin(bins, width, weighted, weighted * targets)
+    if with_sizes:
+        histogram[SIZE_SUMS] = _sums_by_bin(bins, width, weights, 1)
     return histogram
 
 
+def _sums_by_bin(bins: np.ndarray, width: int, first: np.ndarray, second: np.ndarray | int) -> list[np.ndarray]:
+    """Two sums by feature and bin. As the parts of complex numbers, both are added in one walk over the rows."""
+    terms, sums = np.empty(len(first), complex), np.zeros((len(bins), width), complex)
+    terms.real, terms.imag = first, second
+    for own, cells in zip(sums, bins):
+        np.add.at(own, cells.astype(np.intp), terms)
+    return [sums.real, sums.imag]
+
+
 def _loss(classifies: bool, labels: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> tuple[float, float]:
-    losses = np.logaddexp(0, -2 * labels * margins) if classifies else (labels - margins) ** 2
+    if classifies:
+        # ln(1 + e^odds) without overflow, several times faster than np.logaddexp.
+        odds = -2 * labels * margins
+        losses = np.maximum(odds, 0) + np.log1p(np.exp(-np.abs(odds)))
+    else:
+        losses = (labels - margins) ** 2
     return (weights * losses).sum(), weights.sum()
 
 

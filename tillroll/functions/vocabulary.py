@@ -1,4 +1,4 @@
-"""Counting distinct values faster where a column, such as category, turns out to have few of them."""
+"""Counting and listing distinct values faster where a column, such as category, turns out to have few of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,18 @@ def count_distinct(column: str, values: list[str] | None) -> Column:
     """
     if not values:
         return F.size(F.collect_set(column)).cast("long")
+    return F.coalesce(F.bit_count(_mask(column, values)), F.lit(0)).cast("long")
+
+
+def sorted_distinct(column: str, values: list[str] | None) -> Column:
+    """Like ``count_distinct``, but the aggregate is the sorted array of those values."""
+    if not values:
+        return F.sort_array(F.collect_set(column))
+    mask, nothing = _mask(column, values), F.array()
+    held = (F.when(F.getbit(mask, F.lit(bit)) == 1, F.lit([value])) for bit, value in enumerate(values))
+    return F.concat(*(own.otherwise(nothing) for own in held))
+
+
+def _mask(column: str, values: list[str]) -> Column:
     position = F.array_position(F.lit(values), F.col(column)).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.expr("1L"), position - 1))
-    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")
+    return F.bit_or(F.call_function("shiftleft", F.expr("1L"), position - 1))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillroll.functions.columns import named, number, only_value
 from tillroll.functions.joins import lookup_small
 from tillroll.functions.running import with_rank
+from tillroll.functions.vocabulary import sorted_distinct
 from tillroll.sources.sales import Sales
 from tillroll.storage.scratch import materialize
 
@@ -21,9 +22,12 @@ def order_category_baskets(sales: Sales) -> DataFrame:
     return sales.valid_lines().select("order_id", "category").distinct()
 
 
-def category_sets(lines: DataFrame) -> DataFrame:
-    """One row per order with its sorted non-null ``categories``, from valid lines or from the basket mart."""
-    return lines.groupBy("order_id").agg(*named(categories="sort_array(collect_set(category))"))
+def category_sets(lines: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """One row per order with its sorted non-null ``categories``, from valid lines or from the basket mart.
+
+    Passing the ``few_values`` of the lines' category gives the same rows faster.
+    """
+    return lines.groupBy("order_id").agg(sorted_distinct("category", categories).alias("categories"))
 
 
 def basket_patterns(baskets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.errors import SettingError
 from tillroll.functions.columns import named, stacked
+from tillroll.functions.vocabulary import few_values
 from tillroll.operators import audit, baskets, cohorts, features, funnel, overview, rfm, staging
 from tillroll.parallel import for_each
 from tillroll.sources.sales import Sales
@@ -85,7 +86,8 @@ def build_marts(shop: Shop, warehouse: Warehouse, prefix: str = "") -> DataFrame
 
 
 def stored_basket_patterns(warehouse: Warehouse) -> DataFrame:
-    return baskets.basket_patterns(baskets.category_sets(warehouse.mart("order_category_baskets")))
+    mart = warehouse.mart("order_category_baskets")
+    return baskets.basket_patterns(baskets.category_sets(mart, few_values(mart, "category")))
 
 
 def reconcile_marts(warehouse: Warehouse) -> DataFrame:
