@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from tillroll.functions.boosting import SIZE_SUMS, TARGET_SUMS, _block_sums, _loss, boost
+from tillroll.functions.boosting import SIZE_SUMS, TARGET_SUMS, _block_sums, _loss, _tables, boost
 
 SETTINGS = {"weightCol": "weight", "maxDepth": 3, "maxBins": 64, "minInstancesPerNode": 20, "seed": 42}
 
@@ -80,3 +81,12 @@ def test_only_the_first_root_sums_its_sizes_and_every_sum_is_exact():
 def test_the_log_loss_is_precise_at_any_margin(margin):
     loss, _ = _loss(True, np.ones(1), np.ones(1), np.array([margin]))
     assert loss == pytest.approx(np.logaddexp(0, -2 * margin), rel=1e-14, abs=0)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 4, 100])
+def test_batches_of_any_size_give_the_same_tables_with_every_row(monkeypatch, batch_rows):
+    monkeypatch.setattr("tillroll.functions.boosting.ROWS_PER_BLOCK", 4)
+    rows = [[row / 3, None if row == 5 else -row] for row in range(10)]
+    tables = list(_tables(pa.table({"numbers": rows}).to_batches(batch_rows), 2))
+    assert list(map(len, tables)) == [4, 4, 2]
+    assert np.array_equal(np.concatenate(tables), np.array(rows, float), equal_nan=True)

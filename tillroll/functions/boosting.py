@@ -6,18 +6,19 @@ Spark ML, whose own fit builds several objects per row in every pass and cannot
 """
 
 import math
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The functions that run inside tasks travel with the job, so executors need no copy of this package.
@@ -66,8 +67,9 @@ def boost(
     classifies, width = isinstance(learner, GBTClassifier), max(map(len, thresholds)) + 1
     columns = [*assembler.getInputCols(), learner.getLabelCol(), learner.getWeightCol(), "validates"]
     spread = examples.repartition(_tasks(examples)).sortWithinPartitions(*columns)
-    rows = spread.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers")).rdd
-    cached = [rows.mapPartitions(partial(_blocks, thresholds, classifies)).persist(CACHED)]
+    rows = spread.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))
+    packed = rows.mapInArrow(partial(_blocks, thresholds, classifies), "blocks binary")
+    cached = [packed.rdd.map(lambda row: pickle.loads(row.blocks)).persist(CACHED)]
     trees, recent, fitted_losses, validation_losses = [], [], [], []
 
     def scan(splits: Sequence[Split] = (), nodes: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
@@ -100,16 +102,30 @@ def _tasks(examples: DataFrame) -> int:
     return min(math.ceil(count / FEWEST_TASK_ROWS), cores * math.ceil(count / MOST_TASK_ROWS / cores))
 
 
-def _blocks(thresholds: list[list[float]], classifies: bool, rows: Iterable[Row]) -> Iterator[list[Block]]:
-    """Pairs of a fitted and a validating block, with classes as -1 and 1, and as yet without margins."""
-    numbers, narrow = (row[0] for row in rows), np.min_scalar_type(max(map(len, thresholds)))
-    while len(table := np.fromiter(islice(numbers, ROWS_PER_BLOCK), (float, len(thresholds) + 3))):
+def _tables(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[np.ndarray]:
+    """The rows in tables of one size, so that the order of summing does not depend on the size of Arrow's batches."""
+    pending = []
+    for batch in batches:
+        pending.append(batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, columns))
+        while sum(map(len, pending)) > ROWS_PER_BLOCK:
+            table, *pending = np.split(np.concatenate(pending), [ROWS_PER_BLOCK])
+            yield table
+    if pending:
+        yield np.concatenate(pending)
+
+
+def _blocks(
+    thresholds: list[list[float]], classifies: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pickled pairs of a fitted and a validating block, with classes as -1 and 1, and as yet without margins."""
+    narrow = np.min_scalar_type(max(map(len, thresholds)))
+    for table in _tables(batches, len(thresholds) + 3):
         blocks = []
         for validates in (False, True):
             *features, labels, weights, _ = table[table[:, -1] == validates].T.copy()
             bins = np.array([np.searchsorted(own, values) for own, values in zip(thresholds, features)], narrow)
             blocks.append((bins, 2 * labels - 1 if classifies else labels, weights, None))
-        yield blocks
+        yield pa.record_batch({"blocks": [pickle.dumps(blocks)]})
 
 
 def _advanced(steps: Sequence[Step], blocks: list[Block]) -> list[Block]:
