@@ -58,7 +58,8 @@ def train_clv_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> Da
 
     def boosted(users: DataFrame) -> DataFrame:
         split, model = _fit_spend(users, boosting)
-        predictions = models.predict_spend(split, model).select("user_id", "split", SPEND, "predicted_spend")
+        scored = models.predict_spend(split, model)
+        predictions = materialize(scored.select("user_id", "split", SPEND, "predicted_spend"))
         errors = metrics.regression_metrics(predictions.where(TEST), SPEND, "predicted_spend")
         together(
             warehouse.spark,
