@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
+from tillroll.functions import boosting
 from tillroll.functions.boosting import SIZE_SUMS, TARGET_SUMS, _block_sums, _loss, _tables, boost
 
 SETTINGS = {"weightCol": "weight", "maxDepth": 3, "maxBins": 64, "minInstancesPerNode": 20, "seed": 42}
@@ -90,3 +93,37 @@ def test_batches_of_any_size_give_the_same_tables_with_every_row(monkeypatch, ba
     tables = list(_tables(pa.table({"numbers": rows}).to_batches(batch_rows), 2))
     assert list(map(len, tables)) == [4, 4, 2]
     assert np.array_equal(np.concatenate(tables), np.array(rows, float), equal_nan=True)
+
+
+@pytest.mark.parametrize(("kind", "label"), [(GBTRegressor, "spend"), (GBTClassifier, "churned")])
+def test_guessing_the_next_root_saves_passes_and_never_changes_the_model(spark, assembler, monkeypatch, kind, label):
+    rows, learner, passes = examples(spark, 3000), kind(labelCol=label, maxIter=8, **SETTINGS), []
+
+    def counting_total(sums, total=boosting._total):
+        passes[-1] += 1
+        return total(sums)
+
+    def fit() -> tuple:
+        passes.append(0)
+        model, *curves = boost(rows, assembler, learner, lambda losses: False)
+        return model.toDebugString, curves
+
+    monkeypatch.setattr(boosting, "_total", counting_total)
+    guessing, one_per_level = fit(), 1 + 8 * 3
+    assert passes[0] <= one_per_level - 4
+    for useless in ([], [([(0, 2, 0)], [2])]):
+        monkeypatch.setattr(boosting, "_likely_level", lambda *_, guess=useless: guess)
+        assert fit() == guessing and passes[-1] == one_per_level
+
+
+@pytest.mark.parametrize(("label", "size"), [(127, 1), (128, 8), (0.5, 8), (1e300, 8)])
+def test_labels_and_weights_take_a_byte_only_where_that_loses_nothing(label, size):
+    batch = pa.record_batch({"numbers": [[0.0, label, 3.0, 0.0]]})
+    (packed,) = boosting._blocks([[0.5]], False, [batch])
+    (_, labels, weights, _), _ = pickle.loads(packed[0][0].as_py())
+    assert (labels.tolist(), labels.nbytes, weights.tolist(), weights.nbytes) == ([label], size, [3], 1)
+
+
+def test_sums_of_single_bytes_do_not_overflow():
+    block = np.zeros((1, 1), np.uint8), np.array([127], np.int8), np.array([3], np.int8), None
+    assert boosting._histogram(False, 1, block).ravel().tolist() == [3, 3 * 127, 3 * 127**2, 1]

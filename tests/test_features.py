@@ -5,7 +5,7 @@ from tests.shops import line, write_shop
 from tillroll import Shop
 from tillroll.functions.vocabulary import BITS
 from tillroll.operators import features, orders
-from tillroll.operators.encoding import learn_vocabulary, one_hot_encode
+from tillroll.operators.encoding import FOLD, FOLDS, PRIOR_USERS, learn_effects, learn_vocabulary, one_hot_encode
 from tillroll.storage.scratch import materialize
 
 
@@ -73,3 +73,25 @@ def test_every_one_of_many_values_gets_its_own_element(spark):
     assert encoded.count() == 15_000
     for user_id, vector in encoded.where("user_id IN (0, 10000, 14999)").collect():
         assert vector == [float(element == user_id) for element in range(15_000)] + [1.0] * 10
+
+
+def test_effects_are_dealt_out_from_totals_and_equal_plain_sums(spark):
+    users = spark.range(200).selectExpr(
+        "id AS user_id",
+        "if(id = 0, 'rare', string(id % 3)) AS country",
+        "if(id % 7 = 0, NULL, string(id % 2)) AS gender",
+        "'Search' AS traffic_source",
+        "if(id % 11 = 5, NULL, id / 4) AS spend",
+    )
+    rows = users.selectExpr("*", f"{FOLD} AS fold").collect()
+
+    def plain(feature: str, value: str, without: int | None) -> float:
+        spends = [row.spend or 0 for row in rows if row[feature] == value and row.fold != without]
+        return (sum(spends) - len(spends) * 2.5) / (len(spends) + PRIOR_USERS)
+
+    effects = learn_effects(users, "spend", 2.5)
+    known = {(name, row[name]) for row in rows for name in features.TEXT_FEATURES if row[name] is not None}
+    expected = {key: [plain(*key, without) for without in (None, *range(FOLDS))] for key in known}
+    assert {(row.feature, row.value): [row.effect, *row.effect_without] for row in effects.collect()} == expected
+    _, below_the_dealing = effects._jdf.queryExecution().optimizedPlan().toString().split("Generate")
+    assert "Aggregate" in below_the_dealing

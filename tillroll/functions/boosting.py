@@ -3,6 +3,9 @@
 The rows are cached in blocks of NumPy columns of bin numbers. A level of a tree takes one pass, in which only sums
 per node, feature and bin leave the executors. The candidate splits, the rules and the resulting model are those of
 Spark ML, whose own fit builds several objects per row in every pass and cannot wait for the loss to improve.
+
+The pass for a root also sums the level below the split that the root is expected to get. The true sums alone decide
+the split: a right guess saves a pass, and a wrong one is dropped.
 """
 
 import math
@@ -32,6 +35,7 @@ SUMS_PER_REDUCER = 256
 CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 # Of a node's four sums, the two that follow the targets and the two that depend only on which rows it holds.
 TARGET_SUMS, SIZE_SUMS = [1, 2], [0, 3]
+ROOT = [], [0]
 
 Learner = GBTClassifier | GBTRegressor
 # The bin numbers feature by feature, then the labels, the weights and the margins of some rows.
@@ -40,6 +44,8 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 Split = tuple[int, int, int]
 # The splits of a tree, and what each of its nodes adds to a margin.
 Step = tuple[list[Split], np.ndarray]
+# The splits of a growing tree, and the nodes whose histograms are wanted.
+Level = tuple[list[Split], list[int]]
 
 
 class Tree(NamedTuple):
@@ -70,21 +76,25 @@ def boost(
     rows = spread.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))
     packed = rows.mapInArrow(partial(_blocks, thresholds, classifies), "blocks binary")
     cached = [packed.rdd.map(lambda row: pickle.loads(row.blocks)).persist(CACHED)]
-    trees, recent, fitted_losses, validation_losses = [], [], [], []
+    trees, recent, guessed, ahead, fitted_losses, validation_losses = [], [], [], [], [], []
+
+    def scan(*levels: Level) -> tuple[np.ndarray, ...]:
+        return _total(cached[-1].map(partial(_level_sums, classifies, width, recent, levels)))
 
-    def scan(splits: Sequence[Split] = (), nodes: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
-        return _total(cached[-1].map(partial(_block_sums, classifies, width, recent, splits, nodes)))
+    def histograms_of(level: Level) -> np.ndarray:
+        return ahead[0] if level in guessed else scan(level)[0]
 
     try:
-        (root,), _ = scan()
+        (root,), _ = scan(ROOT)
         while len(trees) < learner.getMaxIter() and not is_enough(validation_losses):
-            weight = learner.getStepSize() if trees else 1.0
-            trees.append(_grow(root, scan, learner, weight))
-            recent = [*recent, trees[-1].step]
+            tree, histograms = _grow(root, histograms_of, learner, learner.getStepSize() if trees else 1.0)
+            guessed = _likely_level(tree, histograms, learner) if trees else []
+            trees.append(tree)
+            recent = [*recent, tree.step]
             if len(recent) == TREES_PER_REFRESH:
                 cached.append(cached[-1].map(partial(_advanced, recent)).persist(CACHED))
                 recent = []
-            (renewed,), (losses, weights) = scan()
+            (renewed,), (losses, weights), *ahead = scan(ROOT, *guessed)
             root[TARGET_SUMS] = renewed[TARGET_SUMS]
             fitted_losses.append(float(losses[0] / weights[0]))
             validation_losses.append(float(losses[1] / weights[1]))
@@ -124,10 +134,17 @@ def _blocks(
         for validates in (False, True):
             *features, labels, weights, _ = table[table[:, -1] == validates].T.copy()
             bins = np.array([np.searchsorted(own, values) for own, values in zip(thresholds, features)], narrow)
-            blocks.append((bins, 2 * labels - 1 if classifies else labels, weights, None))
+            blocks.append((bins, _narrowed(2 * labels - 1 if classifies else labels), _narrowed(weights), None))
         yield pa.record_batch({"blocks": [pickle.dumps(blocks)]})
 
 
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    """Every pass sends the blocks to Python, so classes and unit weights take a byte each. No value changes."""
+    with np.errstate(invalid="ignore"):
+        small = column.astype(np.int8)
+    return small if np.array_equal(small, column) else column
+
+
 def _advanced(steps: Sequence[Step], blocks: list[Block]) -> list[Block]:
     advanced = []
     for bins, labels, weights, margins in blocks:
@@ -146,6 +163,15 @@ def _leaves(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
     return nodes
 
 
+def _level_sums(
+    classifies: bool, width: int, recent: list[Step], levels: Sequence[Level], blocks: list[Block]
+) -> tuple[np.ndarray, ...]:
+    """The ``_block_sums`` of several levels, one after the other."""
+    if ROOT in levels:
+        blocks, recent = _advanced(recent, blocks), []
+    return tuple(sums for level in levels for sums in _block_sums(classifies, width, recent, *level, blocks))
+
+
 def _block_sums(
     classifies: bool, width: int, recent: list[Step], splits: Sequence[Split], nodes: Sequence[int], blocks: list[Block]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +193,7 @@ def _histogram(classifies: bool, width: int, block: Block, with_sizes: bool = Tr
     """A node's four sums by feature and bin. The first tree aims at the labels, later ones down the gradient."""
     bins, labels, weights, margins = block
     if margins is None:
-        targets = labels
+        targets = labels.astype(float)
     else:
         with np.errstate(over="ignore"):
             targets = 4 * labels / (1 + np.exp(2 * labels * margins)) if classifies else 2 * (labels - margins)
@@ -198,13 +224,15 @@ def _loss(classifies: bool, labels: np.ndarray, weights: np.ndarray, margins: np
     return (weights * losses).sum(), weights.sum()
 
 
-def _total(sums: RDD) -> tuple[np.ndarray, np.ndarray]:
+def _total(sums: RDD) -> tuple[np.ndarray, ...]:
     levels = math.ceil(math.log(max(sums.getNumPartitions(), 2), SUMS_PER_REDUCER))
     return sums.treeReduce(lambda some, others: tuple(map(np.add, some, others)), levels)
 
 
-def _grow(root: np.ndarray, scan: Callable[..., tuple], learner: Learner, weight: float) -> Tree:
-    """Level by level, split each node where that lowers the variance of its targets most.
+def _grow(
+    root: np.ndarray, histograms_of: Callable[[Level], np.ndarray], learner: Learner, weight: float
+) -> tuple[Tree, dict[int, np.ndarray]]:
+    """A tree that is split level by level, and the histograms of its nodes above the last level.
 
     Only the smaller of two children is scanned; the other has what remains of their parent's histogram.
     """
@@ -215,24 +243,51 @@ def _grow(root: np.ndarray, scan: Callable[..., tuple], learner: Learner, weight
             break
         if level:
             pairs = [sorted((node, node + 1), key=lambda own: sums[own][3]) for node in range(first, len(sums), 2)]
-            scanned, _ = scan(splits, [smaller for smaller, _ in pairs])
+            scanned = histograms_of((splits, [smaller for smaller, _ in pairs]))
             for (smaller, larger), (parent, _, _), own in zip(pairs, splits[first // 2 :], scanned):
                 rest = histograms[parent] - own
                 histograms[smaller], histograms[larger] = own, np.where(rest[3], rest, 0)
         first = len(sums)
         for node in impure:
-            left = histograms[node].cumsum(axis=2)
-            right = left[:, :, -1:] - left
-            with np.errstate(divide="ignore", invalid="ignore"):
-                both = left[0] + right[0]
-                gain = _variance(sums[node]) - left[0] / both * _variance(left) - right[0] / both * _variance(right)
-            gain[np.minimum(left[3], right[3]) < learner.getMinInstancesPerNode()] = 0
-            feature, last_left = divmod(int(gain.argmax()), gain.shape[1])
-            if gain[feature, last_left] > 0:
+            gain, feature, last_left, children = _best_split(histograms[node], sums[node], learner)
+            if gain > 0:
                 splits.append((node, feature, last_left))
-                gains.append(float(gain[feature, last_left]))
-                sums += [left[:, feature, last_left], right[:, feature, last_left]]
-    return Tree(splits, gains, np.array(sums), weight)
+                gains.append(gain)
+                sums += children
+    return Tree(splits, gains, np.array(sums), weight), histograms
+
+
+def _best_split(histogram: np.ndarray, sums: np.ndarray, learner: Learner) -> tuple[float, int, int, list[np.ndarray]]:
+    """The most that a split lowers the variance of a node's targets, its feature and bin, and its children's sums."""
+    left = histogram.cumsum(axis=2)
+    right = left[:, :, -1:] - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        both = left[0] + right[0]
+        gain = _variance(sums) - left[0] / both * _variance(left) - right[0] / both * _variance(right)
+    gain[np.minimum(left[3], right[3]) < learner.getMinInstancesPerNode()] = 0
+    feature, last_left = divmod(int(gain.argmax()), gain.shape[1])
+    return float(gain[feature, last_left]), feature, last_left, [side[:, feature, last_left] for side in (left, right)]
+
+
+def _likely_level(tree: Tree, histograms: dict[int, np.ndarray], learner: Learner) -> list[Level]:
+    """The level that the next tree will probably need below its root, if any.
+
+    A row's target falls by about twice what this tree adds to its margin. A leaf without a histogram is taken to
+    spread over the bins like its parent, except in the feature that cut it off.
+    """
+    weights = {node: histogram[0] for node, histogram in histograms.items()}
+    for number, (node, feature, last_left) in enumerate(tree.splits):
+        parent = weights.pop(node)
+        goes_left = np.arange(parent.shape[1]) <= last_left
+        for child, is_own in enumerate((goes_left, ~goes_left), 2 * number + 1):
+            if child not in weights:
+                weights[child] = parent * tree.sums[child, 0] / tree.sums[node, 0]
+                weights[child][feature] = parent[feature] * is_own
+    root, (_, added) = histograms[0].copy(), tree.step
+    root[1] -= 2 * sum(added[leaf] * own for leaf, own in weights.items())
+    gain, feature, last_left, (left, right) = _best_split(root, root[:, 0].sum(axis=1), learner)
+    smaller = 1 if left[3] <= right[3] else 2
+    return [([(0, feature, last_left)], [smaller])] if gain > 0 and learner.getMaxDepth() > 1 else []
 
 
 def _variance(sums: np.ndarray) -> np.ndarray:

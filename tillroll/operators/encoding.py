@@ -33,16 +33,19 @@ def learn_effects(users: DataFrame, label: str, mean: float) -> DataFrame:
 
     The effect of a rare value is shrunk towards 0. ``effect_without`` holds the same with each fold of users left
     out, since a tree that saw effects which include a user's own label would just read that label back.
+    Exact sums are slow, so each label is added once, and only the totals are dealt out to features and folds.
     """
 
     def effect(counted: str) -> str:
-        total, count = (f"{of} FILTER (WHERE {counted})" for of in ("sum(label)", "count(*)"))
-        return f"(double(coalesce({total}, 0)) - {count} * {number(mean)}) / ({count} + {PRIOR_USERS})"
+        total, count = (f"coalesce(sum({of}) FILTER (WHERE {counted}), 0)" for of in ("total", "users"))
+        return f"(double({total}) - {count} * {number(mean)}) / ({count} + {PRIOR_USERS})"
 
     without_each = ", ".join(effect(f"fold != {fold}") for fold in range(FOLDS))
     effects = named(effect=effect("true"), effect_without=f"array({without_each})")
-    values = _text_values(users, [f"{FOLD} AS fold", f"CAST({label} AS decimal(18, 4)) AS label"])
-    return values.groupBy("feature", "value").agg(*effects)
+    totals = users.groupBy(*TEXT_FEATURES, *named(fold=FOLD)).agg(
+        *named(total=f"sum(CAST({label} AS decimal(18, 4)))", users="count(*)")
+    )
+    return _text_values(totals, ["fold", "total", "users"]).groupBy("feature", "value").agg(*effects)
 
 
 def with_effects(users: DataFrame, effects: DataFrame, learned_from: str | None = None) -> DataFrame:
