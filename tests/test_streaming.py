@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.background import cases_in_background
 from tests.comparing import assert_as_defined, assert_same_rows
+from tests.reads import records_read_in
+from tests.settings import AS_IF_LARGE, settings
 from tests.shops import add_file, change, frame, line, messy_tables, write_shop
 from tillroll import Shop, Warehouse, cli
 from tillroll.errors import MissingArtifactError
@@ -208,11 +210,38 @@ def test_the_copy_of_the_users_follows_new_and_rewritten_files(spark, tmp_path,
 
 def records_read_by(spark, query) -> int:
     """The rows that the scans of a finished stream query have read."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
-    known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return records_read_in(spark, query.runId)
+
+
+def test_a_staging_batch_looks_its_users_up_once(spark, tmp_path, warehouse):
+    size, users = 20_000, [{"id": user} for user in range(1500)]
+    source_dir = write_shop(tmp_path, products=[{"id": 1}], users=users)
+    job = STREAMS["stg_order_items"](Shop(spark, source_dir), warehouse)
+    scans = []
+    for ids in (range(size), range(size, 2 * size)):
+        lines = [line(own, own, own % len(users) if own % 5 else 7, 1, "2024-01-01") for own in ids]
+        add_file(source_dir, "order_items", lines)
+        with settings(spark, AS_IF_LARGE):
+            query = job.start()
+            query.awaitTermination()
+        scans.append(records_read_by(spark, query) / size)
+    assert_as_defined(job.result(), "distinct_staged_lines", source_dir)
+    # Only the second batch has stored ids to be compared with.
+    assert 1 < scans[0] < 6 and 1 < scans[1] < 11
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_staging_sets_null_keys_aside_and_ignores_repeats_and_empty_batches(spark, tmp_path, warehouse, session):
+    keys = [(1, 1, 1), (1, 1, 1), (2, None, 1), (3, 1, None), (4, 9, 9), (5, 1, 1), (5, None, 1)]
+    lines = [line(line_id, 1, user, product, "2024-01-01", status=None) for line_id, user, product in keys]
+    source_dir = write_shop(tmp_path, products=[{"id": 1}], users=[{"id": 1}])
+    job = STREAMS["stg_order_items"](Shop(spark, source_dir), warehouse)
+    for arrived in (lines, [], lines):
+        add_file(source_dir, "order_items", arrived)
+        with settings(spark, session):
+            assert_same_rows(job.catch_up().select("order_item_id", "order_item_status"), [(1, None)])
+        reasons = job.quarantine.read().select("id", "unknown_product", "unknown_user")
+        assert_same_rows(reasons, [(2, False, True), (3, True, False), (4, True, True), (5, False, True)])
 
 
 @pytest.mark.parametrize("name", ["rfm_metrics", "order_updates"])

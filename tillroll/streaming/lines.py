@@ -1,11 +1,11 @@
 """Streams that compare each batch of order lines with stored rows: staging, category pairs and line changes."""
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import named, same_key
-from tillroll.functions.joins import keyed_like
+from tillroll.functions.joins import fits_broadcast, hot_keys, keyed_like
 from tillroll.operators import baskets, staging, updates
 from tillroll.parallel import together
 from tillroll.sources import schemas
@@ -36,18 +36,27 @@ class StagingStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int, scratch: Scratch) -> None:
         held = self.quarantine.read(before=version).select(batch.columns)
-        seen = self.staged.read(before=version).selectExpr("order_item_id AS id").unionByName(held.select("id"))
-        lines = scratch.keep(batch.distinct().join(keyed_like(batch, "id")(seen), "id", "left_anti"))
+        unseen = batch.distinct()
+        if version > 1:
+            seen = self.staged.read(before=version).selectExpr("order_item_id AS id").unionByName(held.select("id"))
+            unseen = unseen.join(keyed_like(batch, "id")(seen), "id", "left_anti")
+        lines = scratch.keep(unseen)
         with_held = lines.unionByName(held)
 
+        @cache
+        def buyers_of(judged: DataFrame) -> tuple[DataFrame, list[int]]:
+            """The lines' users and the hot ones among them, found once for both tables."""
+            users = scratch.keep(self._users_of(scratch.keep(judged.select("user_id").distinct())))
+            return users, [] if fits_broadcast(users) else hot_keys(judged, "user_id")
+
         # The quarantine is published first and decides, so a repeated batch splits its lines the same way.
         if not self.quarantine.has(version):
             with self.accounts.updated_from(self.shop) as has_news:
                 judged, write = (with_held, self.quarantine.replace) if has_news else (lines, self.quarantine.add)
-                write(staging.orphan_lines(judged, self.sales.products, self._users_of(judged)), version)
+                write(staging.orphan_lines(judged, self.sales.products, *buyers_of(judged)), version)
         judged = with_held if self.quarantine.is_one_batch() else lines
         accepted = judged.join(self.quarantine.last_batch(), "id", "left_anti")
-        self.staged.add(staging.stg_order_items(accepted, self.sales.products, self._users_of(judged)), version)
+        self.staged.add(staging.stg_order_items(accepted, self.sales.products, *buyers_of(judged)), version)
 
     def result_sql(self) -> str:
         return f"SELECT * FROM {self.staged.as_sql()}"
