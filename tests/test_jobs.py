@@ -3,13 +3,17 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests import shops
 from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
+from tests.reads import records_read
 from tillroll import Shop, Warehouse, cli
 from tillroll.errors import FitError, MissingArtifactError
+from tillroll.operators import baskets, features
+from tillroll.operators.models import Boosting
 from tillroll.parallel import for_each
 from tillroll.plans import basket_rules, extracts, marts, reports, scoring
 from tillroll.plans.full_refresh import full_refresh
@@ -54,6 +58,26 @@ def test_a_refresh_replaces_every_artifact(spark, site):
     assert_as_defined(spark.read.parquet(str(site.target.parent / "artifacts")), "artifact_row_counts", site.source_dir)
 
 
+def test_a_refresh_counts_the_baskets_and_selects_the_model_users_once(spark, messy_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(baskets, "basket_patterns", Mock(wraps=baskets.basket_patterns))
+    monkeypatch.setattr(features, "complete_cases", Mock(wraps=features.complete_cases))
+    artifacts = full_refresh(Shop(spark, messy_dir), warehouse, Boosting(trees=1))
+    assert_as_defined(artifacts, "artifact_row_counts", messy_dir)
+    assert baskets.basket_patterns.call_count == features.complete_cases.call_count == 1
+
+
+@pytest.mark.parametrize("listed, scans", [(5, 1), (70, 2)])
+def test_a_catalogue_of_few_categories_saves_a_scan_of_the_baskets(spark, warehouse, listed, scans):
+    held = spark.range(3000).selectExpr("id DIV 3 AS order_id", "string(nullif(id % 3, 0)) AS category")
+    warehouse.replace_mart("order_category_baskets", held)
+    products = shops.frame(spark, [(None,), *((str(number),) for number in range(listed))], "category string")
+
+    def count_patterns() -> None:
+        assert_same_rows(marts.stored_basket_patterns(warehouse, products), [(["1", "2"], 1000)])
+
+    assert records_read(spark, count_patterns) == scans * 3000
+
+
 def test_every_relation_can_be_read_by_name(spark, site):
     stored = {table.name: table.tableType for table in spark.catalog.listTables("refreshed") if not table.isTemporary}
     assert stored == dict.fromkeys(RELATIONS, "EXTERNAL") | {marts.STAGING_VIEW: "VIEW"}

@@ -17,11 +17,20 @@ FILE_SCHEMA = ", ".join([*(f"{side} string" for side in rules.SIDES), *(f"{name}
 REPORTED_RULES = 20
 
 
-def mine_basket_rules(warehouse: Warehouse, min_support: float = rules.MIN_SUPPORT, min_lift: float = 1.0) -> DataFrame:
-    """Replace the rules file, highest lift first, and report the strongest rules."""
+def mine_basket_rules(
+    warehouse: Warehouse,
+    min_support: float = rules.MIN_SUPPORT,
+    min_lift: float = 1.0,
+    patterns: DataFrame | None = None,
+) -> DataFrame:
+    """Replace the rules file, highest lift first, and report the strongest rules.
+
+    Pass ``patterns`` if the ``stored_basket_patterns`` are already materialised.
+    """
 
     def mine() -> DataFrame:
-        itemsets = rules.frequent_itemsets(materialize(stored_basket_patterns(warehouse)), min_support)
+        counted = materialize(stored_basket_patterns(warehouse)) if patterns is None else patterns
+        itemsets = rules.frequent_itemsets(counted, min_support)
         return rules.association_rules(itemsets, "lift", min_lift)
 
     found = only_result(warehouse.spark, mine)

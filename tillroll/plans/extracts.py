@@ -50,11 +50,15 @@ def country_map(countries: DataFrame) -> DataFrame:
     return overview.country_gmv_map(countries).orderBy(F.desc("users"), "country")
 
 
-def export_bi_extracts(shop: Shop, warehouse: Warehouse) -> DataFrame:
-    """Replace all four extracts from the current marts, and give the header and record count of each."""
+def export_bi_extracts(shop: Shop, warehouse: Warehouse, patterns: DataFrame | None = None) -> DataFrame:
+    """Replace all four extracts from the current marts, and give the header and record count of each.
+
+    Pass ``patterns`` if the ``stored_basket_patterns`` are already materialised.
+    """
 
     def affinity() -> DataFrame:
-        support = materialize(baskets.category_support(stored_basket_patterns(warehouse)))
+        counted = stored_basket_patterns(warehouse) if patterns is None else patterns
+        support = materialize(baskets.category_support(counted))
         return baskets.category_affinity_matrix(warehouse.mart("category_pairs"), support)
 
     contents = {

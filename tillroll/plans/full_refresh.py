@@ -1,5 +1,7 @@
 """The complete run from source tables to marts, models, rules and extracts."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import listed, stacked
@@ -17,14 +19,19 @@ def full_refresh(shop: Shop, warehouse: Warehouse, boosting: Boosting = Boosting
     The later jobs start only once all marts are built. Every job replaces its output whole, so after a stop
     at any point it is enough to run this again.
     """
-    relations = marts.build_marts(shop, warehouse)
-    with scratch_scope(shop.spark):
+    with scratch_scope(shop.spark) as scratch:
+
+        @cache
+        def patterns() -> DataFrame:
+            """The baskets, counted once for the category pairs, the rules and the affinity extract."""
+            return scratch.keep(marts.stored_basket_patterns(warehouse, shop.table("products")))
+
+        relations = marts.build_marts(shop, warehouse, patterns=patterns)
         *_, exported = together(
             shop.spark,
-            lambda: training.train_churn_model(warehouse, boosting),
-            lambda: training.train_clv_model(warehouse, boosting),
-            lambda: basket_rules.mine_basket_rules(warehouse),
-            lambda: extracts.export_bi_extracts(shop, warehouse),
+            lambda: training.train_both_models(warehouse, boosting),
+            lambda: basket_rules.mine_basket_rules(warehouse, patterns=patterns()),
+            lambda: extracts.export_bi_extracts(shop, warehouse, patterns()),
         )
     saved = listed(shop.spark, [name for name in training.TRAINED_BY if warehouse.model(name).in_force()], "artifact")
     rules = basket_rules.read_basket_rules(warehouse)

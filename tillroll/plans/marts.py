@@ -1,6 +1,8 @@
 """Build the staging view and the nine marts, all at once or stage by stage."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,39 +41,45 @@ SALES_MARTS = {
 # From this many marts of sales on, it pays to scan and join the sources once for all of them.
 MARTS_WORTH_SHARING = 4
 
+# Gives the ``stored_basket_patterns`` once the basket mart is built.
+Patterns = Callable[[], DataFrame]
 
-def build_relations(shop: Shop, warehouse: Warehouse, names: list[str]) -> None:
+
+def build_relations(shop: Shop, warehouse: Warehouse, names: list[str], patterns: Patterns | None = None) -> None:
     """Replace the named relations, starting them in order and letting independent ones run side by side.
 
     All their sources and catalog names are checked before anything is written, and no intermediate result
-    outlives the call. ``category_pairs`` is made from the basket mart.
+    outlives the call. ``category_pairs`` is made from the basket mart, through ``patterns`` if the caller
+    wants to keep those.
     """
     sources = {table for name in names for table in (["web_events"] if name == "purchase_funnel" else ORDER_TABLES)}
     shop.tables(*sorted(sources))
     for name in names:
         (warehouse.check_view_name if name == STAGING_VIEW else warehouse.check_mart_name)(name)
 
-    chains = {name: [name] for name in names}
+    chains, products = {name: [name] for name in names}, None
     if chains.keys() >= {"order_category_baskets", "category_pairs"}:
         chains["order_category_baskets"] += chains.pop("category_pairs")
+        products = shop.table("products")
+    patterns = patterns or partial(stored_basket_patterns, warehouse, products)
 
     with scratch_scope(shop.spark):
         sales = _sales_for(shop, names)
 
         def build_chain(chain: list[str]) -> None:
             for name in chain:
-                _build_relation(shop, sales, warehouse, name)
+                _build_relation(shop, sales, warehouse, name, patterns)
                 log.info("Built %s", warehouse.catalog_name(name))
 
         for_each(shop.spark, build_chain, chains.values())
 
 
-def build_marts(shop: Shop, warehouse: Warehouse, prefix: str = "") -> DataFrame:
+def build_marts(shop: Shop, warehouse: Warehouse, prefix: str = "", patterns: Patterns | None = None) -> DataFrame:
     """Rebuild the stages whose name starts with the prefix, and count each relation's rows through the catalog."""
     stage_of = {name: stage for stage, names in STAGES.items() if stage.startswith(prefix) for name in names}
     if not stage_of:
         raise SettingError(f"No stage starts with {prefix!r}; the stages are {', '.join(STAGES)}.")
-    build_relations(shop, warehouse, list(stage_of))
+    build_relations(shop, warehouse, list(stage_of), patterns)
     return stacked(
         shop.spark.table(warehouse.catalog_name(name)).agg(
             *named(
@@ -85,9 +93,11 @@ def build_marts(shop: Shop, warehouse: Warehouse, prefix: str = "") -> DataFrame
     )
 
 
-def stored_basket_patterns(warehouse: Warehouse) -> DataFrame:
+def stored_basket_patterns(warehouse: Warehouse, products: DataFrame | None = None) -> DataFrame:
+    """The basket mart's patterns. The ``products`` that it was built from save scanning it for its categories."""
     mart = warehouse.mart("order_category_baskets")
-    return baskets.basket_patterns(baskets.category_sets(mart, few_values(mart, "category")))
+    categories = None if products is None else few_values(products, "category")
+    return baskets.basket_patterns(baskets.category_sets(mart, categories or few_values(mart, "category")))
 
 
 def reconcile_marts(warehouse: Warehouse) -> DataFrame:
@@ -107,13 +117,13 @@ def _sales_for(shop: Shop, names: list[str]) -> Sales | None:
     return shop.sales().stored() if readers >= MARTS_WORTH_SHARING else shop.sales()
 
 
-def _build_relation(shop: Shop, sales: Sales | None, warehouse: Warehouse, name: str) -> None:
+def _build_relation(shop: Shop, sales: Sales | None, warehouse: Warehouse, name: str, patterns: Patterns) -> None:
     if name == STAGING_VIEW:
         sources = {table: shop.location(table).sql_name() for table in ORDER_TABLES}
         warehouse.replace_view(name, staging.staging_view(shop.sales(), **sources))
     elif name == "purchase_funnel":
         warehouse.replace_mart(name, funnel.purchase_funnel(shop.table("web_events")))
     elif name == "category_pairs":
-        warehouse.replace_mart(name, baskets.category_pairs(stored_basket_patterns(warehouse)))
+        warehouse.replace_mart(name, baskets.category_pairs(patterns()))
     else:
         warehouse.replace_mart(name, SALES_MARTS[name](sales))

@@ -34,11 +34,16 @@ class Trained(NamedTuple):
     model: BoostedModel
 
 
-def train_churn_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
-    """Fit the classifier on 80% of the feature mart's complete users, report on the rest, and save it."""
+def train_churn_model(
+    warehouse: Warehouse, boosting: Boosting = Boosting(), complete_users: DataFrame | None = None
+) -> DataFrame:
+    """Fit the classifier on 80% of the feature mart's complete users, report on the rest, and save it.
+
+    Pass ``complete_users`` if they are already materialised.
+    """
 
     def train() -> DataFrame:
-        users, model = _fit_churn(_model_users(warehouse), boosting)
+        users, model = _fit_churn(_model_users(warehouse) if complete_users is None else complete_users, boosting)
         return _publish_churn_model(warehouse, users, model).selectExpr("*", PREDICTED_CHURN)
 
     return only_result(warehouse.spark, train)
@@ -53,8 +58,13 @@ def churn_early_stopping(warehouse: Warehouse, boosting: Boosting = Boosting())
     return models.learning_curve(model)
 
 
-def train_clv_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> DataFrame:
-    """Fit, evaluate and save the spend regressor, with the probabilistic lifetime value beside it."""
+def train_clv_model(
+    warehouse: Warehouse, boosting: Boosting = Boosting(), complete_users: DataFrame | None = None
+) -> DataFrame:
+    """Fit, evaluate and save the spend regressor, with the probabilistic lifetime value beside it.
+
+    Pass the feature mart's ``complete_users`` if they are already materialised.
+    """
 
     def boosted(users: DataFrame) -> DataFrame:
         split, model = _fit_spend(users, boosting)
@@ -74,13 +84,24 @@ def train_clv_model(warehouse: Warehouse, boosting: Boosting = Boosting()) -> Da
         return values.withColumnRenamed("clv", "probabilistic_clv")
 
     def train() -> DataFrame:
-        users = _model_users(warehouse)
+        users = _model_users(warehouse) if complete_users is None else complete_users
         predictions, values = together(warehouse.spark, lambda: boosted(users), lambda: probabilistic(users))
         return predictions.join(values, "user_id", "left")
 
     return only_result(warehouse.spark, train)
 
 
+def train_both_models(warehouse: Warehouse, boosting: Boosting = Boosting()) -> None:
+    """Run both training jobs side by side, on one copy of the complete users."""
+    with scratch_scope(warehouse.spark):
+        users = _model_users(warehouse)
+        together(
+            warehouse.spark,
+            lambda: train_churn_model(warehouse, boosting, users),
+            lambda: train_clv_model(warehouse, boosting, users),
+        )
+
+
 def probabilistic_clv(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit both probabilistic models to a stored purchase summary, report their parameters, and value every buyer."""
     purchases, order_values = lifetime_value.fit_both(summary)
