@@ -36,6 +36,14 @@ def test_every_class_gives_its_share(spark, sizes):
     assert all(abs(tested[label] - size / 5) < 1 for label, size in size_of.items())
 
 
+@pytest.mark.parametrize("size", [0, 300])
+def test_the_lowest_lots_of_each_class_are_held_out_with_a_null_class_and_repeated_rows(spark, size):
+    rows = spark.range(size).selectExpr("id", "nullif(id % 3, 0) AS label")
+    by_lot = "row_number() OVER (PARTITION BY label ORDER BY xxhash64(42L, id))"
+    expected = rows.selectExpr("*", f"if({by_lot} <= 20, 'test', 'train')")
+    assert_same_rows(stratified_split(rows.union(rows), "id", "label", seed=42), expected.union(expected))
+
+
 def test_any_number_of_classes_is_split(spark):
     split = stratified_split(spark.range(200).selectExpr("id", "id % 40 AS label"), "id", "label")
     assert sorted(row.label for row in split.where("split = 'test'").collect()) == list(range(40))

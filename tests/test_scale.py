@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_defined, assert_same_rows
+from tests.reads import records_read
 from tests.settings import AS_IF_LARGE, settings
 from tillroll import Shop
 from tillroll.functions import joins
 from tillroll.functions.running import with_rank
-from tillroll.operators import baskets, cohorts, features, funnel, overview, rfm
+from tillroll.operators import baskets, cohorts, features, funnel, overview, rfm, sampling
 from tillroll.parallel import for_each
 from tillroll.plans import marts
 from tillroll.queries import all_queries
@@ -132,5 +133,16 @@ def test_scoring_neither_sorts_nor_shuffles_the_buyers(sales):
     assert not re.search("Exchange|Sort|Window", plan_of(rfm.segment_buyers(sales)))
 
 
+def test_the_three_scores_share_their_scans_of_the_buyers(spark):
+    measures = ["id AS user_id", "id % 900 AS recency_days", "id % 7 AS frequency", "id % 5000 / 4 AS monetary"]
+    buyers = materialize(spark.range(20_000).selectExpr(*measures))
+    assert 0 < records_read(spark, lambda: rfm.rfm_scores(buyers)) <= 4 * 20_000
+
+
+def test_the_classes_of_a_split_share_their_scans(spark):
+    users = materialize(spark.range(20_000).selectExpr("id", "id % 3 AS label"))
+    assert 0 < records_read(spark, lambda: sampling.stratified_split(users, "id", "label")) <= 4 * 20_000
+
+
 def test_only_two_orders_per_user_and_task_are_shuffled_for_the_second_order_curve(sales):
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan_of(cohorts.second_order_curve(sales)))

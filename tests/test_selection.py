@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.shops import frame
 from tillroll.functions.running import medians, running_totals, top, with_rank
-from tillroll.functions.selection import keys_at, quantiles, tile
+from tillroll.functions.selection import keys_at, quantiles, tile, tile_by_each
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 tied_or_wild = st.one_of(st.sampled_from([0.0, 1.0, float("-inf")]), st.floats(-1e300, 1e300))
@@ -33,6 +33,23 @@ def test_search_narrows_repeatedly_when_most_rows_share_a_value(spark):
     assert found == [sorted(keys)[rank - 1] for rank in ranks]
 
 
+def test_groups_that_share_a_search_keep_their_own_ranks(spark):
+    draw, sizes = random.Random(3), [3000, 0, 1, 500, 2000]
+    keys = sorted((group, draw.randrange(4), number) for group, size in enumerate(sizes) for number in range(size))
+    rows = frame(spark, keys, "lane int, value bigint, id bigint").repartition(5)
+    ranks = [5501, 1, 3000, 3001, 4000]
+    found = keys_at(rows, ["value", "id"], ranks, sizes, sortable_rows=20, group_number="lane")
+    assert found == [keys[rank - 1][1:] for rank in ranks]
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 1003])
+def test_tiles_by_several_values_equal_the_window_function(spark, size):
+    values = ["(-id % 7)", "1L", "coalesce(if(id % 3 = 0, NULL, id % 50 / 4), double('-inf'))"]
+    ours = tile_by_each(spark.range(size), values, "id", 5, size)
+    plain = [f"ntile(5) OVER (ORDER BY {value}, id)" for value in values]
+    assert_same_rows(spark.range(size).selectExpr("id", *ours), spark.range(size).selectExpr("id", *plain))
+
+
 def test_search_ends_even_if_all_keys_are_equal(spark):
     assert keys_at(spark.range(100), ["7L"], [50], 100, sortable_rows=5) == [(7,)]
 

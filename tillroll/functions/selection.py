@@ -7,17 +7,21 @@ decides only how fast the search narrows, never what it finds.
 
 A key is a list of numeric, non-null SQL expressions that together tell all rows apart, so a value shared by
 most rows is split like any other.
+
+Several groups of rows can be searched in the same scans. Each has its own sample and fences, so its slices are no
+larger than if it were searched alone.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named, number, only_value
+from tillroll.functions.columns import named, number
 
 SMALLEST_SAMPLE, LARGEST_SAMPLE = 4_000, 50_000
 SORTABLE_ROWS = 2_000_000
@@ -26,24 +30,38 @@ Key = tuple[float, ...]
 
 
 def keys_at(
-    rows: DataFrame, key: Sequence[str], ranks: Sequence[int], row_count: int, sortable_rows: int = SORTABLE_ROWS
+    rows: DataFrame,
+    key: Sequence[str],
+    ranks: Sequence[int],
+    row_count: int | Sequence[int],
+    sortable_rows: int = SORTABLE_ROWS,
+    group_number: str = "0",
 ) -> list[Key]:
-    """The keys at the given ranks, counted from 1 in ascending order. ``rows`` is scanned several times."""
+    """The keys at the given ranks, counted from 1 in ascending order. ``rows`` is scanned several times.
+
+    With SQL for a ``group_number`` from 0, ``row_count`` lists the groups' sizes, and ranks run on from one group
+    to the next.
+    """
     if not ranks:
         return []
     parts = [f"part_{index}" for index in range(len(key))]
-    rows = rows.selectExpr(*(f"{expression} AS {part}" for expression, part in zip(key, parts)))
+    rows = rows.select(*named(group_number=group_number, **dict(zip(parts, key))))
+    counts = dict(enumerate(row_count if isinstance(row_count, Sequence) else [row_count]))
     while True:
-        fences = _sample_fences(rows, ranks, row_count)
-        slice_of = _slice_number(parts, fences)
+        fences = _sample_fences(rows, parts, ranks, counts)
+        slices = [(group, index) for group in fences for index in range(len(fences[group]) + 1)]
+        slice_of = _by_group({group: _slice_number(parts, fences[group], slices.index((group, 0))) for group in fences})
         sizes = dict(sorted(rows.groupBy(F.expr(slice_of)).count().collect()))
         places = _locate(ranks, sizes)
-        kept = {index: sizes[index] for index, _ in sorted(places)}
-        rows = rows.where(" OR ".join(_within(parts, fences, index) for index in kept))
-        if max(kept.values()) <= sortable_rows or sum(kept.values()) == row_count:
+        kept = {slices[at]: sizes[at] for at, _ in sorted(places)}
+        holders = (f"group_number = {group} AND {_within(parts, fences[group], index)}" for group, index in kept)
+        rows = rows.where(" OR ".join(holders))
+        if max(kept.values()) <= sortable_rows or sum(kept.values()) == sum(counts.values()):
             return _pick(rows, slice_of, places)
         starts = dict(zip(kept, accumulate(kept.values(), initial=0)))
-        ranks, row_count = [starts[index] + rank for index, rank in places], sum(kept.values())
+        ranks, counts = [starts[slices[at]] + rank for at, rank in places], Counter()
+        for (group, _), size in kept.items():
+            counts[group] += size
 
 
 def comes_after(key: Sequence[str], bound: Key) -> str:
@@ -54,14 +72,25 @@ def comes_after(key: Sequence[str], bound: Key) -> str:
     return f"if({first} = {limit}, {comes_after(key[1:], bound[1:])}, {first} > {limit})"
 
 
-def tile(rows: DataFrame, key: Sequence[str], tiles: int, row_count: int) -> str:
-    """SQL for the value of ``ntile(tiles) OVER (ORDER BY key)``, as a comparison with each tile's last row."""
-    size, larger = divmod(row_count, tiles)
-    ends = [count * size + min(count, larger) for count in range(1, tiles)]
-    bounds = keys_at(rows, key, [end for end in ends if end < row_count], row_count)
+def tile(rows: DataFrame, key: Sequence[str], tiles: int, row_count: int, bounds: Sequence[Key] | None = None) -> str:
+    """SQL for the value of ``ntile(tiles) OVER (ORDER BY key)``, as a comparison with each tile's last row.
+
+    Pass the keys of those rows as ``bounds`` if they are already known.
+    """
+    if bounds is None:
+        bounds = keys_at(rows, key, _tile_ends(tiles, row_count), row_count)
     return " + ".join(["1L", *(f"bigint({comes_after(key, bound)})" for bound in bounds)])
 
 
+def tile_by_each(rows: DataFrame, values: Sequence[str], row_id: str, tiles: int, row_count: int) -> list[str]:
+    """``tile`` by each of several values, compared in their common type, in the scans that one alone would take."""
+    ends = _tile_ends(tiles, row_count)
+    each_value = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)", f"{row_id} AS row_id")
+    ranks = [position * row_count + end for position in range(len(values)) for end in ends]
+    bounds = iter(keys_at(each_value, ["value", "row_id"], ranks, [row_count] * len(values), group_number="position"))
+    return [tile(rows, [value, row_id], tiles, row_count, list(islice(bounds, len(ends)))) for value in values]
+
+
 def quantiles(rows: DataFrame, value: str, row_id: str, shares: Sequence[float]) -> list[float | None]:
     """Exact quantiles of the non-null values, interpolated linearly between neighbours."""
     rows = rows.where(f"{value} IS NOT NULL")
@@ -75,15 +104,33 @@ def quantiles(rows: DataFrame, value: str, row_id: str, shares: Sequence[float])
     return [low + (high - low) * (position % 1.0) for position, (low, high) in zip(positions, neighbours)]
 
 
-def _sample_fences(rows: DataFrame, ranks: Sequence[int], row_count: int) -> list[Key]:
-    """Ascending keys that lie three standard errors below and above where a bounded sample puts each rank."""
-    wanted = min(max(row_count // 50, SMALLEST_SAMPLE), LARGEST_SAMPLE)
-    sample = rows.sample(min(0.25, wanted / row_count), seed=0).agg(*named(keys="sort_array(collect_list(struct(*)))"))
-    fences = []
-    for share in {rank / row_count for rank in ranks}:
+def _tile_ends(tiles: int, row_count: int) -> list[int]:
+    """The ranks after which another tile begins."""
+    size, larger = divmod(row_count, tiles)
+    ends = [count * size + min(count, larger) for count in range(1, tiles)]
+    return [end for end in ends if end < row_count]
+
+
+def _by_group(expressions: Mapping[int, str]) -> str:
+    return f"CASE group_number {' '.join(f'WHEN {group} THEN {own}' for group, own in expressions.items())} END"
+
+
+def _sample_fences(
+    rows: DataFrame, parts: Sequence[str], ranks: Sequence[int], counts: dict[int, int]
+) -> dict[int, list[Key]]:
+    """Per group, ascending keys three standard errors below and above where a bounded sample puts each rank."""
+    chances, fences = {}, {}
+    for group, rank in _locate(ranks, counts):
+        wanted, share = min(max(counts[group] // 50, SMALLEST_SAMPLE), LARGEST_SAMPLE), rank / counts[group]
+        chances[group] = number(min(0.25, wanted / counts[group]))
         spot, error = f"size(keys) * {number(share)}", f"sqrt(size(keys) * {number(share * (1 - share))} + 1)"
-        fences += [f"get(keys, int({spot} - 3 * {error}))", f"get(keys, int({spot} + 3 * {error}))"]
-    return sorted({tuple(key) for key in only_value(sample, f"array({', '.join(fences)})") if key is not None})
+        fences.setdefault(group, []).extend(f"get(keys, int({spot} {side} 3 * {error}))" for side in "-+")
+    # Each group's sample is sorted in a task of its own.
+    drawn = rows.where(f"rand(0) < {_by_group(chances)}").repartitionById(max(counts) + 1, "group_number")
+    samples = drawn.groupBy("group_number").agg(*named(keys=f"sort_array(collect_list(struct({', '.join(parts)})))"))
+    listed = _by_group({group: f"array({', '.join(own)})" for group, own in fences.items()})
+    found = dict(samples.selectExpr("group_number", listed).collect())
+    return {group: sorted({tuple(key) for key in found.get(group, []) if key is not None}) for group in counts}
 
 
 def _slice_number(parts: Sequence[str], fences: Sequence[Key], first: int = 0) -> str:
@@ -110,10 +157,10 @@ def _locate(ranks: Sequence[int], sizes: dict[int, int]) -> list[tuple[int, int]
 
 
 def _pick(rows: DataFrame, slice_of: str, places: Sequence[tuple[int, int]]) -> list[Key]:
-    order = ", ".join(rows.columns)
-    ranked = rows.select(*named(slice=slice_of), "*").select(
-        *named(place=f"row_number() OVER (PARTITION BY slice ORDER BY {order})"), "*"
-    )
+    """Sort each slice in a task of its own; hashing the slices would put several in one."""
+    _, *parts = rows.columns
+    apart = rows.select(*named(slice=slice_of), *parts).repartitionById(max(index for index, _ in places) + 1, "slice")
+    ranked = apart.select(*named(place=f"row_number() OVER (PARTITION BY slice ORDER BY {', '.join(parts)})"), "*")
     wanted = ranked.where(" OR ".join(f"(slice = {index} AND place = {rank})" for index, rank in places))
     key_at = {(index, rank): tuple(key) for rank, index, *key in wanted.collect()}
     return [key_at[place] for place in places]

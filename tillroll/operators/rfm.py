@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import day, named, number, only_value, whole_cents
-from tillroll.functions.selection import quantiles, tile
+from tillroll.functions.selection import quantiles, tile_by_each
 from tillroll.operators.orders import order_totals, user_totals
 from tillroll.parallel import for_each
 from tillroll.sources.sales import Sales
@@ -71,12 +71,9 @@ def buyer_metrics(sales: Sales) -> DataFrame:
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Add three exact equal-count tiles over all buyers, ties going by user_id, and their sum.
 
-    Only the last row of each tile is searched for; the buyers are neither sorted nor shuffled.
+    One search finds the last row of each tile for all three scores; the buyers are neither sorted nor shuffled.
     """
-    buyers = metrics.count()
-    scores = for_each(
-        metrics.sparkSession, lambda merit: tile(metrics, [merit, "user_id"], tiles, buyers), MERIT.values()
-    )
+    scores = tile_by_each(metrics, list(MERIT.values()), "user_id", tiles, metrics.count())
     scored = metrics.select("*", *named(**dict(zip(MERIT, scores))))
     return scored.selectExpr("*", f"{' + '.join(MERIT)} AS rfm_total")
 

@@ -6,6 +6,7 @@ partitioning or task retries. A split finds the last winning lot and is then a p
 
 import math
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from tillroll.errors import SettingError
 from tillroll.functions.columns import named, number
 from tillroll.functions.running import top
 from tillroll.functions.selection import comes_after, keys_at
-from tillroll.parallel import for_each
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -23,7 +23,7 @@ SEED = 42
 def holdout_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split`` to stored rows: 'test' for that share of them, rounded up, else 'train'."""
     size = rows.count()
-    is_test = _lowest_lots(rows, _lot(key, seed), math.ceil(_exact(test_share) * size), size)
+    (is_test,) = _lowest_lots(rows, _lot(key, seed), [math.ceil(_exact(test_share) * size)], [size])
     return rows.withColumn("split", F.expr(f"if({is_test}, 'test', 'train')"))
 
 
@@ -32,16 +32,16 @@ def stratified_split(
 ) -> DataFrame:
     """Like ``holdout_split``, but every class gives its own share of the test rows, to within one row.
 
-    Each class is searched on its own, so ``label`` should be a class and not a measure or an id.
+    The classes share their scans, but each has its own last lot, so ``label`` should not be a measure or an id.
     """
     sizes = dict(rows.groupBy(label).count().orderBy(label).collect())
     quotas = _apportion(sizes, _exact(test_share))
-
-    def is_test_of(value):
-        in_class = F.col(label).eqNullSafe(value)
-        return in_class & F.expr(_lowest_lots(rows.where(in_class), _lot(key, seed), quotas[value], sizes[value]))
-
-    is_test = F.array_contains(F.array(F.lit(False), *for_each(rows.sparkSession, is_test_of, sizes)), True)
+    # A null label has no position, and its class is the first.
+    position = F.coalesce(F.array_position(F.lit(list(sizes)), F.col(label)), F.lit(1))
+    numbered = rows.withColumn("_class", position.cast("int") - 1)
+    winning = _lowest_lots(numbered, _lot(key, seed), list(quotas.values()), list(sizes.values()), "_class")
+    chosen = (F.col(label).eqNullSafe(value) & F.expr(wins) for value, wins in zip(sizes, winning))
+    is_test = F.array_contains(F.array(F.lit(False), *chosen), True)
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
@@ -62,11 +62,13 @@ def _lot(key: str, seed: int) -> list[str]:
     return [f"xxhash64({number(seed)}, {key})", f"xxhash64({key}, {number(seed)})"]
 
 
-def _lowest_lots(rows: DataFrame, lot: list[str], quota: int, size: int) -> str:
-    if not quota:
-        return "false"
-    (last,) = keys_at(rows, lot, [quota], size)
-    return f"NOT {comes_after(lot, last)}"
+def _lowest_lots(
+    rows: DataFrame, lot: list[str], quotas: list[int], sizes: list[int], group_number: str = "0"
+) -> list[str]:
+    """For each group of rows, SQL that holds for its quota of them."""
+    ranks = [start + quota for start, quota in zip(accumulate(sizes, initial=0), quotas) if quota]
+    last_lots = iter(keys_at(rows, lot, ranks, sizes, group_number=group_number))
+    return [f"NOT {comes_after(lot, next(last_lots))}" if quota else "false" for quota in quotas]
 
 
 def _exact(share: float) -> Fraction:
