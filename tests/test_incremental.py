@@ -1,6 +1,7 @@
 import pytest
 
 from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
+from tests.reads import records_read
 from tests.shops import add_file, change, line, messy_tables, write_shop
 from tillroll import Shop, Warehouse, cli
 from tillroll.errors import MissingArtifactError
@@ -38,6 +39,24 @@ def test_the_latest_change_decides(spark, tmp_path):
     assert_same_rows(merged.select("id", "sale_price"), [(1, 1), (2, None), (4, 8), (5, 9)])
 
 
+def test_a_merge_does_not_read_the_stored_snapshot(spark, tmp_path, warehouse):
+    snapshot = [line(line_id, 1, 1, 1, "2024-01-01") for line_id in range(5000)]
+    feed = [change(1, "2024-02-01", snapshot[17] | {"sale_price": 7.0})]
+    shop = Shop(spark, write_shop(tmp_path, order_items=snapshot, order_item_updates=feed))
+    incremental.store_order_lines(shop, warehouse)
+    for _ in range(2):
+        assert 0 < records_read(spark, lambda: incremental.merge_order_updates(shop, warehouse)) < 50
+    assert_same_rows(warehouse.table(incremental.LINES, ["id"]).read().where("sale_price = 7").select("id"), [(17,)])
+
+
+@pytest.mark.parametrize("update_id, price", [(3, 7), (None, 10)])
+def test_a_change_needs_part_of_a_stamp_to_replace_a_line_of_the_snapshot(spark, tmp_path, update_id, price):
+    old, new = line(1, 1, None, None, "2024-01-01"), line(2, 1, None, None, "2024-01-01")
+    feed = [own | {"update_id": update_id, "is_deleted": False, "sale_price": 7.0} for own in (old, new)]
+    merged = merge_order_updates(spark, write_shop(tmp_path, order_items=[old, old], order_item_updates=feed * 2))
+    assert_same_rows(merged.select("id", "sale_price"), [(1, price), (2, 7)])
+
+
 def test_a_growing_feed_applied_repeatedly_equals_a_full_rebuild(spark, tmp_path):
     tables = messy_tables()
     feed = tables.pop("order_item_updates")

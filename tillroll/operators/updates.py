@@ -25,6 +25,14 @@ def deciding_changes(updates: DataFrame) -> DataFrame:
     return updates.groupBy("id").agg(*named(latest=f"max_by(struct(*), {STAMP})")).select("latest.*")
 
 
+def could_outrank(changes: DataFrame) -> str:
+    """SQL for the states that stored changes must be compared with. A scan skips the snapshot's files by it.
+
+    The snapshot's states have no update_id. If a change has none either, all states are compared.
+    """
+    return "update_id IS NOT NULL" if changes.where("update_id IS NULL").isEmpty() else "true"
+
+
 def newer_than(changes: DataFrame, states: DataFrame) -> DataFrame:
     """The ``deciding_changes`` that outrank their line's known state, or whose line has none."""
     known = states.selectExpr("id", f"{STAMP} AS known_stamp")

@@ -57,7 +57,8 @@ def merge_order_updates(shop: Shop, warehouse: Warehouse) -> DataFrame:
         raise _no_baseline(warehouse, LINES)
     with Scratch(shop.spark) as scratch:
         changes = scratch.keep(updates.deciding_changes(shop.table("order_item_updates")))
-        known = table.read(only=lambda states: states.join(changes.select("id"), "id", "left_semi"))
+        is_rival = updates.could_outrank(changes)
+        known = table.read(only=lambda states: states.where(is_rival).join(changes.select("id"), "id", "left_semi"))
         table.add(updates.newer_than(changes, known))
     return updates.live_lines(table.read())
 
