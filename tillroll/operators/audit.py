@@ -51,11 +51,13 @@ def source_audit(order_items: DataFrame, products: DataFrame, users: DataFrame,
 
 def mart_reconciliation(read_mart: Callable[[str], DataFrame]) -> DataFrame:
     """Total each shared figure in every mart that has it, and say whether the totals agree to the cent."""
-    marts = {name: read_mart(name) for name in RECONCILED_MARTS}
-    totals = stacked(
-        marts[mart].agg(*named(measure=f"'{measure}'", mart=f"'{mart}'", total=f"double(coalesce({total}, 0))"))
-        for measure, mart, total in SHARED_TOTALS
-    )
+
+    def totals_of(mart: str) -> DataFrame:
+        figures = {measure: f"double(coalesce({total}, 0))" for measure, own, total in SHARED_TOTALS if own == mart}
+        sums = read_mart(mart).agg(*named(mart=f"'{mart}'", **figures))
+        return sums.unpivot("mart", list(figures), "measure", "total").select("measure", "mart", "total")
+
+    totals = stacked(map(totals_of, RECONCILED_MARTS))
     peers = "OVER (PARTITION BY measure)"
     agrees = f"max(total) {peers} - min(total) {peers} <= 0.01D + 1e-9 * max(abs(total)) {peers}"
     return totals.select("*", *named(agrees=agrees))
